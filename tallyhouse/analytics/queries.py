@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import baskets, customers, estimates, sales
-from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import read_table, read_tables, sandbox
 
 
 def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per month, and estimate distinct customers and orders from those alone."""
-    with Warehouse.sandbox(spark).change() as change:
+    with sandbox(spark).change() as change:
         summaries = estimates.extend_summaries(change, read_table(spark, data_dir, "fact_orders"))
     return estimates.distinct_counts(summaries)
 

@@ -34,6 +34,15 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(top.cast("double"), bottom.cast("double"))
 
 
+def cents_per_unit(money: Column, quantity: Column) -> Column:
+    """``money`` divided by ``quantity`` in whole cents, halves up; null for no units.
+
+    Doubles are several times faster than decimal division, and exact here: a quotient that is
+    not a half misses one by far more than a double's rounding error.
+    """
+    return F.floor(F.try_divide(F.rint(money.cast("double") * 100), quantity) + 0.5)
+
+
 def parse_money(text: Column | str) -> Column:
     """A plain decimal rounded to cents; null for other text, such as ``$5``, and on overflow."""
     return _extract(text, r"\A *([+-]?\d+(?:\.\d+)?) *\z").try_cast(MONEY)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import cents_per_unit
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import lower_medians
 from tallyhouse.runtime import materialize, side_by_side
@@ -26,18 +27,17 @@ def predict_profit(lines: DataFrame, known: DataFrame) -> DataFrame:
     margin. The estimate is null only where the amount or the quantity is.
     """
     examples = known.dropna(subset=["amount", "quantity", "profit"])
-    costs = examples.where("quantity <> 0").selectExpr(
-        *PRODUCT, "CAST(try_divide(amount - profit, quantity) AS decimal(12,2)) AS unit_cost"
-    )
+    unit_cost = cents_per_unit(F.expr("amount - profit"), F.col("quantity"))
+    costs = examples.where("quantity <> 0").select(*PRODUCT, unit_cost.alias("cents"))
     margins = examples.where("amount > 0 AND abs(profit) <= amount").selectExpr(
-        "coalesce(avg(CAST(profit / double(amount) AS decimal(5,4))), 0)"
+        "coalesce(round(avg(double(profit) / double(amount)), 4), 0)"
     )
     unit_costs, margin = side_by_side(
         lines.sparkSession,
-        lambda: materialize(lower_medians(costs, "unit_cost", PRODUCT)).rows,
+        lambda: materialize(lower_medians(costs, "cents", PRODUCT)).rows,
         lambda: margins.collect()[0][0],
     )
-    estimate = f"double(coalesce(amount - quantity * median, amount * {margin:f}))"
+    estimate = f"coalesce(double(amount) - quantity * (median / 100), double(amount) * {margin}D)"
     return lookup(lines, unit_costs, PRODUCT, nulls_match=True).selectExpr(
         *lines.columns, f"if(quantity IS NULL, NULL, {estimate}) AS predicted_profit"
     )

@@ -14,8 +14,7 @@ from tallyhouse.learning.profit import fill_profits
 from tallyhouse.learning.recommendations import recommend
 from tallyhouse.learning.repeat_purchase import repeat_probabilities
 from tallyhouse.learning.segments import segment_customers
-from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import read_table, read_tables, sandbox
 
 
 def revenue_forecast(
@@ -27,7 +26,7 @@ def revenue_forecast(
 
 def impute_profit(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 4, 1)) -> DataFrame:
     """Store the order lines with missing profits filled, and list each estimate and true profit."""
-    with Warehouse.sandbox(spark).change() as change:
+    with sandbox(spark).change() as change:
         filled = fill_profits(change, read_table(spark, data_dir, "raw_order_details"), cutoff)
     return filled.where("predicted_profit IS NOT NULL").selectExpr(
         "src_pos", "if(profit_imputed, NULL, profit) AS profit", "predicted_profit"

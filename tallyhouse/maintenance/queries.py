@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.maintenance import repairs
 from tallyhouse.maintenance.corrections import (
     HISTORY_TABLE,
     backfill_late_orders,
@@ -15,23 +16,22 @@ from tallyhouse.maintenance.corrections import (
     merge_orders,
 )
 from tallyhouse.maintenance.layout import export_mart
-from tallyhouse.maintenance.repairs import merge_customers, roll_back
+from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, Dimension
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.schemas import MEASURES
 from tallyhouse.sources.feeds import read_feeds
-from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import read_table, sandbox
 
 
 def late_order_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the orders that the watermark skipped, and return their lines."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         return backfill_late_orders(change, read_feeds(spark, data_dir))
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export into the facts by order, and return each fact with what happened to it."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         merged = merge_orders(change, read_feeds(spark, data_dir))
     return merged.select("order_id", "order_date", *MEASURES, "action")
 
@@ -39,28 +39,54 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_header_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and read the version history of every order header."""
     versions = header_versions(read_table(spark, data_dir, "raw_orders"))
-    with Warehouse.sandbox(spark).change() as change:
+    with sandbox(spark).change() as change:
         return change.replace(HISTORY_TABLE, versions).rows
 
 
 def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ids that stand for one customer, and count each id's facts before and after."""
-    warehouse = Warehouse.sandbox(spark, data_dir)
-    before = warehouse.table("fact_orders")
-    with warehouse.change() as change:
-        report = merge_customers(change)
+    return _merge_duplicates(spark, data_dir, CUSTOMERS)
+
+
+def merge_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the ids that stand for one product, and count each id's facts before and after."""
+    return _merge_duplicates(spark, data_dir, PRODUCTS)
+
+
+def _merge_duplicates(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    with sandbox(spark, data_dir).change() as change:
+        before = change.table("fact_orders")
+        report = repairs.merge_members(change, dimension)
     for name, facts in (("facts_before", before), ("facts_after", change.table("fact_orders"))):
-        counts = facts.groupBy("customer_id").agg(F.count("*").alias(name))
-        report = report.join(counts, "customer_id", "left").fillna(0, name)
+        counts = facts.groupBy(dimension.key).agg(F.count("*").alias(name))
+        report = report.join(counts, dimension.key, "left").fillna(0, name)
     return report
 
 
+def remove_doubled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days that were loaded more than once, remove the surplus and report it."""
+    with sandbox(spark, data_dir).change() as change:
+        return repairs.undouble_days(change)
+
+
+def repair_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every order date exactly once, and report the revenue that this puts right."""
+    with sandbox(spark, data_dir).change() as change:
+        return repairs.complete_dates(change)
+
+
+def quarantine_failing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the facts that keep the quality gate closed, and return them with the reason."""
+    with sandbox(spark, data_dir).change() as change:
+        return repairs.reopen_gate(change)
+
+
 def rollback_loads(
     spark: SparkSession, data_dir: str, last_day: date = date(2023, 12, 31)
 ) -> DataFrame:
     """Roll the warehouse back to the end of ``last_day``, and count removed and remaining rows."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
-        removed = roll_back(change, last_day)
+    with sandbox(spark, data_dir).change() as change:
+        removed = repairs.roll_back(change, last_day)
     counts = (
         change.table(name).selectExpr(
             f"'{name}' AS table_name", f"{rows}L AS removed_rows", "count(*) AS remaining_rows"
@@ -72,5 +98,5 @@ def rollback_loads(
 
 def export_order_mart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the facts with their text by year and month, and read the export back."""
-    state = Warehouse.sandbox(spark, data_dir).snapshot()
+    state = sandbox(spark, data_dir).snapshot()
     return export_mart(state, location or scratch_folder(spark, "order-mart"))

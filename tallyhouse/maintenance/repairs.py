@@ -1,4 +1,4 @@
-"""Undoing damage: customers stored under several ids, and loads that should not have run."""
+"""Undoing the damage of earlier loads: repeated members, doubled days, gaps and bad facts."""
 
 from __future__ import annotations
 
@@ -7,56 +7,152 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import money_or_zero
+from tallyhouse.models.reports import daily_sales
+from tallyhouse.operators.dedupe import repeat_rows
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.star import Dimension
+from tallyhouse.quality.gate import NULL_MEASURE, NULL_PRODUCT
 from tallyhouse.runtime import materialize, side_by_side
-from tallyhouse.schemas import CUSTOMER
+from tallyhouse.schemas import FACT_COLUMNS, PRODUCT
 from tallyhouse.sources.warehouse import Change
 
+QUARANTINED_FACTS = "quarantined_facts"
+UNKNOWN_LABEL = "Unknown"
 
-def surviving_ids(customers: DataFrame) -> DataFrame:
-    """For each customer id, the lowest id of the same customer, and a ``status``.
 
-    An id that stands for several customers is ambiguous: nobody can tell whose facts it holds,
+def surviving_ids(dimension: Dimension, stored: DataFrame) -> DataFrame:
+    """For each id of a dimension, the lowest id of the same member, and a ``status``.
+
+    An id that stands for several members is ambiguous: nobody can tell whose facts it holds,
     so it is neither merged nor merged into.
     """
-    customer = F.struct(*CUSTOMER)
-    ids = customers.groupBy("customer_id").agg(
-        F.min(customer).alias("customer"), (F.min(customer) == F.max(customer)).alias("clear")
+    key, member = dimension.key, F.struct(*dimension.text)
+    ids = stored.groupBy(key).agg(
+        F.min(member).alias("member"), (F.min(member) == F.max(member)).alias("clear")
     )
-    lowest = ids.groupBy("customer", "clear").agg(F.min("customer_id").alias("lowest"))
-    return lookup(ids, lowest, ["customer", "clear"]).selectExpr(
-        "customer_id",
-        "if(clear, lowest, customer_id) AS surviving_id",
-        "CASE WHEN NOT clear THEN 'ambiguous' WHEN lowest = customer_id THEN 'kept' "
-        "ELSE 'merged' END AS status",
+    lowest = ids.groupBy("member", "clear").agg(F.min(key).alias("lowest"))
+    return lookup(ids, lowest, ["member", "clear"]).selectExpr(
+        key,
+        f"if(clear, lowest, {key}) AS surviving_id",
+        f"if(clear, if(lowest = {key}, 'kept', 'merged'), 'ambiguous') AS status",
     )
 
 
-def merge_customers(change: Change) -> DataFrame:
+def merge_members(change: Change, dimension: Dimension) -> DataFrame:
     """Point all facts to the :func:`surviving_ids` and drop the other ids and repeated rows.
 
     Returns the mapping that was applied.
     """
-    customers = change.table("dim_customers")
-    mapping = materialize(surviving_ids(customers)).rows
+    key, stored = dimension.key, change.table(dimension.table)
+    mapping = materialize(surviving_ids(dimension, stored)).rows
     moves = mapping.where("status = 'merged'").drop("status")
 
     def repoint(facts: DataFrame) -> DataFrame:
-        moved = lookup(facts, moves, ["customer_id"])
-        return moved.withColumn("customer_id", F.coalesce("surviving_id", "customer_id"))
+        return lookup(facts, moves, [key]).withColumn(key, F.coalesce("surviving_id", key))
 
     def to_be_moved(facts: DataFrame) -> DataFrame:
-        return lookup(facts, moves, ["customer_id"], "left_semi")
+        return lookup(facts, moves, [key], "left_semi")
 
-    survivors = lookup(customers, moves, ["customer_id"], "left_anti").distinct()
+    survivors = lookup(stored, moves, [key], "left_anti").distinct()
     side_by_side(
         change.spark,
-        lambda: change.replace("dim_customers", survivors),
+        lambda: change.replace(dimension.table, survivors),
         lambda: change.rewrite("fact_orders", to_be_moved, repoint),
     )
     return mapping
 
 
+def doubled_days(facts: DataFrame, min_orders: int = 3) -> DataFrame:
+    """The days that were loaded several ``times``, with the lines and revenue too many.
+
+    Single lines repeat for honest reasons. A repeated load shows in that every line of the day
+    occurs a multiple of the same number of times, across at least ``min_orders`` orders.
+    """
+    copies = facts.where("order_date IS NOT NULL").groupBy(*FACT_COLUMNS).count()
+    # Most days have a line that occurs once, and are ruled out before orders are counted.
+    days = copies.groupBy("order_date").agg(F.min("count").alias("times")).where("times > 1")
+    suspects = copies.join(F.broadcast(days), "order_date").groupBy("order_date", "times")
+    figures = (
+        "bool_and(count % times = 0) AS uniform",
+        "count(DISTINCT order_id) AS orders",
+        "sum(count - count div times) AS surplus_lines",
+        "sum((count - count div times) * amount) AS surplus_revenue",
+    )
+    return (
+        suspects.agg(*map(F.expr, figures))
+        .where(f"uniform AND orders >= {min_orders}")
+        .withColumn("surplus_revenue", money_or_zero("surplus_revenue"))
+        .drop("uniform", "orders")
+    )
+
+
+def undouble_days(change: Change) -> DataFrame:
+    """Cut the facts of the :func:`doubled_days` back to one load's worth, and return those days."""
+    doubled = materialize(doubled_days(change.table("fact_orders"))).rows
+    # At most one row per calendar day.
+    times = F.broadcast(doubled.select("order_date", "times"))
+
+    def thin_out(facts: DataFrame) -> DataFrame:
+        copies = facts.join(times, "order_date").groupBy(*FACT_COLUMNS, "times").count()
+        once = repeat_rows(copies, F.expr("count div times")).select(*FACT_COLUMNS)
+        return facts.join(times, "order_date", "left_anti").unionByName(once)
+
+    change.rewrite("fact_orders", lambda facts: facts.join(times, "order_date"), thin_out)
+    return doubled
+
+
+def complete_dates(change: Change) -> DataFrame:
+    """Make the date dimension list every date once, including all dates of the facts.
+
+    The monthly report loses the facts of an unlisted date and repeats those of a repeated one.
+    Returns the dates that were put right, with the correction to the reported revenue.
+    """
+    listings = change.table("dim_date").groupBy("date").agg(F.count("*").alias("listed"))
+    sales = daily_sales(change.table("fact_orders")).withColumnRenamed("order_date", "date")
+    dates = materialize(
+        listings.join(sales.where("date IS NOT NULL"), "date", "full").fillna(0, ["listed", "lines"])
+    ).rows
+    change.replace("dim_date", dates.selectExpr("date", "month(date) AS month", "year(date) AS year"))
+    return dates.where("listed <> 1").select(
+        "date",
+        F.expr("if(listed = 0, 'added', 'deduplicated') AS action"),
+        F.col("lines").alias("line_count"),
+        money_or_zero(F.expr("(1 - listed) * revenue")).alias("revenue_correction"),
+    )
+
+
+def reopen_gate(change: Change) -> DataFrame:
+    """Clear the gate's critical checks without losing a row, so that publishing can resume.
+
+    Facts with a missing measure or no product move to a quarantine table, with the ``reason``.
+    Unnamed products are labelled as unknown and keep their facts. Returns the facts moved.
+    """
+    products = change.table("dim_products").selectExpr("product_id", "true AS known").distinct()
+    reason = F.expr(f"CASE WHEN {NULL_MEASURE} THEN 'null_measure' WHEN known IS NULL THEN 'no_product' END")
+
+    def judged(facts: DataFrame) -> DataFrame:
+        return lookup(facts, products, ["product_id"]).select(*facts.columns, reason.alias("reason"))
+
+    def failing(facts: DataFrame) -> DataFrame:
+        return judged(facts).where("reason IS NOT NULL")
+
+    rejects = failing(change.table("fact_orders"))
+    moved, *_ = side_by_side(
+        change.spark,
+        lambda: change.append(QUARANTINED_FACTS, rejects),
+        lambda: change.rewrite(
+            "fact_orders", failing, lambda facts: judged(facts).where("reason IS NULL")
+        ),
+        lambda: change.rewrite(
+            "dim_products",
+            lambda stored: stored.where(NULL_PRODUCT),
+            lambda stored: stored.fillna(UNKNOWN_LABEL, list(PRODUCT)),
+        ),
+    )
+    return moved.rows
+
+
 def roll_back(change: Change, last_day: date) -> dict[str, int]:
     """Remove what was loaded for the days after ``last_day``, so that it can be loaded again.
 

@@ -16,19 +16,18 @@ from tallyhouse.models.stored_reports import (
 )
 from tallyhouse.plans.load import load_new_orders
 from tallyhouse.sources.feeds import read_feeds
-from tallyhouse.sources.tables import read_tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import read_tables, sandbox
 
 
 def stg_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the staging table: one whole, clean fact per order."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         return rebuild_staging(change)
 
 
 def top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the view that numbers all staged orders by descending amount."""
-    warehouse = Warehouse.sandbox(spark, data_dir, in_catalog=True)
+    warehouse = sandbox(spark, data_dir, in_catalog=True)
     with warehouse.change() as change:
         rebuild_staging(change)
     return publish_revenue_ranking(warehouse)
@@ -36,13 +35,13 @@ def top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue, distinct customers and order lines per month, and read it newest first."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         return newest_first(MONTHLY_REVENUE.refresh(change))
 
 
 def monthly_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly report, load once, and update just the months that the load touched."""
-    warehouse = Warehouse.sandbox(spark, data_dir)
+    warehouse = sandbox(spark, data_dir)
     with warehouse.change() as change:
         MONTHLY_REVENUE.refresh(change)
     with warehouse.change() as change:
@@ -59,5 +58,5 @@ def customer_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and read the ten most profitable customers."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         return TOP_CUSTOMERS.refresh(change)

@@ -1,4 +1,4 @@
-"""Keeping one whole row per key."""
+"""Keeping one whole row per key, and turning counted rows back into copies."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_COPIES_PER_PIECE = 10_000
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
@@ -24,3 +26,10 @@ def least_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     """The least combination of ``columns`` for each key, with nulls last."""
     order_by = [F.asc_nulls_last(column) for column in columns]
     return first_per_key(rows.select(key, *columns), [key], order_by)
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row ``times`` over, at least once. Long runs are made in pieces by several tasks."""
+    pieces = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_PIECE))))
+    copies = f"explode(sequence(1, least(_left, {_COPIES_PER_PIECE}))) AS _copy"
+    return pieces.hint("rebalance").selectExpr("*", copies).drop("_left", "_copy")

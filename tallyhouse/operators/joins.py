@@ -1,9 +1,9 @@
 """Equi-joins that survive hot keys.
 
-Nothing here forces a broadcast. A side within the session's broadcast threshold is left for
-Spark to broadcast, and then no key is shuffled at all. Beyond it, the rows of each hot key are
-salted over several tasks and their partners are copied to each of those. Adaptive execution
-cannot be relied on for this: it does not split a join whose other side is an aggregate.
+A side is broadcast only if its size is within the session's broadcast threshold, and then no key
+is shuffled at all. Beyond it, the rows of each hot key are salted over several tasks and their
+partners are copied to each of those. Adaptive execution cannot be relied on for this: it does not
+split a join whose other side is an aggregate.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import fits_broadcast, hot_key_pieces
+from tallyhouse.runtime import side_by_side
 
 
 def join_on(
@@ -40,26 +41,49 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
+    weighed_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows``, where any key may be hot, to a ``table`` that holds each key once."""
-    if not (fits_broadcast(table) or fits_broadcast(rows)):
-        pieces = hot_key_pieces(rows, keys)
-        if pieces is not None:
-            rows, table = _salt(rows, table, pieces, "_piece")
-            keys = [*keys, "_piece"]
+    """Join ``rows``, where any key may be hot, to a ``table`` that holds each key once.
+
+    Keys are weighed on ``weighed_on`` where that is cheaper to read than ``rows``.
+    """
+    source = rows if weighed_on is None else weighed_on
+    if fits_broadcast(table):
+        table = F.broadcast(table)
+    elif (pieces := hot_key_pieces(source, keys)) is not None:
+        rows, table = _salt(rows, table, pieces, "_piece")
+        keys = [*keys, "_piece"]
     return join_on(rows, table, keys, how, nulls_match=nulls_match).drop("_piece")
 
 
 def match_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    *,
+    nulls_match: bool = False,
+    weighed_on: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both."""
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Spark cannot estimate the size of a side that comes out of a join. ``weighed_on`` then names
+    the sides as they were before, with the same keys in rows no narrower.
+    """
+    left_source, right_source = weighed_on or (left, right)
     salts = []
-    if not (fits_broadcast(left) or fits_broadcast(right)):
-        left_pieces, right_pieces = hot_key_pieces(left, keys), hot_key_pieces(right, keys)
+    if fits_broadcast(right_source):
+        right = F.broadcast(right)
+    elif fits_broadcast(left_source):
+        left = F.broadcast(left)
+    else:
+        left_pieces, right_pieces = side_by_side(
+            left.sparkSession,
+            lambda: hot_key_pieces(left_source, keys),
+            lambda: hot_key_pieces(right_source, keys),
+        )
         if left_pieces is not None:
-            left, right = _salt(left, right, left_pieces, "_left_piece")
-            salts.append("_left_piece")
+            left, right = _salt(left, right, left_pieces, "_piece")
+            salts.append("_piece")
         if right_pieces is not None:
             right, left = _salt(right, left, right_pieces, "_other_piece")
             salts.append("_other_piece")

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.skew import hot_key_pieces
 from tallyhouse.runtime import materialize
 
@@ -138,7 +138,7 @@ def weight_ahead(
     which needs neither a sample nor a stored copy.
     """
     number = F.col("_order").cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
+    band = F.zeroifnull(F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD))
     values = (
         rows.groupBy(*group_by, value)
         .agg(weight.alias("weight"))
@@ -152,6 +152,6 @@ def weight_ahead(
 def lower_medians(rows: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
     """Each group's exact ``median``: of its n values, the one at position ceil(n / 2)."""
     spread = weight_ahead(rows, value, F.count("*"), group_by=group_by)
-    sizes = rows.groupBy(*group_by).agg(F.count("*").alias("size"))
-    lower_half = lookup(spread, sizes, group_by, "inner", nulls_match=True).where("2 * ahead < size")
+    sizes = spread.groupBy(*group_by).agg(F.sum("weight").alias("size"))
+    lower_half = join_on(spread, sizes, group_by, nulls_match=True).where("2 * ahead < size")
     return lower_half.groupBy(*group_by).agg(F.max(value).alias("median"))

@@ -16,13 +16,12 @@ from tallyhouse.plans.watermark import read_watermark
 from tallyhouse.runtime import small_frame
 from tallyhouse.schemas import WAREHOUSE_TABLES
 from tallyhouse.sources.feeds import read_feeds
-from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import read_table, read_tables, sandbox
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse from existing tables, twice over, and describe what the catalog holds."""
-    warehouse = Warehouse.sandbox(spark, in_catalog=True)
+    warehouse = sandbox(spark, in_catalog=True)
     existing = {name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}
     set_up(warehouse, existing)
     set_up(warehouse, existing)
@@ -56,13 +55,13 @@ def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one load and return the facts that it appended."""
-    warehouse = Warehouse.sandbox(spark, data_dir)
+    warehouse = sandbox(spark, data_dir)
     return run_load(spark, data_dir, warehouse.location).appended["fact_orders"].rows
 
 
 def daily_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job and report the critical checks and whether anything was published."""
-    warehouse = Warehouse.sandbox(spark, data_dir, in_catalog=True)
+    warehouse = sandbox(spark, data_dir, in_catalog=True)
     try:
         run, published = run_daily(spark, data_dir, warehouse.location, warehouse.catalog.name), True
     except GateClosed as closed:
@@ -81,27 +80,27 @@ def daily_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the next batch's unseen customers and return them with their new ids."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         return CUSTOMERS.extend(change, _next_headers(spark, data_dir)).rows
 
 
 def load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unseen products of the next batch's lines and return them with their new ids."""
     details = read_table(spark, data_dir, "raw_order_details")
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         return append_products(change, _next_headers(spark, data_dir), details).rows
 
 
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the next batch's unseen order dates and return them."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         return append_dates(change, _next_headers(spark, data_dir)).rows
 
 
 def load_sales_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the targets that go with the next batch and return them."""
     targets = read_table(spark, data_dir, "raw_sales_targets")
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         return append_targets(change, _next_headers(spark, data_dir), targets).rows
 
 

@@ -107,13 +107,15 @@ def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dic
         lambda: append_dates(change, headers),
     )
     # Text is swapped for keys before the two large sides meet, so that they shuffle narrow rows.
-    keyed_headers = CUSTOMERS.with_key(
-        headers.select("order_id", "order_date", *CUSTOMER), change.table(CUSTOMERS.table)
+    lines = details.select("order_id", *PRODUCT, *MEASURES)
+    orders = headers.select("order_id", "order_date", *CUSTOMER)
+    facts = match_many(
+        PRODUCTS.with_key(lines, change.table(PRODUCTS.table)),
+        CUSTOMERS.with_key(orders, change.table(CUSTOMERS.table)),
+        ["order_id"],
+        nulls_match=True,
+        weighed_on=(lines, orders),
     )
-    keyed_lines = PRODUCTS.with_key(
-        details.select("order_id", *PRODUCT, *MEASURES), change.table(PRODUCTS.table)
-    )
-    facts = match_many(keyed_lines, keyed_headers, ["order_id"], nulls_match=True)
     return {
         "dim_customers": customers,
         "dim_products": products,

@@ -11,19 +11,18 @@ from tallyhouse.quality import source_audits, warehouse_audits
 from tallyhouse.quality.gate import check_staging, constraint_violations, run_gate
 from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.feeds import FEED_TABLES
-from tallyhouse.sources.tables import read_table, read_tables
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import read_table, read_tables, sandbox
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five gate checks, and whether publishing may go on."""
-    verdict = run_gate(Warehouse.sandbox(spark, data_dir).snapshot())
+    verdict = run_gate(sandbox(spark, data_dir).snapshot())
     return verdict.to_frame(spark).withColumn("gate_passed", F.lit(verdict.passed))
 
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven staging tests on the rebuilt staging table, which must pass, and on its source."""
-    with Warehouse.sandbox(spark, data_dir).change() as change:
+    with sandbox(spark, data_dir).change() as change:
         source, staged = side_by_side(
             spark,
             lambda: check_staging(change.table("fact_orders"), "fact_orders"),
@@ -35,7 +34,7 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the declared primary keys, foreign keys and text lengths."""
-    return constraint_violations(Warehouse.sandbox(spark, data_dir).snapshot()).drop("table_name")
+    return constraint_violations(sandbox(spark, data_dir).snapshot()).drop("table_name")
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw order lines into accepted and quarantined ones, and list every outcome."""
     details, orders = read_tables(spark, data_dir, "raw_order_details", "raw_orders")
-    with Warehouse.sandbox(spark).change() as change:
+    with sandbox(spark).change() as change:
         source_audits.quarantine_lines(change, details, orders)
     accepted = change.table(source_audits.ACCEPTED_LINES)
     quarantined = change.table(source_audits.QUARANTINED_LINES)
@@ -65,6 +64,12 @@ def late_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_audits.orders_lost_to_watermark(read_table(spark, data_dir, "raw_orders"))
 
 
+def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines that daily watermark loads lose, because their header went in before them."""
+    details, orders = read_tables(spark, data_dir, "raw_order_details", "raw_orders")
+    return source_audits.lines_lost_to_watermark(details, orders)
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed records, missing columns and repeated deliveries, for each delivered file."""
     return source_audits.audit_deliveries(read_table(spark, data_dir, "landing_files"))

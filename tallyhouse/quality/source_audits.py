@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_or_zero
@@ -76,22 +76,38 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 
 def orders_lost_to_watermark(orders: DataFrame, load_hour: int = DAILY_LOAD_HOUR) -> DataFrame:
-    """The headers that daily loads skip because the watermark has already passed their date.
+    """The headers that daily loads skip because the watermark has already passed their date."""
+    lost = _as_daily_loads_see(orders, load_hour).where("order_date <= watermark")
+    return lost.select("src_pos", "order_id", "order_date", "run_date", "watermark")
 
-    A header is first seen by the load that follows its arrival, and meets the latest order date
-    that any earlier load saw.
+
+def lines_lost_to_watermark(
+    details: DataFrame, orders: DataFrame, load_hour: int = DAILY_LOAD_HOUR
+) -> DataFrame:
+    """The lines that arrive after the last daily load that takes in a header of their order.
+
+    Such an order is in the warehouse and looks complete, but lacks these lines for good.
     """
-    run_date = F.expr(f"date(arrived_at + INTERVAL {24 - load_hour} HOURS)")
-    seen = with_parsed_dates(orders).withColumn("run_date", run_date)
+    loaded = _as_daily_loads_see(orders, load_hour).where("order_date > watermark")
+    last_chances = loaded.groupBy("order_id").agg(F.max("run_date").alias("header_run_date"))
+    lines = details.select("src_pos", "order_id", "amount", _run_date(load_hour))
+    late = lookup(lines, last_chances, ["order_id"], "inner").where("run_date > header_run_date")
+    return late.select(*lines.columns, "header_run_date")
+
+
+def _run_date(load_hour: int) -> Column:
+    """The day of the first load that starts strictly after a row's arrival."""
+    return F.expr(f"date(arrived_at + INTERVAL {24 - load_hour} HOURS) AS run_date")
+
+
+def _as_daily_loads_see(orders: DataFrame, load_hour: int) -> DataFrame:
+    """Each header with its ``run_date`` and the ``watermark`` that the earlier runs left."""
+    seen = with_parsed_dates(orders).select("*", _run_date(load_hour))
     # From here on there is one row per calendar day, which bounds both window and broadcast.
     runs = seen.groupBy("run_date").agg(F.max("order_date").alias("latest"))
     earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     watermark = F.greatest(F.max("latest").over(earlier), F.lit(BEFORE_ALL_LOADS.date()))
-    return (
-        seen.join(F.broadcast(runs.select("run_date", watermark.alias("watermark"))), "run_date")
-        .where("order_date <= watermark")
-        .select("src_pos", "order_id", "order_date", "run_date", "watermark")
-    )
+    return seen.join(F.broadcast(runs.select("run_date", watermark.alias("watermark"))), "run_date")
 
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -1,9 +1 @@
-WITH seen AS (
-  SELECT src_pos, order_id, order_date,
-         arrived_at::DATE + if(hour(arrived_at) < 2, 0, 1) AS run_date
-  FROM dated_orders WHERE order_date IS NOT NULL
-)
-SELECT *, greatest(DATE '1900-01-01', max(order_date) OVER (
-  ORDER BY run_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)) AS watermark
-FROM seen
-QUALIFY order_date <= watermark
+SELECT * FROM daily_runs WHERE order_date <= watermark

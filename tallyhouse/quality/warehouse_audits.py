@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.numbers import count_sum, money_sum, ratio
+from tallyhouse.functions.numbers import cents_per_unit, count_sum, money_sum, ratio
 from tallyhouse.models.staging import PLAUSIBLE_PROFIT, POSITIVE_AMOUNT, clean_facts
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import drop_matching, lookup
@@ -104,17 +104,17 @@ def load_volumes(facts: DataFrame, tracker: DataFrame, trailing_loads: int = 7)
 
 def price_outliers(facts: DataFrame, factor: int = 3) -> DataFrame:
     """The facts whose unit price is over ``factor`` times off their product's exact median."""
-    priced = facts.where("product_id IS NOT NULL AND amount > 0 AND quantity > 0").selectExpr(
-        "order_id",
-        "order_date",
-        "product_id",
-        "quantity",
-        "amount",
-        f"CAST(try_divide(amount, quantity) AS {MONEY}) AS unit_price",
+    shown = ("order_id", "order_date", "product_id", "quantity", "amount")
+    priced = facts.where("product_id IS NOT NULL AND amount > 0 AND quantity > 0").select(
+        *shown, cents_per_unit(F.col("amount"), F.col("quantity")).alias("cents")
     )
-    medians = materialize(lower_medians(priced, "unit_price", ["product_id"])).rows
+    medians = materialize(lower_medians(priced, "cents", ["product_id"])).rows
     return (
         lookup(priced, medians, ["product_id"], "inner")
-        .where(f"unit_price > {factor} * median OR median > {factor} * unit_price")
-        .selectExpr(*priced.columns, "median AS median_price")
+        .where(f"cents > {factor} * median OR median > {factor} * cents")
+        .selectExpr(
+            *shown,
+            f"CAST(cents * 0.01 AS {MONEY}) AS unit_price",
+            f"CAST(median * 0.01 AS {MONEY}) AS median_price",
+        )
     )

@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,15 +17,19 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schemas import ddl
-from tallyhouse.sources import files
+from tallyhouse.sources.files import TemporaryFolder
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark would otherwise list a table's batch folders with one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and all sizing are left to ``spark-submit``."""
@@ -32,10 +38,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder that all executors can reach. It lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A new folder that all executors can reach.
+
+    It lasts as long as the application, or as the enclosing :func:`short_lived_scratch`.
+    """
+    if parent := _short_lived.get():
+        return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return TemporaryFolder(spark, _shared_folder(spark), label).location
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken within the block when it ends, as endless jobs must."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), "scope")
+    token = _short_lived.set(folder.location)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.discard()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -80,7 +101,9 @@ def materialize(rows: DataFrame, **figures: Column) -> Written:
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
         return [step.result() for step in running]
 
 

@@ -19,13 +19,14 @@ from tallyhouse.runtime import materialize
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# The first alternative is only a shortcut for the usual line, which has no quotes.
+_RECORD = rf'[^"\r\n]*+(?=\r?\n)|{_FIELD}(?:,{_FIELD})*+'
 
 
 def split_records(body: Column | str) -> Column:
     """A file's records, header first, without byte-order mark, line ends and empty lines."""
-    text = F.regexp_replace(body, r"\A﻿", "")
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
+    text = F.regexp_replace(body, r"\A\x{FEFF}", "")
+    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1), "")
 
 
 def split_fields(record: Column) -> Column:

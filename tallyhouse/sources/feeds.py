@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import parse_money, parse_whole_number
 from tallyhouse.runtime import side_by_side
 from tallyhouse.schemas import COLUMNS, MONEY
-from tallyhouse.sources import files
 from tallyhouse.sources.csv_records import read_records, split_fields, unquote
-from tallyhouse.sources.tables import empty_table, read_parquet, read_table, table_path
+from tallyhouse.sources.tables import empty_table, find_tables, read_parquet, read_tables
 from tallyhouse.sources.warehouse import Change, Warehouse
 
 SOURCE_FORMATS = ("parquet", "csv", "catalog")
@@ -61,14 +60,10 @@ class Feeds(NamedTuple):
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The feeds in a data folder. The planners' targets are optional."""
-    has_targets = files.exists(spark, table_path(data_dir, "raw_sales_targets"))
-    return Feeds(
-        read_table(spark, data_dir, "raw_orders"),
-        read_table(spark, data_dir, "raw_order_details"),
-        read_table(spark, data_dir, "raw_sales_targets")
-        if has_targets
-        else empty_table(spark, "raw_sales_targets"),
-    )
+    orders, details, targets = FEED_TABLES.values()
+    if find_tables(spark, data_dir, [targets]):
+        return Feeds(*read_tables(spark, data_dir, orders, details, targets))
+    return Feeds(*read_tables(spark, data_dir, orders, details), empty_table(spark, targets))
 
 
 def open_feeds(

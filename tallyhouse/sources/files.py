@@ -33,10 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small UTF-8 file."""
-    system, path = _locate(spark, location)
-    stream = system.open(path)
+def read_last(spark: SparkSession, pattern: str) -> str | None:
+    """The text of the last file, by name, that matches a glob pattern; None if none does."""
+    system, path = _locate(spark, pattern)
+    matches = system.globStatus(path)
+    if not matches:
+        return None
+    stream = system.open(matches[len(matches) - 1].getPath())
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
@@ -56,10 +59,16 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that did not exist before and is removed when the application ends."""
-    system, path = _locate(spark, folder)
-    if system.exists(path):
-        raise FileExistsError(folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
+class TemporaryFolder:
+    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.location = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._system, self._path = _locate(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

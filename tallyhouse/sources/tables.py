@@ -1,16 +1,39 @@
-"""Reading the declared tables from a data folder that holds one ``<name>.parquet`` for each."""
+"""Reading the declared tables from a data folder.
+
+A data folder holds a ``<name>.parquet`` file or folder for each table. A warehouse serves as a
+data folder too, so every report can be run on one.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.runtime import small_frame
-from tallyhouse.schemas import COLUMNS, ddl
+from tallyhouse.runtime import scratch_folder, small_frame
+from tallyhouse.schemas import COLUMNS, WAREHOUSE_TABLES, ddl
+from tallyhouse.sources import files
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a plain data folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a table lies in a data folder. It may be one file or a folder of files."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def find_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, list[str]]:
+    """The paths of those of the named tables that a data folder holds."""
+    if not files.exists(spark, data_dir):
+        raise FileNotFoundError(data_dir)
+    state = Warehouse(spark, data_dir).snapshot()
+    found = {}
+    for name in names:
+        if name in state.tables:
+            found[name] = [state.warehouse.path(batch) for batch in state.batches(name)]
+        elif files.exists(spark, table_path(data_dir, name)):
+            found[name] = [table_path(data_dir, name)]
+    return found
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -18,14 +41,20 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(COLUMNS[name])).parquet(path)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table from a data folder."""
-    return read_parquet(spark, table_path(folder, name), name)
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables from a data folder; from a warehouse, all as of one commit."""
+    state = Warehouse(spark, data_dir).snapshot()
+    return [
+        state.table(name)
+        if name in state.tables
+        else read_parquet(spark, table_path(data_dir, name), name)
+        for name in names
+    ]
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read several tables from a data folder."""
-    return [read_table(spark, folder, name) for name in names]
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table from a data folder."""
+    return read_tables(spark, data_dir, name)[0]
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -34,11 +63,27 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as a stream, including the files that arrive later."""
+    """Read a table of a plain data folder as a stream, including files that arrive later."""
     reader = spark.readStream.schema(ddl(COLUMNS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def sandbox(
+    spark: SparkSession, data_dir: str | None = None, *, in_catalog: bool = False
+) -> Warehouse:
+    """A new warehouse in scratch space, for trying a job without changing anything.
+
+    It starts from the warehouse tables in ``data_dir``, which are linked and not copied.
+    """
+    schema = f"sandbox_{uuid.uuid4().hex}" if in_catalog else None
+    location = scratch_folder(spark, "warehouse")
+    if data_dir is not None:
+        with Warehouse(spark, location).change() as change:
+            for name, paths in find_tables(spark, data_dir, WAREHOUSE_TABLES).items():
+                change.link(name, paths)
+    return Warehouse(spark, location, schema)

@@ -4,12 +4,13 @@ Spark commits one write at a time, while a load writes six tables. So every writ
 batch folder, and a job ends by creating one small commit file that lists the batches of each
 table. Readers follow the latest commit file and never see the work of a job that stopped early.
 Stored files are never changed or removed, which also makes it safe to read a table while
-replacing it. One job may write at a time; a second one fails when it commits.
+replacing it. Jobs may overlap as long as they write different tables.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,14 +21,20 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.operators.joins import drop_matching, keep_matching
-from tallyhouse.runtime import Written, scratch_folder, small_frame, write_rows
-from tallyhouse.schemas import COLUMNS, WAREHOUSE_TABLES, ddl
+from tallyhouse.runtime import Written, small_frame, write_rows
+from tallyhouse.schemas import COLUMNS, ddl
 from tallyhouse.sources import files
 from tallyhouse.sources.catalog import CatalogSchema
-from tallyhouse.sources.tables import empty_table, table_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_NO_COMMIT = '{"version": 0, "tables": {}, "notes": {}}'
+_COMMIT_LOCK = threading.Lock()
+
+
+class ConflictingChange(RuntimeError):
+    """Two jobs wrote the same table at once. The later one committed nothing and may be rerun."""
+
 
 @dataclass
 class StoredTable:
@@ -47,26 +54,6 @@ class Warehouse:
         self.catalog = CatalogSchema(spark, schema, self.location) if schema else None
         self._commits = f"{self.location}/_commits"
 
-    @classmethod
-    def sandbox(
-        cls, spark: SparkSession, data_dir: str | None = None, *, in_catalog: bool = False
-    ) -> Warehouse:
-        """A new warehouse in scratch space, for trying a job without changing anything.
-
-        It starts from the warehouse tables in ``data_dir``, which are linked and not copied.
-        """
-        schema = f"sandbox_{uuid.uuid4().hex}" if in_catalog else None
-        warehouse = cls(spark, scratch_folder(spark, "warehouse"), schema)
-        if data_dir is not None:
-            data_dir = files.qualified(spark, data_dir)
-            if not files.exists(spark, data_dir):
-                raise FileNotFoundError(data_dir)
-            with warehouse.change() as change:
-                for name in WAREHOUSE_TABLES:
-                    if files.exists(spark, table_path(data_dir, name)):
-                        change.create(name).batches.append(table_path(data_dir, name))
-        return warehouse
-
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit. Later commits do not show in it."""
         return Snapshot(self, self._latest_commit())
@@ -78,14 +65,28 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Group writes so that all become visible when the block ends, or none if it fails."""
-        change = Change(self, self._latest_commit())
-        before = change.as_json()
+        start = self._latest_commit()
+        change = Change(self, start)
         yield change
-        if change.as_json() != before:
-            change.version += 1
-            name = f"{change.version:012}.json"
-            files.create_text(self.spark, self._commits, name, change.as_json())
-        self.publish()
+        with _COMMIT_LOCK:
+            self._commit(Snapshot(self, start), change)
+            self.publish()
+
+    def _commit(self, start: Snapshot, change: Change) -> None:
+        """Carry what ``change`` altered since ``start`` over to the latest state."""
+        if change.as_json() == start.as_json():
+            return
+        latest = self.snapshot()
+        for before, after, merged in (
+            (start.tables, change.tables, latest.tables),
+            (start.notes, change.notes, latest.notes),
+        ):
+            for name in (name for name in after if after[name] != before.get(name)):
+                if merged.get(name) != before.get(name):
+                    raise ConflictingChange(f"Another job has changed {name} in the meantime.")
+                merged[name] = after[name]
+        latest.version += 1
+        files.create_text(self.spark, self._commits, f"{latest.version:012}.json", latest.as_json())
 
     def publish(self) -> None:
         """Bring the catalog up to the latest commit. Tables with linked data are left out."""
@@ -113,17 +114,15 @@ class Warehouse:
             if f"{name}/{write}" not in live
         ]
 
-    def _latest_commit(self) -> dict[str, Any]:
-        names = files.list_names(self.spark, self._commits)
-        if not names:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(files.read_text(self.spark, f"{self._commits}/{names[-1]}"))
+    def _latest_commit(self) -> str:
+        return files.read_last(self.spark, f"{self._commits}/*.json") or _NO_COMMIT
 
 
 class Snapshot:
     """One consistent state of all tables, and the notes that jobs keep with them."""
 
-    def __init__(self, warehouse: Warehouse, commit: dict[str, Any]) -> None:
+    def __init__(self, warehouse: Warehouse, commit_file: str) -> None:
+        commit = json.loads(commit_file)
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.version: int = commit["version"]
@@ -135,7 +134,7 @@ class Snapshot:
         if name in self.tables:
             return self.read(name, self.tables[name].batches)
         if name in COLUMNS:
-            return empty_table(self.spark, name)
+            return small_frame(self.spark, [], COLUMNS[name])
         raise LookupError(f"There is no table {name} in {self.warehouse.location}.")
 
     def read(self, name: str, batches: Sequence[str]) -> DataFrame:
@@ -161,9 +160,16 @@ class Snapshot:
 
     def batch_at(self, name: str, folder: str) -> str:
         """The batch to which a ``_folder`` of :meth:`with_files` belongs."""
-        inside = unquote(folder).removeprefix(f"{self.warehouse.location}/")
-        batches = self.batches(name)
-        return inside if inside in batches else next(filter(_is_linked, batches))
+        folder = unquote(folder)
+        by_path = {self.warehouse.path(batch): batch for batch in self.batches(name)}
+        if folder in by_path:
+            return by_path[folder]
+        # A linked batch may also be a tree above the folder, or a single file in it.
+        return next(
+            batch
+            for path, batch in by_path.items()
+            if folder.startswith(f"{path}/") or folder == path.rpartition("/")[0]
+        )
 
     def as_json(self) -> str:
         """The content of this state's commit file."""
@@ -181,6 +187,10 @@ class Change(Snapshot):
             self.tables[name] = StoredTable(columns, comment=comment)
         return self.tables[name]
 
+    def link(self, name: str, paths: Sequence[str]) -> None:
+        """Add Parquet data that lies elsewhere to a declared table, without copying it."""
+        self.create(name).batches.extend(files.qualified(self.spark, path) for path in paths)
+
     def append(self, name: str, rows: DataFrame, **figures: Column) -> Written:
         """Add rows to a table, creating it if absent, and return them as stored."""
         table = self.create(name, rows)

@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models.staging import STAGING_TABLE
 from tallyhouse.models.stored_reports import MONTHLY_REVENUE, TOP_CUSTOMERS
 from tallyhouse.plans.star import spell_out
-from tallyhouse.sources.tables import read_table, stream_table
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import read_table, sandbox, stream_table
 from tallyhouse.streaming import matching, orders, reports
 from tallyhouse.streaming.sink import WarehouseSink
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving headers to the new, old and invalid tables, and list where each went."""
-    sink = WarehouseSink(Warehouse.sandbox(spark, data_dir))
+    sink = WarehouseSink(sandbox(spark, data_dir))
     orders.route_orders(sink, stream_table(spark, data_dir, "raw_orders")).awaitTermination()
     state = sink.warehouse.snapshot()
     routed = (
@@ -31,7 +30,7 @@ def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty star from arriving headers, and read its facts through the dimensions."""
-    sink = WarehouseSink(Warehouse.sandbox(spark))
+    sink = WarehouseSink(sandbox(spark))
     headers = stream_table(spark, data_dir, "raw_orders")
     details = read_table(spark, data_dir, "raw_order_details")
     orders.load_star(sink, headers, details).awaitTermination()
@@ -41,7 +40,7 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving headers and lines, and list the pairs and the rows left alone."""
-    sink = WarehouseSink(Warehouse.sandbox(spark))
+    sink = WarehouseSink(sandbox(spark))
     headers = stream_table(spark, data_dir, "raw_orders")
     lines = stream_table(spark, data_dir, "raw_order_details")
     matching.match_lines(sink, headers, lines).awaitTermination()
@@ -50,21 +49,21 @@ def stream_order_line_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a customer table with stable ids and activity current from arriving headers."""
-    sink = WarehouseSink(Warehouse.sandbox(spark, data_dir))
+    sink = WarehouseSink(sandbox(spark, data_dir))
     orders.track_customers(sink, stream_table(spark, data_dir, "raw_orders")).awaitTermination()
     return sink.warehouse.table(orders.ACTIVITY_TABLE)
 
 
 def stream_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the one-row-per-order staging table from arriving facts."""
-    sink = WarehouseSink(Warehouse.sandbox(spark))
+    sink = WarehouseSink(sandbox(spark))
     reports.maintain_staging(sink, stream_table(spark, data_dir, "fact_orders")).awaitTermination()
     return sink.warehouse.table(STAGING_TABLE)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the monthly revenue report from arriving facts."""
-    sink = WarehouseSink(Warehouse.sandbox(spark))
+    sink = WarehouseSink(sandbox(spark))
     facts = stream_table(spark, data_dir, "fact_orders")
     dim_date = read_table(spark, data_dir, "dim_date")
     reports.maintain_monthly_revenue(sink, facts, dim_date).awaitTermination()
@@ -73,7 +72,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the ten most profitable customers from arriving facts."""
-    sink = WarehouseSink(Warehouse.sandbox(spark))
+    sink = WarehouseSink(sandbox(spark))
     facts = stream_table(spark, data_dir, "fact_orders")
     customers = read_table(spark, data_dir, "dim_customers")
     reports.maintain_top_customers(sink, facts, customers).awaitTermination()
@@ -82,7 +81,7 @@ def stream_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults of arriving order lines per day."""
-    sink = WarehouseSink(Warehouse.sandbox(spark))
+    sink = WarehouseSink(sandbox(spark))
     lines = stream_table(spark, data_dir, "raw_order_details")
     products = read_table(spark, data_dir, "dim_products")
     reports.monitor_lines(sink, lines, products).awaitTermination()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.runtime import short_lived_scratch
 from tallyhouse.sources.warehouse import Change, Warehouse
 
 Update = Callable[[Change, DataFrame], object]
@@ -32,11 +33,10 @@ class WarehouseSink:
         after a stop is skipped if it was applied and redone in full if it was not.
         """
 
-        def apply_once(batch: DataFrame, number: int) -> None:
-            with self.warehouse.change() as change:
-                if number > change.notes.get(f"{name}.batch", -1):
-                    update(change, batch)
-                    change.notes[f"{name}.batch"] = number
+        def apply_once(change: Change, batch: DataFrame, number: int) -> None:
+            if number > change.notes.get(f"{name}.batch", -1):
+                update(change, batch)
+                change.notes[f"{name}.batch"] = number
 
         return self._start(name, rows, "append", apply_once)
 
@@ -45,21 +45,20 @@ class WarehouseSink:
 
         ``update`` must replace what it writes, which makes a replay harmless.
         """
-
-        def apply(state: DataFrame, _number: int) -> None:
-            with self.warehouse.change() as change:
-                update(change, state)
-
-        return self._start(name, totals, "complete", apply)
+        return self._start(name, totals, "complete", lambda change, rows, _: update(change, rows))
 
     def _start(
-        self, name: str, rows: DataFrame, mode: str, apply: Callable[[DataFrame, int], None]
+        self, name: str, rows: DataFrame, mode: str, apply: Callable[[Change, DataFrame, int], object]
     ) -> StreamingQuery:
+        def commit(batch: DataFrame, number: int) -> None:
+            with short_lived_scratch(self.warehouse.spark), self.warehouse.change() as change:
+                apply(change, batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.warehouse.location}/_streams/{name}")
             .trigger(**trigger)
-            .foreachBatch(apply)
+            .foreachBatch(commit)
             .start()
         )
