@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import money_or_zero
+from tallyhouse.functions.numbers import money_or_zero, money_sum
 from tallyhouse.models.reports import daily_sales
 from tallyhouse.operators.dedupe import repeat_rows
 from tallyhouse.operators.joins import lookup
@@ -20,6 +20,9 @@ from tallyhouse.sources.warehouse import Change
 QUARANTINED_FACTS = "quarantined_facts"
 UNKNOWN_LABEL = "Unknown"
 
+# The copies of a line that one load accounts for, rounded up so that no line vanishes.
+_ONE_LOAD = "(count + times - 1) div times"
+
 
 def surviving_ids(dimension: Dimension, stored: DataFrame) -> DataFrame:
     """For each id of a dimension, the lowest id of the same member, and a ``status``.
@@ -63,27 +66,34 @@ def merge_members(change: Change, dimension: Dimension) -> DataFrame:
     return mapping
 
 
-def doubled_days(facts: DataFrame, min_orders: int = 3) -> DataFrame:
+def doubled_days(facts: DataFrame, min_percent: int = 80, min_orders: int = 5) -> DataFrame:
     """The days that were loaded several ``times``, with the lines and revenue too many.
 
-    Single lines repeat for honest reasons. A repeated load shows in that every line of the day
-    occurs a multiple of the same number of times, across at least ``min_orders`` orders.
+    Single lines and orders repeat for other reasons. A repeated load shows in that at least
+    ``min_percent`` of the day's distinct lines, from at least ``min_orders`` orders, all occur
+    the same number of times.
     """
     copies = facts.where("order_date IS NOT NULL").groupBy(*FACT_COLUMNS).count()
-    # Most days have a line that occurs once, and are ruled out before orders are counted.
-    days = copies.groupBy("order_date").agg(F.min("count").alias("times")).where("times > 1")
-    suspects = copies.join(F.broadcast(days), "order_date").groupBy("order_date", "times")
-    figures = (
-        "bool_and(count % times = 0) AS uniform",
-        "count(DISTINCT order_id) AS orders",
-        "sum(count - count div times) AS surplus_lines",
-        "sum((count - count div times) * amount) AS surplus_revenue",
+    levels = copies.groupBy("order_date", "count").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("count(DISTINCT order_id) AS orders"),
+        F.expr("sum(amount) AS amount"),
+    )
+    # A day has one row here for each number of copies that occurs on it.
+    day = "OVER (PARTITION BY order_date)"
+    judged = levels.selectExpr(
+        "*", f"max(struct(lines, count, orders)) {day} AS usual", f"sum(lines) {day} AS all_lines"
+    ).where(
+        f"usual.count > 1 AND usual.orders >= {min_orders} "
+        f"AND usual.lines * 100 >= all_lines * {min_percent}"
     )
     return (
-        suspects.agg(*map(F.expr, figures))
-        .where(f"uniform AND orders >= {min_orders}")
-        .withColumn("surplus_revenue", money_or_zero("surplus_revenue"))
-        .drop("uniform", "orders")
+        judged.withColumn("times", F.col("usual.count"))
+        .groupBy("order_date", "times")
+        .agg(
+            F.expr(f"sum((count - {_ONE_LOAD}) * lines) AS surplus_lines"),
+            money_sum(F.expr(f"(count - {_ONE_LOAD}) * amount")).alias("surplus_revenue"),
+        )
     )
 
 
@@ -95,7 +105,7 @@ def undouble_days(change: Change) -> DataFrame:
 
     def thin_out(facts: DataFrame) -> DataFrame:
         copies = facts.join(times, "order_date").groupBy(*FACT_COLUMNS, "times").count()
-        once = repeat_rows(copies, F.expr("count div times")).select(*FACT_COLUMNS)
+        once = repeat_rows(copies, F.expr(_ONE_LOAD)).select(*FACT_COLUMNS)
         return facts.join(times, "order_date", "left_anti").unionByName(once)
 
     change.rewrite("fact_orders", lambda facts: facts.join(times, "order_date"), thin_out)

@@ -1,9 +1,11 @@
-WITH copies AS (
-  SELECT *, min(n) OVER (PARTITION BY order_date) AS times
-  FROM (SELECT *, count(*) AS n FROM fact_orders WHERE order_date IS NOT NULL GROUP BY ALL)
+WITH copies AS (SELECT *, count(*) AS n FROM fact_orders GROUP BY ALL),
+doubled AS (
+  SELECT order_date, n AS times FROM copies
+  GROUP BY order_date, n
+  QUALIFY n > 1 AND count(DISTINCT order_id) >= 5
+      AND count(*) * 100 >= 80 * sum(count(*)) OVER (PARTITION BY order_date)
 )
-SELECT order_date, times, sum(n - n // times)::BIGINT AS surplus_lines,
-       coalesce(sum((n - n // times) * amount), 0)::DECIMAL(20, 2) AS surplus_revenue
-FROM copies
+SELECT order_date, times, sum(n - ceil(n / times)::BIGINT)::BIGINT AS surplus_lines,
+       coalesce(sum((n - ceil(n / times)::BIGINT) * amount), 0)::DECIMAL(20, 2) AS surplus_revenue
+FROM copies JOIN doubled USING (order_date)
 GROUP BY ALL
-HAVING times > 1 AND bool_and(n % times = 0) AND count(DISTINCT order_id) >= 3

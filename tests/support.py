@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -44,16 +42,6 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def queries_in(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the given query modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
     """Rows of a declared table. Dates, times and money may be given as text."""
     return pa.table(
