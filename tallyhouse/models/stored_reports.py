@@ -59,9 +59,10 @@ def refresh_reports(change: Change, reports: Sequence[StoredReport] = REPORTS) -
     side_by_side(change.spark, *(partial(report.refresh, change) for report in reports))
 
 
-def months_of(headers: DataFrame) -> list[date]:
-    """The first days of the months in which dated ``headers`` fall."""
-    return sorted(row[0] for row in headers.select(month_start("order_date")).distinct().collect())
+def months_of(rows: DataFrame) -> list[date]:
+    """The first days of the months in which the order dates of ``rows`` fall."""
+    months = rows.select(month_start("order_date")).distinct().collect()
+    return sorted(month for (month,) in months if month is not None)
 
 
 def in_months(months: Sequence[date]) -> Column:

@@ -54,25 +54,30 @@ def read_records(
 
     Columns: ``file_path``, ``position`` (rising within a file), ``header`` and ``record``.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    is_large = F.col("length") > whole_file_bytes
-    records = _records_of_whole_files(found.where(~is_large))
-    if found.where(is_large).isEmpty():
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    bodies = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    records = _records_of_whole_files(bodies.where(~is_large))
+    # A condition on file size is settled from the listing, before any file is opened.
+    if not bodies.where(is_large).rdd.getNumPartitions():
         return records
     lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    large = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
-    return records.unionByName(_records_of_split_files(large))
+    return records.unionByName(_records_of_split_files(lines.where(is_large)))
 
 
-def _records_of_whole_files(found: DataFrame) -> DataFrame:
-    cut = found.select("path", split_records(F.col("content").cast("string")).alias("records"))
+def _records_of_whole_files(bodies: DataFrame) -> DataFrame:
+    path = _decoded("_metadata.file_path").alias("file_path")
     return (
-        cut.withColumn("header", header_names(F.get("records", 0)))
+        bodies.select(path, split_records("value").alias("records"))
+        .withColumn("header", header_names(F.get("records", 0)))
         .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (position, record)")
-        .selectExpr("path AS file_path", "bigint(position) AS position", "header", "record")
+        .selectExpr("file_path", "bigint(position) AS position", "header", "record")
     )
 
 
+def _decoded(uri: str) -> Column:
+    return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
+
+
 def _records_of_split_files(lines: DataFrame) -> DataFrame:
     """Reassemble records from lines that many tasks read, one block of a file each.
 
@@ -123,6 +128,6 @@ def _records_of_split_files(lines: DataFrame) -> DataFrame:
     return (
         lookup(records, materialize(headers).rows, ["file_path"], "inner")
         .where("position > header_position")
-        .withColumn("file_path", F.expr("url_decode(replace(file_path, '+', '%2B'))"))
+        .withColumn("file_path", _decoded("file_path"))
         .drop("header_position")
     )

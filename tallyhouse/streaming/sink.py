@@ -32,27 +32,24 @@ class WarehouseSink:
         The batch number is committed together with the writes, so a batch that Spark replays
         after a stop is skipped if it was applied and redone in full if it was not.
         """
-
-        def apply_once(change: Change, batch: DataFrame, number: int) -> None:
-            if number > change.notes.get(f"{name}.batch", -1):
-                update(change, batch)
-                change.notes[f"{name}.batch"] = number
-
-        return self._start(name, rows, "append", apply_once)
+        return self._start(name, rows, "append", update)
 
     def mirror(self, name: str, totals: DataFrame, update: Update) -> StreamingQuery:
         """Call ``update`` with the whole of a streaming aggregate whenever it changes.
 
-        ``update`` must replace what it writes, which makes a replay harmless.
+        ``update`` must replace what it writes. A replayed batch is then harmless, and is applied
+        again because Spark saves its state only when the batch is read.
         """
-        return self._start(name, totals, "complete", lambda change, rows, _: update(change, rows))
+        return self._start(name, totals, "complete", update)
+
+    def _start(self, name: str, rows: DataFrame, mode: str, update: Update) -> StreamingQuery:
+        last_batch = f"{name}.batch"
 
-    def _start(
-        self, name: str, rows: DataFrame, mode: str, apply: Callable[[Change, DataFrame, int], object]
-    ) -> StreamingQuery:
         def commit(batch: DataFrame, number: int) -> None:
             with short_lived_scratch(self.warehouse.spark), self.warehouse.change() as change:
-                apply(change, batch, number)
+                if mode == "complete" or number > change.notes.get(last_batch, -1):
+                    update(change, batch)
+                    change.notes[last_batch] = number
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

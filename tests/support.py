@@ -5,16 +5,20 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.runtime import small_frame
 from tallyhouse.schemas import COLUMNS, MONEY, MONEY_TOTAL, ddl
+from tallyhouse.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -111,3 +115,17 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
         for index in inexact:
             value, other = row[index], by_key[exact_part(row)][index]
             assert value == other or math.isclose(value, other, rel_tol=1e-12, abs_tol=1e-12), row
+
+
+def contents(warehouse: Warehouse) -> dict[str, Counter]:
+    """The rows of every table that readers of a warehouse see."""
+    state = warehouse.snapshot()
+    return {name: bag(state.table(name)) for name in state.tables}
+
+
+@contextmanager
+def stopped_at(owner: object, name: str) -> Iterator[None]:
+    """Require the block to crash where it calls the function ``name`` of ``owner``."""
+    crash = RuntimeError("planned crash")
+    with mock.patch.object(owner, name, side_effect=crash), pytest.raises(Exception, match=str(crash)):
+        yield
