@@ -20,14 +20,14 @@ from tallyhouse.runtime import materialize
 from tallyhouse.schemas import PRODUCT
 
 
-def category_revenue(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """``revenue`` per ``category`` and ``month_start``. Unknown products have a null category."""
+def category_sales(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """``revenue`` and ``lines`` per category and month. Unknown products have a null category."""
     categories = products.groupBy("product_id").agg(F.min("category").alias("category"))
     return (
         _product_months(facts)
         .join(categories, "product_id", "left")
         .groupBy("category", "month_start")
-        .agg(money_sum("revenue").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
     )
 
 
@@ -38,7 +38,7 @@ def attainment(facts: DataFrame, products: DataFrame, targets: DataFrame) -> Dat
     )
     planned = first_per_key(usable, ["month_start", "category"], [F.desc("src_pos")])
     return (
-        category_revenue(facts, products)
+        category_sales(facts, products)
         .where("category IS NOT NULL")
         .unionByName(planned, allowMissingColumns=True)
         .groupBy("month_start", "category")
@@ -58,7 +58,8 @@ def category_growth(facts: DataFrame, products: DataFrame) -> DataFrame:
         before = F.max("revenue").over(months.rangeBetween(-months_back, -months_back))
         return F.when(before > 0, ratio("revenue", before) - 1)
 
-    return category_revenue(facts, products).withColumns(
+    revenue = category_sales(facts, products).drop("lines")
+    return revenue.withColumns(
         {
             "ytd_revenue": as_money(F.sum("revenue").over(this_year)),
             "mom_growth": growth(1),
@@ -169,7 +170,7 @@ def rank_orders(facts: DataFrame) -> DataFrame:
 def _product_months(facts: DataFrame) -> DataFrame:
     dated = facts.where("order_date IS NOT NULL")
     months = dated.groupBy("product_id", month_start("order_date").alias("month_start"))
-    return months.agg(F.sum("amount").alias("revenue"))
+    return months.agg(F.sum("amount").alias("revenue"), F.count("*").alias("lines"))
 
 
 def _revenue_and_profit() -> list[Column]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,3 +97,12 @@ def day_first_timestamp(text: Column | str) -> Column:
 def month_start(day: Column | str) -> Column:
     """The first day of the month of ``day``."""
     return F.trunc(day, "month")
+
+
+def dated_in(months: Sequence[date], day: str = "order_date") -> Column:
+    """Whether ``day`` falls in one of ``months``, with bounds by which a scan can skip files."""
+    if not months:
+        return F.lit(False)
+    starts = [month.replace(day=1) for month in months]
+    bounded = F.col(day).between(min(starts), F.last_day(F.lit(max(starts))))
+    return bounded & month_start(day).isin(starts)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.sales import category_revenue
-from tallyhouse.functions.numbers import money_or_zero, money_sum
-from tallyhouse.runtime import materialize
+from tallyhouse.analytics.sales import category_sales
+from tallyhouse.functions.numbers import count_sum, money_or_zero
+from tallyhouse.runtime import Written, materialize
 
-# A category's growth is measured on its own revenue plus this share of the whole shop's, which
-# steadies the small categories.
-_SHOP_WEIGHT = 0.25
 _MAX_YEARLY_GROWTH = 4.0
+# How much a past month says about the month ``step``: the same calendar month counts in full,
+# and its two neighbours by half.
+_LIKENESS = "CASE (age + step) % 12 WHEN 0 THEN 1D WHEN 1 THEN 0.5D WHEN 11 THEN 0.5D ELSE 0D END"
 
 
 def forecast_revenue(
@@ -22,48 +22,59 @@ def forecast_revenue(
 ) -> DataFrame:
     """Forecast ``months`` months from ``first_month`` on, using earlier facts only.
 
-    Revenue is modelled as a level for each calendar month times a steady yearly growth. A
-    calendar month that the category has not yet lived through gets its mean revenue. ``actual``
-    and ``baseline``, the same month a year before, are there to judge the forecast by.
+    The number of order lines follows a seasonal level times a steady yearly growth, and each
+    line brings the category's typical value. Counting lines keeps a single huge or mistyped
+    amount from being forecast again. A season that the category has not yet lived through gets
+    its mean. ``actual`` and ``baseline``, the same month a year before, are there to judge by.
     """
     start = f"DATE '{first_month.replace(day=1).isoformat()}'"
-    # Age counts months back: 1 is the last month of history and 0 the first one to forecast.
-    aged = category_revenue(facts, products).selectExpr(
-        "category", "revenue", f"int(months_between({start}, month_start)) AS age"
+    categories = _histories(category_sales(facts, products), start)
+    steps = categories.rows.withColumn("growth", _yearly_growth(categories)).selectExpr(
+        "*", f"explode(sequence(0, {months - 1})) AS step"
     )
-    spanned = aged.where("category IS NOT NULL").selectExpr(
-        "*", "max(age) OVER (PARTITION BY category) AS span"
-    )
-    categories = materialize(
-        spanned.where("span > 0")
-        .groupBy("category", "span")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(age, revenue))) AS by_age"),
-            F.expr("double(sum(if(age > 0, revenue, 0))) / span AS mean"),
-            F.expr("sum(if(age BETWEEN 1 AND least(12, span - 12), revenue, 0)) AS recent"),
-            F.expr("sum(if(age BETWEEN 13 AND 24, revenue, 0)) AS prior"),
-        ),
-        recent=money_sum("recent"),
-        prior=money_sum("prior"),
-    )
-    recent, prior = (
-        F.col(period).cast("double") + _SHOP_WEIGHT * float(categories.figures[period])
-        for period in ("recent", "prior")
-    )
-    growth = F.when((recent > 0) & (prior > 0), recent / prior).otherwise(1.0)
-    steady = F.greatest(F.least(growth, F.lit(_MAX_YEARLY_GROWTH)), F.lit(1 / _MAX_YEARLY_GROWTH))
 
-    steps = (
-        categories.rows.withColumn("growth", steady)
-        .selectExpr("*", f"explode(sequence(0, {months - 1})) AS step")
-        .selectExpr("*", "filter(sequence(1, span), age -> (age + step) % 12 = 0) AS same_months")
-    )
-    seen = "aggregate(same_months, 0D, (total, age) -> total + coalesce(double(by_age[age]), 0))"
-    scale = "aggregate(same_months, 0D, (total, age) -> total + pow(growth, -(age + step) / 12))"
+    def over_history(term: str) -> str:
+        return f"aggregate(sequence(1, span), 0D, (total, age) -> total + {_LIKENESS} * {term})"
+
+    seen = over_history("coalesce(by_age[age].lines, 0)")
+    relative_size = over_history("pow(growth, -(age + step) / 12)")
+    lines = f"coalesce(try_divide({seen}, {relative_size}), mean_lines)"
     return steps.select(
         "category",
         F.expr(f"add_months({start}, step) AS month_start"),
-        money_or_zero(F.expr("by_age[-step]")).alias("actual"),
-        money_or_zero(F.expr("by_age[12 - step]")).alias("baseline"),
-        F.expr(f"greatest(coalesce(try_divide({seen}, {scale}), mean), 0D) AS forecast"),
+        money_or_zero(F.expr("by_age[-step].revenue")).alias("actual"),
+        money_or_zero(F.expr("by_age[12 - step].revenue")).alias("baseline"),
+        F.expr(f"greatest({lines} * line_value, 0D) AS forecast"),
+    )
+
+
+def _histories(sales: DataFrame, start: str) -> Written:
+    """One row per category that sold before ``start``, with its months ``by_age``.
+
+    Age counts months back: 1 is the last month of history and 0 the first one to forecast.
+    """
+    aged = sales.where("category IS NOT NULL").selectExpr(
+        "*", f"int(months_between({start}, month_start)) AS age"
+    )
+    figures = (
+        "map_from_entries(collect_list(struct(age, struct(lines, revenue)))) AS by_age",
+        "sum(if(age > 0, lines, 0)) / span AS mean_lines",
+        "percentile(double(revenue) / lines, 0.5, lines) FILTER (WHERE age > 0) AS line_value",
+        "sum(if(age BETWEEN 1 AND least(12, span - 12), lines, 0)) AS recent",
+        "sum(if(age BETWEEN 13 AND 24, lines, 0)) AS prior",
     )
+    return materialize(
+        aged.selectExpr("*", "max(age) OVER (PARTITION BY category) AS span")
+        .where("span > 0")
+        .groupBy("category", "span")
+        .agg(*map(F.expr, figures)),
+        recent=count_sum("recent"),
+        prior=count_sum("prior"),
+    )
+
+
+def _yearly_growth(categories: Written) -> Column:
+    """Growth on the same months a year before, steadied by counting the whole shop in."""
+    recent, prior = (F.col(period) + categories.figures[period] for period in ("recent", "prior"))
+    growth = F.when(prior > 0, recent / prior).otherwise(1.0)
+    return F.greatest(F.least(growth, F.lit(_MAX_YEARLY_GROWTH)), F.lit(1 / _MAX_YEARLY_GROWTH))

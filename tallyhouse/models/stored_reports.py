@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import dated_in, month_start
 from tallyhouse.models.reports import customer_totals, most_profitable, revenue_by_month
 from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.warehouse import Change, Snapshot
@@ -74,12 +74,12 @@ def update_months(change: Change, months: Sequence[date]) -> None:
     """Recompute only ``months`` of the monthly report, creating it in full if it is absent.
 
     Distinct customers do not add up, so those months are recomputed from their facts, old and
-    new. The date bound reaches the scan, which skips the files of earlier months.
+    new. The scan skips the files of earlier and later months.
     """
     if MONTHLY_REVENUE.table not in change.tables:
         MONTHLY_REVENUE.refresh(change)
     elif months:
-        facts = change.table("fact_orders").where(F.col("order_date") >= min(months))
+        facts = change.table("fact_orders").where(dated_in(months))
         fresh = revenue_by_month(change.table("dim_date").where(in_months(months)), facts)
         unchanged = change.table(MONTHLY_REVENUE.table).where(~in_months(months))
         MONTHLY_REVENUE.store(change, unchanged.unionByName(fresh))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import fits_broadcast, hot_key_pieces
+from tallyhouse.operators.skew import fits_broadcast, hot_key_pieces, piece_of
 from tallyhouse.runtime import side_by_side
 
 
@@ -109,11 +109,6 @@ def drop_matching(
 def _salt(
     heavy: DataFrame, partners: DataFrame, pieces: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each heavy row one piece of its key, and each partner row all of them.
-
-    The piece depends on the row and its input partition only. That spreads identical copies
-    too, and a retried task sends every row where the first attempt did.
-    """
-    piece = F.pmod(F.xxhash64(*heavy.columns, F.spark_partition_id()), pieces).cast("int")
+    """Give each heavy row one piece of its key, and each partner row all of them."""
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return heavy.withColumn(name, piece), partners.withColumn(name, every_piece)
+    return heavy.withColumn(name, piece_of(heavy, pieces)), partners.withColumn(name, every_piece)

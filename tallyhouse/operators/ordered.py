@@ -25,20 +25,20 @@ _POSITION_BITS = 33
 _BANDS_PER_E_FOLD = 128
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows consecutively in the given order, starting with ``after + 1``.
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number all rows consecutively from 1 in the given order.
 
     Range boundaries are sampled, so the sorted rows are written down once: the numbers then
     stay the same however often a task is retried.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id())).rows
-    part = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    return placed.withColumn(name, F.get(F.expr(f"array({starts})"), part) + position)
+    part = F.expr(f"int(shiftright({name}, {_POSITION_BITS}))")
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), last=F.max(part))
+    last_part = placed.figures["last"] or 0
+    sizes = dict(placed.rows.groupBy(part).count().collect()) if last_part else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(last_part)), initial=1)
+    start = F.get(F.expr(f"array({', '.join(f'{number}L' for number in starts)})"), part)
+    return placed.rows.withColumn(name, start + F.col(name) % (1 << _POSITION_BITS))
 
 
 def slice_hot_groups(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with fewer rows than this is never worth splitting.
+# A key, or a piece of one, with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 10_000
 
 _BUCKETS_PER_PARTITION = 64
@@ -28,8 +28,9 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
     partition_rows = sum(sizes.values()) / partitions
+    piece_rows = max(partition_rows / _PIECES_PER_PARTITION, MIN_HOT_ROWS)
     pieces = {
-        hot_bucket: math.ceil(_PIECES_PER_PARTITION * size / partition_rows)
+        hot_bucket: math.ceil(size / piece_rows)
         for hot_bucket, size in sizes.items()
         if size > max(partition_rows / 2, MIN_HOT_ROWS)
     }
@@ -39,6 +40,25 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
 
 
+def piece_of(rows: DataFrame, pieces: Column) -> Column:
+    """A number from 0 to below ``pieces`` for each row.
+
+    It depends on the row and its input partition only. That spreads identical copies too, and a
+    retried task sends every row where the first attempt did.
+    """
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces).cast("int")
+
+
+def gather_by(rows: DataFrame, keys: Sequence[str], weighed_on: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key together for writing, a hot key in several tasks.
+
+    Keys are weighed on ``weighed_on`` where that is cheaper to read than ``rows``.
+    """
+    pieces = hot_key_pieces(rows if weighed_on is None else weighed_on, keys)
+    piece = F.lit(0) if pieces is None else piece_of(rows, pieces)
+    return rows.withColumn("_piece", piece).hint("rebalance", *keys, "_piece").drop("_piece")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -32,12 +32,19 @@ class Dimension:
     def extend(self, change: Change, seen: DataFrame) -> Written:
         """Append the unstored members of ``seen``, numbered on in order of first ``src_pos``."""
         stored = change.table(self.table)
-        highest = stored.selectExpr(f"coalesce(max({self.key}), 0)").collect()[0][0]
         members = seen.groupBy(*self.text).agg(F.expr("min(src_pos) AS src_pos"))
         known = stored.select(*self.text).distinct()
         unstored = join_on(members, known, self.text, "left_anti", nulls_match=True)
-        numbered = number_rows(unstored, ["src_pos", *self.text], self.key, after=highest)
-        return change.append(self.table, numbered)
+        numbered, highest = side_by_side(
+            change.spark,
+            lambda: number_rows(unstored, ["src_pos", *self.text], self.key),
+            lambda: self.highest_key(stored),
+        )
+        return change.append(self.table, numbered.withColumn(self.key, F.col(self.key) + highest))
+
+    def highest_key(self, stored: DataFrame) -> int:
+        """The highest key in use, 0 if there is none."""
+        return stored.selectExpr(f"coalesce(max({self.key}), 0)").collect()[0][0]
 
     def with_key(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Swap the members' text for their key. A member stored twice uses its lowest key."""

@@ -22,8 +22,11 @@ from tallyhouse.sources.files import TemporaryFolder
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time taken to build a plan.
+    # A run consists of many short stages. These three cut the time spent on planning each one
+    # and on compiling its code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark would otherwise list a table's batch folders with one task each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }

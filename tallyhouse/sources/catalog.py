@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ class CatalogSchema:
         self._registered: dict[str, set[str]] = {}
         self._live = self.qualify("live_batches")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION {_quote(location)}")
-        if spark.catalog.getDatabase(name).locationUri != location:
+        if unquote(spark.catalog.getDatabase(name).locationUri) != location:
             raise ValueError(f"The schema {name} belongs to a location other than {location}.")
         spark.sql(f"CREATE VIEW IF NOT EXISTS {self._live} AS {_batch_list([])}")
 

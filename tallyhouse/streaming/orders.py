@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import strict_date
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.extract import validly_dated
-from tallyhouse.plans.star import append_orders
+from tallyhouse.plans.star import CUSTOMERS, append_orders
 from tallyhouse.plans.watermark import past_watermark, read_watermark
 from tallyhouse.runtime import materialize, side_by_side
 from tallyhouse.schemas import CUSTOMER
@@ -89,7 +89,7 @@ def _start_from_dimension(change: Change) -> None:
     _, change.notes[_HIGHEST_ID] = side_by_side(
         change.spark,
         lambda: change.append(ACTIVITY_TABLE, idle),
-        lambda: stored.selectExpr("coalesce(max(customer_id), 0)").collect()[0][0],
+        lambda: CUSTOMERS.highest_key(stored),
     )
 
 
@@ -111,10 +111,11 @@ def _record_activity(change: Change, headers: DataFrame) -> None:
     known = active.rows.where("customer_id IS NOT NULL")
     unknown = active.rows.where("customer_id IS NULL")
     highest = change.notes[_HIGHEST_ID]
-    newcomers, _ = side_by_side(
+    numbered, _ = side_by_side(
         change.spark,
-        lambda: number_rows(unknown, ["first_seen", *CUSTOMER], "customer_id", after=highest),
+        lambda: number_rows(unknown, ["first_seen", *CUSTOMER], "customer_id"),
         lambda: change.delete_matching(ACTIVITY_TABLE, known, CUSTOMER, nulls_match=True),
     )
+    newcomers = numbered.withColumn("customer_id", F.col("customer_id") + highest)
     change.append(ACTIVITY_TABLE, known.unionByName(newcomers))
     change.notes[_HIGHEST_ID] = highest + active.figures["newcomers"]

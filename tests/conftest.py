@@ -24,7 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -52,7 +51,7 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     """Make small tables take the paths of large ones: no broadcasts, and hot keys are split."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
 
 
 @pytest.fixture

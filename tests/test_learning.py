@@ -48,24 +48,27 @@ def test_the_forecast_beats_last_year_without_looking_ahead(spark, shop):
     assert bag(blind.drop("actual")) == bag(result.drop("actual"))
 
 
-def test_the_forecast_continues_a_growing_season(spark):
+def test_the_forecast_continues_a_growing_season_but_not_a_mistyped_amount(spark):
+    def line(product: int, year: int, month: int, amount: str | None) -> tuple:
+        return ("A", date(year, month, 9), 1, product, 1, amount, None)
+
     rows = [
-        ("A", date(2020 + year, month, 9), 1, 1, 1, str(month * 2**year), None)
+        line(1, 2020 + year, month, "10")
         for year in range(3)
         for month in range(1, 13)
+        for _ in range((3 if 4 <= month <= 8 else 1) * 2**year)
     ]
-    rows += [("B", date(2021, 11, 1), 1, 2, 1, "8", None), ("C", date(2021, 1, 1), 1, 3, 1, None, None)]
+    rows[rows.index(line(1, 2021, 2, "10"))] = line(1, 2021, 2, "9990")
+    rows += [line(2, 2021, 11, "8"), line(3, 2021, 1, None)]
     products = [(1, "Steady", ""), (2, "New", ""), (3, "Idle", ""), (4, "Unsold", "")]
     result = forecast_revenue(
-        frame(spark, "fact_orders", rows), frame(spark, "dim_products", products), date(2022, 1, 1), 2
+        frame(spark, "fact_orders", rows), frame(spark, "dim_products", products), date(2022, 1, 1)
     )
-    expected = {
-        ("Steady", 1): (4, 2, pytest.approx(4, rel=0.05)),
-        ("Steady", 2): (8, 4, pytest.approx(8, rel=0.05)),
-        **{("New", month): (0, 0, 4) for month in (1, 2)},
-        **{("Idle", month): (0, 0, 0) for month in (1, 2)},
-    }
-    assert {(row[0], row[1].month): row[2:] for row in result.collect()} == expected
+    found = {(row[0], row[1].month): row[2:] for row in result.collect()}
+    assert len(found) == 18
+    assert found["Steady", 2] == (40, 10_000, pytest.approx(40, rel=0.05))
+    assert found["Steady", 6] == (120, 60, pytest.approx(120, rel=0.05))
+    assert (found["New", 1], found["Idle", 1]) == ((0, 0, 4), (0, 0, 0))
 
 
 def test_profit_estimates_beat_a_flat_margin(spark, shop):

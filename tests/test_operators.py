@@ -77,8 +77,8 @@ def test_no_task_gets_a_whole_hot_key(spark, configure):
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
     values = Random(3).sample(range(-(10**15), 10**15), 500)
     rows = loose_frame(spark, [(value,) for value in values], value="bigint")
-    numbered = number_rows(rows, ["value"], "number", after=2**40)
-    assert dict(numbered.collect()) == {v: n for n, v in enumerate(sorted(values), 2**40 + 1)}
+    numbered = number_rows(rows, ["value"], "number")
+    assert dict(numbered.collect()) == {v: n for n, v in enumerate(sorted(values), start=1)}
 
 
 @pytest.mark.parametrize("hot", ["7", "NULL"])
