@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -53,7 +53,7 @@ def distinct_counts(summaries: DataFrame) -> DataFrame:
     return periods.select("grain", *periods.drop("grain").columns)
 
 
-def active_customers(facts: DataFrame, spans: tuple[int, ...] = (30, 365)) -> DataFrame:
+def active_customers(facts: DataFrame, spans: Sequence[int] = (30, 365)) -> DataFrame:
     """For every day, the estimated number of customers in each trailing span of days.
 
     Facts are reduced to one sketch per day. With the calendar cut into blocks as long as a span,
@@ -64,7 +64,7 @@ def active_customers(facts: DataFrame, spans: tuple[int, ...] = (30, 365)) -> Da
         "unix_date(order_date) AS day", "customer_id"
     )
     first, last = visits.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), -1)").collect()[0]
-    calendar = facts.sparkSession.range(first, last + 1, numPartitions=1).selectExpr("int(id) AS day")
+    calendar = facts.sparkSession.range(first, last + 1).selectExpr("int(id) AS day")
     sketches = (
         visits.unionByName(calendar, allowMissingColumns=True)
         .groupBy("day")
@@ -90,7 +90,7 @@ def active_customers(facts: DataFrame, spans: tuple[int, ...] = (30, 365)) -> Da
     )
 
 
-def order_value_percentiles(facts: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def order_value_percentiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of whole-order value per month. An order belongs to its earliest month."""
     orders = (
         facts.dropna(subset=["order_id", "order_date", "amount"])
@@ -120,9 +120,12 @@ def heavy_keys(keyed: Mapping[str, DataFrame], percent: int = 1) -> DataFrame:
         values = table.select(column).dropna()
         suspects = values.stat.freqItems([column], support=percent / 200).collect()[0][0]
         suspect = F.when(F.col(column).isin(suspects), F.col(column).cast("string"))
-        counts = values.groupBy(suspect.alias("key_value")).agg(F.expr("count(*) AS estimated_rows"))
+        counts = values.groupBy(suspect.alias("key_value")).count()
         return counts.selectExpr(
-            f"'{column}' AS key_column", "*", "sum(estimated_rows) OVER () AS total_rows"
+            f"'{column}' AS key_column",
+            "key_value",
+            "count AS estimated_rows",
+            "sum(count) OVER () AS total_rows",
         ).where(f"key_value IS NOT NULL AND estimated_rows * 100 >= total_rows * {percent}")
 
     spark = next(iter(keyed.values())).sparkSession

@@ -6,6 +6,8 @@ what follows grows with the calendar and the product range and not with the numb
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,26 +94,61 @@ def product_subtotals(facts: DataFrame, products: DataFrame) -> DataFrame:
     ``level`` is the number of columns grouped on, which tells a subtotal from a null group.
     """
     groups = ("year", *PRODUCT)
-    described = PRODUCTS.with_text(facts, products).withColumn("year", F.year("order_date"))
-    totals = described.rollup(*groups).agg(
-        (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        *_revenue_and_profit(),
+    dated = facts.withColumn("year", F.year("order_date"))
+    sums = dated.groupBy("year", "product_id").agg(F.count("*").alias("lines"), *_partial_sums())
+    orders = _orders_by_first_level(PRODUCTS.with_text(dated, products), groups)
+
+    level = len(groups) - F.bit_count(F.grouping_id())
+    orders_by_level = F.array(
+        *(F.expr(f"sum(if(first_level <= {n}, count, 0))") for n in range(len(groups) + 1))
+    )
+    totals = (
+        PRODUCTS.with_text(sums, products)
+        .unionByName(orders, allowMissingColumns=True)
+        .rollup(*groups)
+        .agg(
+            level.alias("level"),
+            F.sum("lines").alias("line_count"),
+            F.get(orders_by_level, level).alias("order_count"),
+            *_revenue_and_profit(),
+        )
     )
     figures = ("line_count", "order_count", "revenue", "profit")
     return totals.select("level", *groups, *figures, ratio("profit", "revenue").alias("margin"))
 
 
+def _orders_by_first_level(facts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Order counts that add up to distinct counts at every level of a rollup, in one shuffle.
+
+    An order's groups, of which there are no more than years times products, are sorted. Each
+    counts only from the ``first_level`` at which it differs from the one before it.
+    """
+    touched = (
+        facts.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set(F.struct(*groups))).alias("touched"))
+        .selectExpr("touched", "posexplode(touched) AS (index, this)")
+    )
+    differences = " ".join(
+        f"WHEN this.{column} IS DISTINCT FROM touched[index - 1].{column} THEN {level}"
+        for level, column in enumerate(groups, start=1)
+    )
+    first_level = f"CASE WHEN index = 0 THEN 0 {differences} END AS first_level"
+    return touched.selectExpr("this.*", first_level).groupBy(*groups, "first_level").count()
+
+
 def revenue_by_city(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders, revenue and profit per city, with its share of its state's revenue."""
-    places = least_per_key(customers, "customer_id", ("state", "city"))
+    city = ("state", "city")
+    places = least_per_key(customers, "customer_id", city)
+    buyers = facts.groupBy("customer_id").agg(*_partial_sums()).join(places, "customer_id", "left")
+    orders = lookup(facts.select("customer_id", "order_id"), places, ["customer_id"])
     cities = (
-        lookup(facts.select("customer_id", "order_id", "amount", "profit"), places, ["customer_id"])
-        .groupBy("state", "city")
+        buyers.unionByName(orders.drop("customer_id").distinct(), allowMissingColumns=True)
+        .groupBy(*city)
         .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("order_id").alias("order_count"),
+            F.count("customer_id").alias("customers"),
+            F.count("order_id").alias("order_count"),
             *_revenue_and_profit(),
         )
     )
@@ -173,5 +210,9 @@ def _product_months(facts: DataFrame) -> DataFrame:
     return months.agg(F.sum("amount").alias("revenue"), F.count("*").alias("lines"))
 
 
+def _partial_sums() -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in ("amount", "profit")]
+
+
 def _revenue_and_profit() -> list[Column]:
     return [money_sum("amount").alias("revenue"), money_sum("profit").alias("profit")]

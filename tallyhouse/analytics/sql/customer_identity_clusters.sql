@@ -1,6 +1,7 @@
 WITH RECURSIVE named AS (
   SELECT customer_id, state, city,
-         string_split(regexp_replace(trim(lower(customer_name), ' '), ' +', ' ', 'g'), '') AS letters
+         string_split(regexp_replace(trim(lower(customer_name), ' '), ' +', ' ', 'g'), '')
+           AS letters
   FROM dim_customers WHERE trim(customer_name, ' ') <> ''
 ),
 compared AS (
@@ -21,6 +22,7 @@ reached (customer_id, other) AS (
   UNION
   SELECT customer_id, b_id FROM reached JOIN links ON other = a_id
 )
-SELECT customer_id, min(other) AS cluster_id, count(*) OVER (PARTITION BY min(other)) AS cluster_size
+SELECT customer_id, min(other) AS cluster_id,
+       count(*) OVER (PARTITION BY min(other)) AS cluster_size
 FROM reached
 GROUP BY customer_id

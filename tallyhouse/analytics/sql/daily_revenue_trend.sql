@@ -1,5 +1,6 @@
 WITH calendar AS (
-  SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+  SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+           AS order_date
   FROM fact_orders
 ),
 days AS (

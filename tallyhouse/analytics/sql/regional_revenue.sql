@@ -1,6 +1,7 @@
 WITH places AS (
   SELECT customer_id, state, city FROM dim_customers
-  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY state NULLS LAST, city NULLS LAST) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY customer_id ORDER BY state NULLS LAST, city NULLS LAST) = 1
 )
 SELECT *, revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY state), 0)::DOUBLE AS state_share
 FROM (

@@ -10,5 +10,6 @@ SELECT this.*, earlier.revenue_rank AS previous_rank
 FROM ranked this
 LEFT JOIN ranked earlier
   ON earlier.month_start = this.month_start - INTERVAL 1 MONTH
- AND [earlier.category, earlier.sub_category] IS NOT DISTINCT FROM [this.category, this.sub_category]
+ AND [earlier.category, earlier.sub_category]
+     IS NOT DISTINCT FROM [this.category, this.sub_category]
 WHERE this.revenue_rank <= 5

@@ -27,6 +27,7 @@ from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, TARGET_PERIODS
 from tallyhouse.plans.watermark import read_watermark
 from tallyhouse.quality.checks import QualityError
 from tallyhouse.quality.gate import run_gate
+from tallyhouse.quality.source_audits import quarantine_lines
 from tallyhouse.runtime import build_session
 from tallyhouse.schemas import COLUMNS, STAR_TABLES, WAREHOUSE_TABLES
 from tallyhouse.sources.database import Database
@@ -47,6 +48,7 @@ _CORRECTIONS = {
     "backfill": corrections.backfill_late_orders,
     "upsert": corrections.merge_orders,
     "history": corrections.rebuild_header_history,
+    "quarantine": lambda change, feeds: quarantine_lines(change, feeds.details, feeds.orders),
 }
 _REPAIRS = {
     "customers": lambda change: repairs.merge_members(change, CUSTOMERS),
@@ -132,7 +134,7 @@ def _daily(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _correct(warehouse: Warehouse, options: Namespace) -> None:
-    """Backfill late orders, upsert the whole export, or rebuild the header history."""
+    """Backfill late orders, upsert the export, rebuild header history or quarantine bad lines."""
     feeds = _feeds(warehouse, options)
     with warehouse.change() as change:
         _CORRECTIONS[options.job](change, feeds)

@@ -30,8 +30,8 @@ def count_sum(value: Column | str) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient as a double, null where the denominator is null or 0."""
-    top, bottom = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))
-    return F.try_divide(top.cast("double"), bottom.cast("double"))
+    sides = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))
+    return F.try_divide(*(side.cast("double") for side in sides))
 
 
 def cents_per_unit(money: Column, quantity: Column) -> Column:

@@ -66,11 +66,11 @@ def _with_taste(owners: DataFrame, tastes: int) -> DataFrame:
 
 def _rank_products(bought: DataFrame, tastes: int) -> DataFrame:
     """Rank all products for each taste: by its own buyers, then by everybody's."""
+    per_taste = ", ".join(f"count_if(taste = {taste})" for taste in range(tastes))
     buyers = (
         bought.groupBy("product_id")
-        .agg(F.expr(f"array({', '.join(f'count_if(taste = {t})' for t in range(tastes))}) AS split"),
-             F.count("*").alias("everybody"))
-        .selectExpr("product_id", "everybody", "posexplode(split) AS (taste, buyers)")
+        .agg(F.expr(f"array({per_taste}) AS per_taste"), F.expr("count(*) AS everybody"))
+        .selectExpr("product_id", "everybody", "posexplode(per_taste) AS (taste, buyers)")
     )
     order = Window.partitionBy("taste").orderBy(F.desc("buyers"), F.desc("everybody"), "product_id")
     return buyers.select("taste", "product_id", F.row_number().over(order).alias("rank"))

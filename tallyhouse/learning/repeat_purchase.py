@@ -54,7 +54,7 @@ def _fit(examples: DataFrame) -> Column:
         F.expr("double(bought_again) AS label"),
     )
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(labelled)
-    terms = (f"{float(weight)}D * {feature}" for weight, feature in zip(model.coefficients, _FEATURES))
+    terms = (f"{weight}D * {feature}" for weight, feature in zip(model.coefficients, _FEATURES))
     return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
 
 

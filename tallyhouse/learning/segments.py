@@ -36,8 +36,9 @@ def segment_customers(facts: DataFrame, segments: int = 5, starts: int = 4) -> D
         partial(KMeans(k=segments, seed=seed, maxIter=30, tol=0.02).fit, points)
         for seed in range(starts)
     )
-    best = min(side_by_side(facts.sparkSession, *attempts), key=lambda fit: fit.summary.trainingCost)
+    models = side_by_side(facts.sparkSession, *attempts)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     revenues = [centre[_TRAITS.index("revenue")] for centre in best.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=revenues.__getitem__)
-    segment = F.array_position(F.lit(by_revenue), F.col("prediction")) - 1
-    return best.transform(points).select(*profiles.rows.columns, segment.cast("int").alias("segment"))
+    segment = F.array_position(F.lit(by_revenue), F.col("prediction")).cast("int") - 1
+    return best.transform(points).select(*profiles.rows.columns, segment.alias("segment"))

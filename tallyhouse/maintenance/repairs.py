@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyhouse.functions.numbers import money_or_zero, money_sum
 from tallyhouse.models.reports import daily_sales
 from tallyhouse.operators.dedupe import repeat_rows
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.star import Dimension
+from tallyhouse.plans.star import Dimension, date_rows
 from tallyhouse.quality.gate import NULL_MEASURE, NULL_PRODUCT
 from tallyhouse.runtime import materialize, side_by_side
 from tallyhouse.schemas import FACT_COLUMNS, PRODUCT
@@ -120,10 +121,9 @@ def complete_dates(change: Change) -> DataFrame:
     """
     listings = change.table("dim_date").groupBy("date").agg(F.count("*").alias("listed"))
     sales = daily_sales(change.table("fact_orders")).withColumnRenamed("order_date", "date")
-    dates = materialize(
-        listings.join(sales.where("date IS NOT NULL"), "date", "full").fillna(0, ["listed", "lines"])
-    ).rows
-    change.replace("dim_date", dates.selectExpr("date", "month(date) AS month", "year(date) AS year"))
+    compared = listings.join(sales.where("date IS NOT NULL"), "date", "full")
+    dates = materialize(compared.fillna(0, ["listed", "lines"])).rows
+    change.replace("dim_date", date_rows(dates))
     return dates.where("listed <> 1").select(
         "date",
         F.expr("if(listed = 0, 'added', 'deduplicated') AS action"),
@@ -139,10 +139,11 @@ def reopen_gate(change: Change) -> DataFrame:
     Unnamed products are labelled as unknown and keep their facts. Returns the facts moved.
     """
     products = change.table("dim_products").selectExpr("product_id", "true AS known").distinct()
-    reason = F.expr(f"CASE WHEN {NULL_MEASURE} THEN 'null_measure' WHEN known IS NULL THEN 'no_product' END")
+    reason = F.when(F.expr(NULL_MEASURE), "null_measure").when(F.isnull("known"), "no_product")
 
     def judged(facts: DataFrame) -> DataFrame:
-        return lookup(facts, products, ["product_id"]).select(*facts.columns, reason.alias("reason"))
+        marked = lookup(facts, products, ["product_id"])
+        return marked.select(*facts.columns, reason.alias("reason"))
 
     def failing(facts: DataFrame) -> DataFrame:
         return judged(facts).where("reason IS NOT NULL")
@@ -170,19 +171,20 @@ def roll_back(change: Change, last_day: date) -> dict[str, int]:
     removed row are rewritten. Returns the number of rows removed from each table.
     """
 
-    def later(day: str) -> str:
-        return f"{day} > DATE '{last_day.isoformat()}'"
+    def remove_later(table: str, day: str) -> int:
+        return change.delete_where(table, F.col(day).cast("date") > last_day)
 
-    spans = change.table("fact_orders").groupBy("customer_id")
-    newcomers = spans.agg(F.expr(f"bool_and(({later('order_date')}) IS TRUE) AS gone")).where("gone")
+    def remove_customers() -> int:
+        gone = materialize(only_later.where("gone")).rows
+        return change.delete_matching("dim_customers", gone, ["customer_id"])
+
+    is_later = (F.col("order_date") > last_day).eqNullSafe(True)
+    per_customer = change.table("fact_orders").groupBy("customer_id")
+    only_later = per_customer.agg(F.bool_and(is_later).alias("gone"))
     steps = {
-        "fact_orders": lambda: change.delete_where("fact_orders", F.expr(later("order_date"))),
-        "dim_date": lambda: change.delete_where("dim_date", F.expr(later("date"))),
-        "load_tracker": lambda: change.delete_where(
-            "load_tracker", F.expr(later("date(last_load_date)"))
-        ),
-        "dim_customers": lambda: change.delete_matching(
-            "dim_customers", materialize(newcomers).rows, ["customer_id"]
-        ),
+        "fact_orders": partial(remove_later, "fact_orders", "order_date"),
+        "dim_date": partial(remove_later, "dim_date", "date"),
+        "load_tracker": partial(remove_later, "load_tracker", "last_load_date"),
+        "dim_customers": remove_customers,
     }
     return dict(zip(steps, side_by_side(change.spark, *steps.values())))

@@ -1,5 +1,6 @@
 WITH dates AS (
-  SELECT date, sum(listing) AS listed, sum(1 - listing)::BIGINT AS line_count, sum(amount) AS revenue
+  SELECT date, sum(listing) AS listed, sum(1 - listing)::BIGINT AS line_count,
+         sum(amount) AS revenue
   FROM (
     SELECT date, 1 AS listing, NULL AS amount FROM dim_date
     UNION ALL

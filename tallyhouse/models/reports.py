@@ -14,8 +14,6 @@ from tallyhouse.functions.numbers import as_money, count_sum, money_sum
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import CUSTOMER
 
-TOP_CUSTOMERS = 10
-
 
 def revenue_by_month(dim_date: DataFrame, facts: DataFrame) -> DataFrame:
     """Revenue, distinct customers and order lines for each month of the date dimension."""
@@ -73,7 +71,7 @@ def customer_totals(facts: DataFrame) -> DataFrame:
 def profit_by_customer(customers: DataFrame, totals: DataFrame) -> DataFrame:
     """Each stored customer with its :func:`customer_totals`. All-null profits total to null."""
     listed = customers.groupBy("customer_id", *CUSTOMER).agg(F.expr("count(*) AS copies"))
-    return lookup(listed, totals, ["customer_id"], "inner").select(
+    return lookup(listed, totals, ["customer_id"], "inner", weighed_on=customers).select(
         "customer_id",
         *CUSTOMER,
         as_money(F.expr("profit * copies")).alias("total_profit"),
@@ -81,7 +79,7 @@ def profit_by_customer(customers: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def most_profitable(customers: DataFrame, totals: DataFrame, size: int = TOP_CUSTOMERS) -> DataFrame:
+def most_profitable(customers: DataFrame, totals: DataFrame, size: int = 10) -> DataFrame:
     """The customers of greatest profit. An unknown profit leads, which keeps it in plain sight."""
     ranked = profit_by_customer(customers, totals).orderBy(
         F.desc_nulls_first("total_profit"), *CUSTOMER, "customer_id"

@@ -30,6 +30,7 @@ def least_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` over, at least once. Long runs are made in pieces by several tasks."""
-    pieces = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_PIECE))))
+    countdown = F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_PIECE))
+    pieces = rows.withColumn("_left", F.explode(countdown))
     copies = f"explode(sequence(1, least(_left, {_COPIES_PER_PIECE}))) AS _copy"
     return pieces.hint("rebalance").selectExpr("*", copies).drop("_left", "_copy")

@@ -33,7 +33,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFram
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     part = F.expr(f"int(shiftright({name}, {_POSITION_BITS}))")
-    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), last=F.max(part))
+    identified = ordered.withColumn(name, F.monotonically_increasing_id())
+    placed = materialize(identified, last=F.max(part))
     last_part = placed.figures["last"] or 0
     sizes = dict(placed.rows.groupBy(part).count().collect()) if last_part else {}
     starts = accumulate((sizes.get(index, 0) for index in range(last_part)), initial=1)

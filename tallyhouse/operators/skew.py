@@ -49,7 +49,9 @@ def piece_of(rows: DataFrame, pieces: Column) -> Column:
     return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), pieces).cast("int")
 
 
-def gather_by(rows: DataFrame, keys: Sequence[str], weighed_on: DataFrame | None = None) -> DataFrame:
+def gather_by(
+    rows: DataFrame, keys: Sequence[str], weighed_on: DataFrame | None = None
+) -> DataFrame:
     """Bring the rows of each key together for writing, a hot key in several tasks.
 
     Keys are weighed on ``weighed_on`` where that is cheaper to read than ``rows``.

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_first_timestamp, lenient_date, strict_date
+from tallyhouse.models.stored_reports import MONTHLY_REVENUE
+from tallyhouse.plans.daily import GateClosed, run_daily
 from tallyhouse.plans.extract import check_for_new_orders, extract, new_headers, preview_load
 from tallyhouse.plans.load import run_load
-from tallyhouse.plans.daily import GateClosed, run_daily
 from tallyhouse.plans.order_dates import impute_dates, infer_undeclared_dates
 from tallyhouse.plans.setup import describe_tables, set_up
 from tallyhouse.plans.star import CUSTOMERS, append_dates, append_products, append_targets
@@ -63,9 +64,10 @@ def daily_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job and report the critical checks and whether anything was published."""
     warehouse = sandbox(spark, data_dir, in_catalog=True)
     try:
-        run, published = run_daily(spark, data_dir, warehouse.location, warehouse.catalog.name), True
+        run = run_daily(spark, data_dir, warehouse.location, warehouse.catalog.name)
     except GateClosed as closed:
-        run, published = closed.run, False
+        run = closed.run
+    published = MONTHLY_REVENUE.table in warehouse.snapshot().tables
     checks = run.gate.checks
     counts = {
         "new_orders": run.load.headers.count,

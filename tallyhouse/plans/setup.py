@@ -32,11 +32,11 @@ def set_up(warehouse: Warehouse, existing: Mapping[str, DataFrame] | None = None
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column, with its type and its numbers of rows and nulls."""
 
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        nulls = [f"count_if(`{column}` IS NULL) AS `{column}`" for column in rows.columns]
-        lines = ", ".join(f"'{column}', '{kind}', _rows, `{column}`" for column, kind in rows.dtypes)
+    def describe(table: str, rows: DataFrame) -> DataFrame:
+        nulls = [f"count_if(`{name}` IS NULL) AS `{name}`" for name in rows.columns]
+        lines = ", ".join(f"'{name}', '{kind}', _rows, `{name}`" for name, kind in rows.dtypes)
         return rows.selectExpr("count(*) AS _rows", *nulls).selectExpr(
-            f"'{name}' AS table_name",
+            f"'{table}' AS table_name",
             f"stack({len(nulls)}, {lines}) AS (column_name, data_type, row_count, null_count)",
         )
 

@@ -72,8 +72,12 @@ def append_dates(change: Change, headers: DataFrame) -> Written:
     """Append the unstored order dates of ``headers``. Days without an order are not filled in."""
     days = headers.selectExpr("order_date AS date").distinct()
     unstored = days.join(change.table("dim_date").select("date").distinct(), "date", "left_anti")
-    parts = unstored.selectExpr("date", "month(date) AS month", "year(date) AS year")
-    return change.append("dim_date", parts)
+    return change.append("dim_date", date_rows(unstored))
+
+
+def date_rows(days: DataFrame) -> DataFrame:
+    """The row of the date dimension for each ``date``."""
+    return days.selectExpr("date", "month(date) AS month", "year(date) AS year")
 
 
 def append_targets(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.models.staging import PLAUSIBLE_PROFIT, POSITIVE_AMOUNT, STAGING_TABLE
 from tallyhouse.quality.checks import (
@@ -63,8 +64,9 @@ def check_staging(rows: DataFrame, table: str = STAGING_TABLE) -> Verdict:
         "amount_positive": POSITIVE_AMOUNT,
         "profit_floor": PLAUSIBLE_PROFIT,
     }
-    results = [count_repeated_values(rows, "unique_order_id", "order_id"), count_broken(rows, rules)]
-    return Verdict.of(_graded(on_tables({table: results}), {}))
+    repeated = count_repeated_values(rows, "unique_order_id", "order_id")
+    results = on_tables({table: [repeated, count_broken(rows, rules)]})
+    return Verdict.of(_graded(results, warnings={}))
 
 
 def constraint_violations(state: Snapshot) -> DataFrame:
@@ -108,8 +110,8 @@ def constraint_violations(state: Snapshot) -> DataFrame:
 
 def _graded(results: DataFrame, warnings: dict[str, str]) -> DataFrame:
     """Add ``severity`` and ``passed``. ``warnings`` says when each non-critical check passes."""
-    severity, passed = "'critical'", "violations = 0"
+    check, passed = F.col("check_name"), F.col("violations") == 0
     for name, allowed in warnings.items():
-        severity = f"if(check_name = '{name}', 'warning', {severity})"
-        passed = f"if(check_name = '{name}', {allowed}, {passed})"
-    return results.selectExpr("*", f"{severity} AS severity", f"{passed} AS passed")
+        passed = F.when(check == name, F.expr(allowed)).otherwise(passed)
+    severity = F.when(check.isin(list(warnings)), "warning").otherwise("critical")
+    return results.withColumns({"severity": severity, "passed": passed})

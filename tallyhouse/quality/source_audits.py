@@ -28,7 +28,8 @@ DAILY_LOAD_HOUR = 2
 
 def judge_lines(details: DataFrame, orders: DataFrame) -> DataFrame:
     """Give each order line the first ``outcome`` that would cost it its place in the reports."""
-    headers = with_parsed_dates(orders).groupBy("order_id").agg(F.expr("count(order_date) AS dated"))
+    per_order = with_parsed_dates(orders).groupBy("order_id")
+    headers = per_order.agg(F.expr("count(order_date) AS dated"))
     outcome = f"""CASE
         WHEN order_id IS NULL THEN 'null_order_id'
         WHEN dated IS NULL THEN 'no_header'
@@ -45,7 +46,8 @@ def judge_lines(details: DataFrame, orders: DataFrame) -> DataFrame:
 def quarantine_lines(change: Change, details: DataFrame, orders: DataFrame) -> None:
     """Replace the tables of accepted and of quarantined lines. Each line ends in exactly one."""
     judged = judge_lines(details, orders)
-    destination = F.when(F.expr("outcome = 'accepted'"), ACCEPTED_LINES).otherwise(QUARANTINED_LINES)
+    accepted = F.col("outcome") == "accepted"
+    destination = F.when(accepted, ACCEPTED_LINES).otherwise(QUARANTINED_LINES)
     tables = dict.fromkeys((ACCEPTED_LINES, QUARANTINED_LINES), judged.columns)
     change.truncate(*tables)
     change.append_routed(judged, destination, tables)

@@ -1,5 +1,6 @@
 WITH loads AS (
-  SELECT DISTINCT last_load_date::DATE AS load_date FROM load_tracker WHERE last_load_date IS NOT NULL
+  SELECT DISTINCT last_load_date::DATE AS load_date
+  FROM load_tracker WHERE last_load_date IS NOT NULL
 ),
 attributed AS (
   SELECT amount, (SELECT min(load_date) FROM loads WHERE load_date >= order_date) AS loaded_on

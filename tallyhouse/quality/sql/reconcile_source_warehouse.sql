@@ -11,7 +11,8 @@ compared AS (
          coalesce(sum(amount) FILTER (exported), 0)::DECIMAL(20, 2) AS source_amount,
          coalesce(sum(amount) FILTER (NOT exported), 0)::DECIMAL(20, 2) AS stored_amount
   FROM sides
-  WHERE order_date BETWEEN DATE '2024-01-01' AND (SELECT max(last_load_date)::DATE FROM load_tracker)
+  WHERE order_date BETWEEN DATE '2024-01-01'
+                       AND (SELECT max(last_load_date)::DATE FROM load_tracker)
   GROUP BY ALL
 )
 SELECT order_id,

@@ -8,7 +8,8 @@ WITH judged AS (
   FROM fact_orders
 ),
 placed AS (
-  SELECT *, row_number() OVER (PARTITION BY order_id, fault ORDER BY order_date, amount DESC) AS place
+  SELECT *,
+         row_number() OVER (PARTITION BY order_id, fault ORDER BY order_date, amount DESC) AS place
   FROM judged
 )
 SELECT date_trunc('month', order_date)::DATE AS month_start,

@@ -83,14 +83,19 @@ def staging_outcomes(facts: DataFrame) -> DataFrame:
 
 def load_volumes(facts: DataFrame, tracker: DataFrame, trailing_loads: int = 7) -> DataFrame:
     """The facts that each tracked load covers, against the mean of the loads before it."""
-    load_days = tracker.selectExpr("date(last_load_date) AS day", "date(last_load_date) AS load_date")
+    load_day = F.col("last_load_date").cast("date")
+    load_days = tracker.select(load_day.alias("day"), load_day.alias("load_date"))
     sales = facts.selectExpr("order_date AS day", "1 AS lines", "amount")
     # The windows below see one row per calendar day.
     days = (
         sales.unionByName(load_days, allowMissingColumns=True)
         .where("day IS NOT NULL")
         .groupBy("day")
-        .agg(*map(F.expr, ("max(load_date) AS load_date", "sum(lines) AS lines", "sum(amount) AS amount")))
+        .agg(
+            F.max("load_date").alias("load_date"),
+            F.sum("lines").alias("lines"),
+            F.sum("amount").alias("amount"),
+        )
     )
     loads = (
         days.withColumn("load_date", F.min("load_date").over(Window.orderBy(F.desc("day"))))

@@ -86,13 +86,15 @@ def open_feeds(
             for feed, table in FEED_TABLES.items()
         }
     if source_format == "parquet":
-        return Feeds(*(read_parquet(spark, source[feed], FEED_TABLES[feed]) for feed in FEED_TABLES))
+        tables = (read_parquet(spark, source[feed], name) for feed, name in FEED_TABLES.items())
+        return Feeds(*tables)
     if source_format == "catalog":
         return Feeds(*(_declared(spark.table(source[feed]), feed) for feed in FEED_TABLES))
     with warehouse.change() as change:
         steps = [partial(land_csv_feed, change, source[feed], feed) for feed in FEED_TABLES]
         landed = side_by_side(spark, *steps)
-    return Feeds(*(rows.withColumn("src_pos", F.struct("file_path", "position")) for rows in landed))
+    position = F.struct("file_path", "position")
+    return Feeds(*(rows.withColumn("src_pos", position) for rows in landed))
 
 
 def land_csv_feed(change: Change, location: str, feed: str) -> DataFrame:

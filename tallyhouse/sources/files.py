@@ -18,6 +18,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at ``location``."""
+    system, path = _locate(spark, location)
+    return system.exists(path) and system.getFileStatus(path).isDirectory()
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The number of bytes at or under ``location``."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute path with its scheme."""
     system, path = _locate(spark, location)

@@ -38,7 +38,7 @@ def find_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read ``path`` with the declared columns of the table ``name``."""
-    return spark.read.schema(ddl(COLUMNS[name])).parquet(path)
+    return spark.read.schema(ddl(COLUMNS[name])).parquet(path).selectExpr(*COLUMNS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,6 +69,8 @@ def stream_table(
     reader = spark.readStream.schema(ddl(COLUMNS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files.is_folder(spark, table_path(data_dir, name)):
+        return reader.parquet(table_path(data_dir, name))
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

@@ -15,6 +15,8 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
+from itertools import groupby
 from typing import Any
 from urllib.parse import unquote
 
@@ -104,7 +106,11 @@ class Warehouse:
         return batch if _is_linked(batch) else f"{self.location}/{batch}"
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced or unfinished writes, which a retention policy may remove."""
+        """The folders of replaced or unfinished writes.
+
+        They may be removed once no job or reader that started before the latest commit, and no
+        job that is still writing, is running.
+        """
         tables = self.snapshot().tables.values()
         live = {"/".join(batch.split("/")[:2]) for table in tables for batch in table.batches}
         return [
@@ -137,13 +143,19 @@ class Snapshot:
             return small_frame(self.spark, [], COLUMNS[name])
         raise LookupError(f"There is no table {name} in {self.warehouse.location}.")
 
-    def read(self, name: str, batches: Sequence[str]) -> DataFrame:
-        """Read some of a table's batches."""
+    def read(self, name: str, batches: Sequence[str], *extras: str) -> DataFrame:
+        """Read some of a table's batches, optionally with further SQL expressions."""
         columns = self.tables[name].columns
         if not batches:
             return small_frame(self.spark, [], columns)
-        reader = self.spark.read.schema(ddl(columns)).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self.warehouse.path, batches))
+        # Linked data gets a scan of its own, because it may be laid out in partition folders.
+        scans = (
+            self.spark.read.schema(ddl(columns))
+            .parquet(*map(self.warehouse.path, group))
+            .selectExpr(*(f"`{column}`" for column in columns), *extras)
+            for _, group in groupby(sorted(batches, key=_is_linked), key=_is_linked)
+        )
+        return reduce(DataFrame.union, scans)
 
     def batches(self, name: str) -> list[str]:
         """A table's batches; none if it is empty or does not exist."""
@@ -151,8 +163,9 @@ class Snapshot:
 
     def with_files(self, name: str) -> DataFrame:
         """Read a table that has batches, with each row's ``_folder``, ``_file`` and ``_bytes``."""
-        return self.table(name).selectExpr(
-            "*",
+        return self.read(
+            name,
+            self.batches(name),
             "substring_index(_metadata.file_path, '/' || _metadata.file_name, 1) AS _folder",
             "_metadata.file_name AS _file",
             "_metadata.file_size AS _bytes",
@@ -194,7 +207,8 @@ class Change(Snapshot):
     def append(self, name: str, rows: DataFrame, **figures: Column) -> Written:
         """Add rows to a table, creating it if absent, and return them as stored."""
         table = self.create(name, rows)
-        typed = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in table.columns.items()]
+        columns = table.columns.items()
+        typed = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns]
         batch = f"{name}/{uuid.uuid4().hex}"
         written = write_rows(rows.selectExpr(*typed), self.warehouse.path(batch), **figures)
         if written.count:
@@ -228,9 +242,8 @@ class Change(Snapshot):
         self, name: str, batches: Collection[str], rows: DataFrame, part: Column
     ) -> None:
         """Put ``rows`` in the place of ``batches``, as one batch for each value of ``part``."""
-        table = self.create(name, rows)
-        kept = [batch for batch in table.batches if batch not in batches]
-        table.batches = [*kept, *self._write_parts(name, rows, part).values()]
+        self.create(name, rows).batches.extend(self._write_parts(name, rows, part).values())
+        self._retire(name, batches)
 
     def _write_parts(self, name: str, rows: DataFrame, part: Column) -> dict[str, str]:
         write = f"{name}/{uuid.uuid4().hex}"
@@ -249,9 +262,24 @@ class Change(Snapshot):
         touched = {self.batch_at(name, folder) for folder, _ in hits}
         if touched:
             self.append(name, edit(self.read(name, sorted(touched))))
-            self.tables[name].batches = [b for b in self.batches(name) if b not in touched]
+            self._retire(name, touched)
         return sum(count for _, count in hits)
 
+    def gather_small_batches(self, name: str, below_bytes: int) -> None:
+        """Rewrite a table's own batches of less than ``below_bytes`` as one."""
+        small = [
+            batch
+            for batch in self.batches(name)
+            if not _is_linked(batch)
+            and files.size(self.spark, self.warehouse.path(batch)) < below_bytes
+        ]
+        if len(small) > 1:
+            self.append(name, self.read(name, small).hint("rebalance"))
+            self._retire(name, set(small))
+
+    def _retire(self, name: str, batches: Collection[str]) -> None:
+        self.tables[name].batches = [batch for batch in self.batches(name) if batch not in batches]
+
     def delete_where(self, name: str, condition: Column) -> int:
         """Take the rows for which ``condition`` is true out of a table, and count them."""
         return self.rewrite(

@@ -9,6 +9,7 @@ SELECT src_pos, (CASE
     WHEN text SIMILAR TO '\d\d? [A-Za-z]+ \d{4}' THEN try_strptime(text, ['%d %b %Y', '%d %B %Y'])
     WHEN text SIMILAR TO '[A-Za-z]{3} \d\d?, \d{4}' THEN try_strptime(text, '%b %d, %Y')
     WHEN text SIMILAR TO '\d{4}/\d\d?/\d\d?' THEN try_strptime(text, '%Y/%m/%d')
-    WHEN text SIMILAR TO '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?' THEN try_strptime(text, '%Y-%m-%d %H:%M:%S')
+    WHEN text SIMILAR TO '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?'
+      THEN try_strptime(text, '%Y-%m-%d %H:%M:%S')
   END)::DATE AS lenient_date
 FROM (SELECT src_pos, trim(order_date, E' \t\r\n') AS text FROM raw_orders)

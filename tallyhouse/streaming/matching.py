@@ -99,7 +99,11 @@ def _pairs(with_headers: DataFrame, with_lines: DataFrame, hours: int) -> DataFr
         "arrived_at AS header_at",
     )
     lines = with_lines.where("NOT is_header AND order_id IS NOT NULL").selectExpr(
-        "order_id", f"{hour} div {2 * hours} AS period", "src_pos AS line_pos", "arrived_at", "amount"
+        "order_id",
+        f"{hour} div {2 * hours} AS period",
+        "src_pos AS line_pos",
+        "arrived_at",
+        "amount",
     )
     return (
         match_many(lines, headers, ["order_id", "period"])

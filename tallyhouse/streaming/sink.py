@@ -13,6 +13,8 @@ from tallyhouse.sources.warehouse import Change, Warehouse
 
 Update = Callable[[Change, DataFrame], object]
 
+_SMALL_BATCH_BYTES = 64 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class WarehouseSink:
@@ -20,11 +22,12 @@ class WarehouseSink:
 
     With an ``interval`` such as ``"1 minute"`` a stream runs until it is stopped; without one it
     takes in what has arrived and ends. Its checkpoint lies in the warehouse, so starting it again
-    resumes it.
+    resumes it. After ``gather_every`` micro-batches it merges the small files that these left.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    gather_every: int = 16
 
     def add(self, name: str, rows: DataFrame, update: Update) -> StreamingQuery:
         """Call ``update`` with each micro-batch of new rows.
@@ -47,9 +50,15 @@ class WarehouseSink:
 
         def commit(batch: DataFrame, number: int) -> None:
             with short_lived_scratch(self.warehouse.spark), self.warehouse.change() as change:
-                if mode == "complete" or number > change.notes.get(last_batch, -1):
-                    update(change, batch)
-                    change.notes[last_batch] = number
+                if mode == "append" and number <= change.notes.get(last_batch, -1):
+                    return
+                before = {table: list(change.batches(table)) for table in change.tables}
+                update(change, batch)
+                change.notes[last_batch] = number
+                if (number + 1) % self.gather_every == 0:
+                    for table in change.tables:
+                        if change.batches(table) != before.get(table):
+                            change.gather_small_batches(table, _SMALL_BATCH_BYTES)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -12,7 +12,10 @@ from random import Random
 
 from tallyhouse.sources.feeds import FEED_HEADERS
 
-NAMES = [None, "", " ", "Ada", "ada ", "Adam", "Zoë", "ZOË", "Zo🌿", "Zo～", 'A "B", C', "x\r\ny", "n" * 300]
+NAMES = [
+    None, "", " ", "Ada", "ada ", "Adam", "Zoë", "ZOË", "Zo🌿", "Zo～", 'A "B", C', "x\r\ny",
+    "n" * 300,
+]
 STATES = [None, "North", "North", "north", "S" * 101]
 CITIES = [None, "", "Port", "Port"]
 CATEGORIES = [None, "Toys", "Toys", "toys", "Café"]
@@ -27,10 +30,17 @@ ODD_DATES = [
     "May-68", "apr 2024", "April 2024", "1 apr 2024", "13 April 2024", "Apr 3, 2024", "2024/4/1",
     "1.4.2024", "2024-3-10 2:30:0", "2024-03-15 24:00:00", "15/03/2024 18:00:00", "٠١-٠٤-٢٠٢٤",
 ]
-LABELS = [None, "Dec-23", " DEC-23 ", "12-2023", "1-2024", "January-24", "Jan 2024", "13-2024", "May", "99999999999"]
-NUMBER_TEXTS = ["", "NA", "3", "3.0", " 17.845 ", "-2.345", "+4", "$5.99", "1,299.00", "99999999.995"]
+LABELS = [
+    None, "Dec-23", " DEC-23 ", "12-2023", "1-2024", "January-24", "Jan 2024", "13-2024", "May",
+    "99999999999",
+]
+NUMBER_TEXTS = [
+    "", "NA", "3", "3.0", " 17.845 ", "-2.345", "+4", "$5.99", "1,299.00", "99999999.995"
+]
 DAYS = [date(2022, 12, 31) + timedelta(days=step) for step in (0, 1, 2, 32, 334, 335, 365, 366, 367, 397, 440)]
-NEW_DAYS = [date(2024, 3, 16), date(2024, 4, 1), date(2024, 10, 2), date(2025, 1, 5), date(2025, 6, 26)]
+NEW_DAYS = [
+    date(2024, 3, 16), date(2024, 4, 1), date(2024, 10, 2), date(2025, 1, 5), date(2025, 6, 26)
+]
 
 
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -39,16 +49,22 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     pick = random.choice
 
     def order_id() -> str | None:
-        return pick(["HOT", "HOT", None, pick(["", "o-1", "O-1 "]), *(f"O-{random.randrange(40)}",) * 5])
+        return pick(
+            ["HOT", "HOT", None, pick(["", "o-1", "O-1 "]), *(f"O-{random.randrange(40)}",) * 5]
+        )
 
     def customer() -> tuple:
         return pick([("Guest", "North", "Port"), *((pick(NAMES), pick(STATES), pick(CITIES)),) * 2])
 
     def product() -> tuple:
-        return pick([("Toys", "Kites"), ("Toys", "Balls"), (pick(CATEGORIES), pick(SUB_CATEGORIES))])
+        return pick(
+            [("Toys", "Kites"), ("Toys", "Balls"), (pick(CATEGORIES), pick(SUB_CATEGORIES))]
+        )
 
     def arrival(day: date) -> datetime:
-        return datetime(day.year, day.month, day.day) + timedelta(hours=pick([0, 2, 2, 24, 26, 900]))
+        return datetime(day.year, day.month, day.day) + timedelta(
+            hours=pick([0, 2, 2, 24, 26, 900])
+        )
 
     def header(position: int) -> tuple:
         day = pick(DAYS[-4:] + NEW_DAYS)
@@ -75,13 +91,17 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return rows + random.choices(rows, k=len(rows) // 5)
 
     def delivery(feed: str) -> str:
-        names = random.sample([*FEED_HEADERS[feed], "Note"], len(FEED_HEADERS[feed]) + pick([0, 1, 1]))
+        names = random.sample(
+            [*FEED_HEADERS[feed], "Note"], len(FEED_HEADERS[feed]) + pick([0, 1, 1])
+        )
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=pick(["\n", "\r\n"]), quoting=pick([0, 0, 1]))
         writer.writerow(pick([name, f" {name} "]) for name in names)
         for _ in range(pick([0, 6, 12])):
             known = {"Order ID": order_id(), "Order Date": header(random.randrange(120))[2]}
-            known |= {name: pick(NUMBER_TEXTS) for name in ("Amount", "Profit", "Quantity", "Target")}
+            known |= {
+                name: pick(NUMBER_TEXTS) for name in ("Amount", "Profit", "Quantity", "Target")
+            }
             fields = [known[name] if name in known else pick([*NAMES, "NULL"]) for name in names]
             writer.writerow(pick([[], fields[:2], [*fields, ""], *(fields,) * 6]))
         return pick(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + text.getvalue()
@@ -92,7 +112,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     return {
         "raw_orders": random.sample([header(position) for position in range(130)], 130),
         "raw_order_details": random.sample([line(position) for position in range(220)], 220),
-        "raw_sales_targets": [(n, pick(LABELS), pick(CATEGORIES), pick(AMOUNTS)) for n in range(60)],
+        "raw_sales_targets": [
+            (n, pick(LABELS), pick(CATEGORIES), pick(AMOUNTS)) for n in range(60)
+        ],
         "landing_files": [
             (n, feed, f"day {n}/{feed}.csv", arrival(NEW_DAYS[0]), body)
             for n, (feed, body) in enumerate(bodies)

@@ -39,6 +39,8 @@ TARGETS = [
 def export(folder: Path, orders=ORDERS, details=DETAILS, targets=TARGETS, start: int = 0) -> str:
     """Add rows to the three exports in ``folder``, numbered from ``start``."""
     deliver(folder, "raw_orders", [(n, *row, ARRIVAL) for n, row in enumerate(orders, start)])
-    deliver(folder, "raw_order_details", [(n, *row, ARRIVAL) for n, row in enumerate(details, start)])
+    deliver(
+        folder, "raw_order_details", [(n, *row, ARRIVAL) for n, row in enumerate(details, start)]
+    )
     deliver(folder, "raw_sales_targets", [(n, *row) for n, row in enumerate(targets, start)])
     return str(folder)

@@ -86,7 +86,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     for name in COLUMNS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
@@ -126,6 +127,6 @@ def contents(warehouse: Warehouse) -> dict[str, Counter]:
 @contextmanager
 def stopped_at(owner: object, name: str) -> Iterator[None]:
     """Require the block to crash where it calls the function ``name`` of ``owner``."""
-    crash = RuntimeError("planned crash")
-    with mock.patch.object(owner, name, side_effect=crash), pytest.raises(Exception, match=str(crash)):
+    crashing = mock.patch.object(owner, name, side_effect=RuntimeError("planned crash"))
+    with crashing, pytest.raises(Exception, match="planned crash"):
         yield

@@ -17,8 +17,12 @@ def test_pairs_count_wide_baskets_in_full(spark, min_baskets):
     random = Random(9)
     baskets = [random.sample(range(8), random.randint(1, 4)) for _ in range(40)]
     baskets += [random.sample(range(300), width) for width in (300, 280, 270)]
-    rows = [(str(n), "Toys", str(product)) for n, basket in enumerate(baskets) for product in basket]
-    lines = loose_frame(spark, rows * 2, order_id="string", category="string", sub_category="string")
+    rows = [
+        (str(n), "Toys", str(product)) for n, basket in enumerate(baskets) for product in basket
+    ]
+    lines = loose_frame(
+        spark, rows * 2, order_id="string", category="string", sub_category="string"
+    )
 
     found = pairs_bought_together(lines, min_baskets).toArrow().to_pylist()
     counts = Counter(pair for basket in baskets for pair in permutations(map(str, basket), 2))

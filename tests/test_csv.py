@@ -36,7 +36,8 @@ def test_records_equal_those_of_a_standard_reader(spark, configure, tmp_path, wh
     found = {}
     read = read_records(spark, str(tmp_path), whole_file_bytes)
     fields = F.transform(split_fields(F.col("record")), unquote)
-    for path, _, *record in sorted(read.select("file_path", "position", "header", fields).collect()):
+    rows = read.select("file_path", "position", "header", fields).collect()
+    for path, _, *record in sorted(rows):
         found.setdefault(path, []).append(tuple(record))
     assert found == expected
 

@@ -35,7 +35,8 @@ def test_summaries_extended_by_a_later_load_count_each_customer_once(spark, ware
         """
     )
     expected = {row[:4]: row[4:] for row in exact.fetchall()}
-    for result in (estimates.distinct_counts(summaries), queries.approx_unique_customers(spark, folder)):
+    at_once = queries.approx_unique_customers(spark, folder)
+    for result in (estimates.distinct_counts(summaries), at_once):
         rows = result.collect()
         assert bag(row[:4] for row in rows) == bag(expected)
         for row in rows:
@@ -50,7 +51,8 @@ def test_active_customers_on_every_day(spark, folder):
           SELECT DISTINCT order_date, customer_id FROM fact_orders WHERE customer_id IS NOT NULL
         ),
         days AS (
-          SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS day
+          SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+                   AS day
           FROM visits
         )
         SELECT day, count(DISTINCT customer_id) FILTER (order_date > day - 30),
@@ -87,10 +89,12 @@ def test_percentiles_are_order_values_near_their_position(spark, folder):
 
 
 def test_heavy_keys_are_found_and_counted_exactly(spark, folder):
-    columns = {"order_id": "raw_order_details", "customer_id": "fact_orders", "product_id": "fact_orders"}
+    tables = {"order_id": "raw_order_details"}
     exact = " UNION ALL ".join(
-        f"SELECT '{column}', {column}::VARCHAR, count(*), sum(count(*)) OVER () AS total FROM {table} "
-        f"WHERE {column} IS NOT NULL GROUP BY {column} QUALIFY count(*) * 100 >= total"
-        for column, table in columns.items()
+        f"SELECT '{column}', {column}::VARCHAR, count(*), sum(count(*)) OVER () AS total "
+        f"FROM {tables.get(column, 'fact_orders')} WHERE {column} IS NOT NULL "
+        f"GROUP BY {column} QUALIFY count(*) * 100 >= total"
+        for column in ("order_id", "customer_id", "product_id")
     )
-    assert bag(queries.approx_heavy_keys(spark, folder)) == bag(connect(folder).sql(exact).fetchall())
+    expected = connect(folder).sql(exact).fetchall()
+    assert bag(queries.approx_heavy_keys(spark, folder)) == bag(expected)

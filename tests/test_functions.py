@@ -97,7 +97,9 @@ def test_free_form_dates_without_a_hint(spark):
         "Sept. 2024": (date(2024, 9, 1), False),
         "2024-09": (date(2024, 9, 1), False),
     }
-    no_dates = ["pending", "order 1 2 2024", "31.02.2024", "May June 2024", "12", "1 2 3 4", "", None]
+    no_dates = [
+        "pending", "order 1 2 2024", "31.02.2024", "May June 2024", "12", "1 2 3 4", "", None
+    ]
     expected |= dict.fromkeys(no_dates, (None, False))
     texts = loose_frame(spark, [(text,) for text in expected], text="string")
     assert {row[0]: row[1:] for row in infer_dates(texts, "text").collect()} == expected

@@ -80,10 +80,13 @@ def test_profit_estimates_beat_a_flat_margin(spark, shop):
           SELECT *, arrived_at >= '2025-04-01' AS held_out FROM raw_order_details
           WHERE amount IS NOT NULL AND quantity IS NOT NULL
         ),
-        flat AS (SELECT median(profit / amount) AS margin FROM lines WHERE NOT held_out AND amount > 0)
+        flat AS (
+          SELECT median(profit / amount) AS margin FROM lines WHERE NOT held_out AND amount > 0
+        )
         SELECT median(abs(l.profit - predicted_profit)) FILTER (held_out),
                median(abs(l.profit - amount * (SELECT margin FROM flat))) FILTER (held_out),
-               count(*) FILTER (amount + predicted_profit IS NULL OR l.profit IS DISTINCT FROM e.profit)
+               count(*) FILTER (
+                 amount + predicted_profit IS NULL OR l.profit IS DISTINCT FROM e.profit)
         FROM lines l FULL JOIN estimates e USING (src_pos)
         """
     ).fetchall()

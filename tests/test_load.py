@@ -145,7 +145,9 @@ def test_reruns_after_stops_at_every_step_end_like_one_run(spark, published, sou
     assert warehouse.catalog.table("top_revenue").count() == 4
 
 
-def test_a_closed_gate_keeps_the_load_and_the_old_reports(spark, published, source, tmp_path, caplog):
+def test_a_closed_gate_keeps_the_load_and_the_old_reports(
+    spark, published, source, tmp_path, caplog
+):
     warehouse = sandbox(spark, in_catalog=True)
     run_daily(spark, source, warehouse.location, warehouse.catalog.name)
     unmeasured = [("B-8", "8.00", None, 1, "Clothing", "Saree")]

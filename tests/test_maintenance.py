@@ -40,7 +40,9 @@ def files_per_month(warehouse) -> dict:
 
 
 def sales(spark, day: str | None, count: int):
-    return frame(spark, "fact_orders", [(f"O-{n}", day, n, 1, 1, "2.00", "1.00") for n in range(count)])
+    return frame(
+        spark, "fact_orders", [(f"O-{n}", day, n, 1, 1, "2.00", "1.00") for n in range(count)]
+    )
 
 
 @pytest.mark.parametrize("job", JOBS)

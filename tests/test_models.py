@@ -90,7 +90,9 @@ def test_stored_reports_stay_as_they_are_until_refreshed(spark, shop):
 def test_an_update_recomputes_only_the_given_months(spark, shop):
     with shop.change() as change:
         update_months(change, [])
-        change.append("fact_orders", facts(spark, ("C", "2024-01-05", "1"), ("D", "2024-02-05", "2")))
+        change.append(
+            "fact_orders", facts(spark, ("C", "2024-01-05", "1"), ("D", "2024-02-05", "2"))
+        )
     for _ in range(2):
         with shop.change() as change:
             update_months(change, [date(2024, 2, 1)])

@@ -83,7 +83,9 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large):
 
 @pytest.mark.parametrize("hot", ["7", "NULL"])
 def test_sliced_windows_equal_plain_windows(spark, as_if_large, hot):
-    rows = skewed(spark, 900, hot).selectExpr("key div 5 AS key", "id", "nullif(id % 4, 0) AS value")
+    rows = skewed(spark, 900, hot).selectExpr(
+        "key div 5 AS key", "id", "nullif(id % 4, 0) AS value"
+    )
     sliced = slice_hot_groups(rows, ["key"], ["id"])
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 150
 
@@ -143,7 +145,9 @@ def test_single_edits_are_found_anywhere_in_a_text(spark):
         texts.add((group, text or "a"))
     rows = [(node, *entry) for node, entry in enumerate(sorted(texts))]
     expected = {
-        (b[0], a[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and one_edit_apart(a[2], b[2])
+        (b[0], a[0])
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1] and one_edit_apart(a[2], b[2])
     }
     named = loose_frame(spark, rows, id="bigint", place="int", name="string")
     assert set(bag(one_edit_links(named, "id", "name", ["place"]))) == expected

@@ -31,7 +31,9 @@ def test_staging_filters_in_the_scan_and_trims_before_the_shuffle(spark, odd_fol
 
 
 def test_state_leaders_are_trimmed_before_the_shuffle(spark, odd_folder, plan):
-    assert re.search(r"rank\(.*\), 10, Partial", plan(analytics.top_customers_by_state(spark, odd_folder)))
+    assert re.search(
+        r"rank\(.*\), 10, Partial", plan(analytics.top_customers_by_state(spark, odd_folder))
+    )
 
 
 def test_the_monthly_report_reads_three_fact_columns(spark, odd_folder, plan):
@@ -40,7 +42,9 @@ def test_the_monthly_report_reads_three_fact_columns(spark, odd_folder, plan):
 
 
 def test_the_ranking_gathers_only_its_bands(spark, odd_folder, plan):
-    gathered = re.findall(r"Input .*: (.*)\nArguments: SinglePartition", plan(models.top_revenue(spark, odd_folder)))
+    gathered = re.findall(
+        r"Input .*: (.*)\nArguments: SinglePartition", plan(models.top_revenue(spark, odd_folder))
+    )
     assert len(gathered) == 1 and "band" in gathered[0] and "amount" not in gathered[0]
 
 

@@ -17,7 +17,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import orders, queries
 from tallyhouse.streaming.sink import WarehouseSink
 from tests.odd_shop import odd_tables
-from tests.support import assert_matches_sql, bag, connect, deliver, frame, stopped_at, write_folder
+from tests.support import assert_matches_sql, bag, deliver, frame, stopped_at, write_folder
 
 FOLLOWED_TABLES = {
     "stream_order_ingest": ["raw_orders"],
@@ -78,14 +78,15 @@ def test_customers_keep_their_ids_and_activity_across_restarts(spark, tmp_path):
     early, final = run_interrupted(spark, tmp_path, "stream_customer_dimension", ["raw_orders"])
     activity = """
         SELECT customer_name, state, city, min(customer_id) AS stored_id,
-               count(src_pos) AS headers, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
+               count(src_pos) AS headers,
+               min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
         FROM (SELECT * FROM dim_customers UNION ALL BY NAME SELECT * FROM raw_orders)
         GROUP BY ALL
     """
     assert_matches_sql(final.drop("customer_id"), activity, str(tmp_path))
     assert bag(early.select("customer_id", *CUSTOMER)) < bag(final.select("customer_id", *CUSTOMER))
 
-    [(highest,)] = connect(str(tmp_path)).sql("SELECT max(customer_id) FROM dim_customers").fetchall()
+    highest = max(row[0] for row in odd_tables()["dim_customers"])
     assert final.where("customer_id <> stored_id").isEmpty()
     new_ids = sorted(row.customer_id for row in final.where("stored_id IS NULL").collect())
     assert new_ids == list(range(highest + 1, highest + 1 + len(new_ids)))
@@ -102,7 +103,8 @@ def test_a_running_stream_keeps_the_watermark_it_first_started_with(spark, wareh
     with warehouse.change() as change:
         change.append("load_tracker", frame(spark, "load_tracker", [(1, "2030-01-01 00:00:00")]))
 
-    running = orders.route_orders(WarehouseSink(warehouse, "100 milliseconds"), headers)
+    sink = WarehouseSink(warehouse, "100 milliseconds", gather_every=3)
+    running = orders.route_orders(sink, headers)
     try:
         arrive(2)
         arrive(3)
@@ -111,3 +113,4 @@ def test_a_running_stream_keeps_the_watermark_it_first_started_with(spark, wareh
         running.stop()
     assert warehouse.table("new_orders").columns == [*headers.columns, "parsed_date"]
     assert bag(warehouse.table("new_orders").select("src_pos")) == bag([(1,), (2,), (3,)])
+    assert len(warehouse.snapshot().batches("new_orders")) == 1

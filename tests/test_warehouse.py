@@ -83,6 +83,15 @@ def test_a_copied_warehouse_stands_alone_and_serves_as_a_data_folder(spark, ware
     assert bag(read_table(spark, copy, "dim_date")) == bag(dates)
 
 
+def test_a_linked_table_may_be_partitioned(spark, tmp_path):
+    dates = frame(spark, "dim_date", [("2024-01-02", 1, 2024), ("2024-02-02", 2, 2024)])
+    dates.write.partitionBy("month").parquet(str(tmp_path / "dim_date.parquet"))
+    with sandbox(spark, str(tmp_path)).change() as change:
+        change.append("dim_date", dates)
+        assert change.delete_where("dim_date", F.col("month") == 1) == 2
+    assert bag(change.table("dim_date")) == bag(dates.where("month = 2").collect() * 2)
+
+
 def test_setting_up_again_changes_nothing(spark):
     warehouse = sandbox(spark, in_catalog=True)
     existing = {"load_tracker": frame(spark, "load_tracker", [(1, None), (2, None)])}
