@@ -24,7 +24,7 @@ def forecast_revenue(
 
     The number of order lines follows a seasonal level times a steady yearly growth, and each
     line brings the category's typical value. Counting lines keeps a single huge or mistyped
-    amount from being forecast again. A season that the category has not yet lived through gets
+    amount from being forecast again. A month that the category has not yet lived through gets
     its mean. ``actual`` and ``baseline``, the same month a year before, are there to judge by.
     """
     start = f"DATE '{first_month.replace(day=1).isoformat()}'"
@@ -38,7 +38,7 @@ def forecast_revenue(
 
     seen = over_history("coalesce(by_age[age].lines, 0)")
     relative_size = over_history("pow(growth, -(age + step) / 12)")
-    lines = f"coalesce(try_divide({seen}, {relative_size}), mean_lines)"
+    lines = f"if(span + step % 12 >= 12, {seen} / {relative_size}, mean_lines)"
     return steps.select(
         "category",
         F.expr(f"add_months({start}, step) AS month_start"),

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key, or a piece of one, with fewer rows than this is never worth splitting.
+# A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 10_000
 
 _BUCKETS_PER_PARTITION = 64
@@ -16,7 +16,7 @@ _BUCKETS_PER_PARTITION = 64
 _PIECES_PER_PARTITION = 8
 
 
-def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_pieces(rows: DataFrame, keys: Sequence[str], min_piece: int = 1) -> Column | None:
     """Into how many pieces each key should be split, or None if no key needs it.
 
     A key is hot when it would fill more than half of an average shuffle partition. The result
@@ -28,7 +28,7 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
     partition_rows = sum(sizes.values()) / partitions
-    piece_rows = max(partition_rows / _PIECES_PER_PARTITION, MIN_HOT_ROWS)
+    piece_rows = max(partition_rows / _PIECES_PER_PARTITION, min_piece)
     pieces = {
         hot_bucket: math.ceil(size / piece_rows)
         for hot_bucket, size in sizes.items()
@@ -54,9 +54,10 @@ def gather_by(
 ) -> DataFrame:
     """Bring the rows of each key together for writing, a hot key in several tasks.
 
-    Keys are weighed on ``weighed_on`` where that is cheaper to read than ``rows``.
+    Each piece may become a file, so none is made tiny. Keys are weighed on ``weighed_on`` where
+    that is cheaper to read than ``rows``.
     """
-    pieces = hot_key_pieces(rows if weighed_on is None else weighed_on, keys)
+    pieces = hot_key_pieces(rows if weighed_on is None else weighed_on, keys, MIN_HOT_ROWS)
     piece = F.lit(0) if pieces is None else piece_of(rows, pieces)
     return rows.withColumn("_piece", piece).hint("rebalance", *keys, "_piece").drop("_piece")
 

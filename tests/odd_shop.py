@@ -37,7 +37,10 @@ LABELS = [
 NUMBER_TEXTS = [
     "", "NA", "3", "3.0", " 17.845 ", "-2.345", "+4", "$5.99", "1,299.00", "99999999.995"
 ]
-DAYS = [date(2022, 12, 31) + timedelta(days=step) for step in (0, 1, 2, 32, 334, 335, 365, 366, 367, 397, 440)]
+DAYS = [
+    date(2022, 12, 31) + timedelta(days=step)
+    for step in (0, 1, 2, 32, 334, 335, 365, 366, 367, 397, 440)
+]
 NEW_DAYS = [
     date(2024, 3, 16), date(2024, 4, 1), date(2024, 10, 2), date(2025, 1, 5), date(2025, 6, 26)
 ]
