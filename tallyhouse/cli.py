@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.maintenance import corrections, layout, repairs
 from tallyhouse.plans.daily import publish_models, run_daily
 from tallyhouse.plans.extract import check_for_new_orders
-from tallyhouse.plans.load import run_load
+from tallyhouse.plans.load import LoadRules, run_load
+from tallyhouse.plans.order_dates import DATE_HANDLINGS
 from tallyhouse.plans.setup import set_up
 from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, TARGET_PERIODS
 from tallyhouse.plans.watermark import read_watermark
@@ -212,7 +213,7 @@ def _load_settings(options: Namespace) -> dict[str, Any]:
         "source": _source(options),
         "schema": options.schema,
         "source_format": options.format,
-        "target_period": options.target_period,
+        "rules": LoadRules(options.dates, options.target_period),
     }
 
 
@@ -253,6 +254,7 @@ def _parser() -> ArgumentParser:
     command(_check, formats=SOURCE_FORMATS)
     for run in (_load, _daily):
         add = command(run, schema=run is _daily, formats=SOURCE_FORMATS)
+        add("--dates", choices=DATE_HANDLINGS, default="strict", help="how to read order dates")
         add("--target-period", choices=TARGET_PERIODS, default="batch", help="how to date targets")
     command(_gate)
     command(_publish, schema=True)

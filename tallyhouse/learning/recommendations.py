@@ -56,6 +56,7 @@ def _with_taste(owners: DataFrame, tastes: int) -> DataFrame:
         k=tastes,
         distanceMeasure="cosine",
         initMode="random",
+        solver="row",
         maxIter=8,
         seed=0,
         predictionCol="taste",

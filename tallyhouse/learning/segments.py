@@ -32,8 +32,9 @@ def segment_customers(facts: DataFrame, segments: int = 5, starts: int = 4) -> D
     ]
     points = profiles.rows.withColumn("features", array_to_vector(F.array(*point)))
 
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
     attempts = (
-        partial(KMeans(k=segments, seed=seed, maxIter=30, tol=0.02).fit, points)
+        partial(KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, solver="row").fit, points)
         for seed in range(starts)
     )
     models = side_by_side(facts.sparkSession, *attempts)

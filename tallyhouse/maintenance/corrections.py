@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.joins import drop_matching, lookup, match_many
+from tallyhouse.operators.joins import drop_matching, lookup, match_many, narrowed_to
 from tallyhouse.operators.ordered import over_slices, slice_hot_groups
-from tallyhouse.plans.extract import validly_dated, with_parsed_dates
+from tallyhouse.plans.extract import validly_dated
+from tallyhouse.plans.order_dates import read_order_dates
 from tallyhouse.plans.star import append_orders
 from tallyhouse.plans.watermark import past_watermark, read_watermark
 from tallyhouse.runtime import materialize
@@ -25,7 +26,7 @@ def backfill_late_orders(change: Change, feeds: Feeds) -> DataFrame:
     Returns the appended lines with their customer and product text.
     """
     watermark = read_watermark(change.table("load_tracker"))
-    identified = with_parsed_dates(feeds.orders).where("order_id IS NOT NULL")
+    identified = read_order_dates(feeds.orders).where("order_id IS NOT NULL")
     skipped = identified.where(~past_watermark(watermark))
     missed = materialize(drop_matching(skipped, change.table("fact_orders"), ["order_id"]))
     if missed.count:
@@ -45,7 +46,8 @@ def merge_orders(change: Change, feeds: Feeds) -> DataFrame:
     """
     headers = validly_dated(feeds.orders).where("order_id IS NOT NULL")
     latest = first_per_key(headers, ["order_id"], [F.desc("arrived_at"), F.desc("src_pos")])
-    stored = change.table("fact_orders").selectExpr("order_id", "'replaced' AS action").distinct()
+    facts = narrowed_to(change.table("fact_orders"), feeds.orders, ["order_id"])
+    stored = facts.selectExpr("order_id", "'replaced' AS action").distinct()
     exported = materialize(
         latest.join(feeds.details.select("order_id").distinct(), "order_id", "left_semi")
         .join(stored, "order_id", "left")
@@ -64,7 +66,7 @@ def header_versions(orders: DataFrame) -> DataFrame:
     A header that repeats the one before it starts no version.
     """
     order, arrival = ["order_id"], ["arrived_at", "src_pos"]
-    headers = with_parsed_dates(orders.where("order_id IS NOT NULL")).select(
+    headers = read_order_dates(orders.where("order_id IS NOT NULL")).select(
         *order, *arrival, F.struct("order_date", *CUSTOMER).alias("content")
     )
     sliced = slice_hot_groups(headers, order, arrival)

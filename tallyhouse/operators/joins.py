@@ -94,7 +94,7 @@ def keep_matching(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
     """The rows whose key occurs in ``other``, each once however often it occurs there."""
-    known = other.select(*keys).distinct()
+    known = narrowed_to(other, rows, keys).select(*keys).distinct()
     return lookup(rows, known, keys, "left_semi", nulls_match=nulls_match).select(*rows.columns)
 
 
@@ -102,10 +102,22 @@ def drop_matching(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    known = other.select(*keys).distinct()
+    known = narrowed_to(other, rows, keys).select(*keys).distinct()
     return lookup(rows, known, keys, "left_anti", nulls_match=nulls_match).select(*rows.columns)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table``, possibly without the rows whose key does not occur in ``rows``.
+
+    They are dropped when only ``rows`` is small enough to broadcast. A small batch then costs one
+    scan of a large stored table instead of a shuffle of it.
+    """
+    wanted = rows.select(*keys)
+    if fits_broadcast(table.select(*keys)) or not fits_broadcast(wanted):
+        return table
+    return join_on(table, F.broadcast(wanted), keys, "left_semi", nulls_match=True)
+
+
 def _salt(
     heavy: DataFrame, partners: DataFrame, pieces: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.models.ranking import publish_revenue_ranking
 from tallyhouse.models.staging import rebuild_staging
 from tallyhouse.models.stored_reports import refresh_reports
-from tallyhouse.plans.load import Load, load_new_orders
+from tallyhouse.plans.load import DEFAULT_RULES, Load, LoadRules, load_new_orders
 from tallyhouse.quality.checks import QualityError, Verdict
 from tallyhouse.quality.gate import check_staging, run_gate
 from tallyhouse.runtime import side_by_side
@@ -41,7 +41,7 @@ def run_daily(
     schema: str,
     *,
     source_format: str = "parquet",
-    target_period: str = "batch",
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DailyRun:
     """Load ``source`` into the warehouse at ``location`` and publish it as ``schema``.
 
@@ -51,7 +51,7 @@ def run_daily(
     warehouse = Warehouse(spark, location, schema)
     feeds = open_feeds(warehouse, source, source_format)
     with warehouse.change() as change:
-        load = load_new_orders(change, feeds, target_period)
+        load = load_new_orders(change, feeds, rules)
     run = DailyRun(load, run_gate(warehouse.snapshot()))
     if not run.gate.passed:
         raise GateClosed(run)

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import strict_date
 from tallyhouse.functions.numbers import count_sum
 from tallyhouse.operators.joins import join_on, keep_matching, lookup
+from tallyhouse.plans.order_dates import read_order_dates
 from tallyhouse.plans.watermark import past_watermark
 from tallyhouse.schemas import CUSTOMER, PRODUCT
 from tallyhouse.sources.feeds import Feeds
@@ -26,19 +26,14 @@ BATCH_FIGURES = (
 )
 
 
-def with_parsed_dates(orders: DataFrame) -> DataFrame:
-    """All headers, with ``order_date`` as a date that is null where the text is invalid."""
-    return orders.withColumn("order_date", strict_date("order_date"))
-
-
 def validly_dated(orders: DataFrame) -> DataFrame:
     """The headers whose date the load can read, with that date."""
-    return with_parsed_dates(orders).where("order_date IS NOT NULL")
+    return read_order_dates(orders).where("order_date IS NOT NULL")
 
 
 def new_headers(orders: DataFrame, watermark: datetime) -> DataFrame:
     """The headers validly dated after the watermark, with that date."""
-    return with_parsed_dates(orders).where(past_watermark(watermark))
+    return read_order_dates(orders).where(past_watermark(watermark))
 
 
 def extract(feeds: Feeds, watermark: datetime) -> Feeds:
@@ -69,7 +64,7 @@ def preview_load(
 
     Facts are counted as headers times lines, without being formed.
     """
-    dated = with_parsed_dates(orders).withColumn("is_new", past_watermark(watermark))
+    dated = read_order_dates(orders).withColumn("is_new", past_watermark(watermark))
     per_customer = dated.groupBy(*CUSTOMER, "is_new").count()
     order_figures = _mark_stored(per_customer, customers, CUSTOMER).selectExpr(
         "count AS source_orders",

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.extract import with_parsed_dates
+from tallyhouse.plans.order_dates import read_order_dates
 from tallyhouse.plans.star import append_orders, append_targets
 from tallyhouse.plans.watermark import past_watermark, read_watermark, record_watermark
 from tallyhouse.runtime import Written, materialize, side_by_side
@@ -22,6 +22,20 @@ from tallyhouse.sources.warehouse import Change, Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LoadRules:
+    """How a load reads order ``dates`` and dates its targets.
+
+    See :func:`read_order_dates` and :func:`append_targets` for the choices.
+    """
+
+    dates: str = "strict"
+    target_period: str = "batch"
+
+
+DEFAULT_RULES = LoadRules()
+
+
 @dataclass(frozen=True)
 class Load:
     """What one load read, dropped and appended, and the watermark it left."""
@@ -50,7 +64,7 @@ def run_load(
     *,
     source_format: str = "parquet",
     schema: str | None = None,
-    target_period: str = "batch",
+    rules: LoadRules = DEFAULT_RULES,
 ) -> Load:
     """Load the new orders of ``source`` into the warehouse at ``location``.
 
@@ -60,28 +74,29 @@ def run_load(
     warehouse = Warehouse(spark, location, schema)
     feeds = open_feeds(warehouse, source, source_format)
     with warehouse.change() as change:
-        return load_new_orders(change, feeds, target_period)
+        return load_new_orders(change, feeds, rules)
 
 
-def load_new_orders(change: Change, feeds: Feeds, target_period: str = "batch") -> Load:
+def load_new_orders(change: Change, feeds: Feeds, rules: LoadRules = DEFAULT_RULES) -> Load:
     """Add one load to ``change``, creating the warehouse tables where they are absent."""
     for name in WAREHOUSE_TABLES:
         change.create(name)
     watermark = read_watermark(change.table("load_tracker"))
 
     read = Observation()
-    dated = with_parsed_dates(feeds.orders).select("src_pos", "order_id", "order_date", *CUSTOMER)
-    counted = dated.observe(
+    dated = read_order_dates(feeds.orders, rules.dates)
+    counted = dated.select("src_pos", "order_id", "order_date", *CUSTOMER).observe(
         read, F.expr("count(*) AS orders"), F.expr("count_if(order_date IS NULL) AS invalid")
     )
     headers = materialize(counted.where(past_watermark(watermark)), latest=F.max("order_date"))
 
     if headers.count:
-        appended, appended["fact_sales_targets"] = side_by_side(
+        orders, targets = side_by_side(
             change.spark,
             lambda: append_orders(change, headers.rows, feeds.details),
-            lambda: append_targets(change, headers.rows, feeds.targets, target_period),
+            lambda: append_targets(change, headers.rows, feeds.targets, rules.target_period),
         )
+        appended = {**orders, "fact_sales_targets": targets}
         record_watermark(change, headers.figures["latest"])
     else:
         appended = {name: Written(empty_table(change.spark, name), 0, {}) for name in STAR_TABLES}

@@ -8,12 +8,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import lenient_date
+from tallyhouse.functions.dates import lenient_date, strict_date
 from tallyhouse.functions.free_dates import infer_dates
 
 # Stands in for every date when not a single one is readable.
 FALLBACK_ORDER_DATE = date(2018, 1, 1)
 
+DATE_HANDLINGS = ("strict", "lenient", "impute")
+
 
 def most_frequent(rows: DataFrame, value: Column) -> Any:
     """The most frequent non-null value, the least of them on a tie; None if there is none."""
@@ -22,23 +24,36 @@ def most_frequent(rows: DataFrame, value: Column) -> Any:
     return best["value"] if best else None
 
 
-def impute_dates(orders: DataFrame, fallback: date = FALLBACK_ORDER_DATE) -> DataFrame:
-    """Read ``order_date`` leniently and give the unreadable ones the most frequent date.
+def read_order_dates(orders: DataFrame, handling: str = "strict") -> DataFrame:
+    """Turn the ``order_date`` text into a date, which is null where the header cannot be loaded.
 
-    Those rows are marked as ``imputed``.
+    ``strict`` reads the three numeric forms. ``lenient`` reads all declared forms and then infers
+    what it can. ``impute`` also gives the remaining headers the most frequent date.
     """
-    readable = lenient_date("order_date")
-    usual = most_frequent(orders, readable) or fallback
-    return orders.withColumn("order_date", readable).withColumns(
+    if handling not in DATE_HANDLINGS:
+        raise ValueError(f"The date handling must be one of {', '.join(DATE_HANDLINGS)}.")
+    if handling == "strict":
+        return orders.withColumn("order_date", strict_date("order_date"))
+    declared = orders.withColumn("declared", lenient_date("order_date"))
+    rest = declared.withColumn("order_date", F.when(F.isnull("declared"), F.col("order_date")))
+    dated = _infer(rest).withColumn("order_date", F.coalesce("declared", "inferred_date"))
+    return (impute_dates(dated) if handling == "impute" else dated).select(*orders.columns)
+
+
+def impute_dates(dated: DataFrame, fallback: date = FALLBACK_ORDER_DATE) -> DataFrame:
+    """Give the rows without an ``order_date`` the most frequent one, and mark them ``imputed``."""
+    usual = most_frequent(dated, F.col("order_date")) or fallback
+    return dated.withColumns(
         {"order_date": F.coalesce("order_date", F.lit(usual)), "imputed": F.isnull("order_date")}
     )
 
 
 def infer_undeclared_dates(orders: DataFrame) -> DataFrame:
-    """The headers whose date text fits no declared form, with the date inferred from it.
+    """The headers whose date text fits no declared form, with the date inferred from it."""
+    return _infer(orders.where(F.isnotnull("order_date") & lenient_date("order_date").isNull()))
 
-    Orders mostly arrive on the day they are placed, so the arrival settles whether the day or
-    the month comes first.
-    """
-    undeclared = orders.where(F.col("order_date").isNotNull() & lenient_date("order_date").isNull())
-    return infer_dates(undeclared, "order_date", near=F.col("arrived_at").cast("date"))
+
+def _infer(orders: DataFrame) -> DataFrame:
+    """Orders mostly arrive on the day they are placed, which settles day first or month first."""
+    arrival = F.col("arrived_at").cast("date") if "arrived_at" in orders.columns else None
+    return infer_dates(orders, "order_date", near=arrival)

@@ -83,7 +83,7 @@ def daily_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the next batch's unseen customers and return them with their new ids."""
     with sandbox(spark, data_dir).change() as change:
-        return CUSTOMERS.extend(change, _next_headers(spark, data_dir)).rows
+        return CUSTOMERS.extend(change, _next_headers(spark, data_dir)).added.rows
 
 
 def load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,8 @@ def infer_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header's date, the most frequent one standing in where it is unreadable."""
-    imputed = impute_dates(read_table(spark, data_dir, "raw_orders"))
+    orders = read_table(spark, data_dir, "raw_orders")
+    imputed = impute_dates(orders.withColumn("order_date", lenient_date("order_date")))
     return imputed.select("src_pos", "order_date", "imputed")
 
 

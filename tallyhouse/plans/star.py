@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,44 +12,62 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import labelled_month
 from tallyhouse.functions.numbers import first_integer
 from tallyhouse.operators.dedupe import least_per_key
-from tallyhouse.operators.joins import drop_matching, join_on, keep_matching, lookup, match_many
+from tallyhouse.operators.joins import drop_matching, keep_matching, lookup, match_many, narrowed_to
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.order_dates import most_frequent
-from tallyhouse.runtime import Written, side_by_side
+from tallyhouse.runtime import Written, materialize, side_by_side
 from tallyhouse.schemas import CUSTOMER, MEASURES, PRODUCT
 from tallyhouse.sources.warehouse import Change
 
 TARGET_PERIODS = ("batch", "label")
 
 
+class Extension(NamedTuple):
+    """The rows ``added`` to a dimension, and the ``keys`` of all members that were looked for."""
+
+    added: Written
+    keys: DataFrame
+
+
 @dataclass(frozen=True)
 class Dimension:
-    """A table that gives each member, identified by its ``text``, a surrogate ``key``."""
+    """A table that gives each member, identified by its ``text``, a surrogate ``key``.
+
+    A member that earlier loads stored under several keys is known by the lowest.
+    """
 
     table: str
     key: str
     text: Sequence[str]
 
-    def extend(self, change: Change, seen: DataFrame) -> Written:
+    def extend(self, change: Change, seen: DataFrame) -> Extension:
         """Append the unstored members of ``seen``, numbered on in order of first ``src_pos``."""
-        stored = change.table(self.table)
-        members = seen.groupBy(*self.text).agg(F.expr("min(src_pos) AS src_pos"))
-        known = stored.select(*self.text).distinct()
-        unstored = join_on(members, known, self.text, "left_anti", nulls_match=True)
-        numbered, highest = side_by_side(
-            change.spark,
-            lambda: number_rows(unstored, ["src_pos", *self.text], self.key),
-            lambda: self.highest_key(stored),
+        stored, key = change.table(self.table), F.col(self.key)
+        members = (
+            seen.selectExpr(*self.text, "src_pos", "true AS seen")
+            .unionByName(narrowed_to(stored, seen, self.text), allowMissingColumns=True)
+            .groupBy(*self.text)
+            .agg(*(F.min(column).alias(column) for column in (self.key, "src_pos", "seen")))
+            .where("seen")
+        )
+        found, highest = side_by_side(
+            change.spark, lambda: materialize(members).rows, lambda: self.highest_key(stored)
         )
-        return change.append(self.table, numbered.withColumn(self.key, F.col(self.key) + highest))
+        numbered = number_rows(found.where(key.isNull()), ["src_pos", *self.text], self.key)
+        added = change.append(self.table, numbered.withColumn(self.key, key + highest))
+        known = found.where(key.isNotNull()).select(*added.rows.columns)
+        return Extension(added, known.union(added.rows))
 
     def highest_key(self, stored: DataFrame) -> int:
         """The highest key in use, 0 if there is none."""
         return stored.selectExpr(f"coalesce(max({self.key}), 0)").collect()[0][0]
 
-    def with_key(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Swap the members' text for their key. A member stored twice uses its lowest key."""
-        keys = stored.groupBy(*self.text).agg(F.min(self.key).alias(self.key))
+    def all_keys(self, stored: DataFrame) -> DataFrame:
+        """The key of every stored member."""
+        return stored.groupBy(*self.text).agg(F.min(self.key).alias(self.key))
+
+    def with_key(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Swap the members' text for their key."""
         return lookup(rows, keys, self.text, nulls_match=True).drop(*self.text)
 
     def with_text(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,7 +84,8 @@ def append_products(change: Change, headers: DataFrame, details: DataFrame) -> W
     # Nearly all lines name a stored product. Dropping those first leaves little to match by order.
     lines = details.select("src_pos", "order_id", *PRODUCT)
     unknown = drop_matching(lines, change.table(PRODUCTS.table), PRODUCT, nulls_match=True)
-    return PRODUCTS.extend(change, keep_matching(unknown, headers, ["order_id"], nulls_match=True))
+    ordered = keep_matching(unknown, headers, ["order_id"], nulls_match=True)
+    return PRODUCTS.extend(change, ordered).added
 
 
 def append_dates(change: Change, headers: DataFrame) -> Written:
@@ -121,14 +141,14 @@ def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dic
     lines = details.select("order_id", *PRODUCT, *MEASURES)
     orders = headers.select("order_id", "order_date", *CUSTOMER)
     facts = match_many(
-        PRODUCTS.with_key(lines, change.table(PRODUCTS.table)),
-        CUSTOMERS.with_key(orders, change.table(CUSTOMERS.table)),
+        PRODUCTS.with_key(lines, PRODUCTS.all_keys(change.table(PRODUCTS.table))),
+        CUSTOMERS.with_key(orders, customers.keys),
         ["order_id"],
         nulls_match=True,
         weighed_on=(lines, orders),
     )
     return {
-        "dim_customers": customers,
+        "dim_customers": customers.added,
         "dim_products": products,
         "dim_date": dates,
         "fact_orders": change.append("fact_orders", facts),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import money_or_zero
 from tallyhouse.models.staging import PLAUSIBLE_PROFIT, POSITIVE_AMOUNT
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.extract import validly_dated, with_parsed_dates
+from tallyhouse.plans.extract import validly_dated
+from tallyhouse.plans.order_dates import read_order_dates
 from tallyhouse.plans.watermark import BEFORE_ALL_LOADS
 from tallyhouse.quality.gate import NULL_MEASURE, NULL_PRODUCT
 from tallyhouse.runtime import materialize, small_frame
@@ -28,7 +29,7 @@ DAILY_LOAD_HOUR = 2
 
 def judge_lines(details: DataFrame, orders: DataFrame) -> DataFrame:
     """Give each order line the first ``outcome`` that would cost it its place in the reports."""
-    per_order = with_parsed_dates(orders).groupBy("order_id")
+    per_order = read_order_dates(orders).groupBy("order_id")
     headers = per_order.agg(F.expr("count(order_date) AS dated"))
     outcome = f"""CASE
         WHEN order_id IS NULL THEN 'null_order_id'
@@ -104,7 +105,7 @@ def _run_date(load_hour: int) -> Column:
 
 def _as_daily_loads_see(orders: DataFrame, load_hour: int) -> DataFrame:
     """Each header with its ``run_date`` and the ``watermark`` that the earlier runs left."""
-    seen = with_parsed_dates(orders).select("*", _run_date(load_hour))
+    seen = read_order_dates(orders).select("*", _run_date(load_hour))
     # From here on there is one row per calendar day, which bounds both window and broadcast.
     runs = seen.groupBy("run_date").agg(F.max("order_date").alias("latest"))
     earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)

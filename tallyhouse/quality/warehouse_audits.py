@@ -13,7 +13,7 @@ from tallyhouse.models.staging import PLAUSIBLE_PROFIT, POSITIVE_AMOUNT, clean_f
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import drop_matching, lookup
 from tallyhouse.operators.ordered import lower_medians
-from tallyhouse.plans.extract import with_parsed_dates
+from tallyhouse.plans.order_dates import read_order_dates
 from tallyhouse.quality.source_audits import order_totals
 from tallyhouse.runtime import materialize
 from tallyhouse.schemas import MONEY
@@ -35,7 +35,7 @@ def reconcile(
     The export is counted as a load would store it, each header with all lines of its order.
     """
     in_period = F.col("order_date").between(first_day, F.lit(last_day).cast("date"))
-    headers = with_parsed_dates(orders).where(in_period).groupBy("order_id").count()
+    headers = read_order_dates(orders).where(in_period).groupBy("order_id").count()
     source = headers.join(order_totals(details), "order_id").selectExpr(
         "order_id", "count * lines AS source_lines", "count * amount AS source_amount"
     )

@@ -13,7 +13,7 @@ from tallyhouse.functions.numbers import parse_money, parse_whole_number
 from tallyhouse.runtime import side_by_side
 from tallyhouse.schemas import COLUMNS, MONEY
 from tallyhouse.sources.csv_records import read_records, split_fields, unquote
-from tallyhouse.sources.tables import empty_table, find_tables, read_parquet, read_tables
+from tallyhouse.sources.tables import empty_table, find_tables, read_tables
 from tallyhouse.sources.warehouse import Change, Warehouse
 
 SOURCE_FORMATS = ("parquet", "csv", "catalog")
@@ -85,11 +85,9 @@ def open_feeds(
             feed: f"{source}/{feed}*" if source_format == "csv" else f"{source}.{table}"
             for feed, table in FEED_TABLES.items()
         }
-    if source_format == "parquet":
-        tables = (read_parquet(spark, source[feed], name) for feed, name in FEED_TABLES.items())
-        return Feeds(*tables)
-    if source_format == "catalog":
-        return Feeds(*(_declared(spark.table(source[feed]), feed) for feed in FEED_TABLES))
+    if source_format != "csv":
+        read = spark.table if source_format == "catalog" else spark.read.parquet
+        return Feeds(*(conform(read(source[feed]), feed) for feed in FEED_TABLES))
     with warehouse.change() as change:
         steps = [partial(land_csv_feed, change, source[feed], feed) for feed in FEED_TABLES]
         landed = side_by_side(spark, *steps)
@@ -97,6 +95,22 @@ def open_feeds(
     return Feeds(*(rows.withColumn("src_pos", position) for rows in landed))
 
 
+def conform(rows: DataFrame, feed: str) -> DataFrame:
+    """Give a table the declared columns of its feed. It may use the files' header names.
+
+    Only ``src_pos`` and ``arrived_at`` may be absent; new members are then numbered by their text.
+    """
+    headers, declared = FEED_HEADERS[feed], COLUMNS[FEED_TABLES[feed]]
+    names = [headers.get(name.strip(), name.strip()) for name in rows.columns]
+    if missing := [name for name in headers.values() if name not in names]:
+        raise ValueError(f"The {feed} feed lacks these columns: {', '.join(missing)}.")
+    typed = (
+        f"CAST({name if name in names else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in declared.items()
+    )
+    return rows.toDF(*names).selectExpr(*typed)
+
+
 def land_csv_feed(change: Change, location: str, feed: str) -> DataFrame:
     """Read a feed's CSV files once into the table ``landed_<feed>``, and return its rows.
 
@@ -137,7 +151,3 @@ def _typed(column: str, data_type: str) -> Column:
     if data_type in _NUMBER_READERS:
         return _NUMBER_READERS[data_type](text)
     return F.when(~text.isin(*NULL_SPELLINGS), text)
-
-
-def _declared(rows: DataFrame, feed: str) -> DataFrame:
-    return rows.to(empty_table(rows.sparkSession, FEED_TABLES[feed]).schema)

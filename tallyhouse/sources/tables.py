@@ -36,20 +36,17 @@ def find_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return found
 
 
-def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read ``path`` with the declared columns of the table ``name``."""
-    return spark.read.schema(ddl(COLUMNS[name])).parquet(path).selectExpr(*COLUMNS[name])
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several tables from a data folder; from a warehouse, all as of one commit."""
+    """Read several tables with their declared columns; from a warehouse, all as of one commit."""
     state = Warehouse(spark, data_dir).snapshot()
-    return [
-        state.table(name)
-        if name in state.tables
-        else read_parquet(spark, table_path(data_dir, name), name)
-        for name in names
-    ]
+
+    def read(name: str) -> DataFrame:
+        if name in state.tables:
+            return state.table(name)
+        rows = spark.read.schema(ddl(COLUMNS[name])).parquet(table_path(data_dir, name))
+        return rows.selectExpr(*COLUMNS[name])
+
+    return [read(name) for name in names]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

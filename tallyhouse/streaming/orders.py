@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import strict_date
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, narrowed_to
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.extract import validly_dated
 from tallyhouse.plans.star import CUSTOMERS, append_orders
@@ -96,7 +96,8 @@ def _start_from_dimension(change: Change) -> None:
 def _record_activity(change: Change, headers: DataFrame) -> None:
     figures = ("count(*) AS arrivals", "min(arrived_at) AS earliest", "max(arrived_at) AS latest")
     seen = headers.groupBy(*CUSTOMER).agg(*map(F.expr, figures))
-    compared = join_on(seen, change.table(ACTIVITY_TABLE), CUSTOMER, "left", nulls_match=True)
+    stored = narrowed_to(change.table(ACTIVITY_TABLE), seen, CUSTOMER)
+    compared = join_on(seen, stored, CUSTOMER, "left", nulls_match=True)
     active = materialize(
         compared.selectExpr(
             *CUSTOMER,

@@ -20,7 +20,7 @@ from tallyhouse.models.staging import (
     stage_orders,
 )
 from tallyhouse.models.stored_reports import MONTHLY_REVENUE, TOP_CUSTOMERS, months_of
-from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.joins import join_on, narrowed_to
 from tallyhouse.quality.gate import NULL_MEASURE, NULL_PRODUCT
 from tallyhouse.runtime import materialize, side_by_side
 from tallyhouse.schemas import PRODUCT
@@ -87,6 +87,7 @@ def _count_buyers(change: Change, facts: DataFrame, dim_date: DataFrame) -> Data
             F.col("year").isin({day.year for day in months})
             & F.col("month").isin({day.month for day in months})
         )
+        counted = narrowed_to(counted, facts, ["customer_id"])
         buyers = buyers.join(counted, buyers.columns, "left_anti")
     first_seen = change.append(_MONTHLY_BUYERS, buyers).rows.groupBy("year", "month").count()
     return _accumulate(change, _BUYER_COUNTS, first_seen, ["year", "month"])

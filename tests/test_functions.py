@@ -116,4 +116,5 @@ def test_free_form_dates_without_a_hint(spark):
 def test_unreadable_dates_take_the_most_frequent_one(spark, readable, stand_in):
     texts = [(text,) for text in [*readable, None, None, None]]
     orders = loose_frame(spark, texts, order_date="string")
-    assert bag(impute_dates(orders).where("imputed")) == {(stand_in, True): 3}
+    dated = orders.withColumn("order_date", dates.lenient_date("order_date"))
+    assert bag(impute_dates(dated).where("imputed")) == {(stand_in, True): 3}

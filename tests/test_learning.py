@@ -150,9 +150,12 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_searches(spark, shop):
     assert scatter(points, result.segment.to_numpy()) <= 1.15 * best
 
 
-def test_identical_customers_share_one_segment(spark):
-    rows = [("A", "2024-01-01", customer, 1, 1, "5.00", None) for customer in range(7)]
-    assert bag(segment_customers(frame(spark, "fact_orders", rows)).select("segment")) == {(0,): 7}
+@pytest.mark.parametrize("count", [1, 7])
+def test_identical_customers_share_one_segment_and_need_no_advice(spark, count):
+    rows = [("A", "2023-01-01", customer, 1, 1, "5.00", None) for customer in range(count)]
+    facts = frame(spark, "fact_orders", rows)
+    assert bag(segment_customers(facts).select("segment")) == {(0,): count}
+    assert recommend(facts, DECEMBER).isEmpty()
 
 
 def checked_recommendations(spark, folder: str):

@@ -11,12 +11,12 @@ import pytest
 
 from tallyhouse.plans import daily, load
 from tallyhouse.plans.daily import GateClosed, run_daily
-from tallyhouse.plans.load import run_load
+from tallyhouse.plans.load import LoadRules, run_load
 from tallyhouse.schemas import WAREHOUSE_TABLES
-from tallyhouse.sources.feeds import FEED_HEADERS, FEED_TABLES
+from tallyhouse.sources.feeds import FEED_HEADERS, FEED_TABLES, conform
 from tallyhouse.sources.tables import sandbox, table_path
 from tests.small_shop import DETAILS, ORDERS, TARGETS, export
-from tests.support import bag, contents, stopped_at
+from tests.support import bag, contents, loose_frame, stopped_at
 
 LATER_ORDERS = [
     ("B-8", "02-06-2018", "Noor", "Goa", "Panaji"),
@@ -103,11 +103,23 @@ def test_later_loads_keep_ids_and_append_only_what_is_new(spark, warehouse, sour
 
 
 def test_targets_can_be_dated_by_their_label(spark, warehouse, source):
-    run_load(spark, source, warehouse.location, target_period="label")
+    run_load(spark, source, warehouse.location, rules=LoadRules(target_period="label"))
     periods = warehouse.table("fact_sales_targets").select("month", "year")
     assert bag(periods) == bag([(4, 2018), (4, 2018), (1, 2019)])
 
 
+@pytest.mark.parametrize(
+    ("dates", "unreadable_becomes"), [("lenient", None), ("impute", date(2018, 4, 2))]
+)
+def test_odd_dates_can_be_rescued(spark, warehouse, tmp_path, dates, unreadable_becomes):
+    worded = ("B-99", "Sunday, 8th of April 2018", "Noor", "Goa", "Panaji")
+    source = export(tmp_path, [*ORDERS, worded])
+    loaded = run_load(spark, source, warehouse.location, rules=LoadRules(dates)).headers.rows
+    days = dict(loaded.select("order_id", "order_date").collect())
+    assert (days["B-7"], days["B-99"]) == (date(2018, 4, 13), date(2018, 4, 8))
+    assert days.get(None) == unreadable_becomes
+
+
 def test_three_csv_files_load_like_tables(spark, warehouse, published, tmp_path):
     paths = {feed: str(tmp_path / f"List of {feed}.csv") for feed in FEED_HEADERS}
     for (feed, path), rows in zip(paths.items(), (ORDERS, DETAILS, TARGETS)):
@@ -125,6 +137,15 @@ def test_catalog_tables_load_like_files(spark, warehouse, published, source):
     assert star(warehouse) == star(published[0])
 
 
+def test_a_table_may_keep_the_padded_headers_of_the_files(spark):
+    rows = [("Apr-18", "Toys", 12.5, "draft")]
+    columns = {" Month of Order Date": "string", "Category ": "string", "target": "double"}
+    sheet = loose_frame(spark, rows, **columns, Note="string")
+    assert bag(conform(sheet, "targets")) == bag([(None, "Apr-18", "Toys", Decimal("12.50"))])
+    with pytest.raises(ValueError, match="target"):
+        conform(sheet.drop("target"), "targets")
+
+
 def test_reruns_after_stops_at_every_step_end_like_one_run(spark, published, source):
     warehouse = sandbox(spark, in_catalog=True)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import repeat_rows
-from tallyhouse.operators.joins import join_on, lookup, match_many
+from tallyhouse.operators.joins import drop_matching, join_on, lookup, match_many, narrowed_to
 from tallyhouse.operators.ordered import (
     SLICE,
     lower_medians,
@@ -74,6 +74,15 @@ def test_no_task_gets_a_whole_hot_key(spark, configure):
     assert largest_share(match_many(table, rows, ["key"])) < 0.07
 
 
+def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    batch = loose_frame(spark, [(1,), (1,), (3,), (None,)], key="bigint")
+    table = skewed(spark, 3000, "NULL")
+    assert bag(narrowed_to(table, batch, ["key"]).select("key")) == {(1,): 1, (None,): 1000}
+    assert narrowed_to(table, table, ["key"]) is table
+    assert bag(drop_matching(batch, table, ["key"])) == bag([(3,), (None,)])
+
+
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
     values = Random(3).sample(range(-(10**15), 10**15), 500)
     rows = loose_frame(spark, [(value,) for value in values], value="bigint")
