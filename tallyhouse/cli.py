@@ -77,6 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), options.warehouse, options.schema)
+    if options.schema is None:
+        warehouse = warehouse.with_last_schema()
     try:
         return options.run(warehouse, options) or 0
     except QualityError as error:
@@ -114,7 +116,7 @@ def _check(warehouse: Warehouse, options: Namespace) -> int:
 
 def _load(warehouse: Warehouse, options: Namespace) -> None:
     """Append the orders past the watermark to the star schema."""
-    load = run_load(warehouse.spark, location=warehouse.location, **_load_settings(options))
+    load = run_load(warehouse.spark, **_load_settings(warehouse, options))
     _print({**load.figures(), "watermark": load.watermark})
 
 
@@ -130,7 +132,7 @@ def _publish(warehouse: Warehouse, _options: Namespace) -> None:
 
 def _daily(warehouse: Warehouse, options: Namespace) -> None:
     """Load, run the quality gate and, if it passes, publish."""
-    run = run_daily(warehouse.spark, location=warehouse.location, **_load_settings(options))
+    run = run_daily(warehouse.spark, **_load_settings(warehouse, options))
     _print({**run.load.figures(), "watermark": run.load.watermark})
 
 
@@ -208,10 +210,11 @@ def _feeds(warehouse: Warehouse, options: Namespace) -> Feeds:
     return open_feeds(warehouse, _source(options), options.format)
 
 
-def _load_settings(options: Namespace) -> dict[str, Any]:
+def _load_settings(warehouse: Warehouse, options: Namespace) -> dict[str, Any]:
     return {
         "source": _source(options),
-        "schema": options.schema,
+        "location": warehouse.location,
+        "schema": warehouse.catalog.name if warehouse.catalog else None,
         "source_format": options.format,
         "rules": LoadRules(options.dates, options.target_period),
     }

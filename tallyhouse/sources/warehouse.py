@@ -10,6 +10,7 @@ replacing it. Jobs may overlap as long as they write different tables.
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
@@ -32,6 +33,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _NO_COMMIT = '{"version": 0, "tables": {}, "notes": {}}'
 _COMMIT_LOCK = threading.Lock()
+_WRITE_NAME = re.compile("[0-9a-f]{32}")
 
 
 class ConflictingChange(RuntimeError):
@@ -56,6 +58,10 @@ class Warehouse:
         self.catalog = CatalogSchema(spark, schema, self.location) if schema else None
         self._commits = f"{self.location}/_commits"
 
+    def with_last_schema(self) -> Warehouse:
+        """This warehouse, keeping up to date the catalog schema that it was last published in."""
+        return Warehouse(self.spark, self.location, self.snapshot().notes.get("schema"))
+
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit. Later commits do not show in it."""
         return Snapshot(self, self._latest_commit())
@@ -69,6 +75,8 @@ class Warehouse:
         """Group writes so that all become visible when the block ends, or none if it fails."""
         start = self._latest_commit()
         change = Change(self, start)
+        if self.catalog is not None:
+            change.notes["schema"] = self.catalog.name
         yield change
         with _COMMIT_LOCK:
             self._commit(Snapshot(self, start), change)
@@ -117,7 +125,7 @@ class Warehouse:
             self.path(f"{name}/{write}")
             for name in files.list_names(self.spark, self.location)
             for write in files.list_names(self.spark, self.path(name))
-            if f"{name}/{write}" not in live
+            if _WRITE_NAME.fullmatch(write) and f"{name}/{write}" not in live
         ]
 
     def _latest_commit(self) -> str:

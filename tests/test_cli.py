@@ -26,6 +26,7 @@ def test_a_dirty_warehouse_is_published_once_it_is_repaired(spark, run, odd_fold
     assert not spark.catalog.tableExists("repaired.top_revenue")
 
     assert run("repair", "gate", "dates") == 0
+    assert spark.table("repaired.fact_orders").where("amount IS NULL").isEmpty()
     assert run(*daily) == 0
     assert not spark.table("repaired.top_revenue").isEmpty()
 
