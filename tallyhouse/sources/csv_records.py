@@ -16,11 +16,12 @@ from tallyhouse.operators.ordered import SLICE, over_slices
 from tallyhouse.runtime import materialize
 
 # Files up to this size are read whole by one task, with no shuffle. Larger ones are split.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 # The first alternative is only a shortcut for the usual line, which has no quotes.
 _RECORD = rf'[^"\r\n]*+(?=\r?\n)|{_FIELD}(?:,{_FIELD})*+'
+_FILLED = r"text NOT IN ('', '\r')"
 
 
 def split_records(body: Column | str) -> Column:
@@ -79,55 +80,48 @@ def _decoded(uri: str) -> Column:
 
 
 def _records_of_split_files(lines: DataFrame) -> DataFrame:
-    """Reassemble records from lines that many tasks read, one block of a file each.
-
-    A line break ends a record when an even number of quotes precedes it in its file.
-    """
-    blocks = lines.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    counted = over_slices(
-        blocks, ["file_path"], ["line"], running={"position": F.lit(1), "seen": F.col("quotes")}
-    )
-    marked = materialize(
-        counted.selectExpr(
-            "file_path",
-            SLICE,
-            "position",
-            "text",
-            "(seen - quotes) % 2 = 0 AS opens",
-            "seen % 2 = 0 AS closes",
-        )
-    ).rows
-
+    """Reassemble records from lines that many tasks read, one block of a file each."""
+    marked = materialize(_mark_record_bounds(lines)).rows
     fragments = over_slices(
         marked.where("NOT (opens AND closes)"),
         ["file_path"],
-        ["position"],
+        ["line"],
         running={"record_number": F.col("opens").cast("int")},
     )
     joined = fragments.groupBy("file_path", "record_number").agg(
         F.min("position").alias("position"),
-        F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY position) AS text"),
+        F.expr(rf"listagg(text, '\n') WITHIN GROUP (ORDER BY {SLICE}, line) AS text"),
     )
     records = (
-        marked.where("opens AND closes")
-        .unionByName(joined, allowMissingColumns=True)
-        .select("file_path", "position", F.regexp_replace("text", r"\r\z", "").alias("record"))
-        .where("record <> ''")
+        marked.where(f"opens AND closes AND {_FILLED}")
+        .unionByName(materialize(joined).rows, allowMissingColumns=True)
+        .selectExpr("file_path", "position", r"trim(TRAILING '\r' FROM text) AS record")
     )
-    headers = first_per_key(records, ["file_path"], ["position"]).select(
+    headers = records.where("position = 1").select(
         "file_path",
-        F.col("position").alias("header_position"),
+        _decoded("file_path").alias("plain_path"),
         header_names(F.col("record")).alias("header"),
     )
-    return (
-        lookup(records, materialize(headers).rows, ["file_path"], "inner")
-        .where("position > header_position")
-        .withColumn("file_path", _decoded("file_path"))
-        .drop("header_position")
+    headed = lookup(records.where("position > 1"), materialize(headers).rows, ["file_path"])
+    return headed.selectExpr("plain_path AS file_path", "position", "header", "record")
+
+
+def _mark_record_bounds(lines: DataFrame) -> DataFrame:
+    """Say of each line whether it ``opens`` and ``closes`` a record, and count the filled ones.
+
+    A line break ends a record when an even number of quotes precedes it in its file. Quotes in
+    the middle of a field, as in ``5" nails``, neither open nor close one and are not counted.
+    """
+    bounding = F.regexp_replace("value", r'(?<=[^,"])"++(?=[^,\r])', "")
+    quotes = F.when(F.col("value").contains('"'), F.regexp_count(bounding, F.lit('"')))
+    blocks = lines.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias(SLICE),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        quotes.otherwise(0).alias("quotes"),
+    )
+    running = {"position": F.expr(_FILLED).cast("int"), "seen": F.col("quotes")}
+    return over_slices(blocks, ["file_path"], ["line"], running=running).selectExpr(
+        "* EXCEPT (quotes, seen)", "(seen - quotes) % 2 = 0 AS opens", "seen % 2 = 0 AS closes"
     )

@@ -22,6 +22,7 @@ def test_records_equal_those_of_a_standard_reader(spark, configure, tmp_path, wh
     configure("spark.sql.files.openCostInBytes", "1")
     bodies = [row[-1] for row in odd_tables()["landing_files"]][::2]
     bodies += ['\n\r\n"a\nb",c\n' + '"' + 'many\r\n\n""lines"",\n' * 50 + '",1\n \n,\nlast,"q"']
+    bodies += ["size,count\n" + '5" nails,1\n' + "screws,2\n" * 50]
     expected = {}
     for number, body in enumerate(bodies):
         path = tmp_path / f"day {number % 2}" / f"a+b 100% ({number}).csv"
