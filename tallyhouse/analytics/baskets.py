@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialize, small_frame
+from tallyhouse.runtime import materialize, shuffle_partitions, small_frame
 from tallyhouse.schemas import PRODUCT
 
 # How many products of one basket a single task pairs with the rest of it.
@@ -66,7 +66,7 @@ def _count_pairs(items: DataFrame, spread: bool) -> DataFrame:
         "basket", f"explode(sequence(1, size(basket), {_PRODUCTS_PER_TASK})) AS start"
     ).selectExpr("slice(basket, start, size(basket)) AS tail")
     if spread:
-        tails = tails.repartition(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tails = tails.repartition(shuffle_partitions(items))
     return (
         tails.selectExpr("tail", f"posexplode(slice(tail, 1, {_PRODUCTS_PER_TASK})) AS (index, a)")
         .selectExpr("a", "explode(slice(tail, index + 2, size(tail))) AS b")
@@ -90,7 +90,7 @@ def frequent_product_sets(facts: DataFrame, min_baskets: int = 5, one_in: int =
         # FP-growth rounds support times baskets up; half a basket less keeps that exact.
         miner = FPGrowth(
             minSupport=(needed - 0.5) / baskets.count,
-            numPartitions=int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+            numPartitions=shuffle_partitions(facts),
         )
         sets = miner.fit(baskets.rows).freqItemsets
     return sets.selectExpr(

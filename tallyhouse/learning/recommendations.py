@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import Written, materialize, shuffle_partitions
 
 # Products are hashed into this many dimensions, so the model's size is fixed.
 _DIMENSIONS = 4096
+_CUSTOMERS_PER_TASK = 10_000
 
 
 def recommend(facts: DataFrame, cutoff: date, count: int = 5, tastes: int = 24) -> DataFrame:
@@ -29,7 +31,7 @@ def recommend(facts: DataFrame, cutoff: date, count: int = 5, tastes: int = 24)
         history.groupBy("customer_id").agg(F.expr("sort_array(collect_set(product_id)) AS owned"))
     )
     if owners.count:
-        grouped = materialize(_with_taste(owners.rows, tastes)).rows
+        grouped = materialize(_with_taste(owners, tastes)).rows
     else:
         grouped = owners.rows.withColumn("taste", F.lit(0))
     bought = grouped.selectExpr("customer_id", "taste", "explode(owned) AS product_id")
@@ -47,11 +49,12 @@ def recommend(facts: DataFrame, cutoff: date, count: int = 5, tastes: int = 24)
     )
 
 
-def _with_taste(owners: DataFrame, tastes: int) -> DataFrame:
+def _with_taste(owners: Written, tastes: int) -> DataFrame:
     hasher = HashingTF(inputCol="owned", outputCol="features", numFeatures=_DIMENSIONS)
     # A fixed layout makes the seeded start, and with it the result, the same on every run.
-    partitions = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = owners.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    tasks = min(math.ceil(owners.count / _CUSTOMERS_PER_TASK), shuffle_partitions(owners.rows))
+    spread = owners.rows.repartition(tasks, "customer_id")
+    laid_out = spread.sortWithinPartitions("customer_id")
     clustering = KMeans(
         k=tastes,
         distanceMeasure="cosine",
@@ -62,7 +65,7 @@ def _with_taste(owners: DataFrame, tastes: int) -> DataFrame:
         predictionCol="taste",
     )
     model = clustering.fit(hasher.transform(laid_out))
-    return model.transform(hasher.transform(owners)).drop("features")
+    return model.transform(hasher.transform(owners.rows)).drop("features")
 
 
 def _rank_products(bought: DataFrame, tastes: int) -> DataFrame:

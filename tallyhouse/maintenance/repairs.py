@@ -56,7 +56,7 @@ def merge_members(change: Change, dimension: Dimension) -> DataFrame:
         return lookup(facts, moves, [key]).withColumn(key, F.coalesce("surviving_id", key))
 
     def to_be_moved(facts: DataFrame) -> DataFrame:
-        return lookup(facts, moves, [key], "left_semi")
+        return lookup(facts.select(key, "_folder"), moves, [key], "left_semi")
 
     survivors = lookup(stored, moves, [key], "left_anti").distinct()
     side_by_side(

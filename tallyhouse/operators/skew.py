@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime import shuffle_partitions
+
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 10_000
 
@@ -24,7 +26,7 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str], min_piece: int = 1) ->
     columns. Rows are counted by hash bucket instead of by key, so the count costs one narrow
     scan, shuffles next to nothing, and its size depends on the settings alone.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
     sizes = dict(rows.groupBy(bucket).count().collect())
     partition_rows = sum(sizes.values()) / partitions

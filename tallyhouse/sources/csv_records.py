@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import SLICE, over_slices
 from tallyhouse.runtime import materialize

@@ -262,7 +262,7 @@ class Change(Snapshot):
     def rewrite(self, name: str, affected: Transform, edit: Transform) -> int:
         """Pass through ``edit`` just those batches in which ``affected`` selects a row.
 
-        Returns the number of rows selected.
+        ``affected`` must keep the ``_folder`` column. Returns the number of rows it selected.
         """
         if not self.batches(name):
             return 0
@@ -302,7 +302,9 @@ class Change(Snapshot):
         """Take the rows whose key occurs in ``other`` out of a table, and count them."""
         return self.rewrite(
             name,
-            lambda rows: keep_matching(rows, other, keys, nulls_match=nulls_match),
+            lambda rows: keep_matching(
+                rows.select(*keys, "_folder"), other, keys, nulls_match=nulls_match
+            ),
             lambda rows: drop_matching(rows, other, keys, nulls_match=nulls_match),
         )
 
