@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from tallyhouse.runtime import Written, materialize, shuffle_partitions
 # Products are hashed into this many dimensions, so the model's size is fixed.
 _DIMENSIONS = 4096
 _CUSTOMERS_PER_TASK = 10_000
+_REFINEMENTS = 2
 
 
 def recommend(facts: DataFrame, cutoff: date, count: int = 5, tastes: int = 24) -> DataFrame:
@@ -50,22 +52,25 @@ def recommend(facts: DataFrame, cutoff: date, count: int = 5, tastes: int = 24)
 
 
 def _with_taste(owners: Written, tastes: int) -> DataFrame:
+    """Group customers by k-means, then move each to the group that explains its products best.
+
+    K-means tends to gather customers around a best seller that they merely have in common.
+    Naive Bayes weighs each product by how much it tells the groups apart.
+    """
     hasher = HashingTF(inputCol="owned", outputCol="features", numFeatures=_DIMENSIONS)
     # A fixed layout makes the seeded start, and with it the result, the same on every run.
     tasks = min(math.ceil(owners.count / _CUSTOMERS_PER_TASK), shuffle_partitions(owners.rows))
-    spread = owners.rows.repartition(tasks, "customer_id")
-    laid_out = spread.sortWithinPartitions("customer_id")
+    laid_out = owners.rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     clustering = KMeans(
-        k=tastes,
-        distanceMeasure="cosine",
-        initMode="random",
-        solver="row",
-        maxIter=8,
-        seed=0,
-        predictionCol="taste",
+        k=tastes, distanceMeasure="cosine", initMode="random", solver="row", maxIter=8, seed=0
     )
     model = clustering.fit(hasher.transform(laid_out))
-    return model.transform(hasher.transform(owners.rows)).drop("features")
+
+    points = hasher.transform(owners.rows)
+    for _ in range(_REFINEMENTS):
+        labelled = model.transform(points).selectExpr("features", "prediction AS label")
+        model = NaiveBayes(smoothing=0.05).fit(labelled)
+    return model.transform(points).selectExpr(*owners.rows.columns, "int(prediction) AS taste")
 
 
 def _rank_products(bought: DataFrame, tastes: int) -> DataFrame:
