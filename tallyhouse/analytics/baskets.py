@@ -87,7 +87,7 @@ def frequent_product_sets(facts: DataFrame, min_baskets: int = 5, one_in: int =
     if baskets.count < needed:
         sets = small_frame(facts.sparkSession, [], {"items": "array<bigint>", "freq": "bigint"})
     else:
-        # FP-growth rounds support times baskets up; half a basket less keeps that exact.
+        # FP-growth takes the ceiling of support times baskets; half a basket less keeps it exact.
         miner = FPGrowth(
             minSupport=(needed - 0.5) / baskets.count,
             numPartitions=shuffle_partitions(facts),
