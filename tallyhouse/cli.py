@@ -9,7 +9,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -242,8 +242,17 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *, schema: bool = False, formats: Sequence[str] = ()) -> Callable:
-        sub = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+    def command(
+        run: Callable, *, schema: bool = False, formats: Sequence[str] = (), epilog: str = ""
+    ) -> Callable:
+        """Add the command named after ``run``, and return the means to add its own arguments."""
+        sub = commands.add_parser(
+            run.__name__[1:],
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(run=run)
         sub.add_argument("--warehouse", required=True, help="the warehouse's folder or URI")
         sub.add_argument("--schema", required=schema, help="the catalog schema to publish in")
@@ -282,8 +291,10 @@ def _parser() -> ArgumentParser:
     add("--every", help="keep running with this interval, such as '1 minute'")
     add("--max-files", type=int, help="the most files to take in one micro-batch")
 
-    add = command(_query)
-    add("name", choices=sorted(named_queries()))
+    queries = named_queries()
+    purposes = "".join(f"\n  {name}\n      {query.__doc__}" for name, query in queries.items())
+    add = command(_query, epilog=f"queries:{purposes}")
+    add("name", choices=queries, metavar="name", help="one of the queries below")
     add("--source", help="a data folder with the raw tables, for queries that need them")
     add("--output", help="a new folder to write the result to, instead of showing it")
     return parser

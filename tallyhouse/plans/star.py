@@ -51,11 +51,15 @@ class Dimension:
             .where("seen")
         )
         found, highest = side_by_side(
-            change.spark, lambda: materialize(members).rows, lambda: self.highest_key(stored)
+            change.spark,
+            lambda: materialize(members, unstored=F.count_if(key.isNull())),
+            lambda: self.highest_key(stored),
         )
-        numbered = number_rows(found.where(key.isNull()), ["src_pos", *self.text], self.key)
+        known = found.rows.where(key.isNotNull()).select(*stored.columns)
+        if not found.figures["unstored"]:
+            return Extension(Written(stored.limit(0), 0, {}), known)
+        numbered = number_rows(found.rows.where(key.isNull()), ["src_pos", *self.text], self.key)
         added = change.append(self.table, numbered.withColumn(self.key, key + highest))
-        known = found.where(key.isNotNull()).select(*added.rows.columns)
         return Extension(added, known.union(added.rows))
 
     def highest_key(self, stored: DataFrame) -> int:
