@@ -69,7 +69,8 @@ def run_load(
     """Load the new orders of ``source`` into the warehouse at ``location``.
 
     The rows and the new watermark are committed together. A load that stops leaves no trace
-    for readers and is simply run again; a load that finds nothing new writes nothing.
+    for readers and is simply run again; a load that finds nothing new appends nothing. CSV files
+    are landed beforehand either way, so that their rejected records can always be inspected.
     """
     warehouse = Warehouse(spark, location, schema)
     feeds = open_feeds(warehouse, source, source_format)

@@ -113,7 +113,8 @@ def test_completed_dates_make_the_report_add_up(spark, odd_folder):
 def test_only_days_loaded_repeatedly_are_thinned_out(spark, warehouse):
     day = sales(spark, "2024-01-01", 9).union(sales(spark, "2024-01-01", 1))
     quiet_day = sales(spark, "2024-01-02", 2)
-    once = day.union(quiet_day).union(quiet_day).union(sales(spark, None, 3))
+    stray = sales(spark, "2024-01-01", 1).withColumn("quantity", F.lit(7))
+    once = day.union(stray).union(quiet_day).union(quiet_day).union(sales(spark, None, 3))
     with warehouse.change() as change:
         for rows in (once, day, day):
             change.append("fact_orders", rows)
