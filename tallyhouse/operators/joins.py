@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import fits_broadcast, hot_key_pieces, piece_of
-from tallyhouse.runtime import side_by_side
+from tallyhouse.operators.skew import fits_broadcast, hot_key_pieces, paired_key_pieces, piece_of
 
 
 def join_on(
@@ -76,11 +75,7 @@ def match_many(
     elif fits_broadcast(left_source):
         left = F.broadcast(left)
     else:
-        left_pieces, right_pieces = side_by_side(
-            left.sparkSession,
-            lambda: hot_key_pieces(left_source, keys),
-            lambda: hot_key_pieces(right_source, keys),
-        )
+        left_pieces, right_pieces = paired_key_pieces(left_source, right_source, keys)
         if left_pieces is not None:
             left, right = _salt(left, right, left_pieces, "_piece")
             salts.append("_piece")

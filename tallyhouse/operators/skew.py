@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import shuffle_partitions
+from tallyhouse.runtime import shuffle_partitions, side_by_side
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 10_000
@@ -27,19 +29,58 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str], min_piece: int = 1) ->
     scan, shuffles next to nothing, and its size depends on the settings alone.
     """
     partitions = shuffle_partitions(rows)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    partition_rows = sum(sizes.values()) / partitions
+    sizes = _bucket_sizes(rows, keys, partitions)
+    return _by_key(_split(sizes, sizes.total() / partitions, min_piece), keys, partitions)
+
+
+def paired_key_pieces(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> list[Column | None]:
+    """The :func:`hot_key_pieces` of both sides of a join in which keys repeat on either.
+
+    A key such as the null order id can be hot on neither side and still make most of the pairs.
+    It is split on the side that has more of its rows.
+    """
+    partitions = shuffle_partitions(left)
+    counts = (partial(_bucket_sizes, side, keys, partitions) for side in (left, right))
+    sides = side_by_side(left.sparkSession, *counts)
+    pieces = [_split(sizes, sizes.total() / partitions) for sizes in sides]
+
+    # What a bucket holds beyond twice the average is taken to belong to a single key.
+    buckets = partitions * _BUCKETS_PER_PARTITION
+    on_left, on_right = (
+        sizes - Counter(dict.fromkeys(sizes, 2 * sizes.total() // buckets)) for sizes in sides
+    )
+    pairs = Counter({bucket: on_left[bucket] * on_right[bucket] for bucket in on_left & on_right})
+    work = pairs.total() + sum(sizes.total() for sizes in sides)
+    for bucket, needed in _split(pairs, work / partitions).items():
+        fuller = pieces[0] if on_left[bucket] >= on_right[bucket] else pieces[1]
+        fuller[bucket] = max(fuller.get(bucket, 1), needed)
+    return [_by_key(side, keys, partitions) for side in pieces]
+
+
+def _bucket(keys: Sequence[str], partitions: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
+
+
+def _bucket_sizes(rows: DataFrame, keys: Sequence[str], partitions: int) -> Counter:
+    return Counter(dict(rows.groupBy(_bucket(keys, partitions)).count().collect()))
+
+
+def _split(sizes: Counter, partition_rows: float, min_piece: int = 1) -> dict[int, int]:
     piece_rows = max(partition_rows / _PIECES_PER_PARTITION, min_piece)
-    pieces = {
-        hot_bucket: math.ceil(size / piece_rows)
-        for hot_bucket, size in sizes.items()
+    return {
+        bucket: math.ceil(size / piece_rows)
+        for bucket, size in sizes.items()
         if size > max(partition_rows / 2, MIN_HOT_ROWS)
     }
+
+
+def _by_key(pieces: dict[int, int], keys: Sequence[str], partitions: int) -> Column | None:
     if not pieces:
         return None
     by_bucket = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))
-    return F.coalesce(F.try_element_at(by_bucket, bucket), F.lit(1))
+    return F.coalesce(F.try_element_at(by_bucket, _bucket(keys, partitions)), F.lit(1))
 
 
 def piece_of(rows: DataFrame, pieces: Column) -> Column:

@@ -74,6 +74,18 @@ def test_no_task_gets_a_whole_hot_key(spark, configure):
     assert largest_share(match_many(table, rows, ["key"])) < 0.07
 
 
+def test_a_key_that_is_rare_on_both_sides_but_makes_most_pairs_is_split(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    left = spark.range(50_000).selectExpr("if(id < 500, NULL, id) AS key", "id")
+    right = spark.range(50_000).selectExpr("if(id < 700, NULL, id) AS key", "id AS other")
+    assert largest_share(join_on(left, right, ["key"], nulls_match=True)) > 0.8
+    salted = match_many(left, right, ["key"], nulls_match=True)
+    assert salted.count() == salted.distinct().count() == 500 * 700 + 49_300
+    assert largest_share(salted) < 0.1
+
+
 def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1000")
     batch = loose_frame(spark, [(1,), (1,), (3,), (None,)], key="bigint")
