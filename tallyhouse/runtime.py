@@ -40,6 +40,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of Spark's SQL settings for the length of the block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -52,6 +63,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """
     if parent := _short_lived.get():
         return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return lasting_folder(spark, label)
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that all executors can reach and that lasts as long as the application."""
     return TemporaryFolder(spark, _shared_folder(spark), label).location
 
 

@@ -36,6 +36,18 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def uri(spark: SparkSession, location: str) -> str:
+    """``location`` as a URI with its scheme, in which characters such as spaces are escaped."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, where they are absent."""
+    system, path = _locate(spark, location)
+    system.mkdirs(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     system, path = _locate(spark, folder)
@@ -59,12 +71,17 @@ def read_last(spark: SparkSession, pattern: str) -> str | None:
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """:func:`create` a file of text."""
+    create(spark, folder, name, text.encode())
+
+
+def create(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing one is an error."""
     system, draft = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
     _, final = _locate(spark, f"{folder}/{name}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(final) or not system.rename(draft, final):
