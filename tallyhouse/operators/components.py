@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import Written, materialize
+from tallyhouse.runtime import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,11 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         # A step can only merge edges or lower their ends, so equal figures mean equal edges.
         unchanged = (moved.count, moved.figures) == (edges.count, edges.figures)
         idle_steps = idle_steps + 1 if unchanged else 0
+        edges.discard()
         edges, steps = moved, steps[::-1]
     return edges.rows.toDF("node", "component")
 
 
-def _settle(edges: DataFrame) -> Written:
+def _settle(edges: DataFrame) -> Scratch:
     return materialize(edges, ends=F.expr("sum(CAST(high AS decimal(20)) + low)"))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -61,9 +60,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts as long as the application, or as the enclosing :func:`short_lived_scratch`.
     """
-    if parent := _short_lived.get():
-        return f"{parent}/{label}-{uuid.uuid4().hex}"
-    return lasting_folder(spark, label)
+    return _scratch(spark, label).location
+
+
+def _scratch(spark: SparkSession, label: str) -> TemporaryFolder:
+    scope = _short_lived.get()
+    return TemporaryFolder(spark, scope or _shared_folder(spark), label, nested=bool(scope))
 
 
 def lasting_folder(spark: SparkSession, label: str) -> str:
@@ -73,7 +75,7 @@ def lasting_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space taken within the block when it ends, as endless jobs must."""
+    """Free the scratch space taken within the block when it ends."""
     folder = TemporaryFolder(spark, _shared_folder(spark), "scope")
     token = _short_lived.set(folder.location)
     try:
@@ -103,6 +105,13 @@ class Written:
     figures: Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class Scratch(Written):
+    """Written rows in scratch space. ``discard`` frees it early, after which they are gone."""
+
+    discard: Callable[[], None]
+
+
 def write_rows(rows: DataFrame, folder: str, **figures: Column) -> Written:
     """Write Parquet to a new folder, evaluating the aggregates in ``figures`` in the same pass."""
     observation = Observation()
@@ -113,13 +122,15 @@ def write_rows(rows: DataFrame, folder: str, **figures: Column) -> Written:
     return Written(stored, observed.pop("_rows"), observed)
 
 
-def materialize(rows: DataFrame, **figures: Column) -> Written:
+def materialize(rows: DataFrame, **figures: Column) -> Scratch:
     """Compute ``rows`` once into shared scratch space.
 
     Unlike a cache, the copy survives the loss of any executor, cuts the lineage and tells the
     planner its real size.
     """
-    return write_rows(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", **figures)
+    folder = _scratch(rows.sparkSession, "step")
+    written = write_rows(rows, f"{folder.location}/rows", **figures)
+    return Scratch(written.rows, written.count, written.figures, folder.discard)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -57,13 +57,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the last file, by name, that matches a glob pattern; None if none does."""
-    system, path = _locate(spark, pattern)
-    matches = system.globStatus(path)
-    if not matches:
-        return None
-    stream = system.open(matches[len(matches) - 1].getPath())
+def read_text(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    system, path = _locate(spark, location)
+    stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
@@ -89,13 +86,17 @@ def create(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder that lasts until it is discarded or the application ends."""
+    """A new, uniquely named folder that lasts until it is discarded or the application ends.
+
+    One that is ``nested`` in another goes with that, and appears only once it is written to.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+    def __init__(self, spark: SparkSession, parent: str, label: str, nested: bool = False) -> None:
         self.location = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._system, self._path = _locate(spark, self.location)
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+        if not nested:
+            self._system.mkdirs(self._path)
+            self._system.deleteOnExit(self._path)
 
     def discard(self) -> None:
         """Remove the folder now."""

@@ -13,15 +13,17 @@ import json
 import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from itertools import groupby
+from itertools import filterfalse, groupby
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import drop_matching, keep_matching
 from tallyhouse.runtime import Written, small_frame, write_rows
@@ -57,14 +59,15 @@ class Warehouse:
         self.location = files.qualified(spark, location)
         self.catalog = CatalogSchema(spark, schema, self.location) if schema else None
         self._commits = f"{self.location}/_commits"
+        self._version_seen = 0
 
     def with_last_schema(self) -> Warehouse:
         """This warehouse, keeping up to date the catalog schema that it was last published in."""
         return Warehouse(self.spark, self.location, self.snapshot().notes.get("schema"))
 
-    def snapshot(self) -> Snapshot:
-        """All tables as of the latest commit. Later commits do not show in it."""
-        return Snapshot(self, self._latest_commit())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """All tables as of the latest commit, or a given one. Later commits do not show in it."""
+        return Snapshot(self, self._commit_file(version))
 
     def table(self, name: str) -> DataFrame:
         """One table as of the latest commit."""
@@ -73,7 +76,7 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Group writes so that all become visible when the block ends, or none if it fails."""
-        start = self._latest_commit()
+        start = self._commit_file()
         change = Change(self, start)
         if self.catalog is not None:
             change.notes["schema"] = self.catalog.name
@@ -84,7 +87,7 @@ class Warehouse:
 
     def _commit(self, start: Snapshot, change: Change) -> None:
         """Carry what ``change`` altered since ``start`` over to the latest state."""
-        if change.as_json() == start.as_json():
+        if (change.tables, change.notes) == (start.tables, start.notes):
             return
         latest = self.snapshot()
         for before, after, merged in (
@@ -96,7 +99,8 @@ class Warehouse:
                     raise ConflictingChange(f"Another job has changed {name} in the meantime.")
                 merged[name] = after[name]
         latest.version += 1
-        files.create_text(self.spark, self._commits, f"{latest.version:012}.json", latest.as_json())
+        latest.appended, latest.edited = change.appended, change.edited
+        files.create_text(self.spark, self._commits, _commit_name(latest.version), latest.as_json())
 
     def publish(self) -> None:
         """Bring the catalog up to the latest commit. Tables with linked data are left out."""
@@ -128,12 +132,31 @@ class Warehouse:
             if _WRITE_NAME.fullmatch(write) and f"{name}/{write}" not in live
         ]
 
-    def _latest_commit(self) -> str:
-        return files.read_last(self.spark, f"{self._commits}/*.json") or _NO_COMMIT
+    def _commit_file(self, version: int | None = None) -> str:
+        version = self._latest_version() if version is None else version
+        if not version:
+            return _NO_COMMIT
+        return files.read_text(self.spark, f"{self._commits}/{_commit_name(version)}")
+
+    def _latest_version(self) -> int:
+        """Versions are consecutive, so a binary search finds the last one without a listing."""
+        version, step, doubling = self._version_seen, 1, True
+        while step:
+            if files.exists(self.spark, f"{self._commits}/{_commit_name(version + step)}"):
+                version += step
+            else:
+                doubling = False
+            step = step * 2 if doubling else step // 2
+        self._version_seen = version
+        return version
 
 
 class Snapshot:
-    """One consistent state of all tables, and the notes that jobs keep with them."""
+    """One consistent state of all tables, and the notes that jobs keep with them.
+
+    Of the commit that led to it, ``appended`` has the batches of new rows by table, and ``edited``
+    names the tables in which stored rows were changed or removed.
+    """
 
     def __init__(self, warehouse: Warehouse, commit_file: str) -> None:
         commit = json.loads(commit_file)
@@ -142,6 +165,8 @@ class Snapshot:
         self.version: int = commit["version"]
         self.tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
         self.notes: dict[str, Any] = commit["notes"]
+        self.appended: dict[str, list[str]] = commit.get("appended", {})
+        self.edited: set[str] = set(commit.get("edited", []))
 
     def table(self, name: str) -> DataFrame:
         """Read a table by name. A declared table that does not exist yet has no rows."""
@@ -169,11 +194,11 @@ class Snapshot:
         """A table's batches; none if it is empty or does not exist."""
         return self.tables[name].batches if name in self.tables else []
 
-    def with_files(self, name: str) -> DataFrame:
+    def with_files(self, name: str, batches: Sequence[str] | None = None) -> DataFrame:
         """Read a table that has batches, with each row's ``_folder``, ``_file`` and ``_bytes``."""
         return self.read(
             name,
-            self.batches(name),
+            batches or self.batches(name),
             "substring_index(_metadata.file_path, '/' || _metadata.file_name, 1) AS _folder",
             "_metadata.file_name AS _file",
             "_metadata.file_size AS _bytes",
@@ -195,12 +220,17 @@ class Snapshot:
     def as_json(self) -> str:
         """The content of this state's commit file."""
         tables = {name: asdict(table) for name, table in self.tables.items()}
-        return json.dumps({"version": self.version, "tables": tables, "notes": self.notes})
+        state = {"version": self.version, "tables": tables, "notes": self.notes}
+        return json.dumps({**state, "appended": self.appended, "edited": sorted(self.edited)})
 
 
 class Change(Snapshot):
     """A state in the making. It reads its own writes; different tables may be written at once."""
 
+    def __init__(self, warehouse: Warehouse, commit_file: str) -> None:
+        super().__init__(warehouse, commit_file)
+        self.appended, self.edited = {}, set()
+
     def create(self, name: str, like: DataFrame | None = None, comment: str = "") -> StoredTable:
         """Create a table unless it exists, with its declared columns or else those of ``like``."""
         if name not in self.tables:
@@ -210,28 +240,50 @@ class Change(Snapshot):
 
     def link(self, name: str, paths: Sequence[str]) -> None:
         """Add Parquet data that lies elsewhere to a declared table, without copying it."""
-        self.create(name).batches.extend(files.qualified(self.spark, path) for path in paths)
+        self.create(name)
+        self._add(name, [files.qualified(self.spark, path) for path in paths])
+
+    def _add(self, name: str, batches: Collection[str]) -> None:
+        self.tables[name].batches.extend(batches)
+        self.appended.setdefault(name, []).extend(batches)
 
     def append(self, name: str, rows: DataFrame, **figures: Column) -> Written:
         """Add rows to a table, creating it if absent, and return them as stored."""
-        table = self.create(name, rows)
-        columns = table.columns.items()
-        typed = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns]
-        batch = f"{name}/{uuid.uuid4().hex}"
-        written = write_rows(rows.selectExpr(*typed), self.warehouse.path(batch), **figures)
-        if written.count:
-            table.batches.append(batch)
+        written, batches = self._write(name, rows, figures)
+        self._add(name, batches)
         return written
 
+    def append_parts(self, name: str, rows: DataFrame, part: Column) -> None:
+        """Add rows to a table as one batch for each value of ``part``."""
+        self.create(name, rows)
+        self._add(name, self._write_parts(name, rows, part).values())
+
     def truncate(self, *names: str) -> None:
         """Empty those of the named tables that exist."""
-        for name in self.tables.keys() & names:
+        for name in filter(self.batches, names):
             self.tables[name].batches.clear()
+            self.edited.add(name)
 
     def replace(self, name: str, rows: DataFrame) -> Written:
         """Make ``rows`` the whole of a table."""
         self.truncate(name)
-        return self.append(name, rows)
+        written, batches = self._write(name, rows, {})
+        self.tables[name].batches.extend(batches)
+        self.edited.add(name)
+        return written
+
+    def _write(
+        self, name: str, rows: DataFrame, figures: Mapping[str, Column]
+    ) -> tuple[Written, list[str]]:
+        self.create(name, rows)
+        batch = f"{name}/{uuid.uuid4().hex}"
+        written = write_rows(self._typed(name, rows), self.warehouse.path(batch), **figures)
+        return written, [batch] if written.count else []
+
+    def _typed(self, name: str, rows: DataFrame, *extras: str) -> DataFrame:
+        columns = self.tables[name].columns.items()
+        typed = (f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns)
+        return rows.selectExpr(*typed, *extras)
 
     def append_routed(
         self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
@@ -242,9 +294,9 @@ class Change(Snapshot):
         """
         batches = self._write_parts(next(iter(tables)), rows, destination)
         for name, columns in tables.items():
-            table = self.create(name, rows.select(*columns))
+            self.create(name, rows.select(*columns))
             if name in batches:
-                table.batches.append(batches[name])
+                self._add(name, [batches[name]])
 
     def replace_batches(
         self, name: str, batches: Collection[str], rows: DataFrame, part: Column
@@ -262,28 +314,37 @@ class Change(Snapshot):
     def rewrite(self, name: str, affected: Transform, edit: Transform) -> int:
         """Pass through ``edit`` just those batches in which ``affected`` selects a row.
 
-        ``affected`` must keep the ``_folder`` column. Returns the number of rows it selected.
+        Both must keep the ``_folder`` column. Returns the number of rows that were selected.
         """
         if not self.batches(name):
             return 0
-        hits = affected(self.with_files(name)).groupBy("_folder").count().collect()
-        touched = {self.batch_at(name, folder) for folder, _ in hits}
-        if touched:
-            self.append(name, edit(self.read(name, sorted(touched))))
-            self._retire(name, touched)
-        return sum(count for _, count in hits)
+        hits = dict(affected(self.with_files(name)).groupBy("_folder").count().collect())
+        self.rewrite_folders(name, hits, edit)
+        return sum(hits.values())
+
+    def rewrite_folders(self, name: str, folders: Collection[str], edit: Transform) -> None:
+        """Pass the batches at ``folders`` through ``edit``, which must keep the ``_folder`` column.
+
+        Each stays a batch of its own, so a layout by month or by key outlives the edit.
+        """
+        if not (touched := sorted({self.batch_at(name, folder) for folder in folders})):
+            return
+        edited = edit(self.with_files(name, touched).drop("_file", "_bytes"))
+        rows = self._typed(name, edited, "hex(xxhash64(_folder)) AS part")
+        if len(touched) > 1:
+            rows = rows.hint("rebalance", "part")
+        self.replace_batches(name, touched, rows, F.col("part"))
+        self.edited.add(name)
 
     def gather_small_batches(self, name: str, below_bytes: int) -> None:
-        """Rewrite a table's own batches of less than ``below_bytes`` as one."""
-        small = [
-            batch
-            for batch in self.batches(name)
-            if not _is_linked(batch)
-            and files.size(self.spark, self.warehouse.path(batch)) < below_bytes
-        ]
-        if len(small) > 1:
-            self.append(name, self.read(name, small).hint("rebalance"))
-            self._retire(name, set(small))
+        """Rewrite a table's own batches of less than ``below_bytes`` as ones of about that size."""
+        groups, gathered = defaultdict(list), 0
+        for batch in filterfalse(_is_linked, self.batches(name)):
+            if (size := files.size(self.spark, self.warehouse.path(batch))) < below_bytes:
+                groups[gathered // (2 * below_bytes)].append(batch)
+                gathered += size
+        for small in (group for group in groups.values() if len(group) > 1):
+            self.replace_batches(name, small, self.read(name, small).hint("rebalance"), F.lit(0))
 
     def _retire(self, name: str, batches: Collection[str]) -> None:
         self.tables[name].batches = [batch for batch in self.batches(name) if batch not in batches]
@@ -309,5 +370,9 @@ class Change(Snapshot):
         )
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012}.json"
+
+
 def _is_linked(batch: str) -> bool:
     return ":" in batch

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -14,6 +15,12 @@ from tests.odd_shop import odd_tables
 from tests.support import write_folder
 
 
+def pytest_configure() -> None:
+    """Stop before any test runs if the sample data cannot be found."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A small session. Its time zone is far from UTC, because no result may depend on it."""
@@ -43,7 +50,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
     yield change
     for key, value in previous.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

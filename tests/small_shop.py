@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
+from tallyhouse.sources.feeds import FEED_HEADERS
 from tests.support import deliver
 
 ARRIVAL = "2018-07-01 00:00:00"
@@ -44,3 +46,18 @@ def export(folder: Path, orders=ORDERS, details=DETAILS, targets=TARGETS, start:
     )
     deliver(folder, "raw_sales_targets", [(n, *row) for n, row in enumerate(targets, start)])
     return str(folder)
+
+
+def send_csv(folder: Path, feed: str, name: str, rows) -> str:
+    """Deliver one CSV file to a feed's subfolder."""
+    (folder / feed).mkdir(parents=True, exist_ok=True)
+    with open(folder / feed / name, "w", newline="") as file:
+        csv.writer(file).writerows([list(FEED_HEADERS[feed]), *rows])
+    return str(folder)
+
+
+def export_csv(folder: Path) -> str:
+    """Deliver the whole shop as one CSV file per feed."""
+    for feed, rows in zip(FEED_HEADERS, (ORDERS, DETAILS, TARGETS)):
+        send_csv(folder, feed, "all.csv", rows)
+    return str(folder)

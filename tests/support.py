@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 from unittest import mock
 
 import duckdb
@@ -16,7 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.runtime import small_frame
+from tallyhouse.runtime import setting, small_frame
 from tallyhouse.schemas import COLUMNS, MONEY, MONEY_TOTAL, ddl
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -130,3 +132,28 @@ def stopped_at(owner: object, name: str) -> Iterator[None]:
     crashing = mock.patch.object(owner, name, side_effect=RuntimeError("planned crash"))
     with crashing, pytest.raises(Exception, match="planned crash"):
         yield
+
+
+def stored_files(warehouse: Warehouse) -> set[Path]:
+    """Every file and folder in a warehouse, whether it is in use or not."""
+    return set(Path(warehouse.location.removeprefix("file:")).rglob("*"))
+
+
+@contextmanager
+def counted_scans(spark: SparkSession) -> Iterator[Counter]:
+    """Count how often the block scans each table of a data folder, once the block has ended."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executed() -> dict[int, Any]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = history.executionsList().takeRight(200)
+        return {run.executionId(): run for run in map(recent.apply, range(recent.size()))}
+
+    scans, earlier = Counter(), executed()
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        yield scans
+    for number in executed().keys() - earlier.keys():
+        nodes = history.planGraph(number).allNodes()
+        for node in map(nodes.apply, range(nodes.size())):
+            if node.name().startswith("Scan parquet"):
+                scans.update(re.findall(r"/(\w+)\.parquet\]", node.desc()))

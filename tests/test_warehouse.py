@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,15 @@ def test_deleting_rewrites_only_the_batches_concerned(spark, warehouse):
     assert warehouse.unused_folders() == [warehouse.path(second)]
 
 
+def test_the_latest_commit_is_found_in_a_few_looks(spark, warehouse):
+    for number in range(1, 71):
+        with warehouse.change() as change:
+            change.notes["number"] = number
+        with mock.patch.object(files, "exists", wraps=files.exists) as looks:
+            assert Warehouse(spark, warehouse.location).snapshot().notes == {"number": number}
+        assert looks.call_count <= 2 * number.bit_length() + 1
+
+
 def test_absent_tables(warehouse):
     assert dict(warehouse.table("fact_orders").dtypes) == COLUMNS["fact_orders"]
     with pytest.raises(LookupError):
