@@ -3,6 +3,9 @@
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
 
+# An export may give its order dates as one of these instead of as text.
+TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
+
 # A customer and a product are identified by their text; null is a value like any other.
 CUSTOMER = ("customer_name", "state", "city")
 PRODUCT = ("category", "sub_category")

@@ -3,30 +3,39 @@
 Spark's CSV source applies one header to all files by position, cannot tell a missing field from
 an empty one, and reads a file with quoted line breaks in a single task. Deliveries differ in
 their headers and are judged by their field counts, so they are cut with string functions instead.
+
+There is one grammar for files of any size. A quote opens a field only as the field's first
+character, and only if a later quote closes it; every other quote is text, as in ``Monitor 27"``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import SLICE, over_slices
 from tallyhouse.runtime import materialize
 
-# Files up to this size are read whole by one task, with no shuffle. Larger ones are split.
+# Files up to this size are read whole by one task. Larger ones are read in blocks by many.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 # The first alternative is only a shortcut for the usual line, which has no quotes.
 _RECORD = rf'[^"\r\n]*+(?=\r?\n)|{_FIELD}(?:,{_FIELD})*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 _FILLED = r"text NOT IN ('', '\r')"
 
+_MODIFIED = "unix_micros(_metadata.file_modification_time)"
+_ARRIVAL = f"timestampadd(MICROSECOND, {_MODIFIED}, TIMESTAMP_NTZ '1970-01-01') AS arrived_at"
+
 
 def split_records(body: Column | str) -> Column:
     """A file's records, header first, without byte-order mark, line ends and empty lines."""
     text = F.regexp_replace(body, r"\A\x{FEFF}", "")
-    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\r?\n|\z)"), 1), "")
+    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"({_RECORD})\r?(?:\n|\z)"), 1), "")
 
 
 def split_fields(record: Column) -> Column:
@@ -47,80 +56,161 @@ def header_names(record: Column) -> Column:
     return F.transform(split_fields(record), lambda name: F.btrim(unquote(name), F.lit(" \t\r\n")))
 
 
+def plain_path(uri: str) -> Column:
+    """A file's URI without its escapes, as people write it."""
+    return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
+
+
+def read_text(
+    spark: SparkSession, location: str, only: Collection[str] | None = None, whole: bool = False
+) -> DataFrame:
+    """The lines or ``whole`` bodies of the files under ``location``, or of ``only`` some URIs."""
+    text = spark.read.text(location, whole, lineSep="\n", recursiveFileLookup=True)
+    if only is None:
+        return text
+    # Conditions on a file's name or size are settled from the listing, before it is opened.
+    listed = ", ".join(f'r"{uri}"' for uri in only or [""])
+    return text.where(f"_metadata.file_path IN ({listed})")
+
+
 def read_records(
-    spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    location: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
-    """The data records of all files at or under ``location``.
+    """The data records of all files at or under ``location``, or of ``only`` some.
 
-    Columns: ``file_path``, ``position`` (rising within a file), ``header`` and ``record``.
+    Columns: ``file_path``, ``position`` (rising within a file), ``arrived_at`` (when the file was
+    last modified, in UTC), ``header`` and ``record``.
     """
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    bodies = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    bodies = read_text(spark, location, only, whole=True)
     records = _records_of_whole_files(bodies.where(~is_large))
-    # A condition on file size is settled from the listing, before any file is opened.
     if not bodies.where(is_large).rdd.getNumPartitions():
         return records
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    return records.unionByName(_records_of_split_files(lines.where(is_large)))
+    lines = read_text(spark, location, only).where(is_large)
+    return records.unionByName(_records_of_split_files(lines))
 
 
 def _records_of_whole_files(bodies: DataFrame) -> DataFrame:
-    path = _decoded("_metadata.file_path").alias("file_path")
+    path = plain_path("_metadata.file_path").alias("file_path")
     return (
-        bodies.select(path, split_records("value").alias("records"))
+        bodies.select(path, F.expr(_ARRIVAL), split_records("value").alias("records"))
         .withColumn("header", header_names(F.get("records", 0)))
         .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (position, record)")
-        .selectExpr("file_path", "bigint(position) AS position", "header", "record")
+        .selectExpr("file_path", "bigint(position) AS position", "arrived_at", "header", "record")
     )
 
 
-def _decoded(uri: str) -> Column:
-    return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
-
+def _records_of_split_files(text: DataFrame) -> DataFrame:
+    """Form records from lines that many tasks read, one block of a file each.
 
-def _records_of_split_files(lines: DataFrame) -> DataFrame:
-    """Reassemble records from lines that many tasks read, one block of a file each."""
-    marked = materialize(_mark_record_bounds(lines)).rows
-    fragments = over_slices(
-        marked.where("NOT (opens AND closes)"),
-        ["file_path"],
-        ["line"],
-        running={"record_number": F.col("opens").cast("int")},
-    )
-    joined = fragments.groupBy("file_path", "record_number").agg(
-        F.min("position").alias("position"),
-        F.expr(rf"listagg(text, '\n') WITHIN GROUP (ORDER BY {SLICE}, line) AS text"),
-    )
+    In most blocks every line is a record, and those are not shuffled.
+    """
+    lines = materialize(_describe_lines(text)).rows
+    marked = lookup(lines, materialize(_describe_blocks(lines)).rows, ["file", "block"])
+    marked = marked.withColumn("position", F.expr("line + shift"))
+    joined = _join_lines(marked.where("tangled"))
     records = (
-        marked.where(f"opens AND closes AND {_FILLED}")
-        .unionByName(materialize(joined).rows, allowMissingColumns=True)
-        .selectExpr("file_path", "position", r"trim(TRAILING '\r' FROM text) AS record")
+        marked.where("NOT tangled")
+        .select(*joined.columns)
+        .union(joined)
+        .where(_FILLED)
+        .withColumn("record", F.expr(r"left(text, length(text) - int(endswith(text, '\r')))"))
     )
-    headers = records.where("position = 1").select(
-        "file_path",
-        _decoded("file_path").alias("plain_path"),
-        header_names(F.col("record")).alias("header"),
+    firsts = materialize(records.groupBy("file").agg(F.min("position").alias("first"))).rows
+    placed = lookup(records, firsts, ["file"], weighed_on=lines)
+    headers = placed.where("position = first").select(
+        "file", plain_path("file").alias("file_path"), header_names(F.col("record")).alias("header")
     )
-    headed = lookup(records.where("position > 1"), materialize(headers).rows, ["file_path"])
-    return headed.selectExpr("plain_path AS file_path", "position", "header", "record")
+    headed = lookup(placed.where("position > first"), materialize(headers).rows, ["file"])
+    return headed.select("file_path", "position", "arrived_at", "header", "record")
 
 
-def _mark_record_bounds(lines: DataFrame) -> DataFrame:
-    """Say of each line whether it ``opens`` and ``closes`` a record, and count the filled ones.
+def _describe_lines(text: DataFrame) -> DataFrame:
+    """Say whether each line ends within quotes, ``if_outside`` and ``if_inside`` them before.
 
-    A line break ends a record when an even number of quotes precedes it in its file. Quotes in
-    the middle of a field, as in ``5" nails``, neither open nor close one and are not counted.
+    Only a line with an ``unpaired`` quote can change that state.
     """
-    bounding = F.regexp_replace("value", r'(?<=[^,"])"++(?=[^,\r])', "")
-    quotes = F.when(F.col("value").contains('"'), F.regexp_count(bounding, F.lit('"')))
-    blocks = lines.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias(SLICE),
+    line = F.col("value")
+    unpaired = line.contains('"') & F.replace(line, F.lit('""')).contains('"')
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        quotes.otherwise(0).alias("quotes"),
+        F.expr(_ARRIVAL),
+        line.alias("text"),
+        unpaired.alias("unpaired"),
+        (unpaired & line.rlike(_ENDS_IN_QUOTES)).alias("if_outside"),
+        (~unpaired | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)).alias("if_inside"),
+    )
+
+
+def _with_state(steps: DataFrame, order: WindowSpec, start: Column) -> DataFrame:
+    """Add whether each step, a line or a block, begins and ends ``inside`` quotes.
+
+    A step keeps the state, flips it or sets it. So the state is the one last set, flipped as often
+    as it was flipped since.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flipped = F.count_if(F.expr("if_outside AND NOT if_inside")).over(so_far) % 2 == 1
+    last_set = F.last(F.expr("if(if_outside = if_inside, if_inside <> flipped, NULL)"), True)
+    return (
+        steps.withColumn("flipped", flipped)
+        .withColumn("ends_inside", F.coalesce(last_set.over(so_far), start) != F.col("flipped"))
+        .withColumn("starts_inside", F.coalesce(F.lag("ends_inside").over(order), start))
+    )
+
+
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """Each block's start state, and whether it is ``tangled`` by a record of several lines.
+
+    A block is reduced to its end state for both start states, and only that is carried on.
+    """
+    blocks = lines.groupBy("file", "block").agg(
+        F.expr("max(if(if_outside = if_inside, (line, if_inside AS state), NULL)) AS last_set"),
+        F.expr("collect_list(if(if_outside AND NOT if_inside, line, NULL)) AS flips"),
+        F.expr("max(if(unpaired, line, NULL)) AS last_quote"),
+        F.expr("bool_or(if_outside) AS opens"),
+        # A block has at most one line more than bytes, so shifted line ids rise across blocks.
+        F.expr("2 * block - min(line) AS shift"),
+    )
+    flipped = "size(filter(flips, at -> at > coalesce(last_set.line, -1))) % 2 = 1"
+    steps = blocks.selectExpr(
+        *("file", "block", "opens", "shift", "last_quote + shift AS last_quote"),
+        f"coalesce(last_set.state, false) <> ({flipped}) AS if_outside",
+        f"coalesce(last_set.state, true) <> ({flipped}) AS if_inside",
+    )
+    file = Window.partitionBy("file")
+    return (
+        _with_state(steps, file.orderBy("block"), F.lit(False))
+        .withColumn("last_quote", F.max("last_quote").over(file))
+        .withColumn("tangled", F.expr("opens OR (starts_inside AND 2 * block <= last_quote)"))
+        .select("file", "block", "shift", "tangled", "starts_inside", "last_quote")
     )
-    running = {"position": F.expr(_FILLED).cast("int"), "seen": F.col("quotes")}
-    return over_slices(blocks, ["file_path"], ["line"], running=running).selectExpr(
-        "* EXCEPT (quotes, seen)", "(seen - quotes) % 2 = 0 AS opens", "seen % 2 = 0 AS closes"
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The records of tangled blocks. Only those that cross a block's end are shuffled twice."""
+    order = Window.partitionBy("file", "block").orderBy("position")
+    # A field that is still open after the file's last unpaired quote was never a quoted one.
+    continues = F.expr("starts_inside AND position <= last_quote")
+    start = F.max(F.when(~continues, F.col("position"))).over(order)
+    whole = (
+        F.min("position").alias("position"),
+        F.min("arrived_at").alias("arrived_at"),
+        F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY position) AS text"),
     )
+    parts = materialize(
+        _with_state(lines, order, F.col("starts_inside"))
+        .withColumn("start", start)
+        .groupBy("file", "block", "start")
+        .agg(*whole, F.expr("bool_and(ends_inside AND position < last_quote) AS unfinished"))
+    ).rows
+    crosses = F.expr("start IS NULL OR unfinished")
+    carried = F.max("start").over(Window.partitionBy("file").orderBy("position"))
+    starts = parts.where(crosses).select("file", "position", carried.alias("start"))
+    pieces = parts.where(crosses).drop("start").join(starts, ["file", "position"])
+    crossing = materialize(pieces.groupBy("file", "start").agg(*whole).drop("start")).rows
+    return parts.where(~crosses).select(*crossing.columns).union(crossing)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_money, parse_whole_number
-from tallyhouse.runtime import side_by_side
-from tallyhouse.schemas import COLUMNS, MONEY
+from tallyhouse.operators.joins import drop_matching
+from tallyhouse.runtime import materialize, side_by_side
+from tallyhouse.schemas import COLUMNS, MONEY, TIME_TYPES
 from tallyhouse.sources.csv_records import read_records, split_fields, unquote
 from tallyhouse.sources.tables import empty_table, find_tables, read_tables
 from tallyhouse.sources.warehouse import Change, Warehouse
@@ -73,7 +74,8 @@ def open_feeds(
 
     ``source`` gives a location for each feed, or one place that holds all three: a data folder
     (``parquet``), a folder with ``orders``, ``details`` and ``targets`` files or subfolders
-    (``csv``), or a schema with the three ``raw_`` tables (``catalog``).
+    (``csv``), or a schema with the three ``raw_`` tables (``catalog``). The warehouse changes
+    only if CSV files hold rejected records that it has not seen yet.
     """
     spark = warehouse.spark
     if source_format not in SOURCE_FORMATS:
@@ -89,45 +91,51 @@ def open_feeds(
         read = spark.table if source_format == "catalog" else spark.read.parquet
         return Feeds(*(conform(read(source[feed]), feed) for feed in FEED_TABLES))
     with warehouse.change() as change:
-        steps = [partial(land_csv_feed, change, source[feed], feed) for feed in FEED_TABLES]
-        landed = side_by_side(spark, *steps)
-    position = F.struct("file_path", "position")
-    return Feeds(*(rows.withColumn("src_pos", position) for rows in landed))
+        steps = [partial(read_csv_feed, change, source[feed], feed) for feed in FEED_TABLES]
+        return Feeds(*side_by_side(spark, *steps))
 
 
 def conform(rows: DataFrame, feed: str) -> DataFrame:
     """Give a table the declared columns of its feed. It may use the files' header names.
 
     Only ``src_pos`` and ``arrived_at`` may be absent; new members are then numbered by their text.
+    Order dates that are dates or timestamps keep their type.
     """
     headers, declared = FEED_HEADERS[feed], COLUMNS[FEED_TABLES[feed]]
     names = [headers.get(name.strip(), name.strip()) for name in rows.columns]
     if missing := [name for name in headers.values() if name not in names]:
         raise ValueError(f"The {feed} feed lacks these columns: {', '.join(missing)}.")
+    named = rows.toDF(*names)
+    if (kind := dict(named.dtypes).get("order_date")) in TIME_TYPES and feed == "orders":
+        declared = {**declared, "order_date": kind}
     typed = (
         f"CAST({name if name in names else 'NULL'} AS {kind}) AS {name}"
         for name, kind in declared.items()
     )
-    return rows.toDF(*names).selectExpr(*typed)
+    return named.selectExpr(*typed)
 
 
-def land_csv_feed(change: Change, location: str, feed: str) -> DataFrame:
-    """Read a feed's CSV files once into the table ``landed_<feed>``, and return its rows.
+def read_csv_feed(
+    change: Change, location: str, feed: str, only: Collection[str] | None = None
+) -> DataFrame:
+    """Parse a feed's CSV files, or ``only`` some, once into scratch space and return their rows.
 
-    Records with more fields than their header cannot be trusted, and are set aside with their
-    file in ``rejected_<feed>``. Both tables are replaced.
+    A row's ``src_pos`` is its ``file_path`` and ``position``, and it arrived when its file was last
+    modified. Records with more fields than their header cannot be trusted. They are set aside with
+    their file in the table ``rejected_<feed>``, unless they already stand there.
     """
-    landed, rejected = f"landed_{feed}", f"rejected_{feed}"
-    change.truncate(landed, rejected)
-    change.append_routed(
-        bind_columns(read_records(change.spark, location), feed),
-        F.when(F.col("rejected_record").isNull(), landed).otherwise(rejected),
-        {
-            landed: ["file_path", "position", *FEED_HEADERS[feed].values()],
-            rejected: ["file_path", "position", "rejected_record"],
-        },
-    )
-    return change.table(landed)
+    records = bind_columns(read_records(change.spark, location, only=only), feed)
+    parsed = materialize(records, rejected=F.count("rejected_record"))
+    table, identity = f"rejected_{feed}", ["file_path", "rejected_record"]
+    rejected = parsed.rows.select("file_path", "position", "rejected_record").dropna()
+    if parsed.figures["rejected"]:
+        change.create(table, rejected)
+        unseen = materialize(drop_matching(rejected, change.table(table), identity))
+        if unseen.count:
+            change.append(table, unseen.rows)
+    accepted = parsed.rows.where("rejected_record IS NULL")
+    placed = accepted.withColumn("src_pos", F.struct("file_path", "position"))
+    return placed.select(*COLUMNS[FEED_TABLES[feed]])
 
 
 def bind_columns(records: DataFrame, feed: str) -> DataFrame:
@@ -136,6 +144,7 @@ def bind_columns(records: DataFrame, feed: str) -> DataFrame:
     bound = records.withColumn("fields", split_fields(F.col("record"))).selectExpr(
         "file_path",
         "position",
+        "arrived_at",
         "if(size(fields) > size(header), record, NULL) AS rejected_record",
         *(
             f"get(fields, int(array_position(header, '{header}')) - 1) AS {column}"

@@ -6,23 +6,40 @@ import csv
 import gzip
 import io
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.csv_records import read_records, split_fields, unquote
-from tallyhouse.sources.feeds import land_csv_feed
+from tallyhouse.sources.csv_records import WHOLE_FILE_BYTES, read_records, split_fields, unquote
+from tallyhouse.sources.feeds import FEED_HEADERS, read_csv_feed
 from tests.odd_shop import odd_tables
 from tests.support import bag
 
+# A limit for whole files, and the number of blocks for the others.
+READINGS = [(10**6, 30), (400, 30), (0, 50), (0, 200)]
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 400, 0])
-def test_records_equal_those_of_a_standard_reader(spark, configure, tmp_path, whole_file_bytes):
-    configure("spark.sql.files.maxPartitionBytes", "300")
+
+def read_fields(spark, configure, folder, whole_file_bytes, blocks) -> dict:
+    configure("spark.sql.files.minPartitionNum", str(blocks))
+    configure("spark.sql.files.maxPartitionNum", "4")
     configure("spark.sql.files.openCostInBytes", "1")
+    found = {}
+    read = read_records(spark, str(folder), whole_file_bytes)
+    fields = F.transform(split_fields(F.col("record")), unquote)
+    rows = read.select("file_path", "position", "header", fields).collect()
+    for path, _, *record in sorted(rows):
+        found.setdefault(path, []).append(tuple(record))
+    return found
+
+
+@pytest.mark.parametrize("reading", READINGS)
+def test_records_equal_those_of_a_standard_reader(spark, configure, tmp_path, reading):
     bodies = [row[-1] for row in odd_tables()["landing_files"]][::2]
     bodies += ['\n\r\n"a\nb",c\n' + '"' + 'many\r\n\n""lines"",\n' * 50 + '",1\n \n,\nlast,"q"']
     bodies += ["size,count\n" + '5" nails,1\n' + "screws,2\n" * 50]
+    for stray in ('Monitor 27",1\n', '1,Monitor 27"\n', '1,Monitor 27"\r\n'):
+        bodies.append("a,b\n" + (stray + 'x,y\n"say ""hi""",z\n"two\n,",","\n') * 3)
     expected = {}
     for number, body in enumerate(bodies):
         path = tmp_path / f"day {number % 2}" / f"a+b 100% ({number}).csv"
@@ -33,14 +50,29 @@ def test_records_equal_those_of_a_standard_reader(spark, configure, tmp_path, wh
         if records[1:]:
             header = [name.strip() for name in records[0]]
             expected[f"file:{path}"] = [(header, fields) for fields in records[1:]]
+    assert read_fields(spark, configure, tmp_path, *reading) == expected
 
-    found = {}
-    read = read_records(spark, str(tmp_path), whole_file_bytes)
-    fields = F.transform(split_fields(F.col("record")), unquote)
-    rows = read.select("file_path", "position", "header", fields).collect()
-    for path, _, *record in sorted(rows):
-        found.setdefault(path, []).append(tuple(record))
-    assert found == expected
+
+def test_even_broken_quoting_is_read_alike_at_every_size(spark, configure, tmp_path):
+    rng = Random(4)
+    for number in range(60):
+        noise = rng.choices(['"', '""', ",", "\n", "\r\n", "\r", "a"], [3, 1, 3, 3, 1, 1, 3], k=60)
+        (tmp_path / f"{number}.csv").write_bytes("".join(noise).encode())
+    (tmp_path / "open.csv").write_text('a,b\n1,"never closed\n' + '2,""\n' * 30)
+    whole, *split = (read_fields(spark, configure, tmp_path, *READINGS[n]) for n in (0, 2, 3))
+    assert split == [whole, whole]
+    assert len(whole[f"file:{tmp_path}/open.csv"]) == 31
+
+
+def test_an_inch_mark_costs_a_large_file_no_record(warehouse, tmp_path):
+    rows = [f"SO-{n},12.50,1.25,1,Electronics,{'Cable ' * 10}\n" for n in range(190_000)]
+    rows[10] = 'SO-10,12.50,1.25,1,Electronics,Monitor 27"\n'
+    path = tmp_path / "details.csv"
+    path.write_text(",".join(FEED_HEADERS["details"]) + "\n" + "".join(rows))
+    assert path.stat().st_size > WHOLE_FILE_BYTES
+    with warehouse.change() as change:
+        assert read_csv_feed(change, str(path), "details").count() == 190_000
+    assert not change.tables
 
 
 def test_columns_bind_by_name_and_long_records_are_set_aside(warehouse, tmp_path):
@@ -52,9 +84,9 @@ def test_columns_bind_by_name_and_long_records_are_set_aside(warehouse, tmp_path
     (folder / "b.csv.gz").write_bytes(gzip.compress(b'Order ID,Category\n B ,5" nails\nC,Toys\n'))
     for _ in range(2):
         with warehouse.change() as change:
-            land_csv_feed(change, str(folder), "details")
+            lines = read_csv_feed(change, str(folder), "details")
 
-    assert bag(warehouse.table("landed_details").drop("file_path", "position")) == bag(
+    assert bag(lines.drop("src_pos", "arrived_at")) == bag(
         [
             ("A,1", Decimal("17.85"), None, 3, None, None),
             (None,) * 6,
