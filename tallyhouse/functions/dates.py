@@ -1,4 +1,7 @@
-"""Reading dates out of hand-typed text. Unreadable text gives null, never an error."""
+"""Reading dates out of hand-typed text. Unreadable text gives null, never an error.
+
+An order date that is already a date or a timestamp passes through.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.schemas import TIME_TYPES
+
 # Spark datetime patterns, tried in order: 03/04/2024 is 3 April, but 04/13/2024 is 13 April.
 STRICT_FORMATS = ("d-M-yyyy", "d/M/yyyy", "yyyy-M-d")
 LENIENT_FORMATS = (
@@ -63,14 +68,21 @@ def parse_date(text: Column | str, formats: Sequence[str]) -> Column:
     return F.coalesce(*readings)
 
 
+def typed_value(value: Column | str, kind: str) -> Column:
+    """A date or timestamp cast to ``kind``; null for text, which is settled during planning."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(F.typeof(value).isin(*TIME_TYPES), value.try_cast(kind))
+
+
 def strict_date(text: Column | str) -> Column:
     """The load's own reading of an order date: three numeric forms and no white space."""
-    return parse_date(text, STRICT_FORMATS)
+    return F.coalesce(typed_value(text, "date"), parse_date(text, STRICT_FORMATS))
 
 
 def lenient_date(text: Column | str) -> Column:
     """A date in any declared form, padded or not. A missing day is the first of the month."""
-    return parse_date(F.btrim(text, F.lit(_PADDING)), LENIENT_FORMATS)
+    parsed = parse_date(F.btrim(text, F.lit(_PADDING)), LENIENT_FORMATS)
+    return F.coalesce(typed_value(text, "date"), parsed)
 
 
 def labelled_month(label: Column | str) -> Column:
@@ -91,7 +103,7 @@ def day_first_timestamp(text: Column | str) -> Column:
     iso = F.when(
         stripped.rlike(day_first), F.regexp_replace(stripped, day_first, "$4-$3-$1")
     ).when(stripped.rlike(year_first), F.regexp_replace(stripped, year_first, "$1-$3-$4"))
-    return iso.try_cast("timestamp_ntz")
+    return F.coalesce(typed_value(text, "timestamp_ntz"), iso.try_cast("timestamp_ntz"))
 
 
 def month_start(day: Column | str) -> Column:

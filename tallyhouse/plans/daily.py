@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 from tallyhouse.models.ranking import publish_revenue_ranking
 from tallyhouse.models.staging import rebuild_staging
 from tallyhouse.models.stored_reports import refresh_reports
-from tallyhouse.plans.load import DEFAULT_RULES, Load, LoadRules, load_new_orders
+from tallyhouse.plans.load import DEFAULT_RULES, Load, LoadRules, load_into
 from tallyhouse.quality.checks import QualityError, Verdict
 from tallyhouse.quality.gate import check_staging, run_gate
 from tallyhouse.runtime import side_by_side
-from tallyhouse.sources.feeds import open_feeds
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -49,9 +48,7 @@ def run_daily(
     at any step. Raises :class:`GateClosed` if a critical check fails.
     """
     warehouse = Warehouse(spark, location, schema)
-    feeds = open_feeds(warehouse, source, source_format)
-    with warehouse.change() as change:
-        load = load_new_orders(change, feeds, rules)
+    load = load_into(warehouse, source, source_format, rules)
     run = DailyRun(load, run_gate(warehouse.snapshot()))
     if not run.gate.passed:
         raise GateClosed(run)

@@ -5,15 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, time
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.order_dates import read_order_dates
 from tallyhouse.plans.star import append_orders, append_targets
 from tallyhouse.plans.watermark import past_watermark, read_watermark, record_watermark
-from tallyhouse.runtime import Written, materialize, side_by_side
+from tallyhouse.runtime import (
+    Written,
+    materialize,
+    scratch_folder,
+    short_lived_scratch,
+    side_by_side,
+    write_rows,
+)
 from tallyhouse.schemas import CUSTOMER, STAR_TABLES, WAREHOUSE_TABLES
 from tallyhouse.sources.feeds import Feeds, open_feeds
 from tallyhouse.sources.tables import empty_table
@@ -21,16 +28,21 @@ from tallyhouse.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
+HELD_ORDERS = "held_orders"
+
 
 @dataclass(frozen=True)
 class LoadRules:
     """How a load reads order ``dates`` and dates its targets.
 
-    See :func:`read_order_dates` and :func:`append_targets` for the choices.
+    See :func:`read_order_dates` and :func:`append_targets` for the choices. With ``hold_future``, a
+    header dated after the day of its arrival goes to the table ``held_orders`` instead of into the
+    star, so that one mistyped year cannot move the watermark past all orders still to come.
     """
 
     dates: str = "strict"
     target_period: str = "batch"
+    hold_future: bool = False
 
 
 DEFAULT_RULES = LoadRules()
@@ -38,20 +50,27 @@ DEFAULT_RULES = LoadRules()
 
 @dataclass(frozen=True)
 class Load:
-    """What one load read, dropped and appended, and the watermark it left."""
+    """What one load read, dropped and appended, and the watermark it left.
+
+    The watermark is a date unless it has a time of day. ``held_orders`` is None without the guard.
+    """
 
     source_orders: int
     invalid_dates: int
+    held_orders: int | None
     headers: Written
     appended: Mapping[str, Written]
     watermark: date
 
     def figures(self) -> dict[str, int]:
         """Header counts, followed by the number of rows appended to each table."""
+        dropped = {"invalid_dates": self.invalid_dates}
+        if self.held_orders is not None:
+            dropped["held_orders"] = self.held_orders
         return {
             "source_orders": self.source_orders,
-            "invalid_dates": self.invalid_dates,
-            "old_orders": self.source_orders - self.invalid_dates - self.headers.count,
+            **dropped,
+            "old_orders": self.source_orders - sum(dropped.values()) - self.headers.count,
             "new_orders": self.headers.count,
             **{name: written.count for name, written in self.appended.items()},
         }
@@ -69,40 +88,71 @@ def run_load(
     """Load the new orders of ``source`` into the warehouse at ``location``.
 
     The rows and the new watermark are committed together. A load that stops leaves no trace
-    for readers and is simply run again; a load that finds nothing new appends nothing. CSV files
-    are landed beforehand either way, so that their rejected records can always be inspected.
+    for readers and is simply run again; a load that finds nothing new writes nothing. Of its
+    scratch space, only the loaded headers outlast it.
     """
-    warehouse = Warehouse(spark, location, schema)
-    feeds = open_feeds(warehouse, source, source_format)
-    with warehouse.change() as change:
-        return load_new_orders(change, feeds, rules)
+    return load_into(Warehouse(spark, location, schema), source, source_format, rules)
+
+
+def load_into(
+    warehouse: Warehouse, source: str | Mapping[str, str], source_format: str, rules: LoadRules
+) -> Load:
+    """:func:`run_load` for a warehouse that is already open."""
+    headers_in = scratch_folder(warehouse.spark, "headers")
+    with short_lived_scratch(warehouse.spark):
+        feeds = open_feeds(warehouse, source, source_format)
+        with warehouse.change() as change:
+            return load_new_orders(change, feeds, rules, headers_in)
 
 
-def load_new_orders(change: Change, feeds: Feeds, rules: LoadRules = DEFAULT_RULES) -> Load:
-    """Add one load to ``change``, creating the warehouse tables where they are absent."""
+def load_new_orders(
+    change: Change, feeds: Feeds, rules: LoadRules = DEFAULT_RULES, headers_in: str | None = None
+) -> Load:
+    """Add one load to ``change``, creating the warehouse tables where they are absent.
+
+    The loaded headers are kept in the folder ``headers_in``, or else in scratch space.
+    """
     for name in WAREHOUSE_TABLES:
         change.create(name)
     watermark = read_watermark(change.table("load_tracker"))
 
     read = Observation()
-    dated = read_order_dates(feeds.orders, rules.dates)
-    counted = dated.select("src_pos", "order_id", "order_date", *CUSTOMER).observe(
-        read, F.expr("count(*) AS orders"), F.expr("count_if(order_date IS NULL) AS invalid")
+    held = F.expr("(order_date > date(arrived_at)) IS TRUE" if rules.hold_future else "false")
+    dated = read_order_dates(feeds.orders.withColumn("as_sent", F.struct("*")), rules.dates)
+    columns = ("src_pos", "order_id", "order_date", "ordered_at", *CUSTOMER)
+    counts = ("count(*) AS orders", "count(order_date) AS valid", "count_if(held) AS held")
+    counted = dated.select(*columns, held.alias("held")).observe(read, *map(F.expr, counts))
+    headers = write_rows(
+        counted.where(past_watermark(watermark) & ~F.col("held")).drop("held"),
+        f"{headers_in or scratch_folder(change.spark, 'headers')}/rows",
+        latest=F.max("ordered_at"),
     )
-    headers = materialize(counted.where(past_watermark(watermark)), latest=F.max("order_date"))
+    orders, valid, held_orders = (read.get[name] for name in ("orders", "valid", "held"))
+    if held_orders:
+        _hold_back(change, dated.where(held).select("as_sent.*"))
 
     if headers.count:
-        orders, targets = side_by_side(
+        watermark = headers.figures["latest"]
+        star, targets = side_by_side(
             change.spark,
             lambda: append_orders(change, headers.rows, feeds.details),
             lambda: append_targets(change, headers.rows, feeds.targets, rules.target_period),
         )
-        appended = {**orders, "fact_sales_targets": targets}
-        record_watermark(change, headers.figures["latest"])
+        appended = {**star, "fact_sales_targets": targets}
+        record_watermark(change, watermark)
     else:
         appended = {name: Written(empty_table(change.spark, name), 0, {}) for name in STAR_TABLES}
 
-    latest = headers.figures["latest"] or watermark.date()
-    load = Load(read.get["orders"], read.get["invalid"], headers, appended, latest)
+    latest = watermark.date() if watermark.time() == time.min else watermark
+    held_orders = held_orders if rules.hold_future else None
+    load = Load(orders, orders - valid, held_orders, headers, appended, latest)
     log.info("Loaded up to %s: %s", latest, load.figures())
     return load
+
+
+def _hold_back(change: Change, headers: DataFrame) -> None:
+    """Quarantine those of the headers that no earlier load has."""
+    change.create(HELD_ORDERS, headers)
+    unseen = materialize(headers.exceptAll(change.table(HELD_ORDERS)))
+    if unseen.count:
+        change.append(HELD_ORDERS, unseen.rows)

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import lenient_date, strict_date
+from tallyhouse.functions.dates import lenient_date, strict_date, typed_value
 from tallyhouse.functions.free_dates import infer_dates
 
 # Stands in for every date when not a single one is readable.
@@ -29,15 +29,23 @@ def read_order_dates(orders: DataFrame, handling: str = "strict") -> DataFrame:
 
     ``strict`` reads the three numeric forms. ``lenient`` reads all declared forms and then infers
     what it can. ``impute`` also gives the remaining headers the most frequent date.
+
+    The added ``ordered_at`` is what the watermark is compared with: the value itself where the
+    export has timestamps, and otherwise the date at midnight.
     """
     if handling not in DATE_HANDLINGS:
         raise ValueError(f"The date handling must be one of {', '.join(DATE_HANDLINGS)}.")
+    timed = orders.withColumn("ordered_at", typed_value("order_date", "timestamp_ntz"))
     if handling == "strict":
-        return orders.withColumn("order_date", strict_date("order_date"))
-    declared = orders.withColumn("declared", lenient_date("order_date"))
-    rest = declared.withColumn("order_date", F.when(F.isnull("declared"), F.col("order_date")))
-    dated = _infer(rest).withColumn("order_date", F.coalesce("declared", "inferred_date"))
-    return (impute_dates(dated) if handling == "impute" else dated).select(*orders.columns)
+        dated = timed.withColumn("order_date", strict_date("order_date"))
+    else:
+        declared = timed.withColumn("declared", lenient_date("order_date"))
+        text = F.when(F.isnull("declared"), F.col("order_date").cast("string"))
+        inferred = _infer(declared.withColumn("order_date", text))
+        dated = inferred.withColumn("order_date", F.coalesce("declared", "inferred_date"))
+        dated = (impute_dates(dated) if handling == "impute" else dated).select(*timed.columns)
+    midnight = F.col("order_date").cast("timestamp_ntz")
+    return dated.withColumn("ordered_at", F.coalesce("ordered_at", midnight))
 
 
 def impute_dates(dated: DataFrame, fallback: date = FALLBACK_ORDER_DATE) -> DataFrame:

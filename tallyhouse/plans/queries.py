@@ -12,7 +12,7 @@ from tallyhouse.plans.extract import check_for_new_orders, extract, new_headers,
 from tallyhouse.plans.load import run_load
 from tallyhouse.plans.order_dates import impute_dates, infer_undeclared_dates
 from tallyhouse.plans.setup import describe_tables, set_up
-from tallyhouse.plans.star import CUSTOMERS, append_dates, append_products, append_targets
+from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, append_dates, append_targets, lines_of
 from tallyhouse.plans.watermark import read_watermark
 from tallyhouse.runtime import small_frame
 from tallyhouse.schemas import WAREHOUSE_TABLES
@@ -90,7 +90,8 @@ def load_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unseen products of the next batch's lines and return them with their new ids."""
     details = read_table(spark, data_dir, "raw_order_details")
     with sandbox(spark, data_dir).change() as change:
-        return append_products(change, _next_headers(spark, data_dir), details).rows
+        lines = lines_of(change, _next_headers(spark, data_dir), details)
+        return PRODUCTS.extend(change, lines).added.rows
 
 
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

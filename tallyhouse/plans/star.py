@@ -15,12 +15,16 @@ from tallyhouse.operators.dedupe import least_per_key
 from tallyhouse.operators.joins import drop_matching, keep_matching, lookup, match_many, narrowed_to
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.order_dates import most_frequent
-from tallyhouse.runtime import Written, materialize, side_by_side
+from tallyhouse.runtime import Written, materialize, short_lived_scratch, side_by_side
 from tallyhouse.schemas import CUSTOMER, MEASURES, PRODUCT
 from tallyhouse.sources.warehouse import Change
 
 TARGET_PERIODS = ("batch", "label")
 
+# The products whose missing text has been replaced by the label, as the export still names them.
+RELABELLED_PRODUCTS = "relabelled_products"
+UNKNOWN_LABEL = "Unknown"
+
 
 class Extension(NamedTuple):
     """The rows ``added`` to a dimension, and the ``keys`` of all members that were looked for."""
@@ -66,10 +70,6 @@ class Dimension:
         """The highest key in use, 0 if there is none."""
         return stored.selectExpr(f"coalesce(max({self.key}), 0)").collect()[0][0]
 
-    def all_keys(self, stored: DataFrame) -> DataFrame:
-        """The key of every stored member."""
-        return stored.groupBy(*self.text).agg(F.min(self.key).alias(self.key))
-
     def with_key(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Swap the members' text for their key."""
         return lookup(rows, keys, self.text, nulls_match=True).drop(*self.text)
@@ -83,13 +83,15 @@ CUSTOMERS = Dimension("dim_customers", "customer_id", CUSTOMER)
 PRODUCTS = Dimension("dim_products", "product_id", PRODUCT)
 
 
-def append_products(change: Change, headers: DataFrame, details: DataFrame) -> Written:
-    """Append the unstored products on the lines of ``headers``."""
-    # Nearly all lines name a stored product. Dropping those first leaves little to match by order.
-    lines = details.select("src_pos", "order_id", *PRODUCT)
-    unknown = drop_matching(lines, change.table(PRODUCTS.table), PRODUCT, nulls_match=True)
-    ordered = keep_matching(unknown, headers, ["order_id"], nulls_match=True)
-    return PRODUCTS.extend(change, ordered).added
+def lines_of(change: Change, headers: DataFrame, details: DataFrame) -> DataFrame:
+    """The lines of ``headers``. An unnamed product that a repair has labelled gets its label."""
+    columns = ("src_pos", "order_id", *PRODUCT, *MEASURES)
+    lines = keep_matching(details.select(*columns), headers, ["order_id"], nulls_match=True)
+    if not change.batches(RELABELLED_PRODUCTS):
+        return lines
+    labels = change.table(RELABELLED_PRODUCTS).distinct().withColumn("label", F.lit(UNKNOWN_LABEL))
+    labelled = lookup(lines, labels, PRODUCT, nulls_match=True)
+    return labelled.withColumns({name: F.coalesce(name, "label") for name in PRODUCT}).drop("label")
 
 
 def append_dates(change: Change, headers: DataFrame) -> Written:
@@ -133,30 +135,37 @@ def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dic
     """Append dated headers and their lines to the dimensions and to ``fact_orders``.
 
     Every header meets every line with the same order id, null included, and nothing is cleaned.
-    ``headers`` is read several times, so it should be stored. Returns the new rows by table.
+    ``headers`` is read several times, so it should be stored. ``details`` may hold all history: the
+    batch's lines are picked from it once, and all else works on that copy. Returns the new rows by
+    table.
     """
-    customers, products, dates = side_by_side(
-        change.spark,
-        lambda: CUSTOMERS.extend(change, headers),
-        lambda: append_products(change, headers, details),
-        lambda: append_dates(change, headers),
-    )
-    # Text is swapped for keys before the two large sides meet, so that they shuffle narrow rows.
-    lines = details.select("order_id", *PRODUCT, *MEASURES)
-    orders = headers.select("order_id", "order_date", *CUSTOMER)
-    facts = match_many(
-        PRODUCTS.with_key(lines, PRODUCTS.all_keys(change.table(PRODUCTS.table))),
-        CUSTOMERS.with_key(orders, customers.keys),
-        ["order_id"],
-        nulls_match=True,
-        weighed_on=(lines, orders),
-    )
-    return {
-        "dim_customers": customers.added,
-        "dim_products": products,
-        "dim_date": dates,
-        "fact_orders": change.append("fact_orders", facts),
-    }
+
+    def pick_lines() -> tuple[DataFrame, Extension]:
+        picked = materialize(lines_of(change, headers, details)).rows
+        return picked.drop("src_pos"), PRODUCTS.extend(change, picked)
+
+    with short_lived_scratch(change.spark):
+        customers, (lines, products), dates = side_by_side(
+            change.spark,
+            lambda: CUSTOMERS.extend(change, headers),
+            pick_lines,
+            lambda: append_dates(change, headers),
+        )
+        # Text is swapped for keys before the two large sides meet, so they shuffle narrow rows.
+        orders = headers.select("order_id", "order_date", *CUSTOMER)
+        facts = match_many(
+            PRODUCTS.with_key(lines, products.keys),
+            CUSTOMERS.with_key(orders, customers.keys),
+            ["order_id"],
+            nulls_match=True,
+            weighed_on=(lines, orders),
+        )
+        return {
+            "dim_customers": customers.added,
+            "dim_products": products.added,
+            "dim_date": dates,
+            "fact_orders": change.append("fact_orders", facts),
+        }
 
 
 def spell_out(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -10,11 +10,15 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import drop_matching
+from tallyhouse.runtime import Written, materialize
 from tallyhouse.sources.warehouse import Change
 
 # The watermark of a warehouse that has never been loaded.
 BEFORE_ALL_LOADS = datetime(1900, 1, 1)
 
+_ORDER = ("order_id", "order_date")
+
 
 def last_load(tracker: DataFrame) -> datetime | None:
     """The greatest tracked value, which need not be the one recorded last."""
@@ -26,9 +30,9 @@ def read_watermark(tracker: DataFrame) -> datetime:
     return last_load(tracker) or BEFORE_ALL_LOADS
 
 
-def past_watermark(watermark: datetime, day: str = "order_date") -> Column:
-    """Whether ``day``, taken at midnight, is strictly later; null where the day is."""
-    return F.expr(f"{day} > DATE '{watermark.date().isoformat()}'")
+def past_watermark(watermark: datetime, moment: str = "ordered_at") -> Column:
+    """Whether ``moment`` is strictly later, a date meaning midnight; null where it is null."""
+    return F.expr(f"CAST({moment} AS timestamp_ntz) > TIMESTAMP_NTZ '{watermark.isoformat()}'")
 
 
 def record_watermark(change: Change, latest: date) -> None:
@@ -37,3 +41,31 @@ def record_watermark(change: Change, latest: date) -> None:
         "coalesce(max(id), 0) + 1 AS id", f"TIMESTAMP_NTZ '{latest.isoformat()}' AS last_load_date"
     )
     change.append("load_tracker", entry)
+
+
+def admit_however_late(change: Change, headers: DataFrame, job: str) -> Written:
+    """The dated headers that a job which ignores the watermark should load.
+
+    Such a job shares the warehouse with watermark loads, in any order and without doubling a fact:
+    it moves the watermark past what it takes, and if another job has moved the watermark, it skips
+    the orders up to there that are stored under the same id and date.
+    """
+    figures = {"first": F.min("order_date"), "last": F.max("ordered_at")}
+    arrived = materialize(headers, **figures)
+    if not arrived.count:
+        return arrived
+    own, foreign = f"{job}.own_watermark", f"{job}.foreign_watermark"
+    watermark, latest = last_load(change.table("load_tracker")), arrived.figures["last"]
+    if watermark and watermark.isoformat() != change.notes.get(own):
+        change.notes[foreign] = watermark.isoformat()
+    if not watermark or latest > watermark:
+        record_watermark(change, latest)
+        change.notes[own] = latest.isoformat()
+    if foreign not in change.notes:
+        return arrived
+    covered = min(datetime.fromisoformat(change.notes[foreign]), latest).date()
+    if arrived.figures["first"] > covered:
+        return arrived
+    overlap = F.col("order_date").between(arrived.figures["first"], covered)
+    stored = change.table("fact_orders").where(overlap)
+    return materialize(drop_matching(arrived.rows, stored, _ORDER, nulls_match=True))

@@ -7,12 +7,14 @@ data folder too, so every report can be run on one.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.runtime import scratch_folder, small_frame
-from tallyhouse.schemas import COLUMNS, WAREHOUSE_TABLES, ddl
+from tallyhouse.schemas import COLUMNS, TIME_TYPES, WAREHOUSE_TABLES, ddl
 from tallyhouse.sources import files
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -36,6 +38,16 @@ def find_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return found
 
 
+def stored_columns(spark: SparkSession, name: str, paths: Sequence[str]) -> dict[str, str]:
+    """A table's declared columns, but with the order dates of an export typed as in its files."""
+    kind = None
+    if name == "raw_orders":
+        # There is no schema to look at before the first file has arrived.
+        with suppress(AnalysisException):
+            kind = dict(spark.read.parquet(*paths).dtypes).get("order_date")
+    return COLUMNS[name] | ({"order_date": kind} if kind in TIME_TYPES else {})
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables with their declared columns; from a warehouse, all as of one commit."""
     state = Warehouse(spark, data_dir).snapshot()
@@ -43,7 +55,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     def read(name: str) -> DataFrame:
         if name in state.tables:
             return state.table(name)
-        rows = spark.read.schema(ddl(COLUMNS[name])).parquet(table_path(data_dir, name))
+        path = table_path(data_dir, name)
+        rows = spark.read.schema(ddl(stored_columns(spark, name, [path]))).parquet(path)
         return rows.selectExpr(*COLUMNS[name])
 
     return [read(name) for name in names]
@@ -63,7 +76,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table of a plain data folder as a stream, including files that arrive later."""
-    reader = spark.readStream.schema(ddl(COLUMNS[name]))
+    reader = spark.readStream.schema(ddl(stored_columns(spark, name, [table_path(data_dir, name)])))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_folder(spark, table_path(data_dir, name)):

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import csv
 import logging
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import day_first_timestamp, strict_date
 from tallyhouse.plans import daily, load
 from tallyhouse.plans.daily import GateClosed, run_daily
 from tallyhouse.plans.load import LoadRules, run_load
-from tallyhouse.schemas import WAREHOUSE_TABLES
+from tallyhouse.schemas import TIME_TYPES, WAREHOUSE_TABLES
 from tallyhouse.sources.feeds import FEED_HEADERS, FEED_TABLES, conform
-from tallyhouse.sources.tables import sandbox, table_path
-from tests.small_shop import DETAILS, ORDERS, TARGETS, export
-from tests.support import bag, contents, loose_frame, stopped_at
+from tallyhouse.sources.tables import read_table, sandbox, table_path
+from tests.small_shop import DETAILS, ORDERS, TARGETS, export, export_csv, send_csv
+from tests.support import bag, contents, loose_frame, stopped_at, stored_files
 
 LATER_ORDERS = [
     ("B-8", "02-06-2018", "Noor", "Goa", "Panaji"),
@@ -183,3 +187,67 @@ def test_a_closed_gate_keeps_the_load_and_the_old_reports(
     assert warehouse.catalog.table("load_tracker").count() == 2
     for name in ("stg_fact_orders", "top_revenue", "monthly_revenue_view", "top_customers_view"):
         assert bag(warehouse.catalog.table(name)) == bag(published[0].catalog.table(name))
+
+
+def test_an_empty_csv_batch_writes_nothing_and_rejects_are_kept_once(spark, warehouse, tmp_path):
+    source = send_csv(Path(export_csv(tmp_path / "in")), "orders", "wide.csv", [("x",) * 6])
+    run_load(spark, source, warehouse.location, source_format="csv")
+    before = warehouse.snapshot().version, stored_files(warehouse)
+    run_load(spark, source, warehouse.location, source_format="csv")
+    assert (warehouse.snapshot().version, stored_files(warehouse)) == before
+
+    send_csv(tmp_path / "in", "orders", "wider.csv", [("y",) * 7])
+    run_load(spark, source, warehouse.location, source_format="csv")
+    rejected = warehouse.table("rejected_orders").select("rejected_record")
+    assert bag(rejected) == bag([("x,x,x,x,x,x",), ("y,y,y,y,y,y,y",)])
+
+
+def test_a_load_leaves_only_its_headers_in_scratch_space(spark, warehouse, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    run_load(spark, export_csv(tmp_path), warehouse.location, source_format="csv")
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["headers"]
+
+
+def typed_export(spark, folder: Path, moment: str) -> str:
+    """The small shop with ``moment``, an expression over its parsed dates, as the order date."""
+    orders = read_table(spark, export(folder / "text"), "raw_orders")
+    parsed = orders.withColumn("order_date", strict_date("order_date"))
+    typed = parsed.withColumn("order_date", F.expr(moment))
+    typed.write.parquet(table_path(str(folder), "raw_orders"))
+    for name in ("raw_order_details", "raw_sales_targets"):
+        shutil.copytree(table_path(str(folder / "text"), name), table_path(str(folder), name))
+    return str(folder)
+
+
+@pytest.mark.parametrize("kind", TIME_TYPES)
+@pytest.mark.parametrize("dates", ["strict", "lenient"])
+def test_typed_dates_load_like_their_text(spark, warehouse, published, tmp_path, kind, dates):
+    source = typed_export(spark, tmp_path, f"CAST(order_date AS {kind})")
+    run_load(spark, source, warehouse.location, rules=LoadRules(dates))
+    assert star(warehouse) == star(published[0])
+
+
+def test_timestamps_keep_the_time_of_day_in_the_watermark(spark, warehouse, tmp_path):
+    loads = []
+    for run, micros in enumerate((5, 5, 6)):
+        moment = f"CAST(order_date AS timestamp_ntz) + INTERVAL {micros} MICROSECONDS"
+        source = typed_export(spark, tmp_path / str(run), moment)
+        loads.append(run_load(spark, source, warehouse.location))
+    assert [run.headers.count for run in loads] == [6, 0, 1]
+    assert loads[2].watermark == datetime(2018, 6, 1, microsecond=6)
+    assert warehouse.table("dim_date").count() == 5
+    exact = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.25' AS value")
+    assert exact.select(day_first_timestamp("value")).first()[0] == exact.first()[0]
+
+
+def test_a_mistyped_year_is_held_back_once_and_blocks_nothing(spark, warehouse, tmp_path):
+    mistyped = ("B-99", "01-06-2081", "Zed", "Goa", "Panaji")
+    source, guard = export(tmp_path, [*ORDERS, mistyped, mistyped]), LoadRules(hold_future=True)
+    first = run_load(spark, source, warehouse.location, rules=guard)
+    assert (first.figures()["held_orders"], first.figures()["old_orders"]) == (2, 0)
+    export(tmp_path, LATER_ORDERS, LATER_DETAILS, [], start=100)
+    assert run_load(spark, source, warehouse.location, rules=guard).watermark == date(2018, 6, 3)
+    held = [(position, *mistyped, datetime(2018, 7, 1)) for position in (8, 9)]
+    assert bag(warehouse.table(load.HELD_ORDERS)) == bag(held)
+    assert warehouse.table("dim_customers").where("customer_name = 'Zed'").isEmpty()
