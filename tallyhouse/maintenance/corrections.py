@@ -46,18 +46,25 @@ def merge_orders(change: Change, feeds: Feeds) -> DataFrame:
     """
     headers = validly_dated(feeds.orders).where("order_id IS NOT NULL")
     latest = first_per_key(headers, ["order_id"], [F.desc("arrived_at"), F.desc("src_pos")])
-    facts = narrowed_to(change.table("fact_orders"), feeds.orders, ["order_id"])
-    stored = facts.selectExpr("order_id", "'replaced' AS action").distinct()
-    exported = materialize(
-        latest.join(feeds.details.select("order_id").distinct(), "order_id", "left_semi")
-        .join(stored, "order_id", "left")
-        .fillna("inserted", "action")
-    ).rows
-
-    change.delete_matching("fact_orders", exported.where("action = 'replaced'"), ["order_id"])
+    offered = materialize(latest.join(feeds.details.select("order_id").distinct(), "order_id")).rows
+    places = materialize(_places_of(change, offered)).rows
+    replaced = materialize(places.selectExpr("order_id", "'replaced' AS action").distinct()).rows
+    change.rewrite_folders(
+        "fact_orders",
+        [folder for (folder,) in places.select("_folder").distinct().collect()],
+        lambda facts: lookup(facts, replaced, ["order_id"], "left_anti"),
+    )
     kept = change.table("fact_orders").withColumn("action", F.lit("kept"))
-    written = append_orders(change, exported, feeds.details)["fact_orders"].rows
-    return kept.unionByName(lookup(written, exported.select("order_id", "action"), ["order_id"]))
+    written = append_orders(change, offered, feeds.details)["fact_orders"].rows
+    return kept.unionByName(lookup(written, replaced, ["order_id"]).fillna("inserted", "action"))
+
+
+def _places_of(change: Change, orders: DataFrame) -> DataFrame:
+    """Each ``_folder`` that holds facts of one of the orders, with that ``order_id``."""
+    if not change.batches("fact_orders"):
+        return orders.selectExpr("order_id", "'' AS _folder").limit(0)
+    facts = narrowed_to(change.with_files("fact_orders"), orders, ["order_id"])
+    return facts.select("order_id", "_folder").distinct().join(orders, "order_id", "left_semi")
 
 
 def header_versions(orders: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyhouse.maintenance.corrections import (
     merge_orders,
 )
 from tallyhouse.maintenance.layout import export_mart
+from tallyhouse.maintenance.repairs import DoublingEvidence
 from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, Dimension
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.schemas import MEASURES
@@ -63,10 +64,12 @@ def _merge_duplicates(spark: SparkSession, data_dir: str, dimension: Dimension)
     return report
 
 
-def remove_doubled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days that were loaded more than once, remove the surplus and report it."""
+def remove_doubled_loads(
+    spark: SparkSession, data_dir: str, evidence: DoublingEvidence = DoublingEvidence()
+) -> DataFrame:
+    """List every day that seems to be loaded more than once, and thin out the proven ones."""
     with sandbox(spark, data_dir).change() as change:
-        return repairs.undouble_days(change)
+        return repairs.undouble_days(change, evidence)
 
 
 def repair_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

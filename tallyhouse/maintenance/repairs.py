@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_or_zero, money_sum
 from tallyhouse.models.reports import daily_sales
 from tallyhouse.operators.dedupe import repeat_rows
-from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.star import Dimension, date_rows
+from tallyhouse.operators.joins import keep_matching, lookup
+from tallyhouse.plans.star import PRODUCTS, RELABELLED_PRODUCTS, UNKNOWN_LABEL, Dimension, date_rows
 from tallyhouse.quality.gate import NULL_MEASURE, NULL_PRODUCT
 from tallyhouse.runtime import materialize, side_by_side
 from tallyhouse.schemas import FACT_COLUMNS, PRODUCT
 from tallyhouse.sources.warehouse import Change
 
 QUARANTINED_FACTS = "quarantined_facts"
-UNKNOWN_LABEL = "Unknown"
 
 # The copies of a line that one load accounts for, rounded up so that no line vanishes.
 _ONE_LOAD = "(count + times - 1) div times"
@@ -43,13 +43,14 @@ def surviving_ids(dimension: Dimension, stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_members(change: Change, dimension: Dimension) -> DataFrame:
+def merge_members(change: Change, dimension: Dimension, among: Column | None = None) -> DataFrame:
     """Point all facts to the :func:`surviving_ids` and drop the other ids and repeated rows.
 
-    Returns the mapping that was applied.
+    ``among`` can choose the members to merge. Returns the mapping that was applied.
     """
     key, stored = dimension.key, change.table(dimension.table)
-    mapping = materialize(surviving_ids(dimension, stored)).rows
+    chosen = stored if among is None else keep_matching(stored, stored.where(among), [key])
+    mapping = materialize(surviving_ids(dimension, chosen)).rows
     moves = mapping.where("status = 'merged'").drop("status")
 
     def repoint(facts: DataFrame) -> DataFrame:
@@ -67,12 +68,24 @@ def merge_members(change: Change, dimension: Dimension) -> DataFrame:
     return mapping
 
 
-def doubled_days(facts: DataFrame, min_percent: int = 80, min_orders: int = 5) -> DataFrame:
-    """The days that were loaded several ``times``, with the lines and revenue too many.
+@dataclass(frozen=True)
+class DoublingEvidence:
+    """What proves that a day was loaded repeatedly, as single lines also repeat for other reasons.
 
-    Single lines and orders repeat for other reasons. A repeated load shows in that at least
-    ``min_percent`` of the day's distinct lines, from at least ``min_orders`` orders, all occur
-    the same number of times.
+    At least ``min_percent`` of the day's distinct lines, from at least ``min_orders`` orders, must
+    all occur the same number of times.
+    """
+
+    min_percent: int = 80
+    min_orders: int = 5
+
+
+def doubled_days(facts: DataFrame, evidence: DoublingEvidence = DoublingEvidence()) -> DataFrame:
+    """Every day on which the usual line stands several ``times``, with what may be too many.
+
+    Of its ``distinct_lines``, the ``repeated_lines`` from ``repeated_orders`` stand exactly that
+    often. ``action`` is ``removed`` if that is evidence enough, and otherwise says why the day is
+    left to a person: ``too_few_lines`` or ``too_few_orders``.
     """
     copies = facts.where("order_date IS NOT NULL").groupBy(*FACT_COLUMNS).count()
     levels = copies.groupBy("order_date", "count").agg(
@@ -84,29 +97,36 @@ def doubled_days(facts: DataFrame, min_percent: int = 80, min_orders: int = 5) -
     day = "OVER (PARTITION BY order_date)"
     judged = levels.selectExpr(
         "*", f"max(struct(lines, count, orders)) {day} AS usual", f"sum(lines) {day} AS all_lines"
-    ).where(
-        f"usual.count > 1 AND usual.orders >= {min_orders} "
-        f"AND usual.lines * 100 >= all_lines * {min_percent}"
-    )
+    ).where("usual.count > 1")
+    action = f"""CASE
+        WHEN repeated_lines * 100 < distinct_lines * {evidence.min_percent} THEN 'too_few_lines'
+        WHEN repeated_orders < {evidence.min_orders} THEN 'too_few_orders'
+        ELSE 'removed'
+    END"""
     return (
         judged.withColumn("times", F.col("usual.count"))
         .groupBy("order_date", "times")
         .agg(
+            F.max("all_lines").alias("distinct_lines"),
+            F.max("usual.lines").alias("repeated_lines"),
+            F.max("usual.orders").alias("repeated_orders"),
             F.expr(f"sum((count - {_ONE_LOAD}) * lines) AS surplus_lines"),
             money_sum(F.expr(f"(count - {_ONE_LOAD}) * amount")).alias("surplus_revenue"),
         )
+        .withColumn("action", F.expr(action))
     )
 
 
-def undouble_days(change: Change) -> DataFrame:
-    """Cut the facts of the :func:`doubled_days` back to one load's worth, and return those days."""
-    doubled = materialize(doubled_days(change.table("fact_orders"))).rows
+def undouble_days(change: Change, evidence: DoublingEvidence = DoublingEvidence()) -> DataFrame:
+    """Cut the proven :func:`doubled_days` back to one load's worth, and return all suspect days."""
+    doubled = materialize(doubled_days(change.table("fact_orders"), evidence)).rows
     # At most one row per calendar day.
-    times = F.broadcast(doubled.select("order_date", "times"))
+    times = F.broadcast(doubled.where("action = 'removed'").select("order_date", "times"))
 
     def thin_out(facts: DataFrame) -> DataFrame:
-        copies = facts.join(times, "order_date").groupBy(*FACT_COLUMNS, "times").count()
-        once = repeat_rows(copies, F.expr(_ONE_LOAD)).select(*FACT_COLUMNS)
+        copies = facts.join(times, "order_date").groupBy(*FACT_COLUMNS, "times")
+        counted = copies.agg(F.expr("count(*) AS count"), F.min("_folder").alias("_folder"))
+        once = repeat_rows(counted, F.expr(_ONE_LOAD)).select(*facts.columns)
         return facts.join(times, "order_date", "left_anti").unionByName(once)
 
     change.rewrite("fact_orders", lambda facts: facts.join(times, "order_date"), thin_out)
@@ -136,7 +156,8 @@ def reopen_gate(change: Change) -> DataFrame:
     """Clear the gate's critical checks without losing a row, so that publishing can resume.
 
     Facts with a missing measure or no product move to a quarantine table, with the ``reason``.
-    Unnamed products are labelled as unknown and keep their facts. Returns the facts moved.
+    Unnamed products are labelled as unknown and keep their facts, and later loads find them under
+    that label. Returns the facts moved.
     """
     products = change.table("dim_products").selectExpr("product_id", "true AS known").distinct()
     reason = F.when(F.expr(NULL_MEASURE), "null_measure").when(F.isnull("known"), "no_product")
@@ -149,21 +170,27 @@ def reopen_gate(change: Change) -> DataFrame:
         return judged(facts).where("reason IS NOT NULL")
 
     rejects = failing(change.table("fact_orders"))
-    moved, *_ = side_by_side(
+    moved, _ = side_by_side(
         change.spark,
         lambda: change.append(QUARANTINED_FACTS, rejects),
         lambda: change.rewrite(
             "fact_orders", failing, lambda facts: judged(facts).where("reason IS NULL")
         ),
-        lambda: change.rewrite(
-            "dim_products",
-            lambda stored: stored.where(NULL_PRODUCT),
-            lambda stored: stored.fillna(UNKNOWN_LABEL, list(PRODUCT)),
-        ),
     )
+    _label_unnamed_products(change)
     return moved.rows
 
 
+def _label_unnamed_products(change: Change) -> None:
+    stored = change.table("dim_products")
+    unnamed = stored.where(NULL_PRODUCT).select(*PRODUCT).distinct()
+    if unnamed.isEmpty():
+        return
+    change.append(RELABELLED_PRODUCTS, unnamed)
+    change.replace("dim_products", stored.fillna(UNKNOWN_LABEL, list(PRODUCT)))
+    merge_members(change, PRODUCTS, among=F.array_contains(F.array(*PRODUCT), UNKNOWN_LABEL))
+
+
 def roll_back(change: Change, last_day: date) -> dict[str, int]:
     """Remove what was loaded for the days after ``last_day``, so that it can be loaded again.
 

@@ -89,13 +89,14 @@ def lines_lost_to_watermark(
 ) -> DataFrame:
     """The lines that arrive after the last daily load that takes in a header of their order.
 
-    Such an order is in the warehouse and looks complete, but lacks these lines for good.
+    Such an order is in the warehouse and looks complete, but lacks these lines for good. As in
+    the load, a null order id matches a null order id.
     """
     loaded = _as_daily_loads_see(orders, load_hour).where("order_date > watermark")
     last_chances = loaded.groupBy("order_id").agg(F.max("run_date").alias("header_run_date"))
     lines = details.select("src_pos", "order_id", "amount", _run_date(load_hour))
-    late = lookup(lines, last_chances, ["order_id"], "inner").where("run_date > header_run_date")
-    return late.select(*lines.columns, "header_run_date")
+    matched = lookup(lines, last_chances, ["order_id"], "inner", nulls_match=True)
+    return matched.where("run_date > header_run_date").select(*lines.columns, "header_run_date")
 
 
 def _run_date(load_hour: int) -> Column:

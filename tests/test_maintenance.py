@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.maintenance import corrections, layout, repairs
+from tallyhouse.maintenance.queries import remove_doubled_loads
 from tallyhouse.models.reports import revenue_by_month
 from tallyhouse.plans.load import run_load
 from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, spell_out
@@ -17,7 +18,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.feeds import read_feeds
 from tallyhouse.sources.tables import sandbox
 from tests.small_shop import DETAILS, ORDERS, export
-from tests.support import bag, contents, frame, stopped_at
+from tests.support import bag, contents, frame, sample_folder, stopped_at
 
 JOBS = {
     "backfill": corrections.backfill_late_orders,
@@ -118,11 +119,53 @@ def test_only_days_loaded_repeatedly_are_thinned_out(spark, warehouse):
     with warehouse.change() as change:
         for rows in (once, day, day):
             change.append("fact_orders", rows)
-        assert bag(repairs.undouble_days(change)) == bag([(date(2024, 1, 1), 3, 20, 40)])
-        assert repairs.undouble_days(change).isEmpty()
+        tripled = (date(2024, 1, 1), 3, 10, 8, 8, 20, 40, "removed")
+        doubtful = (date(2024, 1, 2), 2, 2, 2, 2, 2, 4, "too_few_orders")
+        assert bag(repairs.undouble_days(change)) == bag([tripled, doubtful])
+        assert bag(repairs.undouble_days(change)) == bag([doubtful])
     assert bag(warehouse.table("fact_orders")) == bag(once)
 
 
+def test_the_caller_decides_what_proves_a_doubled_day(spark, warehouse):
+    with warehouse.change() as change:
+        for lines in (10, 6):
+            change.append("fact_orders", sales(spark, "2024-01-01", lines))
+        for percent, action, left in ((61, "too_few_lines", 16), (60, "removed", 10)):
+            days = repairs.undouble_days(change, repairs.DoublingEvidence(percent, min_orders=6))
+            assert bag(days) == bag([(date(2024, 1, 1), 2, 10, 6, 6, 6, 12, action)])
+            assert change.table("fact_orders").count() == left
+
+
+def test_the_doubled_day_of_the_smallest_sample_is_reported(spark):
+    days = remove_doubled_loads(spark, sample_folder("sf0.001")).collect()
+    assert date(2023, 11, 18) in [day.order_date for day in days]
+
+
+def test_later_loads_find_an_unnamed_product_under_its_label(spark, warehouse, tmp_path):
+    for run, category in enumerate(["Unknown", None, None]):
+        header = (f"K-{run}", f"0{run + 1}-04-2018", "Asha", "Goa", "Panaji")
+        line = (f"K-{run}", "1.00", "1.00", 1, category, "K")
+        run_load(spark, export(tmp_path, [header], [line], [], run), warehouse.location)
+        assert run_gate(warehouse.snapshot()).passed == (run != 1)
+        with warehouse.change() as change:
+            repairs.reopen_gate(change)
+    assert bag(warehouse.table("dim_products")) == bag([(1, "Unknown", "K")])
+    assert bag(warehouse.table("fact_orders").select("product_id")) == bag([(1,)] * 3)
+
+
+def test_a_repair_keeps_one_batch_per_month(spark, warehouse):
+    twins = [(0, "Ada", "North", "Port"), (1, "Ada", "North", "Port")]
+    with warehouse.change() as change:
+        change.append("dim_customers", frame(spark, "dim_customers", twins))
+        for month in (1, 2, 3):
+            change.append("fact_orders", sales(spark, f"2024-0{month}-01", 20).repartition(2))
+        layout.compact_facts(change)
+        repairs.merge_members(change, CUSTOMERS)
+    assert warehouse.table("fact_orders").where("customer_id = 0").count() == 6
+    assert len(change.batches("fact_orders")) == 3
+    assert files_per_month(warehouse) == {1: 1, 2: 1, 3: 1}
+
+
 def test_rolled_back_loads_can_be_run_again(spark, warehouse, tmp_path):
     source = export(tmp_path, ORDERS[:3])
     run_load(spark, source, warehouse.location)
