@@ -7,18 +7,35 @@ shuffled by a date or a customer that may hold much of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_money, count_sum, money_sum
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import CUSTOMER
 
+TOP_SIZE = 10
+
 
 def revenue_by_month(dim_date: DataFrame, facts: DataFrame) -> DataFrame:
-    """Revenue, distinct customers and order lines for each month of the date dimension."""
-    buyers = monthly_buyers(dim_date, facts).groupBy("year", "month").count()
-    return monthly_report(dim_date, daily_sales(facts), buyers)
+    """Revenue, distinct customers and order lines for each month of the date dimension.
+
+    One pass over the facts reduces them both per day and per month and customer. It gives the
+    same as :func:`monthly_report`, which assembles the report from parts that are kept current.
+    """
+    # The calendar bounds this side: it has one row per day.
+    days = _listed_days(dim_date)
+    lines = facts.selectExpr("order_date", "customer_id", "amount", "1 AS line")
+    listed = lines.join(F.broadcast(days), "order_date").unionByName(days, allowMissingColumns=True)
+    per_day, per_buyer = ["year", "month", "order_date", "copies"], ["year", "month", "customer_id"]
+    reduced = listed.groupingSets([per_day, per_buyer], *per_day, "customer_id").agg(
+        F.expr("sum(amount) AS revenue"), F.expr("count(line) AS lines")
+    )
+    return reduced.groupBy("year", "month").agg(
+        money_sum(F.expr("revenue * copies")).alias("total_revenue"),
+        F.count("customer_id").alias("unique_customers"),
+        count_sum(F.expr("greatest(lines, 1) * copies")).alias("total_orders"),
+    )
 
 
 def daily_sales(facts: DataFrame) -> DataFrame:
@@ -79,12 +96,19 @@ def profit_by_customer(customers: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def most_profitable(customers: DataFrame, totals: DataFrame, size: int = 10) -> DataFrame:
-    """The customers of greatest profit. An unknown profit leads, which keeps it in plain sight."""
-    ranked = profit_by_customer(customers, totals).orderBy(
-        F.desc_nulls_first("total_profit"), *CUSTOMER, "customer_id"
-    )
-    return ranked.limit(size).drop("customer_id")
+def most_profitable(customers: DataFrame, totals: DataFrame, size: int = TOP_SIZE) -> DataFrame:
+    """The customers of greatest profit."""
+    return leading(profit_by_customer(customers, totals), size)
+
+
+def leading(profits: DataFrame, size: int = TOP_SIZE) -> DataFrame:
+    """The first rows of :func:`profit_by_customer` in the :func:`profit_order`."""
+    return profits.orderBy(*profit_order()).limit(size).drop("customer_id")
+
+
+def profit_order() -> list[Column | str]:
+    """Greatest profit first. An unknown profit leads, which keeps it in plain sight."""
+    return [F.desc_nulls_first("total_profit"), *CUSTOMER, "customer_id"]
 
 
 def _listed_days(dim_date: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.runtime import small_frame
 
@@ -58,13 +59,25 @@ def count_repeated_values(rows: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def count_orphans(
-    rows: DataFrame, name: str, key: str, dimension: DataFrame, *, allow_null: bool
+    rows: DataFrame,
+    name: str,
+    key: str,
+    dimension: DataFrame,
+    *,
+    allow_null: bool,
+    also: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Count the rows whose ``key`` is not in ``dimension``. Only distinct keys are joined."""
+    """Count the rows whose ``key`` is not in ``dimension``. Only distinct keys are joined.
+
+    The conditions in ``also`` are counted in the same pass, as by :func:`count_where`.
+    """
+    also = also or {}
     known = dimension.selectExpr(key, "true AS known").distinct()
     orphaned = f"known IS NULL AND {key} IS NOT NULL" if allow_null else "known IS NULL"
-    uses = rows.groupBy(key).count().join(known, key, "left")
-    return tally(uses, {name: f"sum(count) FILTER (WHERE {orphaned})"}, "sum(count)")
+    counts = (F.expr(f"count_if({condition}) AS `{other}`") for other, condition in also.items())
+    uses = rows.groupBy(key).agg(F.expr("count(*) AS count"), *counts).join(known, key, "left")
+    sums = {other: f"sum(`{other}`)" for other in also}
+    return tally(uses, {**sums, name: f"sum(count) FILTER (WHERE {orphaned})"}, "sum(count)")
 
 
 def on_tables(results: Mapping[str, list[DataFrame]]) -> DataFrame:

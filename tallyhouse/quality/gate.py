@@ -34,12 +34,14 @@ def run_gate(
     ids and unnamed customers only warn, and only beyond their allowances.
     """
     facts, products = state.table("fact_orders"), state.table("dim_products")
+    measures = {"null_measures": NULL_MEASURE}
     results = on_tables(
         {
             "fact_orders": [
-                count_where(facts, {"null_measures": NULL_MEASURE}),
+                count_orphans(
+                    facts, "product_fk", "product_id", products, allow_null=False, also=measures
+                ),
                 count_surplus_rows(facts, "duplicate_orders", "order_id"),
-                count_orphans(facts, "product_fk", "product_id", products, allow_null=False),
             ],
             "dim_customers": [
                 count_where(

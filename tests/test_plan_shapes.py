@@ -7,11 +7,13 @@ import re
 import pytest
 
 from tallyhouse.analytics import queries as analytics
+from tallyhouse.cli import named_queries
 from tallyhouse.models import queries as models
 from tallyhouse.models.reports import revenue_by_month
 from tallyhouse.models.staging import stage_orders
 from tallyhouse.plans.star import spell_out
 from tallyhouse.sources.tables import read_table, read_tables
+from tests.support import counted_scans
 
 
 @pytest.fixture
@@ -53,3 +55,20 @@ def test_dimensions_are_broadcast_only_within_the_threshold(spark, odd_folder, p
     assert "SortMergeJoin" not in plan(spell_out(*tables))
     configure("spark.sql.autoBroadcastJoinThreshold", "100")
     assert "Broadcast" not in plan(spell_out(*tables))
+
+
+@pytest.mark.parametrize(
+    ("name", "most_scans"),
+    [
+        ("incremental_load", {"raw_order_details": 2, "raw_orders": 1}),
+        ("stream_star_load", {"raw_order_details": 2}),
+        ("upsert_orders", {"raw_order_details": 3, "fact_orders": 3}),
+        ("quality_gate", {"fact_orders": 2}),
+        ("monthly_revenue", {"fact_orders": 1}),
+    ],
+)
+def test_large_tables_are_scanned_few_times(spark, as_if_large, odd_folder, name, most_scans):
+    with counted_scans(spark) as scans:
+        named_queries()[name](spark, odd_folder).collect()
+    for table, most in most_scans.items():
+        assert 1 <= scans[table] <= most
