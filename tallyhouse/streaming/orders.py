@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import strict_date
-from tallyhouse.operators.joins import join_on, narrowed_to
+from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.plans.extract import validly_dated
+from tallyhouse.plans.order_dates import read_order_dates
 from tallyhouse.plans.star import CUSTOMERS, append_orders
-from tallyhouse.plans.watermark import past_watermark, read_watermark
+from tallyhouse.plans.watermark import admit_however_late, past_watermark, read_watermark
 from tallyhouse.runtime import materialize, side_by_side
 from tallyhouse.schemas import CUSTOMER
 from tallyhouse.sources.warehouse import Change
 from tallyhouse.streaming.sink import WarehouseSink
+from tallyhouse.streaming.state import KeyedState
 
 ROUTE_TABLES = {route: f"{route}_orders" for route in ("new", "old", "invalid")}
-ACTIVITY_TABLE = "customer_activity"
+CUSTOMER_ACTIVITY = KeyedState("customer_activity", CUSTOMER)
 
 _ROUTING_WATERMARK = "route_orders.watermark"
 _HIGHEST_ID = "track_customers.highest_id"
@@ -32,20 +33,22 @@ def route_orders(sink: WarehouseSink, orders: DataFrame) -> StreamingQuery:
     The load watermark that tells new from old is read when the stream first starts and is kept
     from then on, so a restart cannot change any header's route.
     """
-    dated = orders.withColumn("parsed_date", strict_date("order_date"))
+    read = read_order_dates(orders.withColumn("as_sent", F.struct("*")))
+    dated = read.selectExpr("as_sent.*", "order_date AS parsed_date", "ordered_at")
+    stored = dated.drop("ordered_at")
     with sink.warehouse.change() as change:
         for table in ROUTE_TABLES.values():
-            change.create(table, dated)
+            change.create(table, stored)
         if _ROUTING_WATERMARK not in change.notes:
             tracker = change.table("load_tracker")
             change.notes[_ROUTING_WATERMARK] = read_watermark(tracker).isoformat()
-    is_new = past_watermark(datetime.fromisoformat(change.notes[_ROUTING_WATERMARK]), "parsed_date")
+    is_new = past_watermark(datetime.fromisoformat(change.notes[_ROUTING_WATERMARK]))
     destination = (
         F.when(is_new, ROUTE_TABLES["new"])
         .when(~is_new, ROUTE_TABLES["old"])
         .otherwise(ROUTE_TABLES["invalid"])
     )
-    tables = dict.fromkeys(ROUTE_TABLES.values(), dated.columns)
+    tables = dict.fromkeys(ROUTE_TABLES.values(), stored.columns)
     return sink.add(
         "route_orders", dated, lambda change, rows: change.append_routed(rows, destination, tables)
     )
@@ -54,11 +57,12 @@ def route_orders(sink: WarehouseSink, orders: DataFrame) -> StreamingQuery:
 def load_star(sink: WarehouseSink, orders: DataFrame, details: DataFrame) -> StreamingQuery:
     """Load every validly dated header as it arrives, with its lines from a static table.
 
-    New members and the facts that point to them are committed together.
+    New members and the facts that point to them are committed together, and so is the watermark.
+    Batch loads may run before, between and after the stream's runs without doubling a fact.
     """
 
     def update(change: Change, headers: DataFrame) -> None:
-        arrived = materialize(headers)
+        arrived = admit_however_late(change, headers, "load_star")
         if arrived.count:
             append_orders(change, arrived.rows, details)
 
@@ -69,10 +73,12 @@ def track_customers(sink: WarehouseSink, orders: DataFrame) -> StreamingQuery:
     """Keep one row per customer with a stable id, its number of headers and when it was seen.
 
     The table starts from the customer dimension, and newcomers are numbered above all its ids.
+    ``CUSTOMER_ACTIVITY.read`` gives its rows.
     """
     with sink.warehouse.change() as change:
-        if ACTIVITY_TABLE not in change.tables:
+        if CUSTOMER_ACTIVITY.table not in change.tables:
             _start_from_dimension(change)
+    CUSTOMER_ACTIVITY.publish(sink.warehouse, "Each customer's id, headers and times seen.")
     return sink.add("track_customers", orders.select("arrived_at", *CUSTOMER), _record_activity)
 
 
@@ -88,16 +94,16 @@ def _start_from_dimension(change: Change) -> None:
     )
     _, change.notes[_HIGHEST_ID] = side_by_side(
         change.spark,
-        lambda: change.append(ACTIVITY_TABLE, idle),
+        lambda: CUSTOMER_ACTIVITY.put(change, idle),
         lambda: CUSTOMERS.highest_key(stored),
     )
 
 
 def _record_activity(change: Change, headers: DataFrame) -> None:
     figures = ("count(*) AS arrivals", "min(arrived_at) AS earliest", "max(arrived_at) AS latest")
-    seen = headers.groupBy(*CUSTOMER).agg(*map(F.expr, figures))
-    stored = narrowed_to(change.table(ACTIVITY_TABLE), seen, CUSTOMER)
-    compared = join_on(seen, stored, CUSTOMER, "left", nulls_match=True)
+    seen = CUSTOMER_ACTIVITY.changes(headers.groupBy(*CUSTOMER).agg(*map(F.expr, figures)))
+    stored = CUSTOMER_ACTIVITY.before(change, seen)
+    compared = join_on(seen.rows, stored, CUSTOMER, "left", nulls_match=True)
     active = materialize(
         compared.selectExpr(
             *CUSTOMER,
@@ -109,14 +115,11 @@ def _record_activity(change: Change, headers: DataFrame) -> None:
         ),
         newcomers=F.count_if(F.isnull("customer_id")),
     )
-    known = active.rows.where("customer_id IS NOT NULL")
-    unknown = active.rows.where("customer_id IS NULL")
-    highest = change.notes[_HIGHEST_ID]
-    numbered, _ = side_by_side(
-        change.spark,
-        lambda: number_rows(unknown, ["first_seen", *CUSTOMER], "customer_id"),
-        lambda: change.delete_matching(ACTIVITY_TABLE, known, CUSTOMER, nulls_match=True),
-    )
-    newcomers = numbered.withColumn("customer_id", F.col("customer_id") + highest)
-    change.append(ACTIVITY_TABLE, known.unionByName(newcomers))
-    change.notes[_HIGHEST_ID] = highest + active.figures["newcomers"]
+    rows = active.rows.where("customer_id IS NOT NULL")
+    if active.figures["newcomers"]:
+        unknown = active.rows.where("customer_id IS NULL")
+        numbered = number_rows(unknown, ["first_seen", *CUSTOMER], "customer_id")
+        new_id = F.col("customer_id") + change.notes[_HIGHEST_ID]
+        rows = rows.unionByName(numbered.withColumn("customer_id", new_id))
+        change.notes[_HIGHEST_ID] += active.figures["newcomers"]
+    CUSTOMER_ACTIVITY.put(change, rows)

@@ -51,7 +51,7 @@ def stream_customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a customer table with stable ids and activity current from arriving headers."""
     sink = WarehouseSink(sandbox(spark, data_dir))
     orders.track_customers(sink, stream_table(spark, data_dir, "raw_orders")).awaitTermination()
-    return sink.warehouse.table(orders.ACTIVITY_TABLE)
+    return orders.CUSTOMER_ACTIVITY.read(sink.warehouse.snapshot())
 
 
 def stream_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models.reports import (
+    TOP_SIZE,
     customer_totals,
     daily_sales,
+    leading,
     monthly_buyers,
     monthly_report,
-    most_profitable,
+    profit_by_customer,
+    profit_order,
 )
 from tallyhouse.models.staging import (
     PLAUSIBLE_PROFIT,
@@ -22,41 +25,62 @@ from tallyhouse.models.staging import (
 from tallyhouse.models.stored_reports import MONTHLY_REVENUE, TOP_CUSTOMERS, months_of
 from tallyhouse.operators.joins import join_on, narrowed_to
 from tallyhouse.quality.gate import NULL_MEASURE, NULL_PRODUCT
-from tallyhouse.runtime import materialize, side_by_side
+from tallyhouse.runtime import Written, materialize, side_by_side
 from tallyhouse.schemas import PRODUCT
 from tallyhouse.sources.warehouse import Change
 from tallyhouse.streaming.sink import WarehouseSink
+from tallyhouse.streaming.state import KeyedState
 
 QUALITY_TABLE = "daily_line_quality"
 
 _DAILY_SALES = "streamed_daily_sales"
 _MONTHLY_BUYERS = "streamed_monthly_buyers"
 _BUYER_COUNTS = "streamed_buyer_counts"
+_TOTALS = KeyedState("streamed_customer_totals", ["customer_id"])
+_LEADERS = KeyedState("streamed_bucket_leaders", ["bucket"])
+
+# Staged orders are appended in about this many ranges, or in more if those would be too large.
+_RANGES = 15
+_MOST_RANGE_ROWS = 5_000_000
 
 
 def maintain_staging(sink: WarehouseSink, facts: DataFrame) -> StreamingQuery:
     """Insert new orders into the staging table, and replace an order when a better row comes.
 
-    The table itself is the state. Only batches that hold a beaten row are rewritten.
+    The table itself is the state, in batches that each cover a range of order ids. A micro-batch
+    scans the range of its own ids once, and rewrites only the batches that hold a beaten row.
     """
 
     def update(change: Change, rows: DataFrame) -> None:
-        winners = stage_orders(rows)
-        if change.batches(STAGING_TABLE):
-            offers = materialize(winners).rows
-            rivals = change.table(STAGING_TABLE).join(offers, "order_id", "left_semi")
-            contest = offers.withColumn("offered", F.lit(True)).unionByName(
-                rivals, allowMissingColumns=True
-            )
-            winners = materialize(stage_orders(contest).where("offered")).rows
-            change.delete_matching(STAGING_TABLE, winners, ["order_id"])
-        change.append(STAGING_TABLE, winners)
+        winners = materialize(stage_orders(rows), low=F.min("order_id"), high=F.max("order_id"))
+        if winners.count and change.batches(STAGING_TABLE):
+            winners = _displace_beaten(change, winners)
+        if winners.count:
+            ranges = max(winners.count // _MOST_RANGE_ROWS, min(_RANGES, winners.count // 64)) + 1
+            ranged = winners.rows.select(*facts.columns).repartitionByRange(ranges, "order_id")
+            change.append_parts(STAGING_TABLE, ranged, F.spark_partition_id())
 
     with sink.warehouse.change() as change:
         change.create(STAGING_TABLE, facts)
     return sink.add("maintain_staging", facts, update)
 
 
+def _displace_beaten(change: Change, offers: Written) -> Written:
+    """Remove the staged rows that an offer beats, and return the offers that get a place."""
+    in_range = F.col("order_id").between(offers.figures["low"], offers.figures["high"])
+    nearby = change.with_files(STAGING_TABLE).where(in_range).drop("_file", "_bytes")
+    rivals = materialize(nearby.join(offers.rows, "order_id", "left_semi")).rows
+    stored = rivals.drop("_folder")
+    winners = materialize(stage_orders(stored.unionByName(offers.rows)).exceptAll(stored))
+    beaten = rivals.join(winners.rows, "order_id", "left_semi").select("_folder").distinct()
+    change.rewrite_folders(
+        STAGING_TABLE,
+        [folder for (folder,) in beaten.collect()],
+        lambda staged: staged.join(winners.rows, "order_id", "left_anti"),
+    )
+    return winners
+
+
 def maintain_monthly_revenue(
     sink: WarehouseSink, facts: DataFrame, dim_date: DataFrame
 ) -> StreamingQuery:
@@ -106,13 +130,29 @@ def maintain_top_customers(
 ) -> StreamingQuery:
     """Keep the list of most profitable customers current.
 
-    Losses can bring any customer back into the list, so the stream's state has a total for each.
+    Losses can bring any customer back into the list, so there is a stored total for each. The best
+    of every bucket of customers are stored too. A micro-batch writes the totals that it changes and
+    ranks only their buckets again.
     """
 
-    def update(change: Change, totals: DataFrame) -> None:
-        TOP_CUSTOMERS.store(change, most_profitable(customers, materialize(totals).rows))
-
-    return sink.mirror("maintain_top_customers", customer_totals(facts), update)
+    def update(change: Change, rows: DataFrame) -> None:
+        gains = _TOTALS.changes(customer_totals(rows))
+        totals = gains.rows
+        if _TOTALS.table in change.tables:
+            totals = totals.unionByName(_TOTALS.before(change, gains))
+        sums = (F.sum(name).alias(name) for name in ("profit", "lines"))
+        _TOTALS.put(change, totals.groupBy("customer_id").agg(*sums))
+
+        buckets = gains.figures["buckets"]
+        current = materialize(_TOTALS.read(change, buckets)).rows
+        candidates = profit_by_customer(customers.where(_TOTALS.bucket.isin(buckets)), current)
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(*profit_order()))
+        best = candidates.withColumn("bucket", _TOTALS.bucket).withColumn("place", place)
+        leaders = F.collect_list(F.struct(*candidates.columns)).alias("leaders")
+        _LEADERS.put(change, best.where(F.col("place") <= TOP_SIZE).groupBy("bucket").agg(leaders))
+        TOP_CUSTOMERS.store(change, leading(_LEADERS.read(change).select(F.inline("leaders"))))
+
+    return sink.add("maintain_top_customers", facts.select("customer_id", "profit"), update)
 
 
 def monitor_lines(sink: WarehouseSink, details: DataFrame, products: DataFrame) -> StreamingQuery:

@@ -6,18 +6,30 @@ from pathlib import Path
 from random import Random
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import named_queries
 from tallyhouse.plain_sql import sql_for
+from tallyhouse.plans.load import run_load
 from tallyhouse.schemas import CUSTOMER
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import sandbox, stream_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import orders, queries
 from tallyhouse.streaming.sink import WarehouseSink
+from tallyhouse.streaming.state import KeyedState
 from tests.odd_shop import odd_tables
-from tests.support import assert_matches_sql, bag, deliver, frame, stopped_at, write_folder
+from tests.small_shop import DETAILS, ORDERS, export
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    deliver,
+    frame,
+    stopped_at,
+    stored_files,
+    write_folder,
+)
 
 FOLLOWED_TABLES = {
     "stream_order_ingest": ["raw_orders"],
@@ -114,3 +126,50 @@ def test_a_running_stream_keeps_the_watermark_it_first_started_with(spark, wareh
     assert warehouse.table("new_orders").columns == [*headers.columns, "parsed_date"]
     assert bag(warehouse.table("new_orders").select("src_pos")) == bag([(1,), (2,), (3,)])
     assert len(warehouse.snapshot().batches("new_orders")) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_customer_dimension", "stream_staged_orders", "stream_top_customers"]
+)
+def test_a_micro_batch_of_one_row_writes_little_of_the_state(spark, tmp_path, name):
+    customers = [(n, f"Customer {n}", "North", "Port") for n in range(2000)]
+    facts = [(f"O-{n}", "2024-01-01", n, 1, 1, "2.00", "1.00") for n in range(2000)]
+    folder = write_folder(tmp_path, dim_customers=customers, fact_orders=facts)
+    warehouse = sandbox(spark, folder)
+    with mock.patch.object(queries, "sandbox", return_value=warehouse):
+        before = bag(named_queries()[name](spark, folder))
+        known = stored_files(warehouse)
+        deliver(tmp_path, "fact_orders", [("O-77", "2024-01-01", 77, 1, 1, "9.00", "5.00")])
+        deliver(tmp_path, "raw_orders", [(1, "O-77", None, *customers[77][1:], "2024-01-01")])
+        after = bag(named_queries()[name](spark, folder))
+    written = [path for path in stored_files(warehouse) - known if path.suffix == ".parquet"]
+    assert (after - before).total() == 1
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in written) < 200
+
+
+def test_old_versions_are_dropped_once_the_state_has_doubled(spark):
+    state, warehouse, sizes = KeyedState("marks", ["id"]), sandbox(spark, in_catalog=True), []
+    for mark, keys in enumerate((6, 2, 2, 2, 1)):
+        with warehouse.change() as change:
+            rows = spark.range(keys).selectExpr("nullif(id, 0) AS id", f"{mark} AS mark")
+            state.put(change, rows)
+        sizes.append(warehouse.table(state.table).count())
+    state.publish(warehouse, "The latest marks.")
+    expected = bag([(None, 4), (1, 3), (2, 0), (3, 0), (4, 0), (5, 0)])
+    assert sizes == [6, 8, 10, 6, 7]
+    assert bag(state.read(change)) == bag(warehouse.catalog.table("marks")) == expected
+
+
+@pytest.mark.parametrize("jobs", ["stream load stream load", "load stream load stream"])
+def test_the_star_stream_and_batch_loads_double_no_fact(spark, warehouse, tmp_path, jobs):
+    late = ("B-99", "03-04-2018", "Mina", None, "Delhi")
+    arrivals = [(ORDERS[:3], DETAILS), ([], []), ([*ORDERS[3:], late], []), ([], [])]
+    for run, (job, (headers, lines)) in enumerate(zip(jobs.split(), arrivals)):
+        source = export(tmp_path / "export", headers, lines, [], start=100 * run)
+        if job == "load":
+            run_load(spark, source, warehouse.location)
+        else:
+            with mock.patch.object(queries, "sandbox", return_value=warehouse):
+                queries.stream_star_load(spark, source)
+    stored = warehouse.table("fact_orders").select("order_id")
+    assert bag(stored) == bag(line[:1] for line in DETAILS if line[0] != "B-7")
