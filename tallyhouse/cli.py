@@ -11,6 +11,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 from importlib import import_module
 from pathlib import Path
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.maintenance import corrections, layout, repairs
 from tallyhouse.plans.daily import publish_models, run_daily
+from tallyhouse.plans.deliveries import load_deliveries
 from tallyhouse.plans.extract import check_for_new_orders
 from tallyhouse.plans.load import LoadRules, run_load
 from tallyhouse.plans.order_dates import DATE_HANDLINGS
+from tallyhouse.plans.relational import import_database, sync_database
 from tallyhouse.plans.setup import set_up
 from tallyhouse.plans.star import CUSTOMERS, PRODUCTS, TARGET_PERIODS
 from tallyhouse.plans.watermark import read_watermark
@@ -30,11 +33,11 @@ from tallyhouse.quality.checks import QualityError
 from tallyhouse.quality.gate import run_gate
 from tallyhouse.quality.source_audits import quarantine_lines
 from tallyhouse.runtime import build_session
-from tallyhouse.schemas import COLUMNS, STAR_TABLES, WAREHOUSE_TABLES
+from tallyhouse.schemas import COLUMNS, WAREHOUSE_TABLES
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.feeds import SOURCE_FORMATS, Feeds, open_feeds
-from tallyhouse.sources.tables import find_tables, read_table, sandbox, stream_table
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import find_tables, read_table, sandbox, stored_columns, stream_table
+from tallyhouse.sources.warehouse import Change, Warehouse
 from tallyhouse.streaming import matching, orders, reports
 from tallyhouse.streaming.sink import WarehouseSink
 
@@ -52,11 +55,11 @@ _CORRECTIONS = {
     "quarantine": lambda change, feeds: quarantine_lines(change, feeds.details, feeds.orders),
 }
 _REPAIRS = {
-    "customers": lambda change: repairs.merge_members(change, CUSTOMERS),
-    "products": lambda change: repairs.merge_members(change, PRODUCTS),
-    "dates": repairs.complete_dates,
-    "doubled-days": repairs.undouble_days,
-    "gate": repairs.reopen_gate,
+    "customers": lambda change, _: repairs.merge_members(change, CUSTOMERS),
+    "products": lambda change, _: repairs.merge_members(change, PRODUCTS),
+    "dates": lambda change, _: repairs.complete_dates(change),
+    "doubled-days": lambda change, options: _undouble(change, options),
+    "gate": lambda change, _: repairs.reopen_gate(change),
 }
 # For each stream: its job, the tables it follows, and the tables it reads as they are.
 _STREAMS = {
@@ -120,6 +123,11 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
     _print({**load.figures(), "watermark": load.watermark})
 
 
+def _deliveries(warehouse: Warehouse, options: Namespace) -> None:
+    """Load the CSV files that were not loaded before, however late their orders are."""
+    _print(asdict(load_deliveries(warehouse, options.source)))
+
+
 def _gate(warehouse: Warehouse, _options: Namespace) -> None:
     """Run the quality gate on the whole warehouse."""
     run_gate(warehouse.snapshot()).require()
@@ -147,7 +155,13 @@ def _repair(warehouse: Warehouse, options: Namespace) -> None:
     """Merge repeated members, complete the dates, undo doubled days or reopen the gate."""
     with warehouse.change() as change:
         for job in options.jobs:
-            _REPAIRS[job](change)
+            _REPAIRS[job](change, options)
+
+
+def _undouble(change: Change, options: Namespace) -> None:
+    evidence = repairs.DoublingEvidence(options.min_percent, options.min_orders)
+    for day in sorted(repairs.undouble_days(change, evidence).collect()):
+        _print(day.asDict())
 
 
 def _rollback(warehouse: Warehouse, options: Namespace) -> None:
@@ -176,11 +190,18 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _database(warehouse: Warehouse, options: Namespace) -> None:
-    """Append the five star tables to a relational database."""
+    """Send a relational database the star's rows that it has not been sent yet."""
+    _print({"tables_sent": sync_database(warehouse, _connect(warehouse, options))})
+
+
+def _import(warehouse: Warehouse, options: Namespace) -> None:
+    """Take over the tables and the watermark of a relational warehouse."""
+    import_database(warehouse, _connect(warehouse, options))
+
+
+def _connect(warehouse: Warehouse, options: Namespace) -> Database:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    state = warehouse.snapshot()
-    database = Database(warehouse.spark, options.url, properties, options.connections)
-    database.append({name: state.table(name) for name in STAR_TABLES})
+    return Database(warehouse.spark, options.url, properties, options.connections)
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -216,7 +237,7 @@ def _load_settings(warehouse: Warehouse, options: Namespace) -> dict[str, Any]:
         "location": warehouse.location,
         "schema": warehouse.catalog.name if warehouse.catalog else None,
         "source_format": options.format,
-        "rules": LoadRules(options.dates, options.target_period),
+        "rules": LoadRules(options.dates, options.target_period, options.hold_future),
     }
 
 
@@ -231,6 +252,7 @@ def _with_source(warehouse: Warehouse, source: str | None) -> str:
     with sandbox(spark).change() as change:
         for name, paths in tables.items():
             change.link(name, paths)
+            change.tables[name].columns = stored_columns(spark, name, paths)
     return change.warehouse.location
 
 
@@ -268,10 +290,17 @@ def _parser() -> ArgumentParser:
         add = command(run, schema=run is _daily, formats=SOURCE_FORMATS)
         add("--dates", choices=DATE_HANDLINGS, default="strict", help="how to read order dates")
         add("--target-period", choices=TARGET_PERIODS, default="batch", help="how to date targets")
+        add("--hold-future", action="store_true", help="hold back headers dated after arrival")
+    command(_deliveries)("--source", required=True, help="a folder with a subfolder for each feed")
     command(_gate)
     command(_publish, schema=True)
-    command(_correct, formats=("parquet", "catalog"))("job", choices=_CORRECTIONS)
-    command(_repair)("jobs", nargs="+", choices=_REPAIRS)
+    command(_correct, formats=SOURCE_FORMATS)("job", choices=_CORRECTIONS)
+
+    add, proof = command(_repair), repairs.DoublingEvidence()
+    add("jobs", nargs="+", choices=_REPAIRS)
+    add("--min-percent", type=int, default=proof.min_percent, help="of a doubled day's lines")
+    add("--min-orders", type=int, default=proof.min_orders, help="that repeat on a doubled day")
+
     command(_rollback)("--to", required=True, type=date.fromisoformat, help="the last day to keep")
     command(_compact)("--file-mb", type=int, default=layout.FILE_BYTES // 1024 // 1024)
     command(_unused)
@@ -280,10 +309,10 @@ def _parser() -> ArgumentParser:
     add("--to", required=True, help="the folder or URI to export to")
     add("--month", action="append", type=_month, help="export only this month, as yyyy-mm")
 
-    add = command(_database)
-    add("--url", required=True, help="a JDBC URL")
-    add("--properties", type=Path, help="a JSON file with credentials and other JDBC options")
-    add("--connections", type=int, default=8, help="parallel connections per table")
+    for add in (command(_database), command(_import)):
+        add("--url", required=True, help="a JDBC URL")
+        add("--properties", type=Path, help="a JSON file with credentials and other JDBC options")
+        add("--connections", type=int, default=8, help="parallel connections per table")
 
     add = command(_stream)
     add("job", choices=_STREAMS)

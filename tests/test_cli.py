@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
+from datetime import datetime
 
 import pytest
 
 from tallyhouse.cli import NOTHING_NEW, QUALITY_FAILED, main
 from tallyhouse.sources.database import private_database
-from tests.small_shop import export
+from tests.small_shop import ORDERS, export, export_csv, send_csv
 
 
 @pytest.fixture
@@ -53,3 +55,16 @@ def test_housekeeping_exports_and_reports(spark, run, warehouse, tmp_path, capsy
     assert report.where("category = 'Furniture'").first().attainment == 0.2
     run("stream", "line-quality", "--source", source)
     assert warehouse.table("daily_line_quality").first().unknown_products == 2
+
+
+def test_corrections_run_on_csv_files_in_the_order_of_their_arrival(run, warehouse, tmp_path):
+    source = export_csv(tmp_path / "in")
+    run("deliveries", "--source", source)
+    send_csv(tmp_path / "in", "orders", "a correction.csv", [("B-2", "09-04-2018", *ORDERS[1][2:])])
+    os.utime(f"{source}/orders/all.csv", (86_400, 86_400))
+    for job in ("upsert", "history", "backfill", "quarantine"):
+        assert run("correct", job, "--source", source, "--format", "csv") == 0
+    facts, history = map(warehouse.table, ("fact_orders", "order_header_history"))
+    assert (facts.count(), facts.where("order_id = 'B-2'").first().order_date.day) == (7, 9)
+    first, second = history.where("order_id = 'B-2'").orderBy("version").collect()
+    assert (first.valid_from, second.order_date.day) == (datetime(1970, 1, 2), 9)
