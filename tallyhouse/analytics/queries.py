@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import baskets, customers, estimates, sales
+from tallyhouse.analytics.restatements import revenue_as_known
 from tallyhouse.sources.tables import read_table, read_tables, sandbox
 
 
@@ -14,6 +15,11 @@ def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.attainment(*read_tables(spark, data_dir, *names))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as it was known on every day on which it changed."""
+    return revenue_as_known(*read_tables(spark, data_dir, "raw_orders", "raw_order_details"))
+
+
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, profit, margin and orders by year, category and sub-category, with subtotals."""
     return sales.product_subtotals(*read_tables(spark, data_dir, "fact_orders", "dim_products"))
