@@ -26,6 +26,7 @@ PORTION_BYTES = 1 << 20
 # What a row weighs besides its content, so that a portion of empty rows is bounded too.
 _ROW_BYTES = 64
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: weakref.WeakSet = weakref.WeakSet()
@@ -43,7 +44,7 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text(), *more)
 
 
-def supply_library(spark: SparkSession) -> None:
+def _supply_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application."""
     if spark.sparkContext in _supplied:
         return
@@ -59,9 +60,20 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make a session fit for tasks that use this package.
+
+    Spark holds several copies of each batch that it hands to Python, outside the executor's heap.
+    Their size is therefore lowered, unless the session has its own setting for it.
+    """
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "6m")
+
+
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that uses this package."""
-    supply_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -73,7 +85,7 @@ def with_computed(
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add the ``columns`` that ``compute`` derives from a portion of ``source``; no shuffle."""
-    supply_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
 
     @F.arrow_udf(ddl(columns))
     def computed(values: pa.Array) -> pa.Array:
