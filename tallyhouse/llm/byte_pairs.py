@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from functools import cached_property
 
 import numpy as np
@@ -19,6 +20,12 @@ _WORDS_PER_CALL = 4096
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’)\]]*\Z""")
 _LINE_END = re.compile(r"[\n。！？]\Z")
 
+_BLANK, _MARK, _ALPHANUMERIC = 1, 2, 3
+_BYTE_KINDS = np.zeros(256, np.uint8)
+_BYTE_KINDS[list(b" \t\r\n")] = _BLANK
+_BYTE_KINDS[list(string.punctuation.encode())] = _MARK
+_BYTE_KINDS[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
+
 
 class BytePairEncoder:
     """Encodes Arrow columns with a byte-level BPE tokenizer, which is built once per worker."""
@@ -32,16 +39,20 @@ class BytePairEncoder:
             or splitter.get("type") != "ByteLevel"
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
-            or any(" " in token["content"] or token["rstrip"] for token in parts["added_tokens"])
+            or any(token["rstrip"] or token["single_word"] for token in parts["added_tokens"])
         ):
             raise ValueError("Only byte-level tokenizers that split text at spaces are supported.")
+        self._added = [token["content"].encode() for token in parts["added_tokens"]]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and the offsets of each text's."""
         data, bounds = from_binary(texts)
-        # A space after a visible ASCII character always starts a new pre-token.
-        after_visible = np.roll((data > 0x20) & (data < 0x7F), 1)
-        words, word_offsets = cut_texts(data, bounds, (data == 0x20) & after_visible)
+        cuts, content = _starts_pre_token(data), data.tobytes()
+        # The tokenizer takes its added tokens out first, so each must stay in one part.
+        for token in self._added:
+            for found in re.finditer(re.escape(token), content):
+                cuts[found.start() + 1 : found.end() + len(token)] = False
+        words, word_offsets = cut_texts(data, bounds, cuts)
         ids, id_offsets = from_lists(self._cache(words))
         return ids, id_offsets[word_offsets]
 
@@ -79,3 +90,17 @@ class BytePairEncoder:
         texts = (self._tokenizer.decode([n]) for n in range(self._tokenizer.get_vocab_size()))
         roles = [(_LINE_END.search(t), _SENTENCE_END.search(t), t.startswith(" ")) for t in texts]
         return np.array(roles, bool).T.copy()
+
+
+def _starts_pre_token(data: np.ndarray) -> np.ndarray:
+    """Bytes at which the tokenizer starts a new pre-token, whatever stands further away.
+
+    Cutting a text there changes no id. The more cuts are known, the fewer parts are distinct.
+    """
+    kinds = _BYTE_KINDS.take(data)
+    # Two-byte characters from U+00C0 on are never white space.
+    wide = np.roll((data >= 0xC3) & (data <= 0xDF), 1)
+    blank = (kinds == _BLANK) & np.roll((kinds >= _MARK) | wide, 1)
+    mark = (kinds == _MARK) & np.roll(kinds == _ALPHANUMERIC, 1)
+    new_line = (kinds == _ALPHANUMERIC) & np.roll(blank & (data == 0x0A), 1)
+    return blank | mark | new_line

@@ -29,8 +29,11 @@ def ids_of(text):
     return [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-@settings(database=None, deadline=None, max_examples=300)
-@given(st.text("as't 1.\n\t  é漢", max_size=30))
+FRAGMENTS = [*"as't 1.\n\t\r\u00a0\u2003\x85é×漢", "'ll", "<|endoftext|>"]
+
+
+@settings(database=None, deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40).map("".join))
 def test_encoding_word_by_word_equals_encoding_whole(text):
     assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)[:-1]
 
