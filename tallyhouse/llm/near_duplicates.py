@@ -107,15 +107,12 @@ class _Linker:
         self, texts: DataFrame, originals: DataFrame, similarity: Similarity, tiling: Tiling
     ) -> None:
         self._similarity, self._tiling = similarity, tiling
-        seats = originals.select(
-            F.posexplode("buckets").alias("band", "bucket"),
-            "doc_id",
-            tiling.load(F.col("size")).alias("load"),
-            F.col("doc_id").alias("component"),
-        )
+        load = tiling.load(F.col("size")).alias("load")
+        seats = originals.select(F.posexplode("buckets").alias("band", "bucket"), "doc_id", load)
         shared = store(seats.groupBy("bucket").count().where("count > 1").select("bucket")).rows
-        self._seats = store(lookup(seats, shared, ["bucket"], "left_semi")).rows
-        seated = originals.join(self._seats.select("doc_id").distinct(), "doc_id", "left_semi")
+        seats = store(lookup(seats, shared, ["bucket"], "left_semi")).rows
+        self._seats = seats.withColumn("component", F.col("doc_id"))
+        seated = originals.join(seats.select("doc_id").distinct(), "doc_id", "left_semi")
         self._texts = store(texts.join(seated.select("doc_id", "buckets"), "doc_id")).rows
 
     def components(self) -> DataFrame:
@@ -125,10 +122,13 @@ class _Linker:
             buckets, left = self._open_buckets(seats)
             seats = lookup(seats, buckets, ["bucket"], "inner")
             if not left or left > _WORTH_ANOTHER_PASS * crowd:
-                return self._connect(known, self._all_tiles(store(seats).rows))
+                return self._connect(known, self._all_tiles(seats), self._texts)
             crowd, seats = left, store(seats).rows
-            known = self._connect(known, self._leader_tiles(seats.where("minor_parts > 1")))
-            seats = self._thinned(seats, known)
+            crowded = seats.where("minor_parts > 1")
+            members = store(crowded.select("doc_id").distinct()).rows
+            texts = store(self._texts.join(members, "doc_id", "left_semi")).rows
+            known = self._connect(known, self._leader_tiles(crowded), texts)
+            seats = self._thinned(seats, known, texts)
 
     def _open_buckets(self, seats: DataFrame) -> tuple[DataFrame, int]:
         """The buckets that span components, and the load of those that are crowded.
@@ -182,26 +182,26 @@ class _Linker:
             }
         )
 
-    def _connect(self, known: DataFrame | None, tiles: DataFrame) -> DataFrame:
+    def _connect(self, known: DataFrame | None, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """The components that the links within ``tiles`` form with those already ``known``."""
         tiles = tiles.select("tile", "side", "band", "doc_id", "component")
-        filled = tiles.join(self._texts, "doc_id").repartition("tile")
+        filled = tiles.join(texts, "doc_id").repartition("tile")
         task = partial(_link_tiles, similarity=self._similarity)
         ordered = filled.sortWithinPartitions("tile", "side", "doc_id")
         links = store(map_batches(ordered, task, "node bigint, component bigint")).rows
         return connected_components(links if known is None else links.unionByName(known))
 
-    def _thinned(self, seats: DataFrame, components: DataFrame) -> DataFrame:
+    def _thinned(self, seats: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
         """The seats with their new components, without those in crowds that are settled."""
         current = components.toDF("doc_id", "joined")
         seats = seats.where("minor_parts = 1 OR doc_id <> leader").join(current, "doc_id", "left")
         seats = seats.withColumn("component", F.coalesce("joined", "doc_id"))
         seats = store(seats.selectExpr(*self._seats.columns, "minor_parts > 1 AS crowded")).rows
         crowds = seats.where("crowded")
-        hopeful = crowds.join(self._sharing_enough(crowds), "doc_id", "left_semi")
+        hopeful = crowds.join(self._sharing_enough(crowds, texts), "doc_id", "left_semi")
         return store(seats.where("NOT crowded").unionByName(hopeful).drop("crowded")).rows
 
-    def _sharing_enough(self, seats: DataFrame) -> DataFrame:
+    def _sharing_enough(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """The texts that have the needed share of their shingles in other seated components."""
         similarity = self._similarity
 
@@ -209,7 +209,7 @@ class _Linker:
             found = Shingles(portion, similarity)
             return {"shingles": arrays.to_lists(found.labelled.view(np.int64), found.offsets)}
 
-        texts = self._texts.join(seats.select("doc_id", "component").distinct(), "doc_id")
+        texts = texts.join(seats.select("doc_id", "component").distinct(), "doc_id")
         listed = with_computed(texts, F.col("text"), split, {"shingles": "array<bigint>"})
         listed = store(listed.select("doc_id", "component", "shingles")).rows
         shingles = listed.selectExpr(
