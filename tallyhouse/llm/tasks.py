@@ -27,6 +27,7 @@ PORTION_BYTES = 1 << 20
 _ROW_BYTES = 64
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CODEC = "spark.sql.parquet.compression.codec"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: weakref.WeakSet = weakref.WeakSet()
@@ -140,7 +141,8 @@ def _regroup(keyed: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Batches:
 
 def store(rows: DataFrame, **figures: Column) -> Written:
     """Compute ``rows`` into shared scratch space, then free the shuffle files that led to them."""
-    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    spark = rows.sparkSession
+    with setting(spark, _SHUFFLE_CLEANUP, "true"), setting(spark, _CODEC, "zstd"):
         return materialize(rows, **figures)
 
 
