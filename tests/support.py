@@ -40,6 +40,7 @@ _DUCKDB_TYPES = {
     "double": "DOUBLE",
     MONEY: "DECIMAL(10,2)",
     MONEY_TOTAL: "DECIMAL(20,2)",
+    "decimal(38,2)": "DECIMAL(38,2)",
 }
 
 
