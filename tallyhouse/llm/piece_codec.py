@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import from_binary, from_lists, offsets_of, to_lists
-from tallyhouse.llm.tasks import whole_text, with_computed
+from tallyhouse.llm.tasks import portions, whole_text, with_computed
 from tallyhouse.llm.vocabularies import TOKENIZER_PORTION_BYTES, Kind, PieceModel
 from tallyhouse.llm.words import WordCache
 
@@ -58,6 +58,20 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     return with_computed(rows, F.col("ids"), compute, {"decoded": "string"})
 
 
+def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one step, which needs one Python worker and not two."""
+    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(PieceModel.load(model_path)))
+
+    def compute(texts: pa.Array) -> dict:
+        ids = codec.value.encode(texts, end=True)
+        parts = portions([pa.record_batch({"ids": ids})], "ids")
+        decoded = pa.concat_arrays([codec.value.decode(part["ids"]) for part in parts])
+        return {"ids": ids, "decoded": decoded}
+
+    columns = {"ids": "array<int>", "decoded": "string"}
+    return with_computed(docs, whole_text(), compute, columns, TOKENIZER_PORTION_BYTES)
+
+
 class PieceCodec:
     """Encodes and decodes Arrow columns. Its tables are built on first use, once per worker.
 

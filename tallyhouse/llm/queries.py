@@ -86,7 +86,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents, and digest both the ids and the decoded text."""
-    return piece_codec.decode(piece_codec.encode(read_corpus(spark, data_dir))).select(
+    return piece_codec.round_trip(read_corpus(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -7,11 +7,11 @@ is that of the vocabulary and does not depend on the corpus.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -80,7 +80,6 @@ class PieceModel:
             "no byte fallback": not trainer.get(35),
             "normalisation rules": normalizer.get(2) or normalizer.get(4, True),
             "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(loaded.kinds),
-            "pieces that span words": any(re.search("[^ ] ", piece) for piece in loaded.ids()),
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise ValueError(f"Unsupported SentencePiece model: it has {', '.join(reasons)}.")
@@ -91,14 +90,27 @@ class PieceModel:
         return {piece: n for n, piece in enumerate(self.pieces) if self.kinds[n] == kind}
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut texts before each run of spaces, which no piece crosses. Gives words and offsets."""
+        """Cut texts wherever no piece can cross, such as before a space or a comma.
+
+        Gives the parts, which are mostly words, and the offsets of each text's.
+        """
         texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
         if self.leading_space:
             lead = pc.if_else(pc.equal(texts, ""), "", " ")
             texts = pc.binary_join_element_wise(lead, texts, "")
         data, bounds = from_binary(texts)
-        space = data == 0x20
-        return cut_texts(data, bounds, space & ~np.roll(space, 1))
+        neighbours = np.roll(data, 1).astype(np.uint16) << 8 | data
+        return cut_texts(data, bounds, self._never_joined.take(neighbours))
+
+    @cached_property
+    def _never_joined(self) -> np.ndarray:
+        """For two bytes, whether they are neighbours neither within a piece nor a character."""
+        apart = np.ones((256, 256), bool)
+        apart[:, 0x80:0xC0] = False
+        for spelled in map(str.encode, self.ids()):
+            for pair in zip(spelled, spelled[1:]):
+                apart[pair] = False
+        return apart
 
 
 def _fields(message: bytes) -> dict[int, list]:
