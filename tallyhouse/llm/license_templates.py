@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+# These stand for notices that name no licence.
+SEE_LICENSE_FILE = "LicenseRef-See-License-File"
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _BSD_CLAUSES = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: Redistributions of source code must retain the
@@ -48,7 +52,7 @@ _WORDINGS = {
         of version 3 of the GNU General Public License, supplemented by the additional permissions
         listed below.
     """,
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    ALL_RIGHTS_RESERVED: "All rights reserved.",
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
@@ -68,9 +72,40 @@ _WORDINGS = {
     """,
 }
 
+# Other common wordings: the Apache licence's own grant, a foundation's header, and pointers.
+_FURTHER_WORDINGS = [
+    (
+        "Apache-2.0",
+        """
+        Grant of Copyright License. Subject to the terms and conditions of this License, each
+        Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge,
+        royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of,
+        publicly display, publicly perform, sublicense, and distribute the Work and such Derivative
+        Works in Source or Object form.
+        """,
+    ),
+    (
+        "Apache-2.0",
+        """
+        Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+        agreements. See the NOTICE file distributed with this work for additional information
+        regarding copyright ownership. The ASF licenses this file to You under the Apache License,
+        Version 2.0 (the "License"); you may not use this file except in compliance with the
+        License. You may obtain a copy of the License at
+        """,
+    ),
+    (SEE_LICENSE_FILE, "See the LICENSE file for details."),
+    (SEE_LICENSE_FILE, "See the LICENSE file in the project root for license information."),
+    (
+        SEE_LICENSE_FILE,
+        "Use of this source code is governed by a license that can be found in the LICENSE file.",
+    ),
+]
+
 # The GNU licences by name and version, and the header that they share.
 _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
     "LGPL-2.0": ("GNU Library General Public License", "2"),
@@ -106,6 +141,7 @@ def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and one of its wordings."""
     return [
         *_WORDINGS.items(),
+        *_FURTHER_WORDINGS,
         *((spdx, _GNU_HEADER.format(*naming)) for spdx, naming in _GNU.items()),
         *((spdx, f"{opening} {name}") for spdx, name in _NAMES.items() for opening in _OPENINGS),
         *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _WORDINGS | _NAMES),

@@ -1,9 +1,10 @@
 """Finding the licence of every file in a collection of repositories, with SQL functions alone.
 
 Licence files, and the notices anywhere in other files, are compared with templates by the cosine
-of sparse TF-IDF vectors. A file without a notice of its own takes the licence of the nearest
-directory above it that has a licence file. Ancestors are listed per directory and joined by path,
-so no directory is ever gathered in one place.
+of sparse TF-IDF vectors; a passage that stands in millions of files is compared once. A file
+without a notice of its own takes the licence of the nearest directory above it that has a licence
+file. Ancestors are listed per directory and joined by path, so no directory is ever gathered in one
+place.
 """
 
 from __future__ import annotations
@@ -13,8 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.license_templates import standard_templates
+from tallyhouse.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    SEE_LICENSE_FILE,
+    standard_templates,
+)
 from tallyhouse.llm.tasks import store, whole_text
+from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup
 
 # SPDX's word for a licence that could not be identified.
@@ -42,9 +48,14 @@ _LICENSE_FILE = (
     r"(\w+-)?((un)?licen[cs]e|copying)([-._].*)?$"
 )
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
-_LINE_OR_SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{L})"
+_SENTENCE_END = r"(?<=[.!?])\s+(?=\p{L})"
 _WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"
 
+# A licence's clauses may run over this many paragraphs.
+_CLAUSES = 5
+# A passage with fewer terms than this only mentions a licence; a longer one spells it out.
+_WORDING_TERMS = 40
+
 
 def scan_licenses(
     files: DataFrame,
@@ -58,9 +69,12 @@ def scan_licenses(
     path of the file that states it) and ``origin``: ``license_file``, ``header``, ``inherited``, or
     ``none`` with nulls. ``templates`` are pairs of identifier and wording.
 
-    Of the passages that reach ``min_cosine`` the longest decides, with its most similar template;
-    ties go to the first identifier. A licence file that matches nothing is ``NOASSERTION`` and
-    still shields its directory from those above. Of several in a directory, the best match counts.
+    A passage matches its most similar template if they reach ``min_cosine``; ties go to the first
+    identifier. A file's licence is the first that it spells out, else the first that it mentions.
+    A mere reservation of rights counts last, and not at all beside a pointer to a licence file.
+
+    A licence file that matches nothing is ``NOASSERTION`` and still shields its directory from
+    those above. Of several in a directory, the first identified one by path is handed down.
 
     Null text has no notice. Null is a repository like any other, and a file with a null path
     neither inherits nor bequeaths. Repeated rows each get their result.
@@ -82,8 +96,10 @@ def scan_licenses(
     described = store(described.withColumn("text", evidence)).rows
 
     vectors = _template_vectors(files.sparkSession, templates or standard_templates())
-    matches = _best_matches(_passages(described, cues), vectors, min_cosine)
-    own = store(described.drop("text").join(matches, "file", "left")).rows
+    passages = store(_passages(described, cues)).rows
+    matches = store(_best_templates(passages, vectors, min_cosine)).rows
+    found = lookup(passages.drop("text"), matches, ["passage"], "inner")
+    own = store(described.drop("text").join(_first_statements(found), "file", "left")).rows
     inherited = lookup(own, _inheritance(own), ["repo", "directory"], nulls_match=True)
 
     declares = F.col("is_license_file") | F.col("license").isNotNull()
@@ -109,15 +125,22 @@ def _declaration() -> Column:
 
 
 def _passages(described: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """What may be a statement of a licence: a licence file or all notices, a notice, a line."""
+    """What may state a licence: a notice, its sentences and lines, and it with what follows.
+
+    ``passage`` is a digest of the ``text``, and ``place`` the number of its first paragraph.
+    """
 
-    def with_cue(pattern: str) -> Column:
-        return F.filter(F.split("text", pattern), lambda part: _has_cue(part, cues))
+    def readings(paragraph: Column, place: Column) -> Column:
+        run = F.array_join(F.slice("paragraphs", place + 1, _CLAUSES), " ")
+        parts = F.concat(*(F.split(paragraph, _SENTENCE_END + also) for also in ("", r"|\n")))
+        cued = F.filter(parts, lambda part: _has_cue(part, cues))
+        texts = F.array_distinct(F.concat(F.array(paragraph, run), cued))
+        return F.when(_has_cue(paragraph, cues) | (F.col("is_license_file") & (place == 0)), texts)
 
-    texts = described.where("text IS NOT NULL").withColumn("notices", with_cue(_BLANK_LINE))
-    whole = F.expr("array(if(is_license_file, text, array_join(notices, ' ')))")
-    passages = F.array_distinct(F.concat(whole, "notices", with_cue(_LINE_OR_SENTENCE_END)))
-    return texts.select("file", F.posexplode(passages).alias("passage", "text"))
+    cut = described.where("text IS NOT NULL").withColumn("paragraphs", F.split("text", _BLANK_LINE))
+    placed = cut.select("file", F.posexplode(F.transform("paragraphs", readings)))
+    texts = placed.selectExpr("file", "pos AS place", "explode(col) AS text")
+    return texts.withColumn("passage", F.unhex(F.md5("text")))
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
@@ -151,29 +174,37 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return by_term.agg(F.collect_list(F.struct("template", "license", "weight")).alias("uses"))
 
 
-def _best_matches(passages: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """For each ``file`` that matches: ``license``, ``cosine`` and its number of ``terms``."""
-    passage = Window.partitionBy("file", "passage")
-    terms = _term_counts(passages.repartition("file", "passage"), "file", "passage")
-    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    weighted = terms.join(F.broadcast(vectors), "term", "left").select(
-        "file", "passage", "uses", weight.alias("own")
-    )
+def _best_templates(passages: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """For each distinct ``passage`` that matches: ``license``, ``cosine`` and its ``terms``.
+
+    The shuffle that makes passages distinct also serves all groupings after it.
+    """
+    terms = _term_counts(passages.select("passage", "text").dropDuplicates(["passage"]), "passage")
+    weight = (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own")
+    weighted = terms.join(F.broadcast(vectors), "term", "left").select("passage", "uses", weight)
+    passage = Window.partitionBy("passage")
     norm = F.sqrt(F.sum(F.expr("own * own")).over(passage))
     sized = weighted.withColumns({"norm": norm, "terms": F.count("*").over(passage)})
     cosines = (
-        sized.select("file", "passage", "terms", F.expr("own / norm AS own"), F.inline("uses"))
-        .groupBy("file", "passage", "terms", "template", "license")
+        sized.select("passage", "terms", F.expr("own / norm AS own"), F.inline("uses"))
+        .groupBy("passage", "terms", "template", "license")
         .agg(F.round(F.sum(F.expr("own * weight")), 9).alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
     )
-    best = F.min_by(F.struct("license", "cosine", "terms"), F.expr("(-terms, -cosine, license)"))
-    return cosines.groupBy("file").agg(best.alias("best")).select("file", "best.*")
+    return first_per_key(cosines.drop("template"), ["passage"], [F.desc("cosine"), "license"])
+
+
+def _first_statements(found: DataFrame) -> DataFrame:
+    """The ``license`` and ``cosine`` of the match that speaks for each ``file``."""
+    name, mention = F.col("license"), F.col("terms") < _WORDING_TERMS
+    weaker = [name == ALL_RIGHTS_RESERVED, name == SEE_LICENSE_FILE, mention]
+    first = first_per_key(found, ["file"], [*weaker, "place", F.desc("cosine"), name])
+    return first.where(name != SEE_LICENSE_FILE).select("file", "license", "cosine")
 
 
 def _inheritance(own: DataFrame) -> DataFrame:
     """For each ``repo`` and ``directory``, the ``bequest`` of its nearest licence file."""
-    preference = F.expr("(license IS NULL, -terms, -cosine, path, license)")
+    preference = F.expr("(license IS NULL, path, license, -cosine)")
     licensed = own.where("is_license_file").groupBy("repo", F.col("directory").alias("ancestor"))
     licensed = store(licensed.agg(F.min_by(_declaration(), preference).alias("bequest"))).rows
 

@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 
 from tallyhouse.llm import licenses
-from tallyhouse.llm.license_templates import standard_templates
+from tallyhouse.llm.license_templates import SEE_LICENSE_FILE, standard_templates
 from tallyhouse.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes
 from tests.support import bag, loose_frame
@@ -35,7 +35,17 @@ def test_every_template_is_recognised_as_a_comment_after_a_copyright_line(spark)
     names, wordings = zip(*standard_templates())
     comments = (textwrap.indent(textwrap.fill(" ".join(text.split())), " * ") for text in wordings)
     sources = [f"/*\n * Copyright 2020 Ann Example\n *\n{text}\n */\nint x;" for text in comments]
-    assert tuple(row.license for row in scan_texts(spark, sources)) == names
+    assert tuple(row.license or SEE_LICENSE_FILE for row in scan_texts(spark, sources)) == names
+
+
+def test_a_bundle_has_the_first_licence_that_it_spells_out(spark):
+    wordings = {name: " ".join(text.split()) for name, text in reversed(standard_templates())}
+    mit, two, three = (wordings[name] for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    clause = re.compile(" (?=Redistributions|Neither|This software)")
+    two, three = clause.sub("\n\n* ", two), clause.sub("\n\n* ", three)
+    bundles = [[APACHE, mit, three], ["Copyright 2020 Ann Example", three, two, mit], [two, three]]
+    found = scan_texts(spark, ["\n\n".join(bundle) for bundle in bundles], "LICENSE")
+    assert [row.license for row in found] == ["MIT", "BSD-3-Clause", "BSD-2-Clause"]
 
 
 def test_notices_are_found_anywhere_and_mere_mentions_are_not(spark):
@@ -80,6 +90,7 @@ def test_files_inherit_from_the_nearest_licence_file(spark, as_if_large):
         ("r", "LICENSE", MIT, "MIT", "LICENSE", "license_file"),
         ("r", "a/b/c/deep.py", None, *from_root),
         ("r", "a/license.py", "", *from_root),
+        ("r", "a/see.py", "# All rights reserved.\n# See the LICENSE file for details", *from_root),
         ("r", "a/own.py", f"# {APACHE}", "Apache-2.0", "a/own.py", "header"),
         ("r", "lib/COPYING.txt", APACHE, "Apache-2.0", "lib/COPYING.txt", "license_file"),
         ("r", "lib/LICENCE", APACHE, "Apache-2.0", "lib/LICENCE", "license_file"),
