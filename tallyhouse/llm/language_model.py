@@ -5,7 +5,8 @@ counts in its own training texts, and gets back their counts in the whole corpus
 builds just the part of the backoff automaton that its texts can reach, and runs them through it.
 
 No n-gram is pruned and nothing is broadcast. N-grams are dealt out by a 63-bit hash of all their
-words, and a block names each only once, so a frequent word or history burdens no single task.
+words, so a frequent history is spread out. A block names each n-gram once, and counts are added up
+in a tree, so even a word that stands in every block sends one task a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -28,13 +29,15 @@ from tallyhouse.llm.words import Words, window_hashes
 from tallyhouse.runtime import Written, shuffle_partitions
 
 _GRAMS_PER_SHARD = 400_000
+# No task adds up the requests of more askers than about this.
+_FAN_IN = 200_000
 
 _BLOCKS = """
     doc_ids array<bigint>, trains array<boolean>, vocabulary binary, tape binary,
     tokens bigint, train_tokens bigint
 """
-_REQUESTS = "shard bigint, block bigint, keys binary, counts binary"
-_ANSWERS = "shard bigint, block bigint, counts binary, distinct_seen bigint"
+_REQUESTS = "shard bigint, asker bigint, keys binary, counts binary"
+_ANSWERS = "shard bigint, asker bigint, counts binary, distinct_seen bigint"
 _SCORES = """
     doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
     base_score double, score double
@@ -62,8 +65,9 @@ def score_documents(
         raise ValueError("order must be at least 1.")
     texts = id_and_text(docs, F.coalesce(training, F.lit(False)).alias("trains"))
     encoded = map_batches(texts, partial(_encode_blocks, block_bytes=block_bytes), _BLOCKS)
-    blocks = store(encoded.withColumn("block", F.monotonically_increasing_id())).rows
-    tokens, train_tokens = (n or 0 for n in blocks.groupBy().sum("tokens", "train_tokens").first())
+    blocks = store(encoded.withColumn("block", F.monotonically_increasing_id()))
+    sizes = blocks.rows.groupBy().sum("tokens", "train_tokens").first()
+    tokens, train_tokens = (size or 0 for size in sizes)
 
     count_type = np.uint32 if train_tokens < 1 << 32 else np.uint64
     shards = max(math.ceil(tokens / _GRAMS_PER_SHARD), 4 * shuffle_partitions(docs))
@@ -92,7 +96,8 @@ def score_documents(
         )
 
     answered = reduce(DataFrame.unionByName, (answer.rows for answer in answers.values()))
-    scores = blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, _SCORES)
+    supplied = blocks.rows.groupBy("block").cogroup(answered.groupBy("asker"))
+    scores = supplied.applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -156,7 +161,7 @@ def _encode_blocks(batches: Batches, block_bytes: int) -> Batches:
         )
 
 
-def _corpus_counts(blocks: DataFrame, length: int, shards: int, count_type: type) -> Written:
+def _corpus_counts(blocks: Written, length: int, shards: int, count_type: type) -> Written:
     """For each block and range of keys, the corpus counts of its n-grams in that range."""
 
     def ask(batches: Batches) -> Batches:
@@ -167,25 +172,63 @@ def _corpus_counts(blocks: DataFrame, length: int, shards: int, count_type: type
             yield pa.record_batch(
                 {
                     "shard": shard[runs[:-1]],
-                    "block": np.full(len(runs) - 1, block.id),
+                    "asker": np.full(len(runs) - 1, block.id),
                     "keys": arrays.to_binary(keys, runs),
-                    "counts": arrays.to_binary(counts.astype(np.uint32), runs),
+                    "counts": arrays.to_binary(counts.astype(count_type), runs),
                 }
             )
 
-    def answer(requests: pa.Table) -> pa.Table:
-        keys, offsets = arrays.from_binary(requests["keys"], np.uint64)
-        grams = pd.factorize(keys)[0]
-        totals = np.bincount(grams, arrays.from_binary(requests["counts"], np.uint32)[0])
+    tapes = blocks.rows.select("block", "trains", "vocabulary", "tape")
+    answers = _answer(map_batches(tapes, ask, _REQUESTS), blocks.count, count_type)
+    return store(answers.withColumn("length", F.lit(length)))
+
+
+def _answer(requests: DataFrame, askers: int, count_type: type) -> DataFrame:
+    """Replace the counts in each request by their sums over all requests.
+
+    Too many askers are pooled, and each pool then asks once on behalf of its members.
+    """
+
+    def answer_all(asked: pa.Table) -> pa.Table:
+        pool = _Pool(asked, count_type)
+        return pool.answers(pool.counts, np.count_nonzero(pool.counts))
+
+    if askers <= _FAN_IN:
+        return requests.groupBy("shard").applyInArrow(answer_all, _ANSWERS)
+
+    def ask_as_one(asked: pa.Table) -> pa.Table:
+        pool = _Pool(asked, count_type)
+        merged = {"keys": [pool.keys.tobytes()], "counts": [pool.counts.tobytes()]}
+        return pa.table({"shard": asked["shard"][:1], "asker": asked["pool"][:1], **merged})
+
+    def hand_down(asked: pa.Table, answer: pa.Table) -> pa.Table:
+        totals = arrays.from_binary(answer["counts"], count_type)[0]
+        return _Pool(asked, count_type).answers(totals, answer["distinct_seen"][0].as_py())
+
+    pools = math.ceil(askers / _FAN_IN)
+    pooled = store(requests.withColumn("pool", F.pmod(F.xxhash64("asker"), F.lit(pools)))).rows
+    members = pooled.groupBy("shard", "pool")
+    answers = store(_answer(members.applyInArrow(ask_as_one, _REQUESTS), pools, count_type)).rows
+    return members.cogroup(answers.groupBy("shard", "asker")).applyInArrow(hand_down, _ANSWERS)
+
+
+class _Pool:
+    """Requests to one shard, merged into their sorted distinct ``keys`` and summed ``counts``."""
+
+    def __init__(self, requests: pa.Table, count_type: type) -> None:
+        self._requests = requests
+        keys, self._offsets = arrays.from_binary(requests["keys"], np.uint64)
+        self.keys, self._numbers = np.unique(keys, return_inverse=True)
+        own_counts = arrays.from_binary(requests["counts"], count_type)[0]
+        self.counts = np.bincount(self._numbers, own_counts).astype(count_type)
+
+    def answers(self, totals: np.ndarray, distinct_seen: int) -> pa.Table:
+        """The ``totals`` of each request's keys. Only the first carries ``distinct_seen``."""
         return pa.table(
             {
-                "shard": requests["shard"],
-                "block": requests["block"],
-                "counts": arrays.to_binary(totals.astype(count_type)[grams], offsets),
-                "distinct_seen": np.pad([np.count_nonzero(totals)], (0, len(requests) - 1)),
+                "shard": self._requests["shard"],
+                "asker": self._requests["asker"],
+                "counts": arrays.to_binary(totals[self._numbers], self._offsets),
+                "distinct_seen": np.pad([distinct_seen], (0, len(self._requests) - 1)),
             }
         )
-
-    requests = map_batches(blocks.select("block", "trains", "vocabulary", "tape"), ask, _REQUESTS)
-    answers = requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
-    return store(answers.withColumn("length", F.lit(length)))

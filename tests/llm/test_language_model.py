@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import language_model, queries
 from tallyhouse.llm.automaton import Smoothing
 from tallyhouse.llm.language_model import score_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, prose
@@ -39,8 +39,9 @@ class PlainModel:
         return (self.counts[gram] + mass * self.probability(gram[1:])) / (seen + mass)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_scores_equal_the_formula_across_many_blocks(spark, order):
+@pytest.mark.parametrize("order, fan_in", [(1, 1000), (2, 1000), (2, 3), (3, 1000), (4, 1000)])
+def test_scores_equal_the_formula_across_many_blocks(spark, monkeypatch, order, fan_in):
+    monkeypatch.setattr(language_model, "_FAN_IN", fan_in)
     rng = random.Random(order)
     few_words = [" ".join(rng.choices("abAcd", k=rng.randint(0, 90))) for _ in range(40)]
     texts = [*ODD_TEXTS, *few_words, *(prose(seed % 7, 150) for seed in range(20))]
