@@ -27,6 +27,7 @@ from tallyhouse.llm import arrays
 from tallyhouse.llm.order_minhash import Shingles, Similarity
 from tallyhouse.llm.tasks import Batches, groups, id_and_text, map_batches, store, with_computed
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.joins import lookup
 
 # Crowds are thinned again as long as a pass leaves at most this share of their load.
@@ -76,10 +77,14 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One whole row of each class, that with the least id, and all rows without an id."""
+    """One whole row of each class, that with the least id, and all rows without an id.
+
+    Among rows with the same id, a hash of the text chooses, so every run keeps the same text.
+    """
     kept = near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
-    firsts = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where(F.col("doc_id").isNull()).unionByName(firsts)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    firsts = first_per_key(rows, ["doc_id"], [F.xxhash64("row.text")]).select("row.*")
+    return firsts.union(docs.where(F.col("doc_id").isNull()))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
