@@ -13,8 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import skew
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.skew import hot_key_pieces
 from tallyhouse.runtime import materialize
 
 SLICE = "_slice"
@@ -25,12 +25,19 @@ _POSITION_BITS = 33
 _BANDS_PER_E_FOLD = 128
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[str], name: str, count: int | None = None
+) -> DataFrame:
     """Number all rows consecutively from 1 in the given order.
 
     Range boundaries are sampled, so the sorted rows are written down once: the numbers then
-    stay the same however often a task is retried.
+    stay the same however often a task is retried. Rows whose ``count`` is known to be too small to
+    be worth splitting get the same numbers from a plain window.
     """
+    if count is not None and count < skew.MIN_HOT_ROWS:
+        number = F.row_number().over(Window.partitionBy("_all").orderBy(*order_by)).cast("long")
+        together = rows.coalesce(1).withColumn("_all", F.spark_partition_id())
+        return together.withColumn(name, number).drop("_all")
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     part = F.expr(f"int(shiftright({name}, {_POSITION_BITS}))")
     identified = ordered.withColumn(name, F.monotonically_increasing_id())
@@ -56,7 +63,7 @@ def slice_hot_groups(
     read than ``rows``.
     """
     whole = rows.withColumn(SLICE, F.lit(None).cast("int"))
-    pieces = hot_key_pieces(rows if weighed_on is None else weighed_on, group_by)
+    pieces = skew.hot_key_pieces(rows if weighed_on is None else weighed_on, group_by)
     if pieces is None:
         return whole
     ranges = rows.where(pieces > 1).repartitionByRange(*group_by, *order_by)

@@ -60,9 +60,10 @@ class Dimension:
             lambda: self.highest_key(stored),
         )
         known = found.rows.where(key.isNotNull()).select(*stored.columns)
-        if not found.figures["unstored"]:
+        if not (count := found.figures["unstored"]):
             return Extension(Written(stored.limit(0), 0, {}), known)
-        numbered = number_rows(found.rows.where(key.isNull()), ["src_pos", *self.text], self.key)
+        unstored = found.rows.where(key.isNull())
+        numbered = number_rows(unstored, ["src_pos", *self.text], self.key, count)
         added = change.append(self.table, numbered.withColumn(self.key, key + highest))
         return Extension(added, known.union(added.rows))
 
@@ -141,7 +142,8 @@ def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dic
     """
 
     def pick_lines() -> tuple[DataFrame, Extension]:
-        picked = materialize(lines_of(change, headers, details)).rows
+        # The lines lie thinly over the export's files. Evened out, they make well-sized facts.
+        picked = materialize(lines_of(change, headers, details).hint("rebalance")).rows
         return picked.drop("src_pos"), PRODUCTS.extend(change, picked)
 
     with short_lived_scratch(change.spark):

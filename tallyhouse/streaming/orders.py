@@ -116,10 +116,10 @@ def _record_activity(change: Change, headers: DataFrame) -> None:
         newcomers=F.count_if(F.isnull("customer_id")),
     )
     rows = active.rows.where("customer_id IS NOT NULL")
-    if active.figures["newcomers"]:
+    if newcomers := active.figures["newcomers"]:
         unknown = active.rows.where("customer_id IS NULL")
-        numbered = number_rows(unknown, ["first_seen", *CUSTOMER], "customer_id")
+        numbered = number_rows(unknown, ["first_seen", *CUSTOMER], "customer_id", newcomers)
         new_id = F.col("customer_id") + change.notes[_HIGHEST_ID]
         rows = rows.unionByName(numbered.withColumn("customer_id", new_id))
-        change.notes[_HIGHEST_ID] += active.figures["newcomers"]
+        change.notes[_HIGHEST_ID] += newcomers
     CUSTOMER_ACTIVITY.put(change, rows)
