@@ -3,6 +3,12 @@
 Each stage takes the documents that the one before it kept. The cheap filters come first, so that
 the stages with shuffles see less.
 
+The filtering stages return their rows unchanged, with all columns, whatever those are called and
+whether or not they are null. A null text counts as empty: the rules reject it, and the other stages
+score, group and pack it like any text. Long texts count whole. Repeated rows pass the two filters
+alike and are reduced to one with the near duplicates, where the least id stays; a row without an id
+is never taken for a copy. No documents give no rows.
+
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
