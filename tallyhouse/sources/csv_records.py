@@ -109,23 +109,30 @@ def _records_of_split_files(text: DataFrame) -> DataFrame:
     In most blocks every line is a record, and those are not shuffled.
     """
     lines = materialize(_describe_lines(text)).rows
-    marked = lookup(lines, materialize(_describe_blocks(lines)).rows, ["file", "block"])
+    blocks = materialize(_describe_blocks(lines), tangled=F.bool_or("tangled"))
+    marked = lookup(lines, blocks.rows.drop("first"), ["file", "block"])
     marked = marked.withColumn("position", F.expr("line + shift"))
-    joined = _join_lines(marked.where("tangled"))
-    records = (
-        marked.where("NOT tangled")
-        .select(*joined.columns)
-        .union(joined)
-        .where(_FILLED)
-        .withColumn("record", F.expr(r"left(text, length(text) - int(endswith(text, '\r')))"))
+    records = marked.where("NOT tangled").select("file", "position", "arrived_at", "text")
+    early = blocks.rows.where("NOT tangled").selectExpr("file", "first.*")
+    if blocks.figures["tangled"]:
+        joined = _join_lines(marked.where("tangled"))
+        records, early = records.union(joined), early.union(joined.drop("arrived_at"))
+
+    firsts = early.where(_FILLED).groupBy("file").agg(F.expr("min((position, text)) AS first"))
+    headers = firsts.select(
+        "file",
+        plain_path("file").alias("file_path"),
+        F.col("first.position").alias("header_position"),
+        header_names(_without_return("first.text")).alias("header"),
     )
-    firsts = materialize(records.groupBy("file").agg(F.min("position").alias("first"))).rows
-    placed = lookup(records, firsts, ["file"], weighed_on=lines)
-    headers = placed.where("position = first").select(
-        "file", plain_path("file").alias("file_path"), header_names(F.col("record")).alias("header")
+    headed = lookup(records.where(_FILLED), materialize(headers).rows, ["file"], weighed_on=lines)
+    return headed.where("position > header_position").select(
+        "file_path", "position", "arrived_at", "header", _without_return("text").alias("record")
     )
-    headed = lookup(placed.where("position > first"), materialize(headers).rows, ["file"])
-    return headed.select("file_path", "position", "arrived_at", "header", "record")
+
+
+def _without_return(text: str) -> Column:
+    return F.expr(rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})")
 
 
 def _describe_lines(text: DataFrame) -> DataFrame:
@@ -164,21 +171,24 @@ def _with_state(steps: DataFrame, order: WindowSpec, start: Column) -> DataFrame
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Each block's start state, and whether it is ``tangled`` by a record of several lines.
+    """Each block's start state and ``first`` line, and whether it is ``tangled``.
 
-    A block is reduced to its end state for both start states, and only that is carried on.
+    That is so if it holds part of a record of several lines. A block is reduced to its end state
+    for both start states, and only that is carried on.
     """
     blocks = lines.groupBy("file", "block").agg(
         F.expr("max(if(if_outside = if_inside, (line, if_inside AS state), NULL)) AS last_set"),
         F.expr("collect_list(if(if_outside AND NOT if_inside, line, NULL)) AS flips"),
         F.expr("max(if(unpaired, line, NULL)) AS last_quote"),
         F.expr("bool_or(if_outside) AS opens"),
+        F.expr(f"min(if({_FILLED}, (line, text), NULL)) AS first"),
         # A block has at most one line more than bytes, so shifted line ids rise across blocks.
         F.expr("2 * block - min(line) AS shift"),
     )
     flipped = "size(filter(flips, at -> at > coalesce(last_set.line, -1))) % 2 = 1"
     steps = blocks.selectExpr(
         *("file", "block", "opens", "shift", "last_quote + shift AS last_quote"),
+        "(first.line + shift AS position, first.text) AS first",
         f"coalesce(last_set.state, false) <> ({flipped}) AS if_outside",
         f"coalesce(last_set.state, true) <> ({flipped}) AS if_inside",
     )
@@ -187,7 +197,7 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
         _with_state(steps, file.orderBy("block"), F.lit(False))
         .withColumn("last_quote", F.max("last_quote").over(file))
         .withColumn("tangled", F.expr("opens OR (starts_inside AND 2 * block <= last_quote)"))
-        .select("file", "block", "shift", "tangled", "starts_inside", "last_quote")
+        .select("file", "block", "shift", "tangled", "starts_inside", "last_quote", "first")
     )
 
 
