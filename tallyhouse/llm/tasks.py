@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import tallyhouse
 from tallyhouse.llm.arrays import run_offsets
-from tallyhouse.runtime import Written, lasting_folder, materialize, setting
+from tallyhouse.runtime import Scratch, lasting_folder, materialize, setting
 from tallyhouse.schemas import ddl
 from tallyhouse.sources import files
 
@@ -139,7 +139,7 @@ def _regroup(keyed: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Batches:
         yield pa.concat_batches(held)
 
 
-def store(rows: DataFrame, **figures: Column) -> Written:
+def store(rows: DataFrame, **figures: Column) -> Scratch:
     """Compute ``rows`` into shared scratch space, then free the shuffle files that led to them."""
     spark = rows.sparkSession
     with setting(spark, _SHUFFLE_CLEANUP, "true"), setting(spark, _CODEC, "zstd"):

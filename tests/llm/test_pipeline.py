@@ -9,7 +9,7 @@ import corpus_pipeline
 from tallyhouse.llm import queries
 from tallyhouse.llm.tasks import store
 from tallyhouse.plain_sql import sql_for
-from tests.llm.corpus import ODD_TEXTS, edited, junk, prose, with_clashes, write_corpus
+from tests.llm.corpus import ODD_TEXTS, documents, edited, junk, prose, with_clashes, write_corpus
 from tests.support import bag, sample_folder
 
 ONE_ROW_PER_INPUT = [
@@ -42,6 +42,19 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == kept[-1]
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path):
+    folder = write_corpus(tmp_path, [prose(seed, 50) for seed in range(5)], [1] * 5)
+    long, twice = ODD_TEXTS[-1], prose(9, 40)
+    docs = documents(spark, [None, "", long, twice, twice, twice], [1, 2, 3, 4, 4, None])
+    rules, classifier, originals, packing = (
+        bag(stage(spark, docs, folder).select("doc_id")) for _, stage in corpus_pipeline.STAGES
+    )
+    assert rules == bag([(3,), (4,), (4,), (None,)])
+    assert classifier == bag(docs.select("doc_id"))
+    assert originals == bag([(1,), (3,), (4,), (None,)])
+    assert packing >= classifier and packing.keys() == classifier.keys()
+
+
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, [])).collect() == []
