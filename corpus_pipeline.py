@@ -61,10 +61,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, storing each stage's result."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply all stages to the documents of a data folder.
+
+    Each stage's result is stored, and freed as soon as the next stage has stored its own.
+    """
+    docs, previous = read_corpus(spark, sf_dir), None
     for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir)).rows
+        stored = store(stage(spark, docs, sf_dir))
+        if previous is not None:
+            previous.discard()
+        docs, previous = stored.rows, stored
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
