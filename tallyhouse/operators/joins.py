@@ -13,7 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import fits_broadcast, hot_key_pieces, paired_key_pieces, piece_of
+from tallyhouse.operators.skew import (
+    broadcast_limit,
+    fits_broadcast,
+    hot_key_pieces,
+    paired_key_pieces,
+    piece_of,
+)
+
+# A row of a Bloom filter: its number and 64 bits.
+_FILTER_ROW_BYTES = 16
 
 
 def join_on(
@@ -88,11 +97,34 @@ def match_many(
 def keep_matching(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
-    """The rows whose key occurs in ``other``, each once however often it occurs there."""
+    """The rows whose key occurs in ``other``, each once however often it occurs there.
+
+    Where the keys are too many to broadcast, most other rows are still dropped before the shuffle.
+    """
     known = narrowed_to(other, rows, keys).select(*keys).distinct()
+    if not fits_broadcast(known) and not fits_broadcast(rows):
+        rows = probably_matching(rows, other, keys)
     return lookup(rows, known, keys, "left_semi", nulls_match=nulls_match).select(*rows.columns)
 
 
+def probably_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``other`` and some more, found without shuffling ``rows``.
+
+    This is a Bloom filter of the size that may be broadcast, however many keys there are. It takes
+    many times more of them than a broadcast could, and then gradually lets everything through.
+    """
+    size = broadcast_limit(rows) // _FILTER_ROW_BYTES
+    # Equal keys of different types have different hashes.
+    if size < 1 or rows.select(*keys).dtypes != other.select(*keys).dtypes:
+        return rows
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = f"pmod({digest} >> 12, {size})"
+    bits = f"(shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(({digest} >> 6) & 63)))"
+    marks = other.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    present = F.expr(f"_word = {word} AND (_bits & {bits}) = {bits}")
+    return rows.join(F.broadcast(marks), present, "left_semi")
+
+
 def drop_matching(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:

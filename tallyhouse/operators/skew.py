@@ -105,7 +105,12 @@ def gather_by(
     return rows.withColumn("_piece", piece).hint("rebalance", *keys, "_piece").drop("_piece")
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether Spark's size estimate is within the :func:`broadcast_limit`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= broadcast_limit(rows)

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import repeat_rows
-from tallyhouse.operators.joins import drop_matching, join_on, lookup, match_many, narrowed_to
+from tallyhouse.operators.joins import (
+    drop_matching,
+    join_on,
+    keep_matching,
+    lookup,
+    match_many,
+    narrowed_to,
+    probably_matching,
+)
 from tallyhouse.operators.ordered import (
     SLICE,
     lower_medians,
@@ -172,3 +180,12 @@ def test_single_edits_are_found_anywhere_in_a_text(spark):
     }
     named = loose_frame(spark, rows, id="bigint", place="int", name="string")
     assert set(bag(one_edit_links(named, "id", "name", ["place"]))) == expected
+
+
+def test_keys_beyond_a_broadcast_still_thin_the_rows_before_the_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4000")
+    rows = spark.range(50_000).selectExpr("nullif(string(id), '0') AS key")
+    wanted = rows.where("key IS NULL OR endswith(key, '00')")
+    passing = bag(probably_matching(rows, wanted, ["key"]))
+    assert bag(wanted) <= passing and passing.total() < 1500
+    assert bag(keep_matching(rows, wanted, ["key"], nulls_match=True)) == bag(wanted)
