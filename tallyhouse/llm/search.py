@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.block_max import SCORE_UNIT, BestHits, Bm25, Shard
-from tallyhouse.llm.tasks import Batches, id_and_text, map_batches, portions, store, with_computed
+from tallyhouse.llm.tasks import Batches, id_and_text, map_batches, portions, store
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import scratch_folder, small_frame
@@ -139,13 +139,14 @@ def _invert(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _weighted_queries(index: SearchIndex, queries: DataFrame) -> DataFrame:
-    def split(texts: pa.Array) -> dict:
-        return {"terms": arrays.to_lists(*_terms(texts))}
+    def split(batches: Batches) -> Batches:
+        for portion in portions(batches, "text"):
+            terms, offsets = _terms(portion["text"])
+            query_ids = portion["doc_id"].take(arrays.owners(offsets))
+            yield pa.record_batch({"query_id": query_ids, "term": terms})
 
     texts = id_and_text(queries.select(F.col("query_id").alias("doc_id"), "text")).dropna()
-    listed = with_computed(texts, F.col("text"), split, {"terms": "array<bigint>"})
-    terms = listed.select(F.col("doc_id").alias("query_id"), F.explode("terms").alias("term"))
-    terms = store(terms.distinct()).rows
+    terms = store(map_batches(texts, split, "query_id bigint, term bigint").distinct()).rows
     weight = F.log1p((index.n_docs - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     weights = store(index.document_frequencies()).rows.select("term", weight.alias("weight"))
     by_query = lookup(terms, weights, ["term"], "inner").groupBy("query_id")
