@@ -33,6 +33,9 @@ from tallyhouse.operators.joins import lookup
 # Crowds are thinned again as long as a pass leaves at most this share of their load.
 _WORTH_ANOTHER_PASS = 0.7
 
+# Ids may repeat, so a text is known by its id together with a hash of it.
+_IDENTITY = ["doc_id", "digest"]
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -56,35 +59,55 @@ def near_duplicate_classes(
     """For each row its ``doc_id`` and ``class_id``, the least id among its near duplicates.
 
     Texts that differ only in case and white space are exact copies, so all texts without words,
-    null ones included, form one class. Rows that repeat an id are one document and get one class.
-    A row without an id is compared with nothing and has a null class. ``tiling`` affects the plan
-    only, never the result.
+    null ones included, form one class. Each row is classed by its own text: an id that stands for
+    several texts does not link them. A row without an id is compared with nothing and has a null
+    class. ``tiling`` affects the plan only, never the result.
     """
-    texts = id_and_text(docs)
-    sketches = store(_sketch(texts, similarity)).rows
-    named = sketches.where("doc_id IS NOT NULL")
-    originals = named.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "buckets"))
-    )
-    originals = store(originals).rows
-    components = _Linker(texts, originals, similarity, tiling).components()
-
-    classes = originals.join(components, originals.doc_id == components.node, "left")
-    classes = classes.selectExpr("fingerprint", "coalesce(component, doc_id) AS class_id")
-    classed = lookup(named.select("doc_id", "fingerprint"), classes, ["fingerprint"])
-    unnamed = sketches.where("doc_id IS NULL").selectExpr("doc_id", "doc_id AS class_id")
+    found = _Classes(docs, similarity, tiling)
+    heads = found.heads.selectExpr("component", "doc_id AS class_id")
+    classes = lookup(found.members, heads, ["component"], weighed_on=found.components)
+    named = found.sketches.where("doc_id IS NOT NULL").select("doc_id", "fingerprint")
+    classed = lookup(named, classes.select("fingerprint", "class_id"), ["fingerprint"])
+    unnamed = found.sketches.where("doc_id IS NULL").selectExpr("doc_id", "doc_id AS class_id")
     return classed.select("doc_id", "class_id").unionByName(unnamed)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of each class, that with the least id, and all rows without an id.
 
-    Among rows with the same id, a hash of the text chooses, so every run keeps the same text.
+    An id stays once for each class in which it is the least, so no text is lost to a repeated id.
+    Ties go by a hash of the text and then by the other columns, so every run keeps the same rows.
     """
-    kept = near_duplicate_classes(docs, similarity).where("doc_id = class_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    firsts = first_per_key(rows, ["doc_id"], [F.xxhash64("row.text")]).select("row.*")
-    return firsts.union(docs.where(F.col("doc_id").isNull()))
+    rows = _identified(docs, F.struct("*").alias("row")).drop("text").where("doc_id IS NOT NULL")
+    distinct = first_per_key(rows, _IDENTITY, [F.col("row").dropFields("text").cast("string")])
+    kept = distinct.join(_Classes(docs, similarity, Tiling()).heads, _IDENTITY, "left_semi")
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+
+
+def _identified(docs: DataFrame, *more: Column) -> DataFrame:
+    return id_and_text(docs, *more).withColumn("digest", F.xxhash64("text"))
+
+
+class _Classes:
+    """The classes of a corpus, found among its distinct texts, each of which is a ``node``.
+
+    ``sketches`` has a row per document, ``members`` the ``component`` of each ``fingerprint``,
+    ``components`` that of the linked nodes alone, and ``heads`` the first row of each component.
+    """
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, tiling: Tiling) -> None:
+        texts, first = _identified(docs), F.min(F.struct(*_IDENTITY)).alias("first")
+        self.sketches = store(_sketch(texts, similarity)).rows
+        copies = self.sketches.where("doc_id IS NOT NULL").groupBy("fingerprint")
+        nodes = copies.agg(first, *(F.first(c).alias(c) for c in ("size", "buckets")))
+        nodes = nodes.select("fingerprint", "first.*", "size", "buckets")
+        nodes = store(nodes.withColumn("node", F.monotonically_increasing_id())).rows
+
+        self.components = _Linker(texts, nodes, similarity, tiling).components()
+        members = nodes.select("fingerprint", "node", *_IDENTITY)
+        members = members.join(self.components, "node", "left")
+        self.members = members.withColumn("component", F.coalesce("component", "node"))
+        self.heads = self.members.groupBy("component").agg(first).select("component", "first.*")
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -104,24 +127,26 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 class _Linker:
     """Finds the links among distinct texts.
 
-    It works on *seats*: rows of ``bucket``, ``band``, ``doc_id``, ``load`` and the ``component``
+    It works on *seats*: rows of ``bucket``, ``band``, ``node``, ``load`` and the ``component``
     that the text is known to belong to so far.
     """
 
     def __init__(
-        self, texts: DataFrame, originals: DataFrame, similarity: Similarity, tiling: Tiling
+        self, texts: DataFrame, nodes: DataFrame, similarity: Similarity, tiling: Tiling
     ) -> None:
         self._similarity, self._tiling = similarity, tiling
         load = tiling.load(F.col("size")).alias("load")
-        seats = originals.select(F.posexplode("buckets").alias("band", "bucket"), "doc_id", load)
+        seats = nodes.select(F.posexplode("buckets").alias("band", "bucket"), "node", load)
         shared = store(seats.groupBy("bucket").count().where("count > 1").select("bucket")).rows
         seats = store(lookup(seats, shared, ["bucket"], "left_semi")).rows
-        self._seats = seats.withColumn("component", F.col("doc_id"))
-        seated = originals.join(seats.select("doc_id").distinct(), "doc_id", "left_semi")
-        self._texts = store(texts.join(seated.select("doc_id", "buckets"), "doc_id")).rows
+        self._seats = seats.withColumn("component", F.col("node"))
+        seated = nodes.join(seats.select("node").distinct(), "node", "left_semi")
+        # A row that stands many times is reduced to one before it is shuffled.
+        texts = first_per_key(texts.where("doc_id IS NOT NULL"), _IDENTITY, ["digest"])
+        self._texts = store(texts.join(seated, _IDENTITY).select("node", "text", "buckets")).rows
 
     def components(self) -> DataFrame:
-        """``node`` and ``component`` for every text that is linked to one of a lower id."""
+        """``node`` and ``component`` for every text that is linked to a lower node."""
         seats, known, crowd = self._seats, None, float("inf")
         while True:
             buckets, left = self._open_buckets(seats)
@@ -130,8 +155,8 @@ class _Linker:
                 return self._connect(known, self._all_tiles(seats), self._texts)
             crowd, seats = left, store(seats).rows
             crowded = seats.where("minor_parts > 1")
-            members = store(crowded.select("doc_id").distinct()).rows
-            texts = store(self._texts.join(members, "doc_id", "left_semi")).rows
+            members = store(crowded.select("node").distinct()).rows
+            texts = store(self._texts.join(members, "node", "left_semi")).rows
             known = self._connect(known, self._leader_tiles(crowded), texts)
             seats = self._thinned(seats, known, texts)
 
@@ -141,9 +166,9 @@ class _Linker:
         A bucket's heaviest component is its ``major``, and all others are minor. Only minor
         texts make a bucket crowded, since the major's need not be compared with each other.
         """
-        members = F.bit_xor(F.xxhash64("doc_id")).alias("members")
+        members = F.bit_xor(F.xxhash64("node")).alias("members")
         by_component = seats.groupBy("bucket", "band", "component").agg(
-            F.sum("load").alias("load"), F.min("doc_id").alias("least"), members
+            F.sum("load").alias("load"), F.min("node").alias("least"), members
         )
         heaviest = F.max(F.struct("load", "component"))
         by_bucket = by_component.groupBy("bucket", "band").agg(
@@ -163,8 +188,8 @@ class _Linker:
     def _leader_tiles(self, seats: DataFrame) -> DataFrame:
         """The leader of each bucket on one side, and a part of the bucket on the other."""
         parts = F.col("minor_parts") + F.col("major_parts")
-        leads = F.col("doc_id") == F.col("leader")
-        own = F.array(F.pmod(F.xxhash64("doc_id"), parts))
+        leads = F.col("node") == F.col("leader")
+        own = F.array(F.pmod(F.xxhash64("node"), parts))
         part = F.explode(F.when(leads, F.sequence(F.lit(0), parts - 1)).otherwise(own))
         placed = seats.withColumn("part", part).withColumn("side", F.when(leads, 1).otherwise(2))
         # Leaders differ from band to band, so no earlier band has seen to their pairs.
@@ -172,7 +197,7 @@ class _Linker:
 
     def _all_tiles(self, seats: DataFrame) -> DataFrame:
         """Each minor part of each bucket with itself, as side 0, and with every other part."""
-        minor, lot = F.col("component") != F.col("major"), F.xxhash64("doc_id")
+        minor, lot = F.col("component") != F.col("major"), F.xxhash64("node")
         major_part = F.col("minor_parts") + F.pmod(lot, "major_parts")
         own = F.when(minor, F.pmod(lot, "minor_parts")).otherwise(major_part)
         partners = F.col("minor_parts") + F.when(minor, F.col("major_parts")).otherwise(0)
@@ -189,21 +214,21 @@ class _Linker:
 
     def _connect(self, known: DataFrame | None, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """The components that the links within ``tiles`` form with those already ``known``."""
-        tiles = tiles.select("tile", "side", "band", "doc_id", "component")
-        filled = tiles.join(texts, "doc_id").repartition("tile")
+        tiles = tiles.select("tile", "side", "band", "node", "component")
+        filled = tiles.join(texts, "node").repartition("tile")
         task = partial(_link_tiles, similarity=self._similarity)
-        ordered = filled.sortWithinPartitions("tile", "side", "doc_id")
+        ordered = filled.sortWithinPartitions("tile", "side", "node")
         links = store(map_batches(ordered, task, "node bigint, component bigint")).rows
         return connected_components(links if known is None else links.unionByName(known))
 
     def _thinned(self, seats: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
         """The seats with their new components, without those in crowds that are settled."""
-        current = components.toDF("doc_id", "joined")
-        seats = seats.where("minor_parts = 1 OR doc_id <> leader").join(current, "doc_id", "left")
-        seats = seats.withColumn("component", F.coalesce("joined", "doc_id"))
+        current = components.toDF("node", "joined")
+        seats = seats.where("minor_parts = 1 OR node <> leader").join(current, "node", "left")
+        seats = seats.withColumn("component", F.coalesce("joined", "node"))
         seats = store(seats.selectExpr(*self._seats.columns, "minor_parts > 1 AS crowded")).rows
         crowds = seats.where("crowded")
-        hopeful = crowds.join(self._sharing_enough(crowds, texts), "doc_id", "left_semi")
+        hopeful = crowds.join(self._sharing_enough(crowds, texts), "node", "left_semi")
         return store(seats.where("NOT crowded").unionByName(hopeful).drop("crowded")).rows
 
     def _sharing_enough(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
@@ -214,16 +239,16 @@ class _Linker:
             found = Shingles(portion, similarity)
             return {"shingles": arrays.to_lists(found.labelled.view(np.int64), found.offsets)}
 
-        texts = texts.join(seats.select("doc_id", "component").distinct(), "doc_id")
+        texts = texts.join(seats.select("node", "component").distinct(), "node")
         listed = with_computed(texts, F.col("text"), split, {"shingles": "array<bigint>"})
-        listed = store(listed.select("doc_id", "component", "shingles")).rows
+        listed = store(listed.select("node", "component", "shingles")).rows
         shingles = listed.selectExpr(
-            "doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
+            "node", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
         )
         spans = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
         shared = store(spans.where("shared").select("shingle")).rows
         useful = lookup(shingles, shared, ["shingle"], "left_semi")
-        counts = useful.groupBy("doc_id", "size").count()
+        counts = useful.groupBy("node", "size").count()
         return counts.where(F.col("count") >= similarity.least_share * F.col("size"))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import near_duplicates, queries
 from tallyhouse.llm.alignment import within_edit_distance
 from tallyhouse.llm.near_duplicates import Tiling, drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.order_minhash import Shingles, Similarity
@@ -96,6 +96,34 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert bag(kept.select("doc_id", "text")) == bag([(3, text), (None, text), (9, "other")])
 
 
+def test_an_id_with_several_texts_neither_links_nor_loses_them(spark, as_if_large):
+    one, two, three, four = (prose(seed, 200) for seed in range(4))
+    rows = [(1, one), (5, edited(one, 1, 2)), (5, two), (6, edited(two, 1, 2))]
+    rows += [(7, three), (7, four), (9, four)]
+    ids, texts = zip(*rows)
+    docs = documents(spark, texts, ids)
+    assert bag(near_duplicate_classes(docs)) == bag(zip(ids, [1, 1, 5, 5, 7, 7, 7]))
+    kept = drop_near_duplicates(docs).select("doc_id", "text")
+    assert bag(kept) == bag([(1, one), (5, two), (7, three), (7, four)])
+
+
+def test_a_row_that_stands_many_times_is_aligned_once(spark, monkeypatch):
+    run, tiles = near_duplicates.map_batches, []
+    monkeypatch.setattr(
+        near_duplicates, "map_batches", lambda rows, *task: tiles.append(rows) or run(rows, *task)
+    )
+    text = prose(1, 200)
+    docs = documents(spark, [*[text] * 500, edited(text, 1, 2)], [*[3] * 500, 8])
+    assert bag(near_duplicate_classes(docs)) == bag([*[(3, 3)] * 500, (8, 3)])
+    assert [rows.count() for rows in tiles] == [2]
+
+
+def test_the_other_columns_choose_among_rows_of_one_id_and_text(spark):
+    rows = [(1, "the same text", {"source": source}) for source in "cadb"]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, tags map<string, string>")
+    assert drop_near_duplicates(docs).collect() == [rows[1]]
+
+
 def test_on_the_sample(spark):
     rows = sorted(sample_rows("documents"), key=lambda row: row["doc_id"])
     expected = [rows[first]["doc_id"] for first in all_pairs_classes([row["text"] for row in rows])]
