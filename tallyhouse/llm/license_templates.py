@@ -32,16 +32,48 @@ _BSD_DISCLAIMER = """
 
 # The grant of each short licence, and the header that each long one prescribes.
 _WORDINGS = {
+    "0BSD": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or
+        without fee is hereby granted.
+    """,
     "Apache-2.0": """
         Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
     """,
+    "Artistic-1.0": """
+        The intent of this document is to state the conditions under which a Package may be copied,
+        such that the Copyright Holder maintains some semblance of artistic control over the
+        development of the package, while giving the users of the package the right to use and
+        distribute the Package in a more-or-less customary fashion, plus the right to make
+        reasonable modifications.
+    """,
+    "Artistic-2.0": """
+        This license establishes the terms under which a given free software Package may be copied,
+        modified, distributed, and/or redistributed. The intent is that the Copyright Holder
+        maintains some artistic control over the development of that Package while still keeping
+        the Package available as open source and free software.
+    """,
     "BSD-2-Clause": _BSD_CLAUSES + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CLAUSES + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
+    "BSL-1.0": """
+        Permission is hereby granted, free of charge, to any person or organization obtaining a copy
+        of the software and accompanying documentation covered by this license (the "Software") to
+        use, reproduce, display, distribute, execute, and transmit the Software, and to prepare
+        derivative works of the Software, and to permit third-parties to whom the Software is
+        furnished to do so, all subject to the following:
+    """,
     "CC0-1.0": """
         To the extent possible under law, the author has waived all copyright and related or
         neighboring rights to this work. CC0 1.0 Universal
     """,
+    "EPL-1.0": """
+        This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License v1.0 which accompanies this distribution, and is available at
+    """,
+    "EPL-2.0": """
+        This program and the accompanying materials are made available under the terms of the
+        Eclipse Public License 2.0 which is available at
+    """,
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
@@ -60,10 +92,27 @@ _WORDINGS = {
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:
     """,
+    "MPL-1.1": """
+        The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License. You may obtain
+        a copy of the License at
+    """,
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
     """,
+    "OFL-1.1": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "PostgreSQL": """
+        Permission to use, copy, modify, and distribute this software and its documentation for any
+        purpose, without fee, and without a written agreement is hereby granted, provided that the
+        above copyright notice and this paragraph and the following two paragraphs appear in all
+        copies.
+    """,
+    "PSF-2.0": """
+        This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Individual
+        or Organization ("Licensee") accessing and otherwise using this software ("Python") in
+        source or binary form and its associated documentation.
+    """,
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "Zlib": """
         Permission is granted to anyone to use this software for any purpose, including commercial
@@ -112,26 +161,67 @@ _GNU = {
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
 }
+_GNU_SUFFIXES = ("-only", "-or-later")
 _GNU_HEADER = """
     is free software: you can redistribute it and/or modify it under the terms of the {} as
     published by the Free Software Foundation, either version {} of the License, or (at your option)
     any later version.
 """
 
+# The header of the GNU documentation licence, in each of its versions.
+_GFDL_VERSIONS = ("1.1", "1.2", "1.3")
+_GFDL_HEADER = """
+    Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+    Free Documentation License, Version {} or any later version published by the Free Software
+    Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.
+"""
+
+# The Creative Commons licences: their conditions, and what each version is called.
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 # What one-line notices call each licence, and how such notices begin.
 _NAMES = {
+    "Apache-1.1": "the Apache Software License, Version 1.1",
     "Apache-2.0": "the Apache License, Version 2.0",
+    "Artistic-2.0": "the Artistic License 2.0",
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
+    "BSL-1.0": "the Boost Software License, Version 1.0",
+    "BUSL-1.1": "the Business Source License 1.1",
     "CC0-1.0": "CC0 1.0 Universal",
+    "CDDL-1.0": "the Common Development and Distribution License (CDDL), Version 1.0",
+    "CDDL-1.1": "the Common Development and Distribution License (CDDL), Version 1.1",
+    "EPL-1.0": "the Eclipse Public License v 1.0",
+    "EPL-2.0": "the Eclipse Public License v 2.0",
+    "EUPL-1.2": "the European Union Public Licence v. 1.2",
     "ISC": "the ISC License",
     "MIT": "the MIT License",
+    "MPL-1.1": "the Mozilla Public License, Version 1.1",
     "MPL-2.0": "the Mozilla Public License, Version 2.0",
+    "ODbL-1.0": "the Open Database License (ODbL)",
+    "OFL-1.1": "the SIL Open Font License, Version 1.1",
+    "SSPL-1.0": "the Server Side Public License, version 1",
     **{spdx: f"the {name}, version {version}" for spdx, (name, version) in _GNU.items()},
     **{
         f"CC-{terms}-{version}": f"CC {terms} {version}"
-        for terms in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
-        for version in ("3.0", "4.0")
+        for terms in _CC_TERMS
+        for version in _CC_VERSIONS
+    },
+}
+_OTHER_NAMES = {
+    **{spdx: f"the {spdx.replace('-', 'v').removesuffix('.0')}" for spdx in _GNU},
+    **{
+        f"CC-{terms}-{version}": f"a Creative Commons {conditions} {version} {reach} License"
+        for terms, conditions in _CC_TERMS.items()
+        for version, reach in _CC_VERSIONS.items()
     },
 }
 _OPENINGS = ("", "Licensed under", "Released under", "This work is licensed under")
@@ -139,10 +229,15 @@ _OPENINGS = ("", "Licensed under", "Released under", "This work is licensed unde
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and one of its wordings."""
+    names, identifiers = [*_NAMES.items(), *_OTHER_NAMES.items()], list(_WORDINGS | _NAMES)
+    tags = [(spdx, spdx) for spdx in identifiers]
+    tags += [(spdx, spdx + suffix) for spdx in _GNU for suffix in _GNU_SUFFIXES]
     return [
         *_WORDINGS.items(),
         *_FURTHER_WORDINGS,
         *((spdx, _GNU_HEADER.format(*naming)) for spdx, naming in _GNU.items()),
-        *((spdx, f"{opening} {name}") for spdx, name in _NAMES.items() for opening in _OPENINGS),
-        *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _WORDINGS | _NAMES),
+        *((f"GFDL-{version}", _GFDL_HEADER.format(version)) for version in _GFDL_VERSIONS),
+        *((spdx, f"{opening} {name}") for spdx, name in names for opening in _OPENINGS),
+        *((spdx, f"SPDX-License-Identifier: {tag}") for spdx, tag in tags),
+        *((spdx, f"License: {spdx}") for spdx in identifiers),
     ]

@@ -34,6 +34,7 @@ NOTICE_CUES = (
     "cc by",
     "cc0",
     "copyright",
+    "gplv",
     "licen",
     "permission",
     "public domain",
@@ -49,7 +50,11 @@ _LICENSE_FILE = (
 )
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = r"(?<=[.!?])\s+(?=\p{L})"
-_WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"
+# A version is a word of its own, also in "v2.0".
+_WORD = r"[0-9]+\.[0-9]+|v(?=[0-9])|[\p{L}\p{N}]+"
+# A licence file with one of these in it does more than reserve all rights.
+_GRANT_CUES = ("grant", "permission", "permitted")
+_LICENSE_TAG = rf"spdx-license-identifier:\s*+(?!{ALL_RIGHTS_RESERVED.lower()})"
 
 # A licence's clauses may run over this many paragraphs.
 _CLAUSES = 5
@@ -71,10 +76,12 @@ def scan_licenses(
 
     A passage matches its most similar template if they reach ``min_cosine``; ties go to the first
     identifier. A file's licence is the first that it spells out, else the first that it mentions.
-    A mere reservation of rights counts last, and not at all beside a pointer to a licence file.
+    A mere reservation of rights counts last, and not at all beside a pointer to a licence file or
+    in a licence file that grants something in words that no template has.
 
     A licence file that matches nothing is ``NOASSERTION`` and still shields its directory from
-    those above. Of several in a directory, the first identified one by path is handed down.
+    those above. Of several in a directory, the first identified one by path is handed down. A file
+    whose SPDX tag matches nothing is ``NOASSERTION`` too, since it declares a licence of its own.
 
     Null text has no notice. Null is a repository like any other, and a file with a null path
     neither inherits nor bequeaths. Repeated rows each get their result.
@@ -99,7 +106,7 @@ def scan_licenses(
     passages = store(_passages(described, cues)).rows
     matches = store(_best_templates(passages, vectors, min_cosine)).rows
     found = lookup(passages.drop("text"), matches, ["passage"], "inner")
-    own = store(described.drop("text").join(_first_statements(found), "file", "left")).rows
+    own = store(_with_own_license(described, found)).rows
     inherited = lookup(own, _inheritance(own), ["repo", "directory"], nulls_match=True)
 
     declares = F.col("is_license_file") | F.col("license").isNotNull()
@@ -159,10 +166,11 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     """
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates exceed {MAX_TEMPLATE_CHARACTERS} characters.")
-    names, wordings = (F.lit([pair[side] for pair in templates]) for side in (0, 1))
+    names = F.lit([name for name, _ in templates])
+    wordings = F.lit([wording.lower() for _, wording in templates])
     listed = F.arrays_zip(names, wordings).cast("array<struct<license string, text string>>")
     texts = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
-    texts = texts.selectExpr("template", "entry.license", "lower(entry.text) AS text")
+    texts = texts.select("template", "entry.*")
 
     licenses = len({name for name, _ in templates})
     holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
@@ -194,12 +202,25 @@ def _best_templates(passages: DataFrame, vectors: DataFrame, min_cosine: float)
     return first_per_key(cosines.drop("template"), ["passage"], [F.desc("cosine"), "license"])
 
 
-def _first_statements(found: DataFrame) -> DataFrame:
-    """The ``license`` and ``cosine`` of the match that speaks for each ``file``."""
+def _with_own_license(described: DataFrame, found: DataFrame) -> DataFrame:
+    """The files without texts, with the ``license`` and ``cosine`` of their deciding match."""
     name, mention = F.col("license"), F.col("terms") < _WORDING_TERMS
     weaker = [name == ALL_RIGHTS_RESERVED, name == SEE_LICENSE_FILE, mention]
     first = first_per_key(found, ["file"], [*weaker, "place", F.desc("cosine"), name])
-    return first.where(name != SEE_LICENSE_FILE).select("file", "license", "cosine")
+    stated = first.where(name != SEE_LICENSE_FILE).select("file", "license", "cosine")
+
+    text, is_license_file = F.coalesce("text", F.lit("")), F.col("is_license_file")
+    signs = {
+        "grants": text.rlike(_LICENSE_TAG) | (is_license_file & _has_cue(text, _GRANT_CUES)),
+        "tagged": text.rlike(_LICENSE_TAG) & ~is_license_file,
+    }
+    joined = described.withColumns(signs).drop("text").join(stated, "file", "left")
+    holds = F.when(name == ALL_RIGHTS_RESERVED, ~F.col("grants")).otherwise(name.isNotNull())
+    decided = {
+        "license": F.when(holds, name).when(F.col("tagged"), UNIDENTIFIED),
+        "cosine": F.when(holds, F.col("cosine")),
+    }
+    return joined.withColumns(decided).drop(*signs)
 
 
 def _inheritance(own: DataFrame) -> DataFrame:

@@ -60,6 +60,33 @@ def test_notices_are_found_anywhere_and_mere_mentions_are_not(spark):
     assert [row.license for row in scan_texts(spark, list(expected))] == list(expected.values())
 
 
+def test_a_version_is_read_with_or_without_a_space_before_it(spark):
+    versions = {"v1.0": "EPL-1.0", "v2.0": "EPL-2.0", "- v 2.0": "EPL-2.0", "v. 1.0": "EPL-1.0"}
+    found = scan_texts(spark, [f"Licensed under the Eclipse Public License {v}" for v in versions])
+    assert [row.license for row in found] == list(versions.values())
+
+
+def test_short_forms_and_spelled_out_names_are_recognised(spark):
+    commons = "This page is licensed under a Creative Commons Attribution"
+    expected = {
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "/* SPDX-License-Identifier: LGPL-2.1-only */": "LGPL-2.1",
+        "# Licensed under the GPLv2.": "GPL-2.0",
+        "Author: Ann Example\nLicense: MIT": "MIT",
+        f"{commons} 4.0 International License.": "CC-BY-4.0",
+        f"{commons}-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        f"{commons}-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+    }
+    assert [row.license for row in scan_texts(spark, list(expected))] == list(expected.values())
+
+
+def test_an_unknown_grant_is_not_taken_for_a_reservation_of_rights(spark):
+    reserved = "Copyright 2020 Example Ltd. All rights reserved."
+    texts = [reserved, f"{reserved}\n\nAnyone is granted leave to hum this code on Tuesdays."]
+    found = [(row.license, row.cosine) for row in scan_texts(spark, texts, "LICENSE")]
+    assert found == [("LicenseRef-All-Rights-Reserved", 1.0), ("NOASSERTION", None)]
+
+
 def test_cosines_equal_those_of_dense_vectors(spark):
     templates = [("A", "red green red blue"), ("A", "red pink"), ("B", "green grey black black")]
     texts = ["red green blue", "black grey black new", "pink red red"]
@@ -92,6 +119,7 @@ def test_files_inherit_from_the_nearest_licence_file(spark, as_if_large):
         ("r", "a/license.py", "", *from_root),
         ("r", "a/see.py", "# All rights reserved.\n# See the LICENSE file for details", *from_root),
         ("r", "a/own.py", f"# {APACHE}", "Apache-2.0", "a/own.py", "header"),
+        ("r", "a/tag.py", "# SPDX-License-Identifier: Hum", "NOASSERTION", "a/tag.py", "header"),
         ("r", "lib/COPYING.txt", APACHE, "Apache-2.0", "lib/COPYING.txt", "license_file"),
         ("r", "lib/LICENCE", APACHE, "Apache-2.0", "lib/LICENCE", "license_file"),
         ("r", "./lib//x/y.c", "", "Apache-2.0", "lib/COPYING.txt", "inherited"),
