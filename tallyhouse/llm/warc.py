@@ -137,7 +137,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         return _batched(captures, _CAPTURES, "payload")
 
     segments = _map(paths, read_segments, _SEGMENTS)
-    ordered = segments.repartition("origin").sortWithinPartitions("origin", "number", "file")
+    order = ["origin", F.expr("number <=> 1"), "number", "file"]
+    ordered = segments.repartition("origin").sortWithinPartitions(*order)
     return _map(paths, read_whole, _CAPTURES).unionByName(_map(ordered, reassemble, _CAPTURES))
 
 
@@ -168,9 +169,16 @@ class _Writer:
 
     def write(self, batches: Batches) -> Batches:
         system, folder = _open_location(self.folder)
-        records = chain.from_iterable(map(self._records, _rows_in(batches, "payload")))
+        task = TaskContext.get().partitionId()
+        # Revisits find a response by its id and payload. A task's further pages with both the same
+        # get record ids of their own, so that reading does not gather them all under one origin.
+        records = chain.from_iterable(
+            self._records(page, f"{task}.{repeat}" if repeat else "")
+            for _, alike in groupby(_rows_in(batches, "payload"), itemgetter("page_id", "digest"))
+            for repeat, page in enumerate(alike)
+        )
         for number, members in groupby(self._dealt_to_files(records), itemgetter(0)):
-            name = f"part-{TaskContext.get().partitionId():06}-{number:04}.warc.gz"
+            name = f"part-{task:06}-{number:04}.warc.gz"
             draft, count = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
             with system.open_output_stream(draft, None, PORTION_BYTES) as file:
                 for count, (_, member) in enumerate(members, 1):
@@ -188,11 +196,11 @@ class _Writer:
             yield written // self.layout.file_bytes, member
             written += len(member)
 
-    def _records(self, page: dict) -> Iterator[bytes]:
+    def _records(self, page: dict, repeat: str) -> Iterator[bytes]:
         digest, size = page["digest"], self.layout.segment_bytes
         url = re.sub(r"[\x00-\x20\x7f]", lambda char: quote(char[0]), page["url"] or "about:blank")
         common = {"WARC-Date": self.date, "WARC-Target-URI": url}
-        origin = self._record_id(page["page_id"], digest)
+        origin = self._record_id(page["page_id"], digest, repeat)
         fields = {"WARC-Type": "response", "WARC-Record-ID": origin, **common}
         fields["WARC-Payload-Digest"] = f"sha256:{digest}"
         fields |= {"Page-ID": page["page_id"], "Content-Type": "application/http; msgtype=response"}
@@ -205,7 +213,7 @@ class _Writer:
         block = _HTTP_HEAD + warc_format.frame_chunks(page["payload"], self.layout.chunk_bytes)
         for number, start in enumerate(range(0, len(block), size), 1):
             if number > 1:
-                own_id = self._record_id(page["page_id"], digest, number)
+                own_id = self._record_id(page["page_id"], digest, repeat, number)
                 fields = {"WARC-Type": "continuation", "WARC-Record-ID": own_id, **common}
                 fields["WARC-Segment-Origin-ID"] = origin
                 if start + size >= len(block):
@@ -213,8 +221,8 @@ class _Writer:
             fields["WARC-Segment-Number"] = number if len(block) > size else None
             yield warc_format.format_record(fields, block[start : start + size])
 
-    def _record_id(self, page_id: int | None, digest: str, segment: int = 1) -> str:
-        return f"<{uuid.uuid5(self.crawl, f'{page_id}/{digest}/{segment}').urn}>"
+    def _record_id(self, page: int | None, digest: str, repeat: str = "", segment: int = 1) -> str:
+        return f"<{uuid.uuid5(self.crawl, f'{page}/{digest}/{repeat}/{segment}').urn}>"
 
 
 def _open_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -274,14 +282,14 @@ def _record(fields: dict[str, str], block: bytes, file: str) -> dict:
 
 
 def _reassemble(segments: Iterable[dict]) -> Iterator[dict]:
-    """The record of one origin's ordered segments, as often as its first segment stands."""
-    distinct, copies = [], 1
+    """A record for each first segment of one origin. These follow its ordered continuations."""
+    continuations = []
     for number, repeats in groupby(segments, itemgetter("number")):
-        distinct.append(next(repeats))
         if number == 1:
-            copies += sum(1 for _ in repeats)
-    capture = _capture(distinct)
-    return (capture for _ in range(copies))
+            yield from (_capture([first, *continuations]) for first in repeats)
+            return
+        continuations.append(next(repeats))
+    yield _capture(continuations)
 
 
 def _capture(segments: list[dict]) -> dict:

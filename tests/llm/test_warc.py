@@ -127,3 +127,13 @@ def test_the_sample_pages_come_back(spark):
     assert bag(found.select("page_id", "payload_bytes", "payload_digest")) == bag(
         (page, len(html), hashlib.sha256(html).hexdigest()) for page, html in payloads.items()
     )
+
+
+@pytest.mark.parametrize("page_id", [4, None])
+def test_long_pages_of_one_id_and_payload_keep_their_urls_and_spread_out(spark, tmp_path, page_id):
+    html = "<p>the same long page</p>" * 2000
+    rows = [(page_id, f"https://example.org/{number // 2}", html) for number in range(60)]
+    write_archives(pages(spark, rows).repartition(3), str(tmp_path))
+    found = read_archives(spark, str(tmp_path)).collect()
+    assert bag((row.page_id, row.url, row.payload.decode()) for row in found) == bag(rows)
+    assert max(bag((row.record_id,) for row in found).values()) <= 3
