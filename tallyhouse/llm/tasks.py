@@ -149,11 +149,14 @@ def store(rows: DataFrame, **figures: Column) -> Scratch:
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """At most ``most`` rows, chosen by a hash of ``doc_id`` and so alike in any partitioning.
 
-    Rows are thinned out before they are ranked, so the ranking sees about ``2 * most`` of them.
+    Rows are thinned out before they are ranked, so the ranking sees about ``2 * most`` of them. A
+    row without an id is chosen by a hash of its content, and a repeated row is taken once.
     """
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62))
+    drawn = F.when(F.isnull("doc_id"), F.xxhash64(*rows.columns)).otherwise(F.xxhash64("doc_id"))
+    lot = F.pmod(drawn, F.lit(1 << 62))
     share = min(1.0, (2 * most + 100) / max(rows.count(), 1))
-    return rows.where(lot <= int(share * (1 << 62))).orderBy(lot, *rows.columns).limit(most)
+    thinned = rows.where(lot <= int(share * (1 << 62))).distinct()
+    return thinned.orderBy(lot, *rows.columns).limit(most)
 
 
 def keep_where(
