@@ -192,9 +192,12 @@ def _best_templates(passages: DataFrame, vectors: DataFrame, min_cosine: float)
     weighted = terms.join(F.broadcast(vectors), "term", "left").select("passage", "uses", weight)
     passage = Window.partitionBy("passage")
     norm = F.sqrt(F.sum(F.expr("own * own")).over(passage))
-    sized = weighted.withColumns({"norm": norm, "terms": F.count("*").over(passage)})
+    known = F.sqrt(F.sum(F.expr("if(uses IS NULL, 0, own * own)")).over(passage))
+    sizes = {"norm": norm, "known": known, "terms": F.count("*").over(passage)}
+    # No cosine exceeds the length of the unit vector's part in the templates' terms.
+    hopeful = weighted.withColumns(sizes).where(F.expr("known / norm + 1e-9") >= min_cosine)
     cosines = (
-        sized.select("passage", "terms", F.expr("own / norm AS own"), F.inline("uses"))
+        hopeful.select("passage", "terms", F.expr("own / norm AS own"), F.inline("uses"))
         .groupBy("passage", "terms", "template", "license")
         .agg(F.round(F.sum(F.expr("own * weight")), 9).alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
