@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import labelled_month
 from tallyhouse.functions.numbers import first_integer
 from tallyhouse.operators.dedupe import least_per_key
-from tallyhouse.operators.joins import drop_matching, keep_matching, lookup, match_many, narrowed_to
+from tallyhouse.operators.joins import (
+    drop_matching,
+    keep_matching,
+    lookup,
+    match_many,
+    narrowed_to,
+    probably_matching,
+)
 from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.skew import fits_broadcast
 from tallyhouse.plans.order_dates import most_frequent
 from tallyhouse.runtime import Written, materialize, short_lived_scratch, side_by_side
 from tallyhouse.schemas import CUSTOMER, MEASURES, PRODUCT
@@ -25,6 +33,8 @@ TARGET_PERIODS = ("batch", "label")
 RELABELLED_PRODUCTS = "relabelled_products"
 UNKNOWN_LABEL = "Unknown"
 
+_LINE_COLUMNS = ("src_pos", "order_id", *PRODUCT, *MEASURES)
+
 
 class Extension(NamedTuple):
     """The rows ``added`` to a dimension, and the ``keys`` of all members that were looked for."""
@@ -71,6 +81,10 @@ class Dimension:
         """The highest key in use, 0 if there is none."""
         return stored.selectExpr(f"coalesce(max({self.key}), 0)").collect()[0][0]
 
+    def lowest_keys(self, stored: DataFrame) -> DataFrame:
+        """Each stored member once, with the key by which it is known."""
+        return stored.groupBy(*self.text).agg(F.min(self.key).alias(self.key))
+
     def with_key(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Swap the members' text for their key."""
         return lookup(rows, keys, self.text, nulls_match=True).drop(*self.text)
@@ -86,8 +100,11 @@ PRODUCTS = Dimension("dim_products", "product_id", PRODUCT)
 
 def lines_of(change: Change, headers: DataFrame, details: DataFrame) -> DataFrame:
     """The lines of ``headers``. An unnamed product that a repair has labelled gets its label."""
-    columns = ("src_pos", "order_id", *PRODUCT, *MEASURES)
-    lines = keep_matching(details.select(*columns), headers, ["order_id"], nulls_match=True)
+    lines = keep_matching(details.select(*_LINE_COLUMNS), headers, ["order_id"], nulls_match=True)
+    return _with_labels(change, lines)
+
+
+def _with_labels(change: Change, lines: DataFrame) -> DataFrame:
     if not change.batches(RELABELLED_PRODUCTS):
         return lines
     labels = change.table(RELABELLED_PRODUCTS).distinct().withColumn("label", F.lit(UNKNOWN_LABEL))
@@ -140,21 +157,15 @@ def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dic
     batch's lines are picked from it once, and all else works on that copy. Returns the new rows by
     table.
     """
-
-    def pick_lines() -> tuple[DataFrame, Extension]:
-        # The lines lie thinly over the export's files. Evened out, they make well-sized facts.
-        picked = materialize(lines_of(change, headers, details).hint("rebalance")).rows
-        return picked.drop("src_pos"), PRODUCTS.extend(change, picked)
-
+    orders = headers.select("order_id", "order_date", *CUSTOMER)
     with short_lived_scratch(change.spark):
         customers, (lines, products), dates = side_by_side(
             change.spark,
             lambda: CUSTOMERS.extend(change, headers),
-            pick_lines,
+            lambda: _pick_lines(change, orders, details),
             lambda: append_dates(change, headers),
         )
         # Text is swapped for keys before the two large sides meet, so they shuffle narrow rows.
-        orders = headers.select("order_id", "order_date", *CUSTOMER)
         facts = match_many(
             PRODUCTS.with_key(lines, products.keys),
             CUSTOMERS.with_key(orders, customers.keys),
@@ -170,6 +181,31 @@ def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dic
         }
 
 
+def _pick_lines(
+    change: Change, orders: DataFrame, details: DataFrame
+) -> tuple[DataFrame, Extension]:
+    """Copy the lines of ``orders`` to scratch space and append their unstored products.
+
+    Where the order ids are too many to broadcast, the copy also holds some lines of other orders.
+    Dropping them here would shuffle every line, and the join that forms the facts does it anyway.
+    """
+    if fits_broadcast(orders.select("order_id")):
+        lines = lines_of(change, orders, details)
+        # A few orders' lines lie thinly over the export's files, and no later join evens them out.
+        picked = materialize(lines.hint("rebalance") if fits_broadcast(orders) else lines).rows
+        return picked.drop("src_pos"), PRODUCTS.extend(change, picked)
+
+    likely = probably_matching(details.select(*_LINE_COLUMNS), orders, ["order_id"])
+    picked = materialize(_with_labels(change, likely)).rows
+    # Lines of other orders must add no product, so those that could are matched exactly.
+    stored = change.table(PRODUCTS.table)
+    unstored = materialize(drop_matching(picked.drop(*MEASURES), stored, PRODUCT, nulls_match=True))
+    ordered = keep_matching(unstored.rows, orders, ["order_id"], nulls_match=True)
+    added = PRODUCTS.extend(change, ordered).added
+    keys = PRODUCTS.lowest_keys(change.table(PRODUCTS.table))
+    return picked.drop("src_pos"), Extension(added, keys)
+
+
 def spell_out(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Facts with customer and product text in place of keys, exactly one row for each."""
     described = CUSTOMERS.with_text(PRODUCTS.with_text(facts, products), customers)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 from unittest import mock
@@ -16,7 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallyhouse.runtime import setting, small_frame
 from tallyhouse.schemas import COLUMNS, MONEY, MONEY_TOTAL, ddl
@@ -140,6 +141,23 @@ def stored_files(warehouse: Warehouse) -> set[Path]:
     return set(Path(warehouse.location.removeprefix("file:")).rglob("*"))
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all that the block writes as Parquet, once the block has ended."""
+    plans, written, write = [], [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+    for rows in written:
+        with redirect_stdout(io.StringIO()) as text:
+            rows.explain("formatted")
+        plans.append(text.getvalue())
+
+
 @contextmanager
 def counted_scans(spark: SparkSession) -> Iterator[Counter]:
     """Count how often the block scans each table of a data folder, once the block has ended."""

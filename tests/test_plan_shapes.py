@@ -11,9 +11,10 @@ from tallyhouse.cli import named_queries
 from tallyhouse.models import queries as models
 from tallyhouse.models.reports import revenue_by_month
 from tallyhouse.models.staging import stage_orders
-from tallyhouse.plans.star import spell_out
+from tallyhouse.plans.extract import validly_dated
+from tallyhouse.plans.star import append_orders, spell_out
 from tallyhouse.sources.tables import read_table, read_tables
-from tests.support import counted_scans
+from tests.support import bag, counted_scans, frame, written_plans
 
 
 @pytest.fixture
@@ -72,3 +73,25 @@ def test_large_tables_are_scanned_few_times(spark, as_if_large, odd_folder, name
         named_queries()[name](spark, odd_folder).collect()
     for table, most in most_scans.items():
         assert 1 <= scans[table] <= most
+
+
+def test_a_large_load_shuffles_its_lines_once_and_without_their_text(spark, configure, warehouse):
+    # The products can be broadcast, but the order ids cannot.
+    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+    ids = ("A", None, *map(str, range(3000)))
+    headers = [(1, order, "2024-04-01", "Ann", "Goa", "Panaji", None) for order in ids]
+    bought = [(f"old {number}", toy) for number in range(1000) for toy in ("Kites", "Dolls")]
+    bought += [("A", "Balls"), (None, "Dolls"), ("A", "Cars")]
+    lines = [(at, order, "5", "1", 1, "Toys", toy, None) for at, (order, toy) in enumerate(bought)]
+    stored = [(7, "Toys", "Cars"), (3, "Toys", "Cars")]
+    with warehouse.change() as change:
+        change.append("dim_products", frame(spark, "dim_products", stored))
+        orders = validly_dated(frame(spark, "raw_orders", headers))
+        with written_plans() as plans:
+            added = append_orders(change, orders, frame(spark, "raw_order_details", lines))
+
+    assert bag(added["dim_products"].rows) == bag([(8, "Toys", "Balls"), (9, "Toys", "Dolls")])
+    facts = added["fact_orders"].rows.select("order_id", "product_id")
+    assert bag(facts) == bag([("A", 8), (None, 9), ("A", 3)])
+    shuffled = re.findall(r"\) Exchange\nInput .*profit.*", "".join(plans))
+    assert len(shuffled) == 1 and "category" not in shuffled[0]
