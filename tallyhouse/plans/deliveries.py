@@ -7,15 +7,13 @@ other, and each pair becomes a fact in the first run that has both.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import drop_matching, keep_matching, lookup
-from tallyhouse.operators.ordered import SLICE, over_slices
 from tallyhouse.plans.extract import new_headers
 from tallyhouse.plans.star import append_orders, append_targets
 from tallyhouse.plans.watermark import BEFORE_ALL_LOADS, admit_however_late
@@ -23,7 +21,8 @@ from tallyhouse.runtime import Written, materialize, short_lived_scratch, side_b
 from tallyhouse.schemas import WAREHOUSE_TABLES
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_records import plain_path, read_text
-from tallyhouse.sources.feeds import FEED_TABLES, Feeds, read_csv_feed
+from tallyhouse.sources.feeds import FEED_TABLES, Feeds, parse_records
+from tallyhouse.sources.listed_files import read_listed
 from tallyhouse.sources.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,15 +54,10 @@ def load_deliveries(warehouse: Warehouse, folder: str) -> DeliveryRun:
     files it writes nothing.
     """
     with short_lived_scratch(warehouse.spark), warehouse.change() as change:
-        if not (unseen := _unseen_files(change, folder)):
+        unseen = materialize(_unseen_files(change, folder))
+        if not unseen.count:
             return DeliveryRun()
-        listed = _list_files(change, folder, unseen)
-        taken = listed.rows.where("NOT skipped").select("feed", "uri").collect()
-
-        def read(feed: str) -> DataFrame:
-            return read_csv_feed(change, folder, feed, [uri for own, uri in taken if own == feed])
-
-        feeds = Feeds(*side_by_side(change.spark, *(partial(read, feed) for feed in FEED_TABLES)))
+        listed, feeds = _take_files(change, folder, unseen.rows)
         run = DeliveryRun(listed.count, listed.figures["skipped"], *_load(change, feeds))
     log.info("Loaded deliveries: %s", run)
     return run
@@ -75,48 +69,41 @@ def waiting_lines(state: Snapshot) -> DataFrame:
     return drop_matching(lines, orders, ["order_id"], nulls_match=True)
 
 
-def _unseen_files(change: Change, folder: str) -> list[str]:
-    """The URIs of the new files. Only a listing shows the empty ones, which have no rows."""
-    # The listing spells a URI without a host with three slashes, and a scan with one.
-    present = [uri.replace(":///", ":/", 1) for uri in read_text(change.spark, folder).inputFiles()]
-    if FILES_TABLE not in change.tables:
-        return present
-    listing = small_frame(change.spark, [(uri,) for uri in present], {"uri": "string"})
-    return [uri for (uri,) in listing.join(change.table(FILES_TABLE), "uri", "left_anti").collect()]
+def _unseen_files(change: Change, folder: str) -> DataFrame:
+    """The new files. Only a listing shows the empty ones, which have no rows."""
+    listing = files.scanned_by(read_text(change.spark, folder))
+    if FILES_TABLE in change.tables:
+        listing = listing.join(change.table(FILES_TABLE), "uri", "left_anti")
+    return listing.withColumn("file_path", plain_path("uri"))
+
+
+def _take_files(change: Change, folder: str, unseen: DataFrame) -> tuple[Written, Feeds]:
+    """List the new files, and parse those that repeat no earlier one."""
+    below = F.substr("file_path", F.lit(len(files.qualified(change.spark, folder)) + 2))
+    own_feed = F.substring_index(below, "/", 1)
+    with read_listed(unseen) as contents:
+        listed = _list_files(change, unseen.withColumn("feed", own_feed), contents.digests())
+        repeats = listed.rows.where("skipped").select(plain_path("uri").alias("file_path"))
+        skipped = materialize(repeats).rows
+
+        def read(feed: str) -> DataFrame:
+            return parse_records(change, contents.records(own_feed == feed, skipped), feed)
+
+        steps = (partial(read, feed) for feed in FEED_TABLES)
+        return listed, Feeds(*side_by_side(change.spark, *steps))
 
 
-def _list_files(change: Change, folder: str, uris: Collection[str]) -> Written:
+def _list_files(change: Change, unseen: DataFrame, digests: DataFrame) -> Written:
     """Add new files to the stored list, marking those that repeat an earlier one."""
-    spark = change.spark
-    below = F.substr(plain_path("uri"), F.lit(len(files.qualified(spark, folder)) + 2))
-    new = (
-        small_frame(spark, [(uri,) for uri in uris], {"uri": "string"})
-        .withColumn("feed", F.substring_index(below, "/", 1))
-        .join(_digests(spark, folder, uris), "uri", "left")
-        .fillna("empty", "digest")
-    )
+    new = unseen.join(digests, "file_path", "left").drop("file_path").fillna("empty", "digest")
     new = materialize(new).rows
-    change.create(FILES_TABLE, small_frame(spark, [], _FILE_COLUMNS))
+    change.create(FILES_TABLE, small_frame(change.spark, [], _FILE_COLUMNS))
     earlier = change.table(FILES_TABLE).selectExpr("'' AS uri", "feed", "digest")
     firsts = new.unionByName(earlier).groupBy("feed", "digest").agg(F.min("uri").alias("first"))
     marked = lookup(new, firsts, ["feed", "digest"]).withColumn("skipped", F.expr("uri <> first"))
     return change.append(FILES_TABLE, marked, skipped=F.count_if("skipped"))
 
 
-def _digests(spark: SparkSession, folder: str, uris: Collection[str]) -> DataFrame:
-    """Each file's size and the summed hashes of its numbered lines, however it is split."""
-    lines = read_text(spark, folder, uris).selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_size AS size",
-        f"_metadata.file_block_start AS {SLICE}",
-        "monotonically_increasing_id() AS line",
-        "xxhash64(value) AS content",
-    )
-    numbered = over_slices(lines, ["uri"], ["line"], running={"number": F.lit(1)})
-    total = "sum(CAST(xxhash64(number, content) AS decimal(28)))"
-    return numbered.groupBy("uri").agg(F.expr(f"max(size) || ':' || {total} AS digest"))
-
-
 def _load(change: Change, feeds: Feeds) -> tuple[int, int]:
     """Keep the new records and append what they complete. Returns the new orders and facts."""
     for name in WAREHOUSE_TABLES:

@@ -10,7 +10,8 @@ character, and only if a later quote closes it; every other quote is text, as in
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,45 +62,47 @@ def plain_path(uri: str) -> Column:
     return F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
 
 
-def read_text(
-    spark: SparkSession, location: str, only: Collection[str] | None = None, whole: bool = False
-) -> DataFrame:
-    """The lines or ``whole`` bodies of the files under ``location``, or of ``only`` some URIs."""
-    text = spark.read.text(location, whole, lineSep="\n", recursiveFileLookup=True)
-    if only is None:
-        return text
-    # Conditions on a file's name or size are settled from the listing, before it is opened.
-    listed = ", ".join(f'r"{uri}"' for uri in only or [""])
-    return text.where(f"_metadata.file_path IN ({listed})")
+def exact_paths(paths: Iterable[str]) -> list[str]:
+    """Locations that stand for just these files, even if their names look like patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
+def read_text(spark: SparkSession, location: str | list[str], whole: bool = False) -> DataFrame:
+    """The lines or ``whole`` bodies of the files at or under one ``location`` or several."""
+    return spark.read.text(location, whole, lineSep="\n", recursiveFileLookup=True)
 
 
 def read_records(
-    spark: SparkSession,
-    location: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    only: Collection[str] | None = None,
+    spark: SparkSession, location: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The data records of all files at or under ``location``, or of ``only`` some.
+    """The data records of all files at or under one ``location`` or several.
 
     Columns: ``file_path``, ``position`` (rising within a file), ``arrived_at`` (when the file was
     last modified, in UTC), ``header`` and ``record``.
     """
+    # Conditions on a file's size are settled from the listing, before it is opened.
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    bodies = read_text(spark, location, only, whole=True)
-    records = _records_of_whole_files(bodies.where(~is_large))
+    bodies = read_text(spark, location, whole=True)
+    records = cut_bodies(bodies.where(~is_large)).where("record IS NOT NULL")
     if not bodies.where(is_large).rdd.getNumPartitions():
         return records
-    lines = read_text(spark, location, only).where(is_large)
+    lines = read_text(spark, location).where(is_large)
     return records.unionByName(_records_of_split_files(lines))
 
 
-def _records_of_whole_files(bodies: DataFrame) -> DataFrame:
+def cut_bodies(bodies: DataFrame, **per_file: Column) -> DataFrame:
+    """The records of files read whole, with further columns that are worked out once ``per_file``.
+
+    A file without data records gives one row whose ``position`` and ``record`` are null.
+    """
     path = plain_path("_metadata.file_path").alias("file_path")
+    extras = (column.alias(name) for name, column in per_file.items())
     return (
-        bodies.select(path, F.expr(_ARRIVAL), split_records("value").alias("records"))
+        bodies.select(path, F.expr(_ARRIVAL), split_records("value").alias("records"), *extras)
         .withColumn("header", header_names(F.get("records", 0)))
-        .selectExpr("*", "posexplode(slice(records, 2, size(records))) AS (position, record)")
-        .selectExpr("file_path", "bigint(position) AS position", "arrived_at", "header", "record")
+        .selectExpr("*", "posexplode_outer(slice(records, 2, size(records))) AS (position, record)")
+        .withColumn("position", F.col("position").cast("bigint"))
+        .select("file_path", "position", "arrived_at", "header", "record", *per_file)
     )
 
 

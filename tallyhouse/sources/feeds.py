@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -115,17 +115,19 @@ def conform(rows: DataFrame, feed: str) -> DataFrame:
     return named.selectExpr(*typed)
 
 
-def read_csv_feed(
-    change: Change, location: str, feed: str, only: Collection[str] | None = None
-) -> DataFrame:
-    """Parse a feed's CSV files, or ``only`` some, once into scratch space and return their rows.
+def read_csv_feed(change: Change, location: str, feed: str) -> DataFrame:
+    """The rows of a feed's CSV files at or under ``location``; see :func:`parse_records`."""
+    return parse_records(change, read_records(change.spark, location), feed)
+
+
+def parse_records(change: Change, records: DataFrame, feed: str) -> DataFrame:
+    """Parse a feed's CSV records once into scratch space and return their rows.
 
     A row's ``src_pos`` is its ``file_path`` and ``position``, and it arrived when its file was last
     modified. Records with more fields than their header cannot be trusted. They are set aside with
     their file in the table ``rejected_<feed>``, unless they already stand there.
     """
-    records = bind_columns(read_records(change.spark, location, only=only), feed)
-    parsed = materialize(records, rejected=F.count("rejected_record"))
+    parsed = materialize(bind_columns(records, feed), rejected=F.count("rejected_record"))
     table, identity = f"rejected_{feed}", ["file_path", "rejected_record"]
     rejected = parsed.rows.select("file_path", "position", "rejected_record").dropna()
     if parsed.figures["rejected"]:

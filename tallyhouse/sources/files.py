@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_NAMES_PER_TASK = 5_000
 
 
 def _locate(spark: SparkSession, location: str):
@@ -57,6 +59,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def scanned_by(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file behind ``rows``, empty ones too, spelled as in its ``_metadata``.
+
+    This is ``rows.inputFiles()`` as a table. Python would fetch those names one call at a time.
+    """
+    spark = rows.sparkSession
+    found = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    names = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(found)
+    spread = spark._jsc.parallelize(names, names.size() // _NAMES_PER_TASK + 1)
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(spread.rdd(), as_text).toDF(), spark)
+    # The listing spells a URI without a host with three slashes, and a scan with one.
+    return listing.selectExpr("replace(value, ':///', ':/') AS uri")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The text of a small file."""
     system, path = _locate(spark, location)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
+import re
+
+import pytest
+
 from tallyhouse.plans import deliveries
 from tallyhouse.plans.deliveries import DeliveryRun, load_deliveries, waiting_lines
 from tallyhouse.plans.load import run_load
+from tallyhouse.sources import listed_files
 from tests.small_shop import DETAILS, ORDERS, TARGETS, export_csv, send_csv
-from tests.support import bag, stopped_at, stored_files
+from tests.support import bag, stopped_at, stored_files, written_plans
 
 
 def test_orders_and_lines_meet_across_runs_and_repeats_are_skipped(warehouse, tmp_path):
@@ -41,3 +47,37 @@ def test_a_warehouse_can_move_from_watermark_loads_to_deliveries(spark, warehous
     source = export_csv(tmp_path / "in")
     run_load(spark, source, warehouse.location, source_format="csv")
     assert load_deliveries(warehouse, source) == DeliveryRun(3, 0, 6, 0)
+
+
+def test_new_files_are_scanned_once_and_no_task_is_sent_all_their_names(
+    warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(listed_files, "FILES_AT_ONCE", 4)
+    names = ("a1.csv", "a[1].csv", "a*.csv", "a?.csv", "{a1,b}.csv", "a\\1+%31.csv")
+    for number, name in enumerate(names):
+        send_csv(tmp_path / "in", "details", name, [(name, number, 1, 1, "Toys", "Cars")])
+    with written_plans() as plans:
+        assert load_deliveries(warehouse, str(tmp_path / "in")) == DeliveryRun(6, 0, 0, 0)
+
+    assert bag(waiting_lines(warehouse.snapshot()).select("order_id")) == bag(zip(names))
+    assert not re.search(r"Condition : .*\.csv", "".join(plans))
+    assert "".join(plans).count(") Scan text") == 2
+
+
+@pytest.mark.parametrize("whole_file_bytes", [(10**6, 0), (20, 10**6)])
+def test_a_repeat_is_known_whether_it_is_read_whole_or_by_lines(
+    warehouse, tmp_path, monkeypatch, whole_file_bytes
+):
+    # These contents, the invalid UTF-8 included, are made up for the test.
+    bodies = [b"", b"\xef\xbb\xbf", b"\n", b"Order ID\n\xe4", b"Order ID\n\xf6"]
+    bodies += [b"\xef\xbb\xbfOrder ID\r\nZo\xc3\xab\r\n\n\n", b"Order ID,Category\nA,Toys\n"]
+    contents = {f"{number}.csv": body for number, body in enumerate(bodies)}
+    contents["packed.csv.gz"] = gzip.compress(b"Order ID\nB\n")
+    folder = tmp_path / "in" / "details"
+    folder.mkdir(parents=True)
+    for limit, skipped in zip(whole_file_bytes, (1, 8)):
+        monkeypatch.setattr(listed_files, "WHOLE_FILE_BYTES", limit)
+        for name, body in contents.items():
+            (folder / f"[{limit}] {name}").write_bytes(body)
+        assert load_deliveries(warehouse, str(folder.parent)) == DeliveryRun(8, skipped, 0, 0)
+        assert waiting_lines(warehouse.snapshot()).count() == 5
