@@ -95,15 +95,25 @@ def match_many(
 
 
 def keep_matching(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    *,
+    nulls_match: bool = False,
+    most_match: bool = False,
 ) -> DataFrame:
     """The rows whose key occurs in ``other``, each once however often it occurs there.
 
     Where the keys are too many to broadcast, most other rows are still dropped before the shuffle.
+    If ``most_match``, there are few of those, so the surplus keys of ``other`` are dropped instead.
     """
-    known = narrowed_to(other, rows, keys).select(*keys).distinct()
+    occurring = narrowed_to(other, rows, keys).select(*keys)
+    known = occurring.distinct()
     if not fits_broadcast(known) and not fits_broadcast(rows):
-        rows = probably_matching(rows, other, keys)
+        if most_match:
+            known = probably_matching(occurring, rows, keys).distinct()
+        else:
+            rows = probably_matching(rows, other, keys)
     return lookup(rows, known, keys, "left_semi", nulls_match=nulls_match).select(*rows.columns)
 
 

@@ -19,6 +19,7 @@ from tallyhouse.runtime import (
     scratch_folder,
     short_lived_scratch,
     side_by_side,
+    small_frame,
     write_rows,
 )
 from tallyhouse.schemas import CUSTOMER, STAR_TABLES, WAREHOUSE_TABLES
@@ -30,6 +31,10 @@ log = logging.getLogger(__name__)
 
 HELD_ORDERS = "held_orders"
 
+# A large batch's lines are read three times. Beyond this share of the export, copying them out
+# first would read more rows than it saves.
+_IN_PLACE_SHARE = 2 / 3
+
 
 @dataclass(frozen=True)
 class LoadRules:
@@ -102,15 +107,22 @@ def load_into(
     with short_lived_scratch(warehouse.spark):
         feeds = open_feeds(warehouse, source, source_format)
         with warehouse.change() as change:
-            return load_new_orders(change, feeds, rules, headers_in)
+            live = source_format == "catalog"
+            return load_new_orders(change, feeds, rules, headers_in, live=live)
 
 
 def load_new_orders(
-    change: Change, feeds: Feeds, rules: LoadRules = DEFAULT_RULES, headers_in: str | None = None
+    change: Change,
+    feeds: Feeds,
+    rules: LoadRules = DEFAULT_RULES,
+    headers_in: str | None = None,
+    *,
+    live: bool = False,
 ) -> Load:
     """Add one load to ``change``, creating the warehouse tables where they are absent.
 
-    The loaded headers are kept in the folder ``headers_in``, or else in scratch space.
+    The loaded headers are kept in the folder ``headers_in``, or else in scratch space. Feeds that
+    are ``live`` may change between two reads, so their lines are always copied first.
     """
     for name in WAREHOUSE_TABLES:
         change.create(name)
@@ -126,6 +138,7 @@ def load_new_orders(
         counted.where(past_watermark(watermark) & ~F.col("held")).drop("held"),
         f"{headers_in or scratch_folder(change.spark, 'headers')}/rows",
         latest=F.max("ordered_at"),
+        days=F.collect_set("order_date"),
     )
     orders, valid, held_orders = (read.get[name] for name in ("orders", "valid", "held"))
     if held_orders:
@@ -133,9 +146,16 @@ def load_new_orders(
 
     if headers.count:
         watermark = headers.figures["latest"]
+        days = [(day,) for day in headers.figures["days"]]
         star, targets = side_by_side(
             change.spark,
-            lambda: append_orders(change, headers.rows, feeds.details),
+            lambda: append_orders(
+                change,
+                headers.rows,
+                feeds.details,
+                days=small_frame(change.spark, days, {"order_date": "date"}),
+                in_place=not live and headers.count > _IN_PLACE_SHARE * orders,
+            ),
             lambda: append_targets(change, headers.rows, feeds.targets, rules.target_period),
         )
         appended = {**star, "fact_sales_targets": targets}

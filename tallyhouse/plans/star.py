@@ -149,21 +149,32 @@ def append_targets(
     return change.append("fact_sales_targets", unstored)
 
 
-def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dict[str, Written]:
+def append_orders(
+    change: Change,
+    headers: DataFrame,
+    details: DataFrame,
+    *,
+    days: DataFrame | None = None,
+    in_place: bool = False,
+) -> dict[str, Written]:
     """Append dated headers and their lines to the dimensions and to ``fact_orders``.
 
     Every header meets every line with the same order id, null included, and nothing is cleaned.
     ``headers`` is read several times, so it should be stored. ``details`` may hold all history: the
     batch's lines are picked from it once, and all else works on that copy. Returns the new rows by
     table.
+
+    A caller that knows the ``order_date`` values of the headers passes them as ``days``. With
+    ``in_place``, a large batch's lines are not copied. That is cheaper where they are most of
+    ``details``, which must then give the same rows on every read.
     """
     orders = headers.select("order_id", "order_date", *CUSTOMER)
     with short_lived_scratch(change.spark):
-        customers, (lines, products), dates = side_by_side(
+        customers, (lines, stored_lines, products), dates = side_by_side(
             change.spark,
             lambda: CUSTOMERS.extend(change, headers),
-            lambda: _pick_lines(change, orders, details),
-            lambda: append_dates(change, headers),
+            lambda: _pick_lines(change, orders, details, in_place),
+            lambda: append_dates(change, headers if days is None else days),
         )
         # Text is swapped for keys before the two large sides meet, so they shuffle narrow rows.
         facts = match_many(
@@ -171,7 +182,7 @@ def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dic
             CUSTOMERS.with_key(orders, customers.keys),
             ["order_id"],
             nulls_match=True,
-            weighed_on=(lines, orders),
+            weighed_on=(stored_lines, orders),
         )
         return {
             "dim_customers": customers.added,
@@ -182,28 +193,33 @@ def append_orders(change: Change, headers: DataFrame, details: DataFrame) -> dic
 
 
 def _pick_lines(
-    change: Change, orders: DataFrame, details: DataFrame
-) -> tuple[DataFrame, Extension]:
-    """Copy the lines of ``orders`` to scratch space and append their unstored products.
+    change: Change, orders: DataFrame, details: DataFrame, in_place: bool
+) -> tuple[DataFrame, DataFrame, Extension]:
+    """Pick the lines of ``orders`` and append their unstored products.
 
-    Where the order ids are too many to broadcast, the copy also holds some lines of other orders.
-    Dropping them here would shuffle every line, and the join that forms the facts does it anyway.
+    Returns the lines, the stored rows from which they are read, and the products. Where the order
+    ids are too many to broadcast, some lines of other orders are picked too. Dropping them here
+    would shuffle every line, and the join that forms the facts does it anyway.
     """
     if fits_broadcast(orders.select("order_id")):
         lines = lines_of(change, orders, details)
         # A few orders' lines lie thinly over the export's files, and no later join evens them out.
         picked = materialize(lines.hint("rebalance") if fits_broadcast(orders) else lines).rows
-        return picked.drop("src_pos"), PRODUCTS.extend(change, picked)
+        return picked.drop("src_pos"), picked.drop("src_pos"), PRODUCTS.extend(change, picked)
 
-    likely = probably_matching(details.select(*_LINE_COLUMNS), orders, ["order_id"])
-    picked = materialize(_with_labels(change, likely)).rows
+    exported = details.select(*_LINE_COLUMNS)
+    picked = _with_labels(change, probably_matching(exported, orders, ["order_id"]))
+    if in_place:
+        source = _with_labels(change, exported)
+    else:
+        source = picked = materialize(picked).rows
     # Lines of other orders must add no product, so those that could are matched exactly.
     stored = change.table(PRODUCTS.table)
-    unstored = materialize(drop_matching(picked.drop(*MEASURES), stored, PRODUCT, nulls_match=True))
-    ordered = keep_matching(unstored.rows, orders, ["order_id"], nulls_match=True)
+    unstored = materialize(drop_matching(source.drop(*MEASURES), stored, PRODUCT, nulls_match=True))
+    ordered = keep_matching(unstored.rows, orders, ["order_id"], nulls_match=True, most_match=True)
     added = PRODUCTS.extend(change, ordered).added
     keys = PRODUCTS.lowest_keys(change.table(PRODUCTS.table))
-    return picked.drop("src_pos"), Extension(added, keys)
+    return picked.drop("src_pos"), source.drop("src_pos"), Extension(added, keys)
 
 
 def spell_out(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

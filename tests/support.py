@@ -160,7 +160,10 @@ def written_plans() -> Iterator[list[str]]:
 
 @contextmanager
 def counted_scans(spark: SparkSession) -> Iterator[Counter]:
-    """Count how often the block scans each table of a data folder, once the block has ended."""
+    """Count how often the block scans each table of a data folder, once the block has ended.
+
+    Rows in scratch space are counted under the label of their folder.
+    """
     history = spark._jsparkSession.sharedState().statusStore()
 
     def executed() -> dict[int, Any]:
@@ -175,4 +178,4 @@ def counted_scans(spark: SparkSession) -> Iterator[Counter]:
         nodes = history.planGraph(number).allNodes()
         for node in map(nodes.apply, range(nodes.size())):
             if node.name().startswith("Scan parquet"):
-                scans.update(re.findall(r"/(\w+)\.parquet\]", node.desc()))
+                scans.update(re.findall(r"/(\w+)(?:\.parquet|-[\w-]+/rows)\]", node.desc()))

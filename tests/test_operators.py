@@ -189,3 +189,13 @@ def test_keys_beyond_a_broadcast_still_thin_the_rows_before_the_shuffle(spark, c
     passing = bag(probably_matching(rows, wanted, ["key"]))
     assert bag(wanted) <= passing and passing.total() < 1500
     assert bag(keep_matching(rows, wanted, ["key"], nulls_match=True)) == bag(wanted)
+
+
+def test_the_other_side_is_thinned_where_most_rows_match(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4000")
+    rows = skewed(spark, 3000, "NULL")
+    other = skewed(spark, 50_000, "NULL").where("id > 100")
+    for nulls_match in (False, True):
+        kept = keep_matching(rows, other, ["key"], nulls_match=nulls_match, most_match=True)
+        plain = join_on(rows, other.select("key"), ["key"], "left_semi", nulls_match=nulls_match)
+        assert bag(kept) == bag(plain)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
@@ -12,8 +13,11 @@ from tallyhouse.models import queries as models
 from tallyhouse.models.reports import revenue_by_month
 from tallyhouse.models.staging import stage_orders
 from tallyhouse.plans.extract import validly_dated
+from tallyhouse.plans.load import load_new_orders
 from tallyhouse.plans.star import append_orders, spell_out
+from tallyhouse.sources.feeds import read_feeds
 from tallyhouse.sources.tables import read_table, read_tables
+from tests.small_shop import export
 from tests.support import bag, counted_scans, frame, written_plans
 
 
@@ -95,3 +99,32 @@ def test_a_large_load_shuffles_its_lines_once_and_without_their_text(spark, conf
     assert bag(facts) == bag([("A", 8), (None, 9), ("A", 3)])
     shuffled = re.findall(r"\) Exchange\nInput .*profit.*", "".join(plans))
     assert len(shuffled) == 1 and "category" not in shuffled[0]
+
+
+@pytest.mark.parametrize(
+    ("old_orders", "live", "copies"), [(1, False, 0), (1, True, 1), (9000, False, 1)]
+)
+def test_a_large_load_copies_its_lines_only_where_needed(
+    spark, configure, warehouse, tmp_path, old_orders, live, copies
+):
+    # Neither the order ids nor the lines of unstored products can be broadcast.
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    numbered = list(map(str, range(6000)))
+    orders = [(order, "01-04-2018", "Ann", "Goa", "Panaji") for order in ("A", "A", *numbered)]
+    orders += [(None, "02-04-2018", None, None, None)]
+    orders += [("old", "01-01-1900", "Bo", "Goa", "Panaji")] * old_orders
+    bought = [("old", "Kites"), ("old", "Cars"), ("stray", "Dolls"), ("A", None), (None, "Balls")]
+    bought += [(order, "Cars") for order in numbered]
+    lines = [(order, "5", "1", 1, "Toys", toy) for order, toy in bought]
+    feeds = read_feeds(spark, export(tmp_path / "export", orders, lines))
+    with warehouse.change() as change, counted_scans(spark) as scans, written_plans() as plans:
+        load_new_orders(change, feeds, live=live)
+
+    products = [(1, "Toys", None), (2, "Toys", "Balls"), (3, "Toys", "Cars")]
+    assert bag(warehouse.table("dim_products")) == bag(products)
+    assert bag(warehouse.table("dim_date")) == bag((date(2018, 4, day), 4, 2018) for day in (1, 2))
+    facts = warehouse.table("fact_orders").select("order_id", "customer_id", "product_id")
+    odd_facts = [("A", 1, 1), ("A", 1, 1), (None, 2, 2)]
+    assert bag(facts) == bag([*odd_facts, *((order, 1, 3) for order in numbered)])
+    assert sum("profit#" in text and "customer_id" not in text for text in plans) == copies
+    assert 1 <= scans["headers"] <= 7
