@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.runtime import small_frame
@@ -27,6 +27,9 @@ RESULT_COLUMNS = {
     "passed": "boolean",
 }
 
+# A longer list of keys in a condition would slow down planning.
+_MOST_LISTED_KEYS = 10_000
+
 
 def tally(rows: DataFrame, aggregates: Mapping[str, str], total: str = "count(*)") -> DataFrame:
     """One result row for each named SQL aggregate."""
@@ -80,6 +83,17 @@ def count_orphans(
     return tally(uses, {**sums, name: f"sum(count) FILTER (WHERE {orphaned})"}, "sum(count)")
 
 
+def possibly_orphaned(key: str, dimension: DataFrame) -> Column:
+    """Whether a whole-number ``key`` may be null or missing from ``dimension``, without a join.
+
+    It is exact for a small dimension, and always true for one with too many keys to list.
+    """
+    known = dimension.select(key).dropna().coalesce(1).take(_MOST_LISTED_KEYS + 1)
+    if not known or len(known) > _MOST_LISTED_KEYS:
+        return F.lit(True)
+    return F.expr(f"{key} IS NULL OR {key} NOT IN ({', '.join(str(row[key]) for row in known)})")
+
+
 def on_tables(results: Mapping[str, list[DataFrame]]) -> DataFrame:
     """Put the results for several tables together, each marked with its ``table_name``."""
     marked = (

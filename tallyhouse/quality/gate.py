@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.models.staging import PLAUSIBLE_PROFIT, POSITIVE_AMOUNT, STAGING_TABLE
@@ -14,7 +14,9 @@ from tallyhouse.quality.checks import (
     count_surplus_rows,
     count_where,
     on_tables,
+    possibly_orphaned,
 )
+from tallyhouse.runtime import small_frame
 from tallyhouse.sources.warehouse import Snapshot
 
 NULL_MEASURE = "amount IS NULL OR profit IS NULL OR quantity IS NULL"
@@ -34,15 +36,9 @@ def run_gate(
     ids and unnamed customers only warn, and only beyond their allowances.
     """
     facts, products = state.table("fact_orders"), state.table("dim_products")
-    measures = {"null_measures": NULL_MEASURE}
     results = on_tables(
         {
-            "fact_orders": [
-                count_orphans(
-                    facts, "product_fk", "product_id", products, allow_null=False, also=measures
-                ),
-                count_surplus_rows(facts, "duplicate_orders", "order_id"),
-            ],
+            "fact_orders": _check_facts(facts, products),
             "dim_customers": [
                 count_where(
                     state.table("dim_customers"), {"null_customers": "customer_name IS NULL"}
@@ -58,6 +54,31 @@ def run_gate(
     return Verdict.of(_graded(results, allowances))
 
 
+def _check_facts(facts: DataFrame, products: DataFrame) -> list[DataFrame]:
+    """The gate's three checks on the facts, in a single read of them if they are sound.
+
+    The pass that counts repeated orders also notes whether any fact lacks its product. If none
+    does, only facts with a null measure are left to count, and Parquet's statistics rule out the
+    files that have none. Faults are not counted on the way: a retried task would count twice.
+    """
+    noticed = Observation()
+    orphans = F.bool_or(possibly_orphaned("product_id", products)).alias("orphans")
+    keys = facts.select("order_id", "product_id").observe(noticed, orphans)
+    surplus = count_surplus_rows(keys, "duplicate_orders", "order_id")
+    (repeats,) = surplus.collect()
+
+    # Spark reports no observation for an empty table.
+    suspects = facts if repeats.total and noticed.get["orphans"] else facts.where(NULL_MEASURE)
+    measures = {"null_measures": NULL_MEASURE}
+    faults = count_orphans(
+        suspects, "product_fk", "product_id", products, allow_null=False, also=measures
+    )
+    return [
+        faults.withColumn("total", F.lit(repeats.total).cast("bigint")),
+        small_frame(facts.sparkSession, [repeats], dict(surplus.dtypes)),
+    ]
+
+
 def check_staging(rows: DataFrame, table: str = STAGING_TABLE) -> Verdict:
     """Run the seven tests that every staging table must pass."""
     required = ("order_id", "order_date", "amount", "profit")

@@ -6,8 +6,9 @@ import io
 import math
 import os
 import re
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
@@ -179,3 +180,18 @@ def counted_scans(spark: SparkSession) -> Iterator[Counter]:
         for node in map(nodes.apply, range(nodes.size())):
             if node.name().startswith("Scan parquet"):
                 scans.update(re.findall(r"/(\w+)(?:\.parquet|-[\w-]+/rows)\]", node.desc()))
+
+
+def rows_read(spark: SparkSession, job: Callable[[], Any]) -> int:
+    """Run ``job`` and count the rows that its tasks read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
