Stop going back to the export after a guarded load

Symptom: future_date_guard read 33.2 million rows, and its second run read both exports twice or more for 11,226 new headers.
Evidence: Each run parsed all 977,364 headers again to fetch about 40 held ones, and the second run's trace grouped all 2.9 million lines.
Fix: Use what the load has already written: held headers are kept in the same pass as the loaded ones, and a small load's line counts come from its own facts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 713 s, shuffle 2.26 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.80 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4530 -> 2808 s, shuffle 13.97 -> 11.89 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 16.67 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1189 -> 966 s, shuffle 2.37 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.89 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 330 MB.

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.order_dates import read_order_dates
@@ -133,16 +133,17 @@ def load_new_orders(
     dated = read_order_dates(feeds.orders.withColumn("as_sent", F.struct("*")), rules.dates)
     columns = ("src_pos", "order_id", "order_date", "ordered_at", *CUSTOMER)
     counts = ("count(*) AS orders", "count(order_date) AS valid", "count_if(held) AS held")
-    counted = dated.select(*columns, held.alias("held")).observe(read, *map(F.expr, counts))
-    headers = write_rows(
-        counted.where(past_watermark(watermark) & ~F.col("held")).drop("held"),
-        f"{headers_in or scratch_folder(change.spark, 'headers')}/rows",
-        latest=F.max("ordered_at"),
-        days=F.collect_set("order_date"),
+    marked = dated.select(
+        *columns, held.alias("held"), F.when(held, F.col("as_sent")).alias("as_sent")
     )
+    counted = marked.observe(read, *map(F.expr, counts))
+    taken = counted.where(past_watermark(watermark) | F.col("held"))
+    folder = f"{headers_in or scratch_folder(change.spark, 'headers')}/rows"
+    if rules.hold_future:
+        headers = _write_guarded(change, taken, folder)
+    else:
+        headers = write_rows(taken.select(*columns), folder, **_date_figures(F.lit(True)))
     orders, valid, held_orders = (read.get[name] for name in ("orders", "valid", "held"))
-    if held_orders:
-        _hold_back(change, dated.where(held).select("as_sent.*"))
 
     if headers.count:
         watermark = headers.figures["latest"]
@@ -170,6 +171,28 @@ def load_new_orders(
     return load
 
 
+def _date_figures(loaded: Column) -> dict[str, Column]:
+    """The ``latest`` moment and the ``days`` of the headers for which ``loaded`` is true."""
+    return {
+        "latest": F.max(F.when(loaded, F.col("ordered_at"))),
+        "days": F.collect_set(F.when(loaded, F.col("order_date"))),
+    }
+
+
+def _write_guarded(change: Change, headers: DataFrame, folder: str) -> Written:
+    """Write the headers, quarantine the ``held`` ones ``as_sent`` and return the others.
+
+    Both kinds go to the same files, so the export is read and its dates are parsed only once.
+    """
+    held = F.col("held")
+    written = write_rows(headers, folder, loaded=F.count_if(~held), **_date_figures(~held))
+    if written.figures["loaded"] < written.count:
+        _hold_back(change, written.rows.where(held).select("as_sent.*"))
+    # Spark would take the nearly empty as_sent for much of the files, and the rest for too small.
+    stored = change.spark.read.schema(headers.drop("as_sent").schema).parquet(folder)
+    return Written(stored.where(~held).drop("held"), written.figures["loaded"], written.figures)
+
+
 def _hold_back(change: Change, headers: DataFrame) -> None:
     """Quarantine those of the headers that no earlier load has."""
     change.create(HELD_ORDERS, headers)

@@ -20,7 +20,7 @@ from tallyhouse.schemas import TIME_TYPES, WAREHOUSE_TABLES
 from tallyhouse.sources.feeds import FEED_HEADERS, FEED_TABLES, conform
 from tallyhouse.sources.tables import read_table, sandbox, table_path
 from tests.small_shop import DETAILS, ORDERS, TARGETS, export, export_csv, send_csv
-from tests.support import bag, contents, loose_frame, stopped_at, stored_files
+from tests.support import bag, contents, counted_scans, loose_frame, stopped_at, stored_files
 
 LATER_ORDERS = [
     ("B-8", "02-06-2018", "Noor", "Goa", "Panaji"),
@@ -251,3 +251,24 @@ def test_a_mistyped_year_is_held_back_once_and_blocks_nothing(spark, warehouse,
     held = [(position, *mistyped, datetime(2018, 7, 1)) for position in (8, 9)]
     assert bag(warehouse.table(load.HELD_ORDERS)) == bag(held)
     assert warehouse.table("dim_customers").where("customer_name = 'Zed'").isEmpty()
+
+
+@pytest.mark.parametrize(("others", "loaded", "days"), [(ORDERS, 6, 5), ([], 0, 0)])
+def test_the_guard_reads_the_export_once(spark, warehouse, tmp_path, others, loaded, days):
+    unnamed = (None, "1/6/2081", None, None, None)
+    source = export(tmp_path, [unnamed, unnamed, *others])
+    with counted_scans(spark) as scans:
+        run = run_load(spark, source, warehouse.location, rules=LoadRules(hold_future=True))
+    held = [(position, *unnamed, datetime(2018, 7, 1)) for position in (0, 1)]
+    assert bag(warehouse.table(load.HELD_ORDERS)) == bag(held)
+    assert run.headers.count == run.headers.rows.count() == loaded
+    assert warehouse.table("dim_date").count() == days
+    assert scans["raw_orders"] == 1
+
+
+def test_a_future_header_is_held_even_behind_the_watermark(spark, warehouse, tmp_path):
+    source = export(tmp_path, [("B-99", "01-06-2081", "Zed", "Goa", "Panaji")])
+    with warehouse.change() as change:
+        load.record_watermark(change, datetime(2090, 1, 1))
+    run = run_load(spark, source, warehouse.location, rules=LoadRules(hold_future=True))
+    assert (run.headers.count, warehouse.table(load.HELD_ORDERS).count()) == (0, 1)
